@@ -41,7 +41,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     if bridges.isEmpty():
         return settled
     merged = connected_components(bridges.distinct()).toDF("component", "merged")
-    return attach(settled, merged, ["component"], "left").select(
+    return attach(settled, merged, ["component"]).select(
         "node", F.coalesce("merged", "component").alias("component")
     )
 

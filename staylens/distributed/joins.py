@@ -1,9 +1,10 @@
 """Ways to bring per-key and whole-table figures back to the rows they describe."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 MAX_BROADCAST_BYTES = 64 * 2**20
 
@@ -12,11 +13,11 @@ def attach(
     rows: DataFrame,
     facts: DataFrame,
     keys: Sequence[str],
-    how: str = "inner",
+    how: str = "left",
     *,
     nulls_match: bool = False,
 ) -> DataFrame:
-    """Equi-join ``facts`` to ``rows`` so that a hot key is split over many tasks.
+    """Equi-join ``facts`` to ``rows``, by default as a left join, so that a hot key is split.
 
     Adaptive execution splits a skewed join partition only if both sides come straight out of a
     shuffle. Facts that were just aggregated by ``keys`` do not, and a plain join would send all
@@ -30,7 +31,9 @@ def attach(
         F.col(key).eqNullSafe(F.col(other)) if nulls_match else F.col(key) == F.col(other)
         for key, other in renamed.items()
     ]
-    same_hash = F.hash(*renamed) == F.hash(*renamed.values())
+    # Equal values of different types hash differently, so both sides hash their common type.
+    types = _common_types(rows, facts, keys)
+    same_hash = _hash_as(renamed.keys(), types) == _hash_as(renamed.values(), types)
     joined = rows.join(facts.withColumnsRenamed(renamed), [*same_keys, same_hash], how)
     return joined.drop(*renamed.values())
 
@@ -41,6 +44,24 @@ def with_constants(rows: DataFrame, one_row: DataFrame) -> DataFrame:
     return rows.withColumn("_constants", constants).select("*", "_constants.*").drop("_constants")
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimiser's estimate of a result's size, by which Spark also decides on broadcasts."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def broadcast_if_small(rows: DataFrame, size_bytes: int) -> DataFrame:
     """Hint a broadcast if the measured size allows it; otherwise the join shuffles."""
     return F.broadcast(rows) if size_bytes <= MAX_BROADCAST_BYTES else rows
+
+
+def _common_types(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> list[DataType] | None:
+    """The types to which Spark widens the keys of two tables; None if they agree already."""
+    if all(left.schema[key].dataType.simpleString() == right.schema[key].dataType.simpleString() for key in keys):
+        return None
+    return [field.dataType for field in left.select(*keys).union(right.select(*keys)).schema]
+
+
+def _hash_as(names: Iterable[str], types: list[DataType] | None) -> Column:
+    if types is None:
+        return F.hash(*names)
+    return F.hash(*[F.col(name).cast(kind) for name, kind in zip(names, types, strict=True)])

@@ -7,10 +7,12 @@ band, and the window by key sees one or two summary rows per band.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from staylens.distributed.joins import attach
+from staylens.distributed.joins import attach, estimated_bytes
+
+MAX_UNBANDED_BYTES = 10 * 2**20
 
 _BANDS_PER_LOG_UNIT = 1024
 
@@ -45,32 +47,37 @@ def with_running_totals(
     """
     banded = rows.withColumn("_band", F.struct(*keys, band.alias("_number"))).repartition("_band")
     of_key = Window.partitionBy(*[F.col("_band")[key] for key in keys]).orderBy("_band._number")
-    earlier_bands = of_key.rowsBetween(Window.unboundedPreceding, -1)
-    all_bands = of_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    offsets = (
-        banded.groupBy("_band")
-        .agg(*[F.sum(name).alias(name) for name in weights])
-        .select(
-            "_band",
-            *[_sum_over(name, earlier_bands).alias(f"{name}_before") for name in weights],
-            *[_sum_over(name, all_bands).alias(f"{name}_total") for name in weights],
-        )
-    )
-    earlier_rows = Window.partitionBy("_band").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    running = {
-        f"{name}_before": F.col(f"{name}_before") + _sum_over(name, earlier_rows) for name in weights
-    }
+    band_sums = banded.groupBy("_band").agg(*[F.sum(name).alias(name) for name in weights])
+    offsets = _with_sums(band_sums, of_key, weights).drop(*weights)
+    of_band = Window.partitionBy("_band").orderBy(*order)
+    running = {f"{name}_before": F.col(f"{name}_before") + _sum_before(name, of_band) for name in weights}
     return banded.join(offsets, "_band").withColumns(running).drop("_band")
 
 
-def ladder(rows: DataFrame, keys: Sequence[str], column: str, weight: str | None = None) -> DataFrame:
+def ladder(
+    rows: DataFrame,
+    keys: Sequence[str],
+    column: str,
+    weight: str | None = None,
+    subtotals: Sequence[Column] = (),
+    *,
+    totalled: Sequence[str] = (),
+    source: DataFrame | None = None,
+) -> DataFrame:
     """Each key's distinct values with ``weight``, ``weight_before`` and ``weight_total``.
 
-    In the key's sorted values, counted from 0, a value fills the ``weight`` positions that
-    start at ``weight_before``.
+    In the key's sorted values, counted from 0, a value fills the ``weight`` positions that start
+    at ``weight_before``; null weighs 0. ``subtotals`` are further aggregates per value, and those
+    named in ``totalled`` get a ``_before`` and a ``_total`` as well.
+
+    Bands cost two more shuffles, so they are skipped when the table that the values come from,
+    ``source`` or by default ``rows``, is as small as one that Spark would broadcast.
     """
-    counts = value_counts(rows, keys, column, weight)
-    return with_running_totals(counts, keys, magnitude_band(F.col(column)), [column], ["weight"])
+    amount = F.sum(F.nvl2(column, weight, F.lit(0))) if weight else F.count(column)
+    counts = rows.groupBy(*keys, column).agg(amount.alias("weight"), *subtotals)
+    if estimated_bytes((rows if source is None else source).select(column)) > MAX_UNBANDED_BYTES:
+        return with_running_totals(counts, keys, magnitude_band(F.col(column)), [column], ["weight", *totalled])
+    return _with_sums(counts, Window.partitionBy(*keys).orderBy(column), ["weight", *totalled])
 
 
 def with_row_number(
@@ -83,14 +90,20 @@ def with_row_number(
     )
 
 
-def average_rank(rows: DataFrame, column: str, name: str, keys: Sequence[str] = ()) -> DataFrame:
-    """Rank by ``column``, highest first. Ties share their mean position: 1.5, 1.5, 3."""
-    return _with_rank(rows, keys, column, name, (F.col("weight") + 1) / 2)
+def average_rank(
+    rows: DataFrame, column: str, name: str, keys: Sequence[str] = (), among: DataFrame | None = None
+) -> DataFrame:
+    """Rank by ``column``, highest first. Ties share their mean position: 1.5, 1.5, 3.
+
+    Positions are counted in ``among``, which defaults to the rows themselves. Null has no rank.
+    """
+    ranks = _ranks(rows if among is None else among, keys, column, name, (F.col("weight") + 1) / 2)
+    return attach(rows, ranks, [*keys, column])
 
 
-def competition_rank(rows: DataFrame, column: str, name: str, keys: Sequence[str] = ()) -> DataFrame:
+def competition_rank(rows: DataFrame, column: str, name: str) -> DataFrame:
     """Rank by ``column``, highest first. Ties share their best position: 1, 1, 3."""
-    return _with_rank(rows, keys, column, name, F.lit(1))
+    return attach(rows, _ranks(rows, [], column, name, F.lit(1)), [column])
 
 
 def with_previous(
@@ -118,13 +131,16 @@ def with_previous(
     return edges.unionByName(linked.where(~on_edge)).drop("_opens_band", "_closes_band")
 
 
-def _with_rank(
-    rows: DataFrame, keys: Sequence[str], column: str, name: str, place_among_ties: Column
-) -> DataFrame:
+def _ranks(rows: DataFrame, keys: Sequence[str], column: str, name: str, place_in_tie: Column) -> DataFrame:
     higher = F.col("weight_total") - F.col("weight_before") - F.col("weight")
-    ranks = ladder(rows, keys, column).select(*keys, column, (higher + place_among_ties).alias(name))
-    return attach(rows, ranks, [*keys, column], "left")
+    return ladder(rows, keys, column).select(*keys, column, (higher + place_in_tie).alias(name))
+
+
+def _with_sums(rows: DataFrame, ordered: WindowSpec, weights: Sequence[str]) -> DataFrame:
+    everything = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    before = {f"{name}_before": _sum_before(name, ordered) for name in weights}
+    return rows.withColumns(before | {f"{name}_total": F.sum(name).over(everything) for name in weights})
 
 
-def _sum_over(column: str, window) -> Column:
-    return F.coalesce(F.sum(column).over(window), F.lit(0))
+def _sum_before(weight: str, ordered: WindowSpec) -> Column:
+    return F.sum(weight).over(ordered.rowsBetween(Window.unboundedPreceding, 0)) - F.col(weight)

@@ -1,8 +1,8 @@
 """Exact, linearly interpolated quantiles of groups of any size.
 
-Spark's ``percentile`` holds all distinct values of a group in one task's memory. Here they are
-counted and positioned by :func:`staylens.distributed.ordering.ladder` instead, and the two values
-around each quantile are picked out by an ordinary aggregate.
+Spark's ``percentile`` merges all of a group's values in one task's memory. Here they are counted
+and positioned by :func:`staylens.distributed.ordering.ladder` instead, and the two values around
+each quantile are picked out by an ordinary aggregate.
 """
 
 from collections.abc import Mapping, Sequence
@@ -10,7 +10,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staylens.distributed.joins import with_constants
 from staylens.distributed.ordering import ladder
 
 
@@ -21,43 +20,24 @@ def quantiles(
     fractions: Mapping[str, float],
     weight: str | None = None,
 ) -> DataFrame:
-    """One row per key that has values, with a column for each named fraction. Nulls are skipped."""
-    picks = [quantile_of_ladder(column, fraction).alias(name) for name, fraction in fractions.items()]
+    """One row per key, with a column for each named fraction. Null values are skipped."""
+    picks = [quantile(column, fraction).alias(name) for name, fraction in fractions.items()]
     return ladder(rows, keys, column, weight).groupBy(*keys).agg(*picks)
 
 
-def summarise(
-    rows: DataFrame,
-    keys: Sequence[str],
-    aggregates: Sequence[Column],
-    column: str,
-    fractions: Mapping[str, float],
-) -> DataFrame:
-    """``aggregates`` and quantiles of ``column`` per key; rows with a null key are left out.
-
-    Without keys there is always exactly one row.
-    """
-    if not keys:
-        return with_constants(rows.agg(*aggregates), quantiles(rows, keys, column, fractions))
-    keyed = rows.dropna(subset=list(keys))
-    measured = keyed.groupBy(*keys).agg(*aggregates)
-    return measured.join(quantiles(keyed, keys, column, fractions), list(keys), "left")
-
-
-def quantile_of_ladder(column: str, fraction: float) -> Column:
-    """The aggregate that reads one quantile off a key's ladder rows."""
-    position = (F.col("weight_total") - 1) * fraction
-    lower = value_at(column, F.floor(position))
-    upper = value_at(column, F.ceil(position))
-    share = F.max(position - F.floor(position))
+def quantile(column: str, fraction: float) -> Column:
+    """The aggregate that reads one quantile off a key's ladder."""
+    position = f"(weight_total - 1) * {float(fraction)!r}D"
+    lower, upper = value_at(column, f"floor({position})"), value_at(column, f"ceil({position})")
+    share = F.expr(f"max({position} % 1)")
     return F.when(lower == upper, lower).otherwise(lower * (1 - share) + upper * share)
 
 
-def value_at(column: str, position: Column) -> Column:
-    """The aggregate that finds the value at a sorted position, counted from 0, in ladder rows."""
-    return F.max(F.when(fills(position), F.col(column).cast("double")))
+def value_at(column: str, position: str) -> Column:
+    """The aggregate that reads off a ladder the value at a position, given in SQL and from 0."""
+    return F.expr(f"max(double({column})) FILTER (WHERE {fills(position)})")
 
 
-def fills(position: Column) -> Column:
-    """Whether a ladder row's value stands at a sorted position."""
-    return (position - F.col("weight_before")).between(0, F.col("weight") - 1)
+def fills(position: str) -> str:
+    """The SQL condition that a ladder's rung holds a position."""
+    return f"{position} >= weight_before AND {position} < weight_before + weight"

@@ -12,25 +12,33 @@ DAYS_PER_YEAR = 365
 SUMMER_MONTHS = (6, 7, 8)
 WINTER_MONTHS = (12, 1, 2)
 
-_EXACT_TYPE = "decimal(28, 12)"
-_EXACT_LIMIT = 1e15
 
-
-def exact_mean(column: str) -> Column:
+def exact_mean(column: str, weight: str = "1") -> Column:
     """A mean that does not depend on the order of the rows, so equal means compare as equal.
 
     Use it wherever means are ranked. It sums decimals, and falls back to doubles for a group
-    with a value too large for them.
+    with values too large for them. A row counts ``weight`` times.
     """
-    value = F.col(column)
-    in_decimals = F.try_avg(value.try_cast(_EXACT_TYPE)).cast("double")
-    return F.when(F.max(F.abs(value)) < _EXACT_LIMIT, in_decimals).otherwise(F.avg(value))
+    count = f"sum({weight}) FILTER (WHERE {column} IS NOT NULL)"
+    decimal_sum = f"try_sum(try_cast({column} AS decimal(22, 10)) * cast({weight} AS decimal(14, 0)))"
+    in_decimals = f"double(try_cast({decimal_sum} AS decimal(31, 10)) / {count})"
+    in_doubles = f"sum(double({column}) * {weight}) / {count}"
+    return F.expr(f"coalesce(if(max(abs({column})) < 1e11, {in_decimals}, NULL), {in_doubles})")
+
 
+def sample_std(column: str, weight: str | None = None) -> Column:
+    """The sample standard deviation: null for one value, and exactly 0 for equal values.
 
-def sample_std(column: str) -> Column:
-    """The sample standard deviation: null for one value, and exactly 0 for equal values."""
-    all_equal = (F.count(column) > 1) & (F.min(column) == F.max(column))
-    return F.when(all_equal, 0.0).otherwise(F.stddev_samp(column))
+    With ``weight``, a row counts that many times. The weighted squares are then taken from
+    covariances, which Spark accumulates without the cancellation of a plain sum of squares.
+    """
+    count, spread = f"count({column})", f"stddev_samp({column})"
+    if weight:
+        count, weighted = f"sum({weight})", f"{weight} * double({column})"
+        mean = f"sum({weighted}) / {count}"
+        squares = f"regr_sxy({weighted}, {column}) - {mean} * regr_sxy({weight}, {column})"
+        spread = f"sqrt(abs({squares}) / ({count} - 1))"
+    return F.expr(f"CASE WHEN min({column}) < max({column}) THEN {spread} WHEN {count} > 1 THEN 0 END")
 
 
 def total(column: str) -> Column:
@@ -59,7 +67,7 @@ def beyond(score: Column, limit: float) -> Column:
 
     The rounding keeps a value that lies exactly on the limit from tipping over by float error.
     """
-    return F.abs(score) >= limit + 0.5e-9
+    return F.abs(F.coalesce(score, F.lit(0.0))) >= limit + 0.5e-9
 
 
 def percent_above(value: Column, base: Column) -> Column:

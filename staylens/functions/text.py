@@ -10,8 +10,8 @@ _SENTENCE_END = r"[.!?\n。！？]+"
 
 def amenity_list(text: Column) -> Column:
     """The distinct lower-case entries of a set written like ``{Wifi,"Wood Stove"}``."""
-    entries = F.split(F.lower(F.translate(F.coalesce(text, F.lit("")), '{}"', "")), ",")
-    return F.array_remove(F.array_distinct(F.transform(entries, lambda entry: F.trim(entry))), "")
+    bare = F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), '[{}"]', ""))
+    return F.array_remove(F.array_distinct(F.split(F.lower(bare), " *, *")), "")
 
 
 def sentences(text: Column) -> Column:

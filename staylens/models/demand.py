@@ -16,7 +16,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staylens.distributed.joins import attach
+from staylens.distributed.joins import attach, broadcast_if_small
 from staylens.functions.dates import annual_wave, month_start
 from staylens.functions.measures import positive
 from staylens.models.fitting import linear_sum
@@ -30,6 +30,7 @@ log = logging.getLogger(__name__)
 _MAX_RELATIVE_PRICE = 4.0
 _PRICE_CELLS_PER_UNIT = 20
 _PRIOR_BOOKINGS = 2.0
+_BYTES_PER_LISTING = 40
 _SECONDS_PER_DAY = 86400
 _FRIDAY, _SATURDAY = 4, 5
 
@@ -90,8 +91,9 @@ def best_nightly_price(
     price_effect = min(rate.price_effect, 0) if rate else 0
     changes = [step * max_change / steps for step in range(-steps, steps + 1)] if price_effect else [0]
 
+    listing_bytes = fair_prices.count() * _BYTES_PER_LISTING
     nights = (
-        attach(_open_nights(calendar, updates), demand, ["listing_id"])
+        attach(_open_nights(calendar, updates), broadcast_if_small(demand, listing_bytes), ["listing_id"], "inner")
         .withColumns({"current_price": F.coalesce(positive(F.col("price")), "listed_price", "fair_price"), **_timing()})
         .withColumns({"bookings": bookings, "response": price_effect * _relative(F.col("current_price"))})
     )
@@ -142,7 +144,7 @@ def _spells(updates: DataFrame, fair_prices: DataFrame) -> DataFrame:
     spells = with_previous_sighting(sightings).where(
         F.col("previous.available") & (F.col("previous.price") > 0) & (days > 0)
     )
-    return attach(spells, fair_prices, ["listing_id"]).select(
+    return attach(spells, fair_prices, ["listing_id"], "inner").select(
         "listing_id",
         booked.alias("booked"),
         (days / (1 + booked)).alias("days_on_sale"),

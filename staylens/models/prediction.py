@@ -154,4 +154,4 @@ def _with_features(listings: DataFrame) -> DataFrame:
 
 def _with_premium(rows: DataFrame, premiums: DataFrame, level: str) -> DataFrame:
     of_level = premiums.where(F.col("level") == level).select(F.col("area").alias(level), "premium")
-    return attach(rows, of_level, [level], "left").fillna(0, ["premium"])
+    return attach(rows, of_level, [level]).fillna(0, ["premium"])

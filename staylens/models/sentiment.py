@@ -74,7 +74,7 @@ def _term_usage(reviews: DataFrame) -> DataFrame:
 def _listing_tones(usage: DataFrame, rated: DataFrame) -> DataFrame:
     """A listing's evidence for a term stays below 1, so no listing can dominate the lexicon."""
     evidence = F.col("comments") / (F.col("comment_count") + _PRIOR_COMMENTS)
-    mentions = attach(usage.dropna(), rated, ["id"]).withColumn("evidence", evidence)
+    mentions = attach(usage.dropna(), rated, ["id"], "inner").withColumn("evidence", evidence)
     training = mentions.where(F.col("split") == "train")
     sums = training.groupBy("term").agg(
         F.sum("evidence").alias("support"), F.sum(F.col("evidence") * F.col("rating")).alias("rating_sum")

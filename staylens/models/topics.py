@@ -14,9 +14,9 @@ from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staylens.distributed.joins import attach
 from staylens.distributed.tasks import ship_with_tasks, sum_over_batches
 from staylens.functions.text import sentences, words
+from staylens.operators.columns import in_neighbourhoods
 from staylens.scratch import checkpoint
 from staylens.sources.tables import empty_table, small_table
 
@@ -37,9 +37,12 @@ def review_topics(listings: DataFrame, reviews: DataFrame, topics: int = 6) -> D
     review counts once, and all of its text is read.
     """
     spark = reviews.sparkSession
-    texts = checkpoint(_sentence_terms(listings, reviews))
+    texts = checkpoint(_sentence_terms(reviews))
+    uses = texts.select("listing_id", F.explode(F.flatten("sentences")).alias("term"))
     usage = checkpoint(
-        texts.select("neighbourhood", F.explode(F.flatten("sentences")).alias("term")).groupBy("neighbourhood", "term").count()
+        in_neighbourhoods(uses.groupBy("listing_id", "term").count(), listings)
+        .groupBy("neighbourhood", "term")
+        .agg(F.sum("count").alias("count"))
     )
     frequent = usage.groupBy("term").agg(F.sum("count").alias("count")).orderBy(F.desc("count"), "term")
     vocabulary = [row.term for row in frequent.limit(VOCABULARY_SIZE).collect()]
@@ -67,18 +70,15 @@ def review_topics(listings: DataFrame, reviews: DataFrame, topics: int = 6) -> D
     )
 
 
-def _sentence_terms(listings: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Per review: its neighbourhood and, for each sentence, the distinct words that carry meaning."""
+def _sentence_terms(reviews: DataFrame) -> DataFrame:
+    """Per review: its listing and, for each sentence, the distinct words that carry meaning."""
     stop_words = StopWordsRemover.loadDefaultStopWords("english")
 
     def terms(sentence):
         return F.array_distinct(F.filter(words(sentence), lambda word: ~word.isin(stop_words)))
 
     comments = reviews.where(F.col("comments").isNotNull()).select("id", "listing_id", "comments").distinct()
-    neighbourhoods = listings.select(F.col("id").alias("listing_id"), "neighbourhood")
-    return attach(comments, neighbourhoods, ["listing_id"]).select(
-        "neighbourhood", F.transform(sentences(F.col("comments")), terms).alias("sentences")
-    )
+    return comments.select("listing_id", F.transform(sentences(F.col("comments")), terms).alias("sentences"))
 
 
 def _cooccurrence(vocabulary: list[str], batch: pa.RecordBatch) -> np.ndarray:

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from staylens.distributed.joins import attach, with_constants
 from staylens.distributed.ordering import magnitude_band, value_counts, with_row_number
-from staylens.distributed.quantiles import quantiles, summarise
+from staylens.distributed.quantiles import quantiles
 from staylens.functions.labels import PRICE_TIERS
 from staylens.functions.measures import flush_to_zero
 from staylens.operators.columns import has_columns, present
 from staylens.operators.enrichment import price_tier
-from staylens.operators.market import MEDIAN_PRICE, dearest_neighbourhoods
+from staylens.operators.market import dearest_neighbourhoods
+from staylens.operators.statistics import price_statistics
 
 # The ends of the charts' axes, and their resolution.
 MAX_CHART_PRICE = 500
@@ -43,7 +44,7 @@ def price_histogram(
 ) -> DataFrame:
     """The histogram of prices up to ``max_price``, with the mean and median of those prices."""
     shown = _up_to(listings, max_price)
-    centre = summarise(shown, [], [F.avg("price").alias("mean_price")], "price", MEDIAN_PRICE)
+    centre = price_statistics(shown, []).selectExpr("avg_price AS mean_price", "median_price")
     return with_constants(histogram(shown, "price", bins), centre)
 
 
@@ -129,12 +130,12 @@ def room_type_share(listings: DataFrame) -> DataFrame:
 
 def price_box_stats(listings: DataFrame, max_price: float = MAX_CHART_PRICE) -> DataFrame:
     """A box plot per room type. Whiskers reach the last price within 1.5 box lengths of the box."""
-    counts = value_counts(_up_to(listings, max_price).dropna(subset=["room_type"]), ["room_type"], "price")
-    boxes = quantiles(counts, ["room_type"], "price", {"q1": 0.25, "median_price": 0.5, "q3": 0.75}, "weight")
+    shown = _up_to(listings, max_price).dropna(subset=["room_type"])
+    boxes = quantiles(shown, ["room_type"], "price", {"q1": 0.25, "median_price": 0.5, "q3": 0.75})
     q1, q3 = F.col("q1"), F.col("q3")
     inside = F.col("price").between(q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1))
     return (
-        attach(counts, boxes, ["room_type"])
+        attach(value_counts(shown, ["room_type"], "price"), boxes, ["room_type"])
         .groupBy("room_type")
         .agg(
             F.sum("weight").alias("listing_count"),

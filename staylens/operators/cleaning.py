@@ -91,7 +91,7 @@ def trim_outliers_until_stable(listings: DataFrame, n_std: float = 3.0) -> DataF
     marked = prices.join(reduce(DataFrame.unionByName, removals), "id", "left")
     kept = marked.where(F.col("removed_in_round").isNull())
     means = kept.groupBy("neighbourhood").agg(F.avg("price").alias("trimmed_avg_price"))
-    return attach(marked, means, ["neighbourhood"], "left")
+    return attach(marked, means, ["neighbourhood"])
 
 
 def _in_neighbourhoods_with_outliers(prices: DataFrame, n_std: float) -> DataFrame:
@@ -105,5 +105,5 @@ def _in_neighbourhoods_with_outliers(prices: DataFrame, n_std: float) -> DataFra
         F.max("price").alias("highest"),
     )
     unstable = spreads.where(is_outlier("lowest") | is_outlier("highest"))
-    judged = attach(prices, unstable, ["neighbourhood"])
+    judged = attach(prices, unstable, ["neighbourhood"], "inner")
     return judged.select(*prices.columns, is_outlier("price").alias("is_outlier"))

@@ -1,9 +1,11 @@
-"""Scrapes differ in their columns; these helpers let operators work with what is there."""
+"""Find, add and borrow columns. Scrapes differ in theirs, and operators work with what is there."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from staylens.distributed.joins import attach
+
 
 def has_columns(rows: DataFrame, *names: str) -> bool:
     """Whether the table has all of the named columns."""
@@ -24,3 +26,8 @@ def with_missing_as_null(rows: DataFrame, **types: str) -> DataFrame:
 def numeric_columns(rows: DataFrame) -> list[str]:
     """The names of the table's numeric columns; booleans and dates are not among them."""
     return [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
+
+
+def in_neighbourhoods(rows: DataFrame, listings: DataFrame) -> DataFrame:
+    """Add ``neighbourhood`` to rows that have a ``listing_id``, leaving out unknown listings."""
+    return attach(rows, listings.select(F.col("id").alias("listing_id"), "neighbourhood"), ["listing_id"], "inner")

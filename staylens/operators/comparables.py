@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staylens.distributed.joins import attach, with_constants
+from staylens.distributed.joins import attach
 from staylens.distributed.ordering import ladder, value_counts
 from staylens.distributed.quantiles import fills, value_at
 from staylens.distributed.tasks import ship_with_tasks
@@ -27,6 +27,7 @@ from staylens.scratch import checkpoint
 ship_with_tasks(__name__)
 
 _CIRCLE = ["neighbourhood", "selector"]
+_COUNTS = ["weight", "weight_before", "weight_total"]
 _ROOM_TYPES_PER_BLOCK = 1000
 
 
@@ -45,11 +46,10 @@ def place_among_comparables(asks: DataFrame, market: DataFrame, selected: DataFr
     # Prices join a ladder with weight 0 to learn their position on it.
     asked_prices = asks.select(*_CIRCLE, F.coalesce("price", F.lit(0.0)).alias("price"), F.lit(0).alias("weight"))
     local_prices = _local_prices(asks, market, selected).unionByName(asked_prices)
-    local = checkpoint(value_counts(local_prices, _CIRCLE, "price", "weight"))
-    wide_prices = attach(value_counts(market, ["room_type"], "price", "weight"), selected, ["room_type"])
-    local_marks = local.select("selector", "price", F.lit(0).alias("weight"))
-    wide = checkpoint(ladder(wide_prices.drop("room_type").unionByName(local_marks), ["selector"], "price", "weight"))
-    merged = checkpoint(_merge_ladders(ladder(local, _CIRCLE, "price", "weight"), wide))
+    all_prices = market.select("price").union(asks.select("price"))
+    local = checkpoint(ladder(local_prices, _CIRCLE, "price", "weight", source=all_prices))
+    wide = checkpoint(_wide_ladders(market, selected, local, all_prices))
+    merged = _merge_ladders(local, wide)
 
     below, equal = F.col("weight_before"), F.col("weight")
     twice_rank = 2 * below + F.when(equal > 0, equal + 1).otherwise(0)
@@ -57,7 +57,7 @@ def place_among_comparables(asks: DataFrame, market: DataFrame, selected: DataFr
         *_CIRCLE, "price", F.try_divide(twice_rank * 50, F.col("weight_total")).alias("price_percentile")
     )
     described = attach(asks, _describe_circles(merged, wide), _CIRCLE, nulls_match=True)
-    return attach(described, percentiles, [*_CIRCLE, "price"], "left", nulls_match=True)
+    return attach(described, percentiles, [*_CIRCLE, "price"], nulls_match=True)
 
 
 def match_room_types(patterns: DataFrame, market: DataFrame) -> DataFrame:
@@ -66,17 +66,12 @@ def match_room_types(patterns: DataFrame, market: DataFrame) -> DataFrame:
     Patterns are Python regular expressions and ignore case; an invalid one matches nothing. Only
     distinct patterns meet distinct room types, in blocks of bounded size.
     """
-    room_types = market.select("room_type").dropna().distinct()
-    block_count = room_types.agg((F.floor(F.count("*") / _ROOM_TYPES_PER_BLOCK) + 1).alias("blocks"))
-    blocks = (
-        with_constants(room_types, block_count)
-        .select("room_type", F.pmod(F.xxhash64("room_type"), "blocks").alias("block"))
-        .groupBy("block")
-        .agg(F.collect_list("room_type").alias("room_types"))
-    )
-    searches = with_constants(patterns.select("selector").dropna().distinct(), block_count).select(
-        "selector", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
+    block_count = market.agg(F.approx_count_distinct("room_type")).first()[0] // _ROOM_TYPES_PER_BLOCK + 1
+    blocks = market.groupBy(F.pmod(F.hash("room_type"), block_count).alias("block")).agg(
+        F.collect_set("room_type").alias("room_types")
     )
+    every_block = F.explode(F.sequence(F.lit(0), F.lit(block_count - 1)))
+    searches = patterns.select("selector").dropna().distinct().withColumn("block", every_block)
     return searches.join(blocks, "block").mapInArrow(_search, "selector string, room_type string")
 
 
@@ -92,19 +87,35 @@ def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _local_prices(asks: DataFrame, market: DataFrame, selected: DataFrame) -> DataFrame:
-    nearby = attach(market, asks.select(*_CIRCLE).distinct(), ["neighbourhood"])
+    nearby = attach(market, asks.select(*_CIRCLE).distinct(), ["neighbourhood"], "inner")
     return attach(nearby, selected, ["selector", "room_type"], "left_anti").select(*_CIRCLE, "price", "weight")
 
 
+def _wide_ladders(market: DataFrame, selected: DataFrame, local: DataFrame, all_prices: DataFrame) -> DataFrame:
+    """Each selector's ladder, with the sum of its prices and the ``slice_size`` of its positions.
+
+    Positions are cut into as many slices as the ladder has listed prices. That turns the search
+    for a position into an equi-join, in which a slice holds two prices on average.
+    """
+    listed = attach(value_counts(market, ["room_type"], "price", "weight"), selected, ["room_type"], "inner")
+    prices = listed.drop("room_type").unionByName(local.select("selector", "price", F.lit(0).alias("weight")))
+    sums = [F.expr("sum(price * weight) AS amount"), F.expr("int(sum(weight) > 0) AS listed")]
+    rungs = ladder(prices, ["selector"], "price", "weight", sums, totalled=["amount", "listed"], source=all_prices)
+    return rungs.selectExpr(
+        "selector", "price", *_COUNTS, "amount_total AS wide_sum", "ceil(try_divide(weight_total, listed_total)) AS slice_size"
+    )
+
+
 def _merge_ladders(local: DataFrame, wide: DataFrame) -> DataFrame:
     """The rungs of each circle's whole ladder at its local and asked prices."""
-    counts = ("weight", "weight_before", "weight_total")
-    wide_rungs = wide.withColumnsRenamed({name: f"wide_{name}" for name in counts})
-    return attach(local, wide_rungs, ["selector", "price"], nulls_match=True).select(
+    wide_rungs = wide.withColumnsRenamed({name: f"wide_{name}" for name in _COUNTS})
+    return attach(local, wide_rungs, ["selector", "price"], nulls_match=True).selectExpr(
         *_CIRCLE,
         "price",
-        F.col("weight").alias("local_weight"),
-        *[(F.col(name) + F.col(f"wide_{name}")).alias(name) for name in counts],
+        "wide_sum",
+        "slice_size",
+        "weight AS local_weight",
+        *[f"{name} + wide_{name} AS {name}" for name in _COUNTS],
     )
 
 
@@ -115,38 +126,29 @@ def _describe_circles(merged: DataFrame, wide: DataFrame) -> DataFrame:
     alone. That price stands earlier on the wide ladder by the number of local listings below it.
     """
     middles = []
-    for to_position in (F.floor, F.ceil):
-        position = to_position((F.col("weight_total") - 1) / 2)
-        local_below = F.sum(F.when(F.col("weight_before") < position, F.col("local_weight")).otherwise(0))
-        middles.append(
-            F.struct(value_at("price", position).alias("on_rung"), (F.max(position) - local_below).alias("position"))
-        )
+    for position in ("(weight_total - 1) div 2", "weight_total div 2"):
+        wide_position = F.expr(f"max({position}) - sum(if(weight_before < {position}, local_weight, 0))")
+        middles.append(F.struct(value_at("price", position).alias("on_rung"), wide_position.alias("position")))
     circles = merged.groupBy(*_CIRCLE).agg(
         F.max("weight_total").alias("comparable_count"),
-        F.sum(F.col("price") * F.col("local_weight")).alias("local_sum"),
+        F.expr("try_divide(sum(price * local_weight) + max(wide_sum), max(weight_total)) AS market_avg"),
+        F.max("slice_size").alias("slice_size"),
         F.array(*middles).alias("middles"),
     )
-    looked_up = _with_wide_price(circles.select("*", F.inline("middles")).drop("middles"), wide)
-    price_sum = F.col("local_sum") + F.coalesce("wide_sum", F.lit(0.0))
-    return looked_up.groupBy(*_CIRCLE, "comparable_count").agg(
-        F.first(F.try_divide(price_sum, F.col("comparable_count"))).alias("market_avg"),
-        F.avg(F.coalesce("on_rung", "price")).alias("market_median"),
-    )
-
-
-def _with_wide_price(lookups: DataFrame, wide: DataFrame) -> DataFrame:
-    """Add the wide ladder's ``price`` at each row's ``position``, and its total as ``wide_sum``.
-
-    Positions are cut into as many slices as the ladder has rungs, which turns the range lookup
-    into an equi-join in which a slice holds two rungs on average.
-    """
-    rungs = wide.where(F.col("weight") > 0)
-    totals = rungs.groupBy("selector").agg(
-        F.sum(F.col("price") * F.col("weight")).alias("wide_sum"), F.ceil(F.avg("weight")).alias("slice_size")
+    slices = wide.where(F.col("weight") > 0).selectExpr(
+        "selector AS ladder",
+        "explode(sequence(weight_before div slice_size, (weight_before + weight - 1) div slice_size)) AS slice",
+        "price",
+        *_COUNTS,
     )
-    slices = F.expr("sequence(weight_before div slice_size, (weight_before + weight - 1) div slice_size)")
-    sliced = attach(rungs, totals, ["selector"]).select(
-        F.col("selector").alias("ladder"), F.explode(slices).alias("slice"), "price", "weight", "weight_before"
+    holds_position = F.expr(f"selector = ladder AND position div slice_size = slice AND {fills('position')}")
+    return (
+        circles.select("*", F.inline("middles"))
+        .join(slices, holds_position, "left")
+        .groupBy(*_CIRCLE)
+        .agg(
+            F.max("comparable_count").alias("comparable_count"),
+            F.max("market_avg").alias("market_avg"),
+            F.avg(F.coalesce("on_rung", "price")).alias("market_median"),
+        )
     )
-    same_slice = [F.col("selector") == F.col("ladder"), F.expr("position div slice_size") == F.col("slice")]
-    return attach(lookups, totals, ["selector"], "left").join(sliced, [*same_slice, fills(F.col("position"))], "left")

@@ -12,10 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylens.distributed.joins import attach
-from staylens.distributed.quantiles import quantiles
 from staylens.functions.dates import week_start
 from staylens.functions.labels import ALL, UNKNOWN
-from staylens.operators.market import MEDIAN_PRICE
+from staylens.operators.statistics import price_statistics
 
 # The dashboard's default filters: the zip codes on its map and the range of its week starts.
 MAP_ZIPCODES = (
@@ -35,7 +34,7 @@ def listing_days(listings: DataFrame, calendar: DataFrame) -> DataFrame:
     days = calendar.select(
         F.col("listing_id").alias("id"), "date", "available", F.col("price").alias("calendar_price")
     )
-    extract = attach(days, listings.select(*LISTING_ATTRIBUTES), ["id"])
+    extract = attach(days, listings.select(*LISTING_ATTRIBUTES), ["id"], "inner")
     return extract.select(*LISTING_ATTRIBUTES, "date", "available", "calendar_price")
 
 
@@ -100,26 +99,22 @@ def market_drilldown(enriched: DataFrame) -> DataFrame:
 
     A filter that is off shows ``All`` and adds 4, 2 or 1 to ``rollup_level``, in that order.
     """
-    listings = enriched.fillna(UNKNOWN, list(DRILLDOWN_FILTERS))
-    totals = listings.cube(*DRILLDOWN_FILTERS).agg(
-        F.grouping_id().cast("int").alias("rollup_level"),
-        F.count("*").alias("listing_count"),
-        F.count_distinct("host_id").alias("host_count"),
-        F.avg("price").alias("avg_price"),
-        F.avg("occupancy_rate").alias("avg_occupancy"),
-        F.sum("monthly_revenue_potential").alias("revenue_potential"),
-    )
-    subsets = [
-        ["price", *[name for bit, name in zip((4, 2, 1), DRILLDOWN_FILTERS, strict=True) if level & bit]]
-        for level in range(8)
-    ]
-    price_counts = listings.groupingSets(subsets, "price", *DRILLDOWN_FILTERS).agg(
-        F.grouping_id().cast("int").alias("rollup_level"), F.count("*").alias("listings")
-    )
+    filters = {
+        name: F.when(F.col("rollup_level").bitwiseAND(bit) > 0, ALL).otherwise(F.coalesce(name, F.lit(UNKNOWN)))
+        for name, bit in zip(DRILLDOWN_FILTERS, (4, 2, 1), strict=True)
+    }
+    levels = enriched.withColumn("rollup_level", F.explode(F.sequence(F.lit(0), F.lit(7)))).withColumns(filters)
     keys = ["rollup_level", *DRILLDOWN_FILTERS]
-    medians = quantiles(price_counts.fillna(ALL), keys, "price", MEDIAN_PRICE, "listings")
-    return totals.fillna(ALL).join(medians, keys, "left").select(
-        *keys, "listing_count", "host_count", "avg_price", "median_price", "avg_occupancy", "revenue_potential"
+    hosts = levels.groupBy(*keys).agg(F.count_distinct("host_id").alias("host_count"))
+    figures = price_statistics(levels, keys, ["occupancy_rate", "monthly_revenue_potential"])
+    return figures.join(hosts, keys).selectExpr(
+        *keys,
+        "listing_count",
+        "host_count",
+        "avg_price",
+        "median_price",
+        "mean_occupancy_rate AS avg_occupancy",
+        "sum_monthly_revenue_potential AS revenue_potential",
     )
 
 

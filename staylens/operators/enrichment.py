@@ -10,8 +10,11 @@ from staylens.functions.labels import tier_label
 from staylens.functions.measures import DAYS_PER_MONTH, exact_mean, percent_above, sample_std, zscore
 from staylens.operators.cleaning import clean_listings
 from staylens.operators.columns import has_columns, present
+from staylens.operators.market import neighbourhood_prices
 from staylens.operators.occupancy import listing_occupancy
 from staylens.operators.reviews import review_activity
+from staylens.operators.statistics import price_statistics
+from staylens.sources.tables import quoted
 
 ASSUMED_GUESTS = 2
 QUARTILES = {"q1": 0.25, "q2": 0.5, "q3": 0.75}
@@ -46,7 +49,6 @@ def enrich_listings(
 
     Without a calendar or reviews only the columns drawn from them are left out. Statistics see
     the cleaned listings, and a listing without calendar rows or reviews has nulls, not zeros.
-    The wide listing rows are shuffled at most twice: by neighbourhood and by id.
     """
     cleaned = clean_listings(listings.drop(*DERIVED_COLUMNS))
     if has_columns(cleaned, "price", "neighbourhood"):
@@ -59,8 +61,22 @@ def enrich_listings(
         enriched = with_occupancy(enriched, calendar)
     if reviews is not None:
         enriched = with_reviews(enriched, reviews)
-    own_columns = [f"`{name.replace('`', '``')}`" for name in cleaned.columns]
-    return enriched.select(*own_columns, *present(enriched, *DERIVED_COLUMNS))
+    return enriched.select(*map(quoted, cleaned.columns), *present(enriched, *DERIVED_COLUMNS))
+
+
+def enrich_wide_listings(
+    listings: DataFrame, calendar: DataFrame | None = None, reviews: DataFrame | None = None
+) -> DataFrame:
+    """The result of :func:`enrich_listings`, planned for listings that carry long texts.
+
+    The derived columns are computed on three columns and joined back, so the texts are shuffled
+    once and evenly, not by neighbourhood and again by id.
+    """
+    keys = ["id", "neighbourhood", "price"]
+    if not has_columns(listings, *keys):
+        return enrich_listings(listings, calendar, reviews)
+    derived = enrich_listings(listings.select(*keys), calendar, reviews).dropDuplicates(keys)
+    return attach(clean_listings(listings.drop(*DERIVED_COLUMNS)), derived, keys, nulls_match=True)
 
 
 def price_features(listings: DataFrame) -> DataFrame:
@@ -105,7 +121,7 @@ def price_zscore(listings: DataFrame) -> DataFrame:
         exact_mean("price").alias("_mean"), sample_std("price").alias("_std")
     )
     return (
-        attach(listings, spreads, ["neighbourhood"], "left")
+        attach(listings, spreads, ["neighbourhood"])
         .withColumn("price_zscore", _local_zscore(F.col("_mean"), F.col("_std")))
         .drop("_mean", "_std")
     )
@@ -140,23 +156,23 @@ def with_neighbourhood_benchmarks(listings: DataFrame) -> DataFrame:
     """Add the neighbourhood's price statistics and rank, and each price's distance from its mean."""
     if not has_columns(listings, "neighbourhood", "price"):
         return listings
-    return attach(listings, neighbourhood_benchmarks(listings), ["neighbourhood"], "left").withColumn(
+    return attach(listings, neighbourhood_benchmarks(listings), ["neighbourhood"]).withColumn(
         "price_vs_neighborhood", percent_above(F.col("price"), F.col("neighborhood_avg_price"))
     )
 
 
 def neighbourhood_benchmarks(listings: DataFrame) -> DataFrame:
     """One row per neighbourhood with its price statistics and its rank by mean price."""
-    prices = listings.select("neighbourhood", "price").where(F.col("neighbourhood").isNotNull())
-    moments = prices.groupBy("neighbourhood").agg(
-        exact_mean("price").alias("neighborhood_avg_price"),
-        sample_std("price").alias("neighborhood_price_std"),
-        F.count("price").alias("neighborhood_price_count"),
-        F.count("*").alias("neighborhood_listing_count"),
+    figures = price_statistics(listings.select("neighbourhood", "price"), ["neighbourhood"])
+    return average_rank(figures, "avg_price", "rank", among=neighbourhood_prices(listings)).selectExpr(
+        "neighbourhood",
+        "avg_price AS neighborhood_avg_price",
+        "median_price AS neighborhood_median_price",
+        "price_std AS neighborhood_price_std",
+        "price_count AS neighborhood_price_count",
+        "listing_count AS neighborhood_listing_count",
+        "rank AS neighborhood_rank",
     )
-    medians = quantiles(prices, ["neighbourhood"], "price", {"neighborhood_median_price": 0.5})
-    ranked = average_rank(moments, "neighborhood_avg_price", "neighborhood_rank")
-    return ranked.join(medians, "neighbourhood", "left")
 
 
 def _local_zscore(mean: Column, std: Column) -> Column:
@@ -166,4 +182,4 @@ def _local_zscore(mean: Column, std: Column) -> Column:
 def _attach_by_listing(listings: DataFrame, per_listing: DataFrame) -> DataFrame:
     """Listings without an ``id`` column are taken to be keyed by their first column."""
     key = "id" if has_columns(listings, "id") else listings.columns[0]
-    return attach(listings, per_listing.withColumnRenamed("listing_id", key), [key], "left")
+    return attach(listings, per_listing.withColumnRenamed("listing_id", key), [key])

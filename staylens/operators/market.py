@@ -12,17 +12,22 @@ from pyspark.sql import functions as F
 from staylens.distributed.correlation import pairwise_correlations
 from staylens.distributed.joins import with_constants
 from staylens.distributed.ordering import average_rank
-from staylens.distributed.quantiles import summarise
+from staylens.distributed.quantiles import quantiles
 from staylens.functions.labels import NOT_AVAILABLE
-from staylens.functions.measures import DAYS_PER_YEAR, exact_mean, flush_to_zero, sample_std, seasonal_lift, total
+from staylens.functions.measures import DAYS_PER_YEAR, exact_mean, flush_to_zero, sample_std, seasonal_lift
 from staylens.operators.columns import has_columns, numeric_columns, present, with_missing_as_null
+from staylens.operators.statistics import price_statistics
 
-MEDIAN_PRICE = {"median_price": 0.5}
 PRICE_PERCENTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p90": 0.9, "p95": 0.95}
 
 # Numeric columns that identify or locate a listing rather than measure it.
 NOT_MEASURES = ("id", "host_id", "latitude", "longitude")
 
+_OVERVIEW_INPUTS = (
+    "host_id", "neighbourhood", "room_type", "price", "availability_365",
+    "occupancy_rate", "summer_occupancy", "winter_occupancy",
+)
+
 
 def market_overview(listings: DataFrame) -> DataFrame:
     """The market in one row. An absent input column gives 0 for its numbers and N/A for its names.
@@ -30,6 +35,7 @@ def market_overview(listings: DataFrame) -> DataFrame:
     Occupancy is the mean of the listings' ``occupancy_rate``, or without that column the share of
     the year that ``availability_365`` does not list as open.
     """
+    listings = listings.select(*present(listings, *_OVERVIEW_INPUTS))
     hosts = F.count_distinct("host_id") if has_columns(listings, "host_id") else F.lit(0).cast("bigint")
     priced = listings if has_columns(listings, "price") else listings.withColumn("price", F.lit(0.0))
     figures = [
@@ -45,7 +51,7 @@ def market_overview(listings: DataFrame) -> DataFrame:
     dearest = dearest_neighbourhoods(named, 1).select("neighbourhood")
     room_types = named.dropna(subset=["room_type"]).groupBy("room_type").count()
     commonest = room_types.orderBy(F.desc("count"), "room_type").limit(1).select("room_type")
-    overview = summarise(priced, [], figures, "price", MEDIAN_PRICE)
+    overview = with_constants(priced.agg(*figures), quantiles(priced, [], "price", {"median_price": 0.5}))
     room_type = F.coalesce("room_type", F.lit(NOT_AVAILABLE))
     return with_constants(with_constants(overview, dearest), commonest).select(
         "total_listings",
@@ -81,61 +87,67 @@ def dearest_neighbourhoods(listings: DataFrame, top_n: int) -> DataFrame:
 def top_neighbourhoods(listings: DataFrame, top_n: int = 10) -> DataFrame:
     """The ``top_n`` neighbourhoods by mean price, however small, with their rank among all.
 
-    ``total_reviews`` and ``avg_occupancy`` appear if the listings have their source columns. The
-    winners are chosen first, so medians and the other figures are computed only for them.
+    ``total_reviews`` and ``avg_occupancy`` appear if the listings have their source columns.
     """
     listings = with_missing_as_null(listings, neighbourhood="string")
-    figures = {"listing_count": F.count("price"), "price_std": sample_std("price")}
-    if has_columns(listings, "number_of_reviews"):
-        figures["total_reviews"] = total("number_of_reviews")
-    if has_columns(listings, "occupancy_rate"):
-        figures["avg_occupancy"] = F.avg("occupancy_rate")
-    winners = _by_price(neighbourhood_prices(listings)).limit(top_n)
-    members = listings.join(winners.select("neighbourhood"), "neighbourhood", "left_semi")
-    aggregates = [figure.alias(name) for name, figure in figures.items()]
-    details = summarise(members, ["neighbourhood"], aggregates, "price", MEDIAN_PRICE)
-    ranked = _by_price(rank_neighbourhoods(listings)).limit(top_n).join(details, "neighbourhood")
-    return _by_price(ranked.select("neighbourhood", "avg_price", "median_price", *figures, "rank")).limit(top_n)
+    optional = {
+        "number_of_reviews": "coalesce(sum_number_of_reviews, 0) AS total_reviews",
+        "occupancy_rate": "mean_occupancy_rate AS avg_occupancy",
+    }
+    measures = present(listings, *optional)
+    figures = price_statistics(listings, ["neighbourhood"], measures).selectExpr(
+        "neighbourhood",
+        "avg_price",
+        "median_price",
+        "price_count AS listing_count",
+        "price_std",
+        *[optional[name] for name in measures],
+    )
+    top = _by_price(figures).limit(top_n)
+    return _by_price(average_rank(top, "avg_price", "rank", among=neighbourhood_prices(listings))).limit(top_n)
 
 
 def neighbourhood_summary(listings: DataFrame) -> DataFrame:
     """Prices, reviews and availability per neighbourhood, dearest first."""
-    listings = with_missing_as_null(
-        listings, neighbourhood="string", number_of_reviews="bigint", availability_365="bigint"
+    measures = {"number_of_reviews": "bigint", "availability_365": "bigint"}
+    complete = with_missing_as_null(listings, neighbourhood="string", **measures)
+    no_reviews = "0" if has_columns(listings, "number_of_reviews") else "NULL"
+    summary = price_statistics(complete, ["neighbourhood"], list(measures)).selectExpr(
+        "neighbourhood",
+        "listing_count",
+        "avg_price",
+        "median_price",
+        "min_price",
+        "max_price",
+        "price_std",
+        f"coalesce(sum_number_of_reviews, {no_reviews}) AS total_reviews",
+        "mean_availability_365 AS avg_availability",
     )
-    figures = [
-        F.count("id").alias("listing_count"),
-        exact_mean("price").alias("avg_price"),
-        F.min("price").alias("min_price"),
-        F.max("price").alias("max_price"),
-        sample_std("price").alias("price_std"),
-        total("number_of_reviews").alias("total_reviews"),
-        F.avg("availability_365").alias("avg_availability"),
-    ]
-    return _by_price(_with_median(listings, ["neighbourhood"], figures))
+    return _by_price(summary)
 
 
 def room_type_summary(listings: DataFrame) -> DataFrame:
     """Count, prices, reviews and market share in percent per room type."""
     listings = with_missing_as_null(listings, room_type="string", number_of_reviews="bigint")
-    figures = [
-        F.count("id").alias("count"),
-        F.avg("price").alias("avg_price"),
-        F.avg("number_of_reviews").alias("avg_reviews"),
-    ]
-    market = listings.dropna(subset=["room_type"]).agg(F.count("id").alias("market_size"))
-    return (
-        with_constants(_with_median(listings, ["room_type"], figures), market)
-        .withColumn("market_share", F.try_divide("count", "market_size") * 100)
-        .drop("market_size")
+    figures = price_statistics(listings, ["room_type"], ["number_of_reviews"])
+    return with_constants(figures, listings.agg(F.count("room_type").alias("market_size"))).selectExpr(
+        "room_type",
+        "listing_count AS count",
+        "avg_price",
+        "median_price",
+        "mean_number_of_reviews AS avg_reviews",
+        "listing_count * 100 / market_size AS market_share",
     )
 
 
 def price_by_room_type(listings: DataFrame) -> DataFrame:
     """Mean and median price per room type; no rows if either column is absent."""
-    figures = [F.avg("price").alias("avg_price"), F.count("price").alias("listing_count")]
     complete = with_missing_as_null(listings, room_type="string", price="double")
-    return _with_median(complete, ["room_type"], figures).where(F.lit(has_columns(listings, "price")))
+    return (
+        price_statistics(complete, ["room_type"])
+        .selectExpr("room_type", "avg_price", "median_price", "price_count AS listing_count")
+        .where(F.lit(has_columns(listings, "price")))
+    )
 
 
 def price_profile(listings: DataFrame) -> DataFrame:
@@ -152,7 +164,8 @@ def price_profile(listings: DataFrame) -> DataFrame:
         F.when(n >= 3, skewness).alias("skewness"),
         F.when(n >= 4, kurtosis).alias("kurtosis"),
     ]
-    profile = summarise(with_missing_as_null(listings, price="double"), [], figures, "price", PRICE_PERCENTILES)
+    prices = with_missing_as_null(listings, price="double")
+    profile = with_constants(prices.agg(*figures), quantiles(prices, [], "price", PRICE_PERCENTILES))
     return profile.where(F.lit(has_columns(listings, "price"))).select(
         "mean_price",
         F.col("p50").alias("median_price"),
@@ -196,14 +209,6 @@ def price_factors(
     )
 
 
-def _with_median(listings: DataFrame, keys: Sequence[str], figures: Sequence[Column]) -> DataFrame:
-    """The figures per key, with ``median_price`` placed after ``avg_price``."""
-    summary = summarise(listings, keys, figures, "price", MEDIAN_PRICE)
-    columns = summary.columns[:-1]
-    columns.insert(columns.index("avg_price") + 1, "median_price")
-    return summary.select(*columns)
-
-
 def _by_price(neighbourhoods: DataFrame) -> DataFrame:
     return neighbourhoods.orderBy(F.desc("avg_price"), "neighbourhood")
 

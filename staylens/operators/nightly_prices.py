@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylens.distributed.joins import attach
@@ -11,7 +11,8 @@ from staylens.distributed.quantiles import value_at
 from staylens.functions.dates import month_start
 from staylens.functions.labels import ALL
 from staylens.functions.measures import beyond, positive, sample_std, zscore
-from staylens.operators.occupancy import in_neighbourhoods
+from staylens.operators.cleaning import drop_unpriced
+from staylens.operators.columns import in_neighbourhoods
 
 PEAK_MONTHS = (6, 7, 8)
 OFF_PEAK_MONTHS = (1, 2, 11, 12)
@@ -75,19 +76,18 @@ def booked_revenue_estimate(listings: DataFrame, calendar: DataFrame) -> DataFra
 def calendar_price_outliers(calendar: DataFrame, n_std: float = 3.0) -> DataFrame:
     """The calendar rows priced more than ``n_std`` deviations from their own listing's mean."""
 
-    def score(price: str):
+    def score(price: str) -> Column:
         return zscore(F.col(price), F.col("listing_avg_price"), F.col("std"))
 
-    prices = calendar.select("listing_id", "date", positive(F.col("price")).alias("price"))
-    spreads = prices.groupBy("listing_id").agg(
-        F.avg("price").alias("listing_avg_price"),
-        sample_std("price").alias("std"),
+    spreads = _nights_per_price(calendar).groupBy("listing_id").agg(
+        (F.sum(F.col("price") * F.col("nights")) / F.sum("nights")).alias("listing_avg_price"),
+        sample_std("price", "nights").alias("std"),
         F.min("price").alias("lowest"),
         F.max("price").alias("highest"),
     )
     suspects = spreads.where(beyond(score("lowest"), n_std) | beyond(score("highest"), n_std))
     return (
-        attach(prices, suspects, ["listing_id"])
+        attach(drop_unpriced(calendar), suspects, ["listing_id"])
         .select("listing_id", "date", "price", "listing_avg_price", score("price").alias("price_zscore"))
         .where(beyond(F.col("price_zscore"), n_std))
     )
@@ -102,20 +102,18 @@ def calendar_price_quantiles(
     joining every night to feed a sketch. Each percentile is the observed price at the nearest
     rank, not an interpolation.
     """
-    counts = calendar.groupBy("listing_id", "price").agg(F.count(positive(F.col("price"))).alias("nights"))
-    neighbourhoods = listings.select(F.col("id").alias("listing_id"), "neighbourhood")
     scopes = F.array(
         F.struct(F.lit("neighbourhood").alias("scope"), F.col("neighbourhood")),
         F.struct(F.lit("market").alias("scope"), F.lit(ALL).alias("neighbourhood")),
     )
-    scoped = attach(counts.where(F.col("nights") > 0), neighbourhoods, ["listing_id"]).select(
+    scoped = in_neighbourhoods(_nights_per_price(calendar), listings).select(
         F.inline(scopes), "price", "nights"
     )
     picks = [
         F.struct(
             F.lit(percentile).alias("percentile"),
             F.sum("weight").alias("price_count"),
-            value_at("price", F.rint((F.col("weight_total") - 1) * percentile / 100)).alias("price"),
+            value_at("price", f"bigint(rint((weight_total - 1) * {percentile} / 100))").alias("price"),
         )
         for percentile in percentiles
     ]
@@ -126,3 +124,9 @@ def calendar_price_quantiles(
         .agg(F.array(*picks).alias("picks"))
         .select(*keys, F.inline("picks"))
     )
+
+
+def _nights_per_price(calendar: DataFrame) -> DataFrame:
+    """Each listing's prices above 0. Filtering by the count spares parsing each price twice."""
+    counts = calendar.groupBy("listing_id", "price").agg(F.count_if(F.col("price") > 0).alias("nights"))
+    return counts.where(F.col("nights") > 0)

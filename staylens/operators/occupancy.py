@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from staylens.functions.dates import month_start
 from staylens.functions.measures import SUMMER_MONTHS, WINTER_MONTHS, flush_to_zero, occupancy, positive
+from staylens.operators.columns import in_neighbourhoods
 from staylens.operators.nights import each_night, is_set, night_masks
 
 
@@ -126,8 +127,3 @@ def booked_stretches(calendar: DataFrame) -> DataFrame:
             (F.datediff("date", "previous_end") - 1).alias("days_since_previous"),
         )
     )
-
-
-def in_neighbourhoods(per_listing: DataFrame, listings: DataFrame) -> DataFrame:
-    """Add ``neighbourhood`` to rows keyed by ``listing_id``, leaving out unknown listings."""
-    return per_listing.join(listings.select(F.col("id").alias("listing_id"), "neighbourhood"), "listing_id")

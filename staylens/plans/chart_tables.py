@@ -7,8 +7,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from staylens.operators import charts
-from staylens.operators.columns import has_columns
+from staylens.operators.columns import has_columns, present
 from staylens.plans.publishing import control_totals, side_by_side
+from staylens.scratch import checkpoint
 from staylens.sources.store import TableStore
 
 log = logging.getLogger(__name__)
@@ -41,6 +42,8 @@ def publish_chart_tables(listings: DataFrame, store: TableStore, wanted: Mapping
     A chart whose columns are missing is skipped. One that fails is logged and keeps its earlier
     table, and the others are still written. Neither has a row in the result.
     """
+    needed = {"id", "price_category"}.union(*[chart.needs for chart in wanted.values()])
+    listings = checkpoint(listings.select(*present(listings, *sorted(needed))))
 
     def publish(name: str) -> bool:
         chart = wanted[name]

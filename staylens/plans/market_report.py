@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from staylens.distributed.joins import with_constants
 from staylens.operators.columns import with_missing_as_null
-from staylens.operators.enrichment import enrich_listings
+from staylens.operators.enrichment import enrich_wide_listings
 from staylens.operators.market import market_overview, top_neighbourhoods
 from staylens.plans.chart_tables import publish_chart_tables
 from staylens.plans.publishing import control_totals, side_by_side, write_tables
@@ -84,7 +84,7 @@ def _write_report(
     listings: DataFrame, calendar: DataFrame | None, reviews: DataFrame | None, store: TableStore, top_n: int
 ) -> None:
     """The summaries read the stored enriched table, so the calendar is reduced only once."""
-    cleaned = store.write_table("enrich_listings", enrich_listings(listings, calendar, reviews), allow_empty=True)
+    cleaned = store.write_table("enrich_listings", enrich_wide_listings(listings, calendar, reviews), allow_empty=True)
     log.info("Cleaned and enriched %d listings.", cleaned)
     enriched = store.read_table("enrich_listings")
     write_tables(

@@ -1,4 +1,7 @@
-"""Keep the stored listings, calendar and neighbourhood ranking current from later scrapes."""
+"""Keep the stored listings, calendar and neighbourhood ranking current from later scrapes.
+
+With ``through``, a job uses only the updates received up to that UTC day.
+"""
 
 import datetime
 from collections.abc import Iterator
@@ -19,7 +22,13 @@ RANKING_TABLE = "neighbourhood_ranking"
 _RANKING_SCHEMA = "month_start date, neighbourhood string, listing_count bigint, avg_price double, rank double"
 
 
-def upsert_listings(listings: DataFrame, updates: DataFrame, store: TableStore, period: str = "quarter") -> DataFrame:
+def upsert_listings(
+    listings: DataFrame,
+    updates: DataFrame,
+    store: TableStore,
+    period: str = "quarter",
+    through: datetime.date | None = None,
+) -> DataFrame:
     """Merge listing updates into the stored table, one delivery per ``period``, and return it.
 
     ``listings`` are stored on the first run. A delisted listing stays in the table as a hidden
@@ -27,13 +36,17 @@ def upsert_listings(listings: DataFrame, updates: DataFrame, store: TableStore,
     """
     table = KeyedTable(store, LISTINGS_TABLE, ["id"], RECENCY)
     table.start(sightings.first_listing_sightings(listings))
-    for label, delivery in deliveries(updates, period):
+    for label, delivery in deliveries(_received_through(updates, through), period):
         table.merge(sightings.listing_sightings(delivery), label)
     return table.read().where(~F.col("delisted")).select("id", *LISTING_STATE, F.col("update_id").alias("last_update_id"))
 
 
 def merge_calendar_updates(
-    calendar: DataFrame, updates: DataFrame, store: TableStore, period: str = "quarter"
+    calendar: DataFrame,
+    updates: DataFrame,
+    store: TableStore,
+    period: str = "quarter",
+    through: datetime.date | None = None,
 ) -> DataFrame:
     """Merge re-scraped nights into the stored calendar, one delivery per ``period``, and return it.
 
@@ -41,22 +54,23 @@ def merge_calendar_updates(
     """
     table = KeyedTable(store, CALENDAR_TABLE, NIGHT, RECENCY)
     table.start(sightings.first_night_sightings(calendar))
-    for label, delivery in deliveries(updates, period):
+    for label, delivery in deliveries(_received_through(updates, through), period):
         table.merge(sightings.night_sightings(delivery), label)
     return table.read().select(*NIGHT, "available", "price", F.col("update_id").alias("last_update_id"))
 
 
 def refresh_neighbourhood_ranking(
-    listings: DataFrame, updates: DataFrame, store: TableStore, through: datetime.date = datetime.date.max
+    listings: DataFrame, updates: DataFrame, store: TableStore, through: datetime.date | None = None
 ) -> DataFrame:
     """Add the ranking of each month that has deliveries and is not stored yet, and return them all.
 
-    A stored month is final. Pass the last complete month as ``through`` to hold back a month
-    whose deliveries are still arriving.
+    A stored month is final. Pass the last day of the last complete month as ``through`` to hold
+    back a month whose deliveries are still arriving.
     """
+    updates = _received_through(updates, through)
     stored = store.read_table(RANKING_TABLE, _RANKING_SCHEMA).select("month_start")
     unranked = updates.select(sightings.received_month()).distinct().subtract(stored.distinct())
-    months = sorted(month for (month,) in unranked.collect() if month <= through)
+    months = sorted(month for (month,) in unranked.collect())
     if months:
         ranking = sightings.monthly_neighbourhood_ranking(listings, updates, months)
         store.append(RANKING_TABLE, ranking, f"{months[0]:%Y-%m}-to-{months[-1]:%Y-%m}")
@@ -79,3 +93,7 @@ def deliveries(updates: DataFrame, period: str) -> Iterator[tuple[str, DataFrame
             raise ValueError(f"Cannot split updates by {period!r} of received_at.")
         received = F.col("received_at").between(F.timestamp_micros(F.lit(earliest)), F.timestamp_micros(F.lit(latest)))
         yield f"{start}-{fingerprint}", updates.where(received)
+
+
+def _received_through(updates: DataFrame, day: datetime.date | None) -> DataFrame:
+    return updates if day is None else updates.where(utc_date(F.col("received_at")) <= day)

@@ -4,3 +4,34 @@
 gives it a new table store in the shared scratch folder; call the job itself, or use the command
 line, to choose where its tables go.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from staylens.queries import (
+    advice,
+    availability,
+    changes,
+    figures,
+    guests,
+    loading,
+    maps,
+    modelling,
+    preparation,
+    report,
+    sheets,
+)
+
+_AREAS = (loading, preparation, report, advice, figures, sheets, availability, guests, maps, changes, modelling)
+
+
+def by_name() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every ready-made query under its name."""
+    return {
+        name: query
+        for area in _AREAS
+        for name, query in inspect.getmembers(area, inspect.isfunction)
+        if query.__module__ == area.__name__ and not name.startswith("_")
+    }

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from staylens.operators import sightings
 from staylens.plans import updates
 from staylens.queries import inputs
-from staylens.sources.tables import read_typed, table_path
+from staylens.sources.tables import read_raw, read_typed, table_path, with_numeric_price
 from staylens.streaming import calendar_jobs, market_jobs
 from staylens.streaming.runner import read_stream
 
@@ -69,14 +69,14 @@ def stream_weekly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_price_advice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the pricing questions, and return the answer to each."""
     store = inputs.new_store(spark)
-    listings = inputs.cleaned_listings(spark, data_dir, "neighbourhood", "room_type")
+    listings = inputs.listings(spark, data_dir, "neighbourhood", "room_type")
     market_jobs.start_price_advice(_stream(spark, data_dir, "price_probes"), listings, store).awaitTermination()
     return market_jobs.given_price_advice(store)
 
 
 def _listings_and_updates(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    listings = read_typed(spark, data_dir, "listings", "id", *sightings.LISTING_STATE)
-    return listings, read_typed(spark, data_dir, "listing_updates")
+    listings = read_raw(spark, data_dir, "listings", "id", *sightings.LISTING_STATE)
+    return with_numeric_price(listings), with_numeric_price(read_raw(spark, data_dir, "listing_updates"))
 
 
 def _stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:

@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from staylens.operators import charts
+from staylens.operators.cleaning import clean_listings
 from staylens.plans import chart_tables
 from staylens.queries import inputs
+from staylens.sources.tables import read_typed
 
 
 def publish_chart_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all nine chart tables and report their control totals."""
-    columns = ("neighbourhood", "room_type", "latitude", "longitude", "number_of_reviews", "availability_365")
-    listings = inputs.cleaned_listings(spark, data_dir, *columns)
+    listings = clean_listings(read_typed(spark, data_dir, "listings"))
     return chart_tables.publish_chart_tables(listings, inputs.new_store(spark))
 
 

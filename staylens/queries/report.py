@@ -27,8 +27,7 @@ def market_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def market_overview_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """The uncleaned market in one row, with occupancy from the listings' stated availability."""
-    columns = ("host_id", "neighbourhood", "room_type", "availability_365")
-    return market.market_overview(inputs.listings(spark, data_dir, *columns))
+    return market.market_overview(read_typed(spark, data_dir, "listings"))
 
 
 def top_neighbourhoods(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,15 +1,13 @@
 """Queries of the dashboard."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from staylens.functions.parsing import parse_price
 from staylens.operators import dashboard
 from staylens.operators.cleaning import standardize_room_type
 from staylens.operators.enrichment import price_tier, with_occupancy
 from staylens.plans import dashboard_tables
 from staylens.queries import inputs
-from staylens.sources.tables import read_raw, read_typed
+from staylens.sources.tables import read_raw, read_typed, with_numeric_price
 
 
 def refresh_dashboard_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +54,7 @@ def market_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _sources(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The dashboard shows uncleaned listings, and availability flags as they were scraped."""
-    calendar = read_raw(spark, data_dir, "calendar").withColumn("price", parse_price(F.col("price")))
+    calendar = with_numeric_price(read_raw(spark, data_dir, "calendar"))
     return read_typed(spark, data_dir, "listings", *dashboard.LISTING_ATTRIBUTES), calendar
 
 

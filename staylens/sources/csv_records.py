@@ -119,7 +119,7 @@ def names_in_headers(headers: DataFrame) -> list[str]:
 def unquote(cell: str) -> str:
     """The SQL expression that strips a cell's enclosing quotes and undoubles those inside."""
     inside = f"""replace(substr({cell}, 2, length({cell}) - 2), '""', '"')"""
-    return f"""if({cell} LIKE '"%"', {inside}, {cell})"""
+    return f"""if(startswith({cell}, '"') AND endswith({cell}, '"'), {inside}, {cell})"""
 
 
 def _cells(record: Column) -> Column:

@@ -51,10 +51,11 @@ class Dataset:
         if columns is None:
             columns = list(dict.fromkeys([*self._types, *self.named_columns()]))
         names = _distinct_ignoring_case(columns)
-        texts = self._records(columns).where(~F.col("too_long")).selectExpr(
-            *[f"{_cell_text(index)} AS cell_{index}" for index in range(len(columns))]
+        cells = self._records(columns).where(~F.col("too_long")).selectExpr(
+            *[f"get(cells, slots[{index}]) AS cell_{index}" for index in range(len(columns))]
         )
-        values = [self._parse(name, f"cell_{index}") for index, name in enumerate(columns)]
+        texts = cells.selectExpr(*[f"{_cell_text(cell)} AS {cell}" for cell in cells.columns])
+        values = [self._parse(name, text) for name, text in zip(columns, texts.columns, strict=True)]
         return texts.select(*values).toDF(*names)
 
     def issues(self) -> DataFrame:
@@ -70,7 +71,7 @@ class Dataset:
         price, rejected = F.col("price"), F.col("too_long")
         faulty = (
             self._records(["price"])
-            .withColumn("price", F.expr(_cell_text(0)))
+            .withColumn("price", F.expr(_cell_text("get(cells, slots[0])")))
             .where(rejected | (price.isNotNull() & parsing.parse_price(price).isNull()))
             .select(
                 "file",
@@ -156,11 +157,10 @@ def read_reviews(spark: SparkSession, path: str) -> DataFrame:
     return Dataset("reviews", lines_of_files(spark, path)).rows()
 
 
-def _cell_text(index: int) -> str:
-    """The SQL expression for the text of the record's cell in slot ``index``, or null."""
-    cell = f"get(cells, slots[{index}])"
-    missing = ", ".join(f"""'{word}', '"{word}"'""" for word in MISSING_VALUE_WORDS)
-    return f"if({cell} IN ({missing}), NULL, {unquote(cell)})"
+def _cell_text(cell: str) -> str:
+    """The SQL expression for a cell's text, or null for a missing value."""
+    missing = ",".join(f'{word},"{word}"' for word in MISSING_VALUE_WORDS)
+    return f"if(array_contains(split('{missing}', ','), {cell}), NULL, {unquote(cell)})"
 
 
 def _distinct_ignoring_case(names: Sequence[str]) -> list[str]:

@@ -17,18 +17,20 @@ def table_path(folder: str, table: str) -> str:
     return f"{folder.rstrip('/')}/{table}.parquet"
 
 
-def read_raw(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """A table as scraped. Listings bring their own schema, since scrapes differ in columns."""
-    reader = spark.read if table == "listings" else spark.read.schema(schemas.BY_TABLE[table])
-    return reader.parquet(table_path(folder, table))
+def read_raw(spark: SparkSession, folder: str, table: str, *columns: str) -> DataFrame:
+    """A table as scraped, with its declared types: the named columns, or else all of them.
+
+    All listing columns means those that the files have, since scrapes differ in their columns.
+    """
+    path, types = table_path(folder, table), schemas.column_types(table)
+    if table == "listings" and not columns:
+        return spark.read.parquet(path)
+    return spark.read.schema(", ".join(f"{name} {types[name]}" for name in columns or types)).parquet(path)
 
 
 def read_typed(spark: SparkSession, folder: str, table: str, *columns: str) -> DataFrame:
-    """A table ready for the operators. With ``columns``, only those of them that it has."""
-    rows = read_raw(spark, folder, table)
-    if columns:
-        rows = rows.select(*[name for name in columns if name in rows.columns])
-    return typed(rows)
+    """Like :func:`read_raw`, but ready for the operators."""
+    return typed(read_raw(spark, folder, table, *columns))
 
 
 def typed(rows: DataFrame) -> DataFrame:
@@ -36,16 +38,23 @@ def typed(rows: DataFrame) -> DataFrame:
 
     Columns that already have these types pass through, so typing twice changes nothing.
     """
-    conversions = {}
-    for name, kind in rows.dtypes:
-        if kind in ("double", "float"):
-            conversions[name] = nan_to_null(F.col(name))
-        elif name == "price":
-            price = F.col(name)
-            conversions[name] = parse_price(price) if kind == "string" else price.cast("double")
-        elif name == "available" and kind == "string":
-            conversions[name] = parse_availability(F.col(name))
-    return rows.withColumns(conversions) if conversions else rows
+    conversions = {name: nan_to_null(F.col(quoted(name))) for name, kind in rows.dtypes if kind in ("double", "float")}
+    if ("available", "string") in rows.dtypes:
+        conversions["available"] = parse_availability(F.col("available"))
+    return with_numeric_price(rows.withColumns(conversions) if conversions else rows)
+
+
+def with_numeric_price(rows: DataFrame) -> DataFrame:
+    """Make ``price`` a double, if there is such a column, and leave all else as scraped."""
+    kind, price = dict(rows.dtypes).get("price", "double"), F.col("price")
+    if kind == "double":
+        return rows
+    return rows.withColumn("price", parse_price(price) if kind == "string" else price.cast("double"))
+
+
+def quoted(name: str) -> str:
+    """A column name from a file's header, safe to select even if it holds dots or backticks."""
+    return "`" + name.replace("`", "``") + "`"
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:

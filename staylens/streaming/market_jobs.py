@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from staylens.functions.dates import week_start
+from staylens.operators.cleaning import clean_listings
 from staylens.operators.comparables import market_prices
 from staylens.operators.pricing import position_in_market, price_advice
 from staylens.operators.reviews import review_activity
@@ -74,8 +75,8 @@ def current_weekly_revenue(store: TableStore) -> DataFrame:
 def start_price_advice(
     probes: DataFrame, listings: DataFrame, store: TableStore, every: str | None = None
 ) -> StreamingQuery:
-    """Answer each pricing question once, against the cleaned listings as they are at the start."""
-    market = checkpoint(market_prices(listings))
+    """Answer each pricing question once, against the market of the listings at the start."""
+    market = checkpoint(market_prices(clean_listings(listings)))
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
         answers = price_advice(position_in_market(batch, market)).select(*_ADVICE_COLUMNS)
