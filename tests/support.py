@@ -5,6 +5,7 @@ import os
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from staylens.queries.definitions import definition
 from staylens.sources import schemas
+from staylens.sources.files import Files
 
 
 def sample_folder(scale: str) -> str:
@@ -69,6 +71,24 @@ def settings(spark: SparkSession, overrides: dict[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stop_before_publishing(path_fragment: str) -> Iterator[None]:
+    """Stop a job at the worst moment: a table's files are written, but not yet published."""
+    publish = Files.publish_text
+
+    def publish_or_stop(files: Files, path: str, text: str) -> None:
+        if path_fragment in "/".join(Path(path).parts[-3:]):
+            raise Stopped(path)
+        publish(files, path, text)
+
+    with mock.patch.object(Files, "publish_text", publish_or_stop):
+        yield
+
+
 def physical_plan(rows: DataFrame) -> str:
     """The physical plan as text; after an action, the plan that adaptive execution chose."""
     return rows._jdf.queryExecution().executedPlan().toString()
