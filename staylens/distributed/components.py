@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from staylens.distributed.joins import attach
 from staylens.distributed.tasks import ship_with_tasks
-from staylens.scratch import checkpoint
+from staylens.scratch import checkpoint_and_measure
 
 ship_with_tasks(__name__)
 
@@ -30,16 +30,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     roots = edges.repartition("family", "tile").mapInArrow(
         _roots_within_task, "node bigint, root bigint, family bigint, tile array<bigint>"
     )
-    roots = checkpoint(roots.withColumn("component", F.min("root").over(Window.partitionBy("node"))))
-    settled = roots.where(F.col("root") == F.col("component")).select("node", "component").distinct()
-    bridges = roots.where(F.col("root") != F.col("component")).select(
+    disputed = F.col("root") != F.col("component")
+    roots, found = checkpoint_and_measure(
+        roots.withColumn("component", F.min("root").over(Window.partitionBy("node"))), disputes=F.count_if(disputed)
+    )
+    settled = roots.where(~disputed).select("node", "component").distinct()
+    if not found["disputes"]:
+        return settled
+    bridges = roots.where(disputed).select(
         F.col("root").alias("a"),
         F.col("component").alias("b"),
         "family",
         F.expr(f"transform(tile, axis -> axis div {_TILE_GROWTH})").alias("tile"),
     )
-    if bridges.isEmpty():
-        return settled
     merged = connected_components(bridges.distinct()).toDF("component", "merged")
     return attach(settled, merged, ["component"]).select(
         "node", F.coalesce("merged", "component").alias("component")

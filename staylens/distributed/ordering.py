@@ -25,6 +25,11 @@ def magnitude_band(value: Column) -> Column:
     return F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BANDS_PER_LOG_UNIT)
 
 
+def is_large(rows: DataFrame) -> bool:
+    """Whether a table is larger than one that Spark would broadcast, and so too much for one task."""
+    return estimated_bytes(rows) > MAX_UNBANDED_BYTES
+
+
 def value_counts(
     rows: DataFrame, keys: Sequence[str], column: str, weight: str | None = None
 ) -> DataFrame:
@@ -62,7 +67,7 @@ def ladder(
     subtotals: Sequence[Column] = (),
     *,
     totalled: Sequence[str] = (),
-    source: DataFrame | None = None,
+    in_bands: bool | None = None,
 ) -> DataFrame:
     """Each key's distinct values with ``weight``, ``weight_before`` and ``weight_total``.
 
@@ -70,12 +75,13 @@ def ladder(
     at ``weight_before``; null weighs 0. ``subtotals`` are further aggregates per value, and those
     named in ``totalled`` get a ``_before`` and a ``_total`` as well.
 
-    Bands cost two more shuffles, so they are skipped when the table that the values come from,
-    ``source`` or by default ``rows``, is as small as one that Spark would broadcast.
+    Bands cost two more shuffles, so by default they are used only if the input :func:`is_large`.
     """
     amount = F.sum(F.nvl2(column, weight, F.lit(0))) if weight else F.count(column)
     counts = rows.groupBy(*keys, column).agg(amount.alias("weight"), *subtotals)
-    if estimated_bytes((rows if source is None else source).select(column)) > MAX_UNBANDED_BYTES:
+    if in_bands is None:
+        in_bands = is_large(rows.select(column))
+    if in_bands:
         return with_running_totals(counts, keys, magnitude_band(F.col(column)), [column], ["weight", *totalled])
     return _with_sums(counts, Window.partitionBy(*keys).orderBy(column), ["weight", *totalled])
 

@@ -16,14 +16,13 @@ WINTER_MONTHS = (12, 1, 2)
 def exact_mean(column: str, weight: str = "1") -> Column:
     """A mean that does not depend on the order of the rows, so equal means compare as equal.
 
-    Use it wherever means are ranked. It sums decimals, and falls back to doubles for a group
-    with values too large for them. A row counts ``weight`` times.
+    Use it wherever means are ranked. Values are summed as decimals; any too large for that are
+    summed as whole numbers. A row counts ``weight`` times.
     """
-    count = f"sum({weight}) FILTER (WHERE {column} IS NOT NULL)"
-    decimal_sum = f"try_sum(try_cast({column} AS decimal(22, 10)) * cast({weight} AS decimal(14, 0)))"
-    in_decimals = f"double(try_cast({decimal_sum} AS decimal(31, 10)) / {count})"
-    in_doubles = f"sum(double({column}) * {weight}) / {count}"
-    return F.expr(f"coalesce(if(max(abs({column})) < 1e11, {in_decimals}, NULL), {in_doubles})")
+    count, fits = f"sum({weight}) FILTER (WHERE {column} IS NOT NULL)", f"abs({column}) < 1e11"
+    usual = f"sum(cast(if({fits}, {column}, 0) AS decimal(22, 10)) * cast({weight} AS decimal(14, 0)))"
+    huge = f"sum(if({fits}, 0, rint({column})) * {weight})"
+    return F.expr(f"double(cast({usual} AS decimal(31, 10)) / {count}) + {huge} / {count}")
 
 
 def sample_std(column: str, weight: str | None = None) -> Column:
@@ -85,6 +84,11 @@ def positive(value: Column) -> Column:
     return F.when(value > 0, value)
 
 
+def clipped(value: Column, low: float, high: float) -> Column:
+    """The value, moved into the range from ``low`` to ``high``; null becomes ``low``."""
+    return F.least(F.greatest(value, F.lit(low)), F.lit(high))
+
+
 def flush_to_zero(value: Column, threshold: float = 1e-9) -> Column:
     """Report float noise below ``threshold`` as a clean 0."""
     return F.when(F.abs(value) < threshold, 0.0).otherwise(value)

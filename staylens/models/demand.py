@@ -22,7 +22,7 @@ from staylens.functions.measures import positive
 from staylens.models.fitting import linear_sum
 from staylens.models.prediction import DEFAULT_PRICE, PriceModel
 from staylens.operators.sightings import NIGHT, RECENCY, first_night_sightings, night_sightings, with_previous_sighting
-from staylens.scratch import checkpoint
+from staylens.scratch import checkpoint, checkpoint_and_count, checkpoint_and_measure
 from staylens.sources.keyed_table import latest_per_key
 
 log = logging.getLogger(__name__)
@@ -48,12 +48,13 @@ class BookingRate:
         """Fit to spells pooled by price, month and weekend; None if no spell ended in a booking."""
         timing = list(_timing())
         price_cell = F.rint(F.col("relative_price") * _PRICE_CELLS_PER_UNIT) / _PRICE_CELLS_PER_UNIT
-        cells = checkpoint(
+        cells, found = checkpoint_and_measure(
             spells.groupBy(price_cell.alias("relative_price"), *timing).agg(
                 F.sum("booked").alias("label"), F.log(F.sum("days_on_sale")).alias("log_days")
-            )
+            ),
+            bookings=F.sum("label"),
         )
-        if cells.where(F.col("label") > 0).isEmpty():
+        if not found["bookings"]:
             return None
         examples = VectorAssembler(inputCols=["relative_price", *timing], outputCol="features").transform(cells)
         fit = GeneralizedLinearRegression(family="poisson", offsetCol="log_days", regParam=1e-4, tol=1e-4).fit(examples)
@@ -79,7 +80,7 @@ def best_nightly_price(
     way, for a night that stays on sale for ``days_on_sale`` days. The current price is kept
     unless the data show that dearer nights are booked less.
     """
-    fair_prices = checkpoint(_fair_prices(listings))
+    fair_prices, listing_count = checkpoint_and_count(_fair_prices(listings))
     spells = checkpoint(_spells(updates, fair_prices))
     rate = BookingRate.fit(spells)
     log.info("Booking rate: %s", rate)
@@ -91,9 +92,9 @@ def best_nightly_price(
     price_effect = min(rate.price_effect, 0) if rate else 0
     changes = [step * max_change / steps for step in range(-steps, steps + 1)] if price_effect else [0]
 
-    listing_bytes = fair_prices.count() * _BYTES_PER_LISTING
+    demand = broadcast_if_small(demand, listing_count * _BYTES_PER_LISTING)
     nights = (
-        attach(_open_nights(calendar, updates), broadcast_if_small(demand, listing_bytes), ["listing_id"], "inner")
+        attach(_open_nights(calendar, updates), demand, ["listing_id"], "inner")
         .withColumns({"current_price": F.coalesce(positive(F.col("price")), "listed_price", "fair_price"), **_timing()})
         .withColumns({"bookings": bookings, "response": price_effect * _relative(F.col("current_price"))})
     )

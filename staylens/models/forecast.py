@@ -8,14 +8,14 @@ go, and it carries the season into months that the history does not cover.
 import datetime
 import logging
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylens.distributed.joins import with_constants
 from staylens.functions.dates import annual_wave, month_start
-from staylens.functions.measures import occupancy
+from staylens.functions.measures import clipped, occupancy
 from staylens.models.fitting import centre_within, linear_sum, ridge, shrunken_mean
-from staylens.scratch import checkpoint
+from staylens.scratch import checkpoint, checkpoint_and_measure
 
 log = logging.getLogger(__name__)
 
@@ -26,7 +26,8 @@ _OCCUPANCY_WITHOUT_HISTORY = 0.5
 def occupancy_forecast(calendar: DataFrame, first_month: datetime.date) -> DataFrame:
     """Actual and forecast occupancy per listing for each month from ``first_month`` on.
 
-    Only earlier rows are learned from. The forecast's error is logged.
+    Only earlier rows are learned from. The forecast's error is logged next to that of always
+    forecasting the history's booked share.
     """
     wave = annual_wave(F.col("month_start"))
     months = checkpoint(
@@ -50,20 +51,13 @@ def occupancy_forecast(calendar: DataFrame, first_month: datetime.date) -> DataF
         .agg(shrunken_mean("residual", _PRIOR_MONTHS).alias("habit"))
     )
     expected = F.col("level") + season + F.coalesce("habit", F.lit(0.0))
-    forecasts = checkpoint(
+    forecasts, accuracy = checkpoint_and_measure(
         with_constants(months.where(F.col("month_start") >= first_month), market)
         .join(habits, "listing_id", "left")
-        .withColumn("forecast_occupancy", F.least(F.greatest(expected, F.lit(0.0)), F.lit(1.0)))
-        .select("listing_id", "month_start", "actual_occupancy", "forecast_occupancy", "booked_share")
+        .withColumn("forecast_occupancy", clipped(expected, 0, 1))
+        .select("listing_id", "month_start", "actual_occupancy", "forecast_occupancy", "booked_share"),
+        error=F.avg(F.abs(actual - F.col("forecast_occupancy"))),
+        constant_error=F.avg(F.abs(actual - F.col("booked_share"))),
     )
-    log.info("Occupancy forecast: %s", _forecast_error(forecasts).asDict())
+    log.info("Mean absolute error of the occupancy forecast: %(error)s; of a constant: %(constant_error)s", accuracy)
     return forecasts.drop("booked_share")
-
-
-def _forecast_error(forecasts: DataFrame) -> Row:
-    """The mean absolute error, next to that of always forecasting the history's booked share."""
-    return forecasts.selectExpr(
-        "count(*) AS forecasts",
-        "avg(abs(actual_occupancy - forecast_occupancy)) AS error",
-        "avg(abs(actual_occupancy - booked_share)) AS constant_error",
-    ).first()

@@ -6,7 +6,6 @@ fitted one after another from the widest area to the narrowest and joined for sc
 """
 
 import logging
-import math
 import uuid
 from dataclasses import dataclass
 
@@ -16,11 +15,12 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from staylens.distributed.joins import attach, with_constants
-from staylens.functions.measures import positive
+from staylens.functions.measures import clipped, positive
 from staylens.functions.text import amenity_list
 from staylens.models.fitting import shrunken_mean, split_label
+from staylens.operators.cleaning import drop_unpriced
 from staylens.operators.columns import with_missing_as_null
-from staylens.scratch import checkpoint
+from staylens.scratch import checkpoint, checkpoint_and_count
 from staylens.sources.store import TableStore
 from staylens.sources.tables import small_table
 
@@ -45,6 +45,7 @@ FEATURE_COLUMNS = (*COUNT_LIMITS, *SCORE_LIMITS, *CATEGORIES, *AREAS, "amenities
 # Suggested for every listing while there is no price to learn from.
 DEFAULT_PRICE = 100.0
 
+_PRICE_RANGE = (0.01, 1e12)
 _TRAIT_SLOTS = 256
 _PRIOR_LISTINGS = {"market": 5, "neighbourhood": 2, "neighbourhood_cleansed": 20}
 _MODEL_TABLE = "price_model"
@@ -60,9 +61,9 @@ class PriceModel:
     @classmethod
     def fit(cls, listings: DataFrame) -> "PriceModel | None":
         """Learn from the listings priced above 0; None if there are none."""
-        priced = listings.where(F.col("price") > 0)
-        examples = checkpoint(_with_features(priced).select("features", F.log1p("price").alias("label"), *AREAS))
-        if examples.isEmpty():
+        priced = _with_features(drop_unpriced(listings))
+        examples, size = checkpoint_and_count(priced.select("features", F.log1p("price").alias("label"), *AREAS))
+        if not size:
             return None
         regression = LinearRegression(regParam=0.02, solver="normal").fit(examples)
         residuals = regression.transform(examples).selectExpr("label - prediction AS residual", *AREAS)
@@ -83,7 +84,7 @@ class PriceModel:
         for level in AREAS:
             scored = _with_premium(scored, self.premiums, level)
             scored = scored.withColumn("prediction", F.col("prediction") + F.col("premium")).drop("premium")
-        price = F.expm1(F.least(F.greatest("prediction", F.lit(0.01)), F.lit(math.log(1e12))))
+        price = clipped(F.expm1("prediction"), *_PRICE_RANGE)
         return scored.select(*listings.columns, price.alias("predicted_price"))
 
     def save(self, store: TableStore) -> None:
@@ -139,10 +140,8 @@ def _with_features(listings: DataFrame) -> DataFrame:
     listings = with_missing_as_null(
         listings, **dict.fromkeys(limits, "double"), **dict.fromkeys((*CATEGORIES, *AREAS, "amenities"), "string")
     )
-    numbers = {}
-    for name, limit in limits.items():
-        clipped = f"least(greatest(double({name}), 0), {limit})"
-        numbers[f"_{name}"] = F.expr(f"log1p({clipped})" if name in COUNT_LIMITS else clipped)
+    numbers = {f"_{name}": F.log1p(clipped(F.col(name), 0, limit)) for name, limit in COUNT_LIMITS.items()}
+    numbers |= {f"_{name}": clipped(F.col(name), 0, limit) for name, limit in SCORE_LIMITS.items()}
     traits = [f"concat('{name}=', lower(trim({name})))" for name in CATEGORIES]
     traits += [f"if({name} IS NULL, 'no {name}', NULL)" for name in limits]
     all_traits = F.concat(F.array_compact(F.array(*map(F.expr, traits))), amenity_list(F.col("amenities")))

@@ -16,10 +16,12 @@ SEGMENT_FEATURES = ("price", "accommodates", "availability_365", "number_of_revi
 
 _LISTINGS_PER_PARTITION = 1_000_000
 _MIN_PARTITIONS = 4
+# Fitting stops once no centre moves by more than this many standard deviations.
+_SETTLED_SHIFT = 0.03
 
 
-def market_segments(listings: DataFrame, segments: int = 6, restarts: int = 2) -> DataFrame:
-    """Add a ``segment`` by k-means on the standardised features, keeping the best of ``restarts``.
+def market_segments(listings: DataFrame, segments: int = 6, seed: int = 0) -> DataFrame:
+    """Add a ``segment`` by k-means on the standardised features.
 
     Each segment's size and mean features are logged.
     """
@@ -40,11 +42,8 @@ def market_segments(listings: DataFrame, segments: int = 6, restarts: int = 2) -
         .repartition(max(_MIN_PARTITIONS, size // _LISTINGS_PER_PARTITION), "id")
         .sortWithinPartitions("id")
     )
-    fits = [
-        KMeans(k=segments, seed=seed, maxIter=100, tol=0.01, predictionCol="segment").fit(points)
-        for seed in range(restarts)
-    ]
-    segmented = min(fits, key=lambda fit: fit.summary.trainingCost).transform(points).drop("features")
+    k_means = KMeans(k=segments, seed=seed, maxIter=100, tol=_SETTLED_SHIFT, predictionCol="segment")
+    segmented = k_means.fit(points).transform(points).drop("features")
     for profile in segment_profiles(segmented).collect():
         log.info("Market segment: %s", profile.asDict())
     return segmented

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from staylens.distributed.joins import attach, with_constants
+from staylens.functions.measures import clipped
 from staylens.functions.text import opinion_terms
 from staylens.models.fitting import split_label
 from staylens.scratch import checkpoint
@@ -44,10 +45,8 @@ def review_sentiment(listings: DataFrame, reviews: DataFrame) -> DataFrame:
         "coalesce(regr_slope(rating, tone), 0) AS slope",
         f"coalesce(regr_intercept(rating, tone), avg(rating), {MAX_RATING / 2}) AS intercept",
     )
-    predicted = F.col("intercept") + F.col("slope") * F.col("tone")
-    scores = with_constants(tones, line).select(
-        *rated.columns, F.least(F.greatest(predicted, F.lit(0.0)), F.lit(MAX_RATING)).alias("predicted_rating")
-    )
+    predicted = clipped(F.col("intercept") + F.col("slope") * F.col("tone"), 0, MAX_RATING)
+    scores = with_constants(tones, line).select(*rated.columns, predicted.alias("predicted_rating"))
     log.info("Sentiment model on held-out listings: %s", rating_correlation(scores).asDict())
     return scores
 

@@ -25,7 +25,7 @@ ship_with_tasks(__name__)
 VOCABULARY_SIZE = 1000
 
 _TERMS_PER_LABEL = 8
-_SENTENCES_PER_PRODUCT = 4096
+_WINDOW = 8
 _ITERATIONS = 200
 _SCHEMA = "neighbourhood string, topic int, top_terms string, mentions double, weight double"
 
@@ -55,6 +55,7 @@ def review_topics(listings: DataFrame, reviews: DataFrame, topics: int = 6) -> D
     lexicon = small_table(spark, zip(vocabulary, shares, strict=True), "term string, shares array<double>")
     labels = [", ".join(vocabulary[i] for i in np.argsort(-column)[:_TERMS_PER_LABEL]) for column in joint.T]
     mentions = F.array(*[F.sum(F.col("count") * F.col("shares")[topic]) for topic in range(topics)])
+    # The lexicon has at most VOCABULARY_SIZE rows.
     return (
         usage.join(F.broadcast(lexicon), "term")
         .groupBy("neighbourhood")
@@ -82,18 +83,16 @@ def _sentence_terms(reviews: DataFrame) -> DataFrame:
 
 
 def _cooccurrence(vocabulary: list[str], batch: pa.RecordBatch) -> np.ndarray:
-    """Each use of a word spreads a weight of 1 over the other words of its sentence."""
-    all_sentences = batch["sentences"].flatten()
-    counts = np.zeros((len(vocabulary), len(vocabulary)))
-    for start in range(0, len(all_sentences), _SENTENCES_PER_PRODUCT):
-        part = all_sentences.slice(start, _SENTENCES_PER_PRODUCT)
-        sentence = np.repeat(np.arange(len(part)), part.value_lengths().to_numpy())
-        term = pc.index_in(part.flatten(), pa.array(vocabulary)).fill_null(-1).to_numpy()
-        uses = np.zeros((len(part), len(vocabulary)))
-        uses[sentence[term >= 0], term[term >= 0]] = 1
-        counts += uses.T @ (uses / np.maximum(uses.sum(axis=1, keepdims=True) - 1, 1))
-    np.fill_diagonal(counts, 0)
-    return counts
+    """Count the words that follow one another closely in a sentence, in time linear in the text."""
+    size, all_sentences = len(vocabulary), batch["sentences"].flatten()
+    term = pc.index_in(all_sentences.flatten(), pa.array(vocabulary)).fill_null(-1).to_numpy()
+    sentence = np.repeat(np.arange(len(all_sentences)), all_sentences.value_lengths().to_numpy())
+    term, sentence = term[term >= 0], sentence[term >= 0]
+    counts = np.zeros((size, size))
+    for gap in range(1, _WINDOW):
+        pairs = (term[:-gap] * size + term[gap:])[sentence[:-gap] == sentence[gap:]]
+        counts += np.bincount(pairs, minlength=size * size).reshape(size, size)
+    return counts + counts.T
 
 
 def _factorise(cooccurrence: np.ndarray, topics: int) -> np.ndarray:

@@ -11,7 +11,7 @@ from staylens.functions.labels import UNKNOWN
 from staylens.functions.measures import beyond, exact_mean, sample_std, zscore
 from staylens.functions.parsing import nan_to_null
 from staylens.operators.columns import has_columns, numeric_columns
-from staylens.scratch import checkpoint
+from staylens.scratch import checkpoint_and_count
 
 # The site's room types and their names in reports.
 ROOM_TYPE_NAMES = {
@@ -83,9 +83,9 @@ def trim_outliers_until_stable(listings: DataFrame, n_std: float = 3.0) -> DataF
     removals = []
     remaining = prices
     for number in count(1):
-        judged = checkpoint(_in_neighbourhoods_with_outliers(remaining, n_std))
+        judged, size = checkpoint_and_count(_in_neighbourhoods_with_outliers(remaining, n_std))
         removals.append(judged.where("is_outlier").select("id", F.lit(number).alias("removed_in_round")))
-        if judged.isEmpty():
+        if not size:
             break
         remaining = judged.where(~F.col("is_outlier")).drop("is_outlier")
     marked = prices.join(reduce(DataFrame.unionByName, removals), "id", "left")

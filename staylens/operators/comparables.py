@@ -18,11 +18,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staylens.distributed.joins import attach
-from staylens.distributed.ordering import ladder, value_counts
+from staylens.distributed.joins import attach, broadcast_if_small
+from staylens.distributed.ordering import is_large, ladder, value_counts
 from staylens.distributed.quantiles import fills, value_at
 from staylens.distributed.tasks import ship_with_tasks
-from staylens.scratch import checkpoint
+from staylens.scratch import checkpoint, checkpoint_and_measure
 
 ship_with_tasks(__name__)
 
@@ -31,48 +31,84 @@ _COUNTS = ["weight", "weight_before", "weight_total"]
 _ROOM_TYPES_PER_BLOCK = 1000
 
 
-def market_prices(listings: DataFrame) -> DataFrame:
-    """The market as comparisons need it: listings counted per neighbourhood, room type and price."""
-    return value_counts(listings, ["neighbourhood", "room_type"], "price")
+class Market:
+    """The priced listings, counted once in the two forms that comparisons need."""
 
-
-def place_among_comparables(asks: DataFrame, market: DataFrame, selected: DataFrame) -> DataFrame:
-    """Add ``comparable_count``, ``market_avg``, ``market_median`` and ``price_percentile``.
-
-    ``asks`` have a ``price``, a ``neighbourhood`` and a ``selector``, any of which may be null.
-    ``market`` comes from :func:`market_prices`, and ``selected`` lists each selector's room types.
-    The percentile is the mean rank of the comparables that share the asked price, if any do.
-    """
-    # Prices join a ladder with weight 0 to learn their position on it.
-    asked_prices = asks.select(*_CIRCLE, F.coalesce("price", F.lit(0.0)).alias("price"), F.lit(0).alias("weight"))
-    local_prices = _local_prices(asks, market, selected).unionByName(asked_prices)
-    all_prices = market.select("price").union(asks.select("price"))
-    local = checkpoint(ladder(local_prices, _CIRCLE, "price", "weight", source=all_prices))
-    wide = checkpoint(_wide_ladders(market, selected, local, all_prices))
-    merged = _merge_ladders(local, wide)
-
-    below, equal = F.col("weight_before"), F.col("weight")
-    twice_rank = 2 * below + F.when(equal > 0, equal + 1).otherwise(0)
-    percentiles = merged.select(
-        *_CIRCLE, "price", F.try_divide(twice_rank * 50, F.col("weight_total")).alias("price_percentile")
-    )
-    described = attach(asks, _describe_circles(merged, wide), _CIRCLE, nulls_match=True)
-    return attach(described, percentiles, [*_CIRCLE, "price"], nulls_match=True)
+    def __init__(self, listings: DataFrame):
+        self._is_large = is_large(listings.select("price"))
+        self._by_neighbourhood = checkpoint(value_counts(listings, ["neighbourhood", "room_type"], "price"))
+        self._by_room_type, found = checkpoint_and_measure(
+            value_counts(self._by_neighbourhood, ["room_type"], "price", "weight"),
+            room_types=F.approx_count_distinct("room_type"),
+        )
+        self._block_count = found["room_types"] // _ROOM_TYPES_PER_BLOCK + 1
+
+    def each_room_type(self) -> DataFrame:
+        """``(selector, room_type)`` pairs in which every room type selects exactly itself."""
+        return self._by_room_type.selectExpr("room_type AS selector", "room_type").dropna().distinct()
+
+    def room_types_matching(self, asks: DataFrame) -> DataFrame:
+        """The ``(selector, room_type)`` pairs in which an asked selector, as a pattern, is found.
+
+        Patterns are Python regular expressions and ignore case; an invalid one matches nothing.
+        Only distinct patterns meet distinct room types, in blocks of bounded size.
+        """
+        block = F.pmod(F.hash("room_type"), self._block_count).alias("block")
+        blocks = self._by_room_type.groupBy(block).agg(F.collect_set("room_type").alias("room_types"))
+        every_block = F.explode(F.sequence(F.lit(0), F.lit(self._block_count - 1)))
+        searches = asks.select("selector").dropna().distinct().withColumn("block", every_block)
+        return _lookup_table(searches.join(blocks, "block").mapInArrow(_search, "selector string, room_type string"))
+
+    def place(self, asks: DataFrame, selected: DataFrame) -> DataFrame:
+        """Add ``comparable_count``, ``market_avg``, ``market_median`` and ``price_percentile``.
+
+        ``asks`` have a ``price``, a ``neighbourhood`` and a ``selector``, any of which may be
+        null, and ``selected`` lists each selector's room types. The percentile is the mean rank
+        of the comparables that share the asked price, if any do.
+        """
+        in_bands = self._is_large or is_large(asks.select("price"))
+        local = checkpoint(self._local_ladders(asks, selected, in_bands))
+        wide = checkpoint(self._wide_ladders(local, selected, in_bands))
+        merged = _merge_ladders(local, wide)
+        percentiles = merged.selectExpr(
+            *_CIRCLE,
+            "price",
+            "try_divide((2 * weight_before + if(weight > 0, weight + 1, 0)) * 50, weight_total) AS price_percentile",
+        )
+        described = attach(asks, _describe_circles(merged, wide), _CIRCLE, nulls_match=True)
+        return attach(described, percentiles, [*_CIRCLE, "price"], nulls_match=True)
+
+    def _local_ladders(self, asks: DataFrame, selected: DataFrame, in_bands: bool) -> DataFrame:
+        """Each circle's local part. Asked prices join it with weight 0, to learn their position."""
+        circles = _lookup_table(asks.select(*_CIRCLE).distinct())
+        nearby = attach(self._by_neighbourhood, circles, ["neighbourhood"], "inner")
+        listed = attach(nearby, selected, ["selector", "room_type"], "left_anti").drop("room_type")
+        asked = asks.selectExpr(*_CIRCLE, "coalesce(price, 0) AS price", "0 AS weight")
+        return ladder(listed.unionByName(asked), _CIRCLE, "price", "weight", in_bands=in_bands)
+
+    def _wide_ladders(self, local: DataFrame, selected: DataFrame, in_bands: bool) -> DataFrame:
+        """Each selector's wide part, marked with the local prices, and its ``wide_sum`` of prices.
+
+        ``slice_size`` cuts its positions into as many slices as it has listed prices. That turns
+        the search for a position into an equi-join, in which a slice holds two prices on average.
+        """
+        listed = attach(self._by_room_type, selected, ["room_type"], "inner").drop("room_type")
+        prices = listed.unionByName(local.selectExpr("selector", "price", "0 AS weight"))
+        sums = [F.expr("sum(price * weight) AS amount"), F.expr("int(sum(weight) > 0) AS listed")]
+        rungs = ladder(prices, ["selector"], "price", "weight", sums, totalled=["amount", "listed"], in_bands=in_bands)
+        return rungs.selectExpr(
+            "selector",
+            "price",
+            *_COUNTS,
+            "amount_total AS wide_sum",
+            "ceil(try_divide(weight_total, listed_total)) AS slice_size",
+        )
 
 
-def match_room_types(patterns: DataFrame, market: DataFrame) -> DataFrame:
-    """The ``(selector, room_type)`` pairs in which the selector, as a pattern, is found.
-
-    Patterns are Python regular expressions and ignore case; an invalid one matches nothing. Only
-    distinct patterns meet distinct room types, in blocks of bounded size.
-    """
-    block_count = market.agg(F.approx_count_distinct("room_type")).first()[0] // _ROOM_TYPES_PER_BLOCK + 1
-    blocks = market.groupBy(F.pmod(F.hash("room_type"), block_count).alias("block")).agg(
-        F.collect_set("room_type").alias("room_types")
-    )
-    every_block = F.explode(F.sequence(F.lit(0), F.lit(block_count - 1)))
-    searches = patterns.select("selector").dropna().distinct().withColumn("block", every_block)
-    return searches.join(blocks, "block").mapInArrow(_search, "selector string, room_type string")
+def _lookup_table(names: DataFrame) -> DataFrame:
+    """Compute a table of text columns once, and broadcast it if it turns out small."""
+    copy, found = checkpoint_and_measure(names, size=F.sum(F.octet_length(F.concat_ws("", *names.columns)) + 32))
+    return broadcast_if_small(copy, found["size"] or 0)
 
 
 def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -86,26 +122,6 @@ def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"selector": pa.repeat(selector, len(found)), "room_type": found})
 
 
-def _local_prices(asks: DataFrame, market: DataFrame, selected: DataFrame) -> DataFrame:
-    nearby = attach(market, asks.select(*_CIRCLE).distinct(), ["neighbourhood"], "inner")
-    return attach(nearby, selected, ["selector", "room_type"], "left_anti").select(*_CIRCLE, "price", "weight")
-
-
-def _wide_ladders(market: DataFrame, selected: DataFrame, local: DataFrame, all_prices: DataFrame) -> DataFrame:
-    """Each selector's ladder, with the sum of its prices and the ``slice_size`` of its positions.
-
-    Positions are cut into as many slices as the ladder has listed prices. That turns the search
-    for a position into an equi-join, in which a slice holds two prices on average.
-    """
-    listed = attach(value_counts(market, ["room_type"], "price", "weight"), selected, ["room_type"], "inner")
-    prices = listed.drop("room_type").unionByName(local.select("selector", "price", F.lit(0).alias("weight")))
-    sums = [F.expr("sum(price * weight) AS amount"), F.expr("int(sum(weight) > 0) AS listed")]
-    rungs = ladder(prices, ["selector"], "price", "weight", sums, totalled=["amount", "listed"], source=all_prices)
-    return rungs.selectExpr(
-        "selector", "price", *_COUNTS, "amount_total AS wide_sum", "ceil(try_divide(weight_total, listed_total)) AS slice_size"
-    )
-
-
 def _merge_ladders(local: DataFrame, wide: DataFrame) -> DataFrame:
     """The rungs of each circle's whole ladder at its local and asked prices."""
     wide_rungs = wide.withColumnsRenamed({name: f"wide_{name}" for name in _COUNTS})

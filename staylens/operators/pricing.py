@@ -9,26 +9,21 @@ from staylens.functions.labels import NO_COMPARABLES, UNDERPRICED_BELOW, positio
 from staylens.functions.measures import DAYS_PER_MONTH, DAYS_PER_WEEK, DAYS_PER_YEAR, percent_above
 from staylens.functions.parsing import nan_to_null
 from staylens.operators.columns import with_missing_as_null
-from staylens.operators.comparables import market_prices, match_room_types, place_among_comparables
-from staylens.scratch import checkpoint
+from staylens.operators.comparables import Market
 
 DEFAULT_OCCUPANCY = 0.7
 
 
-def competitive_position(probes: DataFrame, listings: DataFrame) -> DataFrame:
+def competitive_position(probes: DataFrame, listings: DataFrame | Market) -> DataFrame:
     """Place each probe's ``price`` among its comparables.
 
     Comparables are the priced listings in the probe's ``neighbourhood`` together with those in
     whose room type its ``room_type`` pattern is found. A probe without any keeps its row, with a
-    count of 0 and an ``error``.
+    count of 0 and an ``error``. To answer many sets of probes, prepare the listings as a ``Market``.
     """
-    return position_in_market(probes, checkpoint(market_prices(listings)))
-
-
-def position_in_market(probes: DataFrame, market: DataFrame) -> DataFrame:
-    """:func:`competitive_position` against ``market_prices`` that were prepared beforehand."""
+    market = listings if isinstance(listings, Market) else Market(listings)
     asks = probes.withColumns({"price": nan_to_null(F.col("price")), "selector": F.col("room_type")})
-    placed = place_among_comparables(asks, market, checkpoint(match_room_types(asks, market)))
+    placed = market.place(asks, market.room_types_matching(asks))
     return placed.drop("selector").withColumns(
         {
             "price_vs_average": percent_above(F.col("price"), F.col("market_avg")),
@@ -49,9 +44,8 @@ def price_advice(positions: DataFrame) -> DataFrame:
 
 def listing_market_positions(listings: DataFrame) -> DataFrame:
     """Place every listing among those that share its neighbourhood or exactly its room type."""
-    market = checkpoint(market_prices(listings))
-    own_room_type = market.select(F.col("room_type").alias("selector"), "room_type").dropna().distinct()
-    placed = place_among_comparables(listings.withColumn("selector", F.col("room_type")), market, own_room_type)
+    market = Market(listings)
+    placed = market.place(listings.withColumn("selector", F.col("room_type")), market.each_room_type())
     return placed.drop("selector").withColumn("position", position_label(F.col("price_percentile")))
 
 

@@ -44,7 +44,8 @@ def set_aside(store: TableStore, issues: list[DataFrame]) -> None:
     """Store the issues of a load, and log how many there are of each kind."""
     store.write_table(ISSUES_TABLE, reduce(DataFrame.unionByName, issues), allow_empty=True)
     missing_columns = F.when(F.col("issue") == "skipped_file", F.col("detail"))
-    for dataset, issue, missing, count in store.read_table(ISSUES_TABLE).groupBy("dataset", "issue", missing_columns).count().collect():
+    kinds = store.read_table(ISSUES_TABLE).groupBy("dataset", "issue", missing_columns).count()
+    for dataset, issue, missing, count in kinds.collect():
         log.warning("%s: %d x %s%s", dataset, count, issue, f" (missing {missing})" if missing else "")
 
 

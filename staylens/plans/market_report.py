@@ -25,6 +25,7 @@ CONTROL_COLUMNS = {
     "top_neighbourhoods": "avg_price",
 }
 
+_ANALYSED_COLUMNS = {"calendar": ("listing_id", "date", "available", "price"), "reviews": ("listing_id", "id", "date")}
 _NO_LISTINGS = "There are no listings to analyse; nothing was written."
 _RUN_SCHEMA = """
     neighbourhood string, rank double, avg_price double, listing_count bigint, avg_occupancy double,
@@ -38,13 +39,12 @@ def publish_market_tables(
 ) -> DataFrame:
     """Analyse typed tables, replace the three result tables, and return their control totals.
 
-    An empty calendar or reviews table counts as absent, so the overview then takes occupancy from
-    the listings' stated availability.
+    Without a calendar, the overview takes occupancy from the listings' stated availability.
     """
     if listings.isEmpty():
         log.warning(_NO_LISTINGS)
         return control_totals(store, {})
-    _write_report(listings, _unless_empty(calendar), _unless_empty(reviews), store, top_n)
+    _write_report(listings, calendar, reviews, store, top_n)
     return control_totals(store, CONTROL_COLUMNS)
 
 
@@ -58,7 +58,11 @@ def market_analysis_run(
     """
     spark = store.spark
     staging = TableStore(spark, new_folder(spark, "delivery"))
-    loaded = side_by_side(spark, lambda name: staging.write_table(name, delivery.dataset(name).rows()), DATASETS)
+
+    def stage(name: str) -> int:
+        return staging.write_table(name, delivery.dataset(name).rows(_ANALYSED_COLUMNS.get(name)))
+
+    loaded = side_by_side(spark, stage, DATASETS)
     log.info("Loaded rows: %s", loaded)
     if not loaded["listings"]:
         log.warning(_NO_LISTINGS)
@@ -91,7 +95,3 @@ def _write_report(
         store,
         {"market_overview": market_overview(enriched), "top_neighbourhoods": top_neighbourhoods(enriched, top_n)},
     )
-
-
-def _unless_empty(table: DataFrame | None) -> DataFrame | None:
-    return None if table is None or table.isEmpty() else table

@@ -38,7 +38,8 @@ def upsert_listings(
     table.start(sightings.first_listing_sightings(listings))
     for label, delivery in deliveries(_received_through(updates, through), period):
         table.merge(sightings.listing_sightings(delivery), label)
-    return table.read().where(~F.col("delisted")).select("id", *LISTING_STATE, F.col("update_id").alias("last_update_id"))
+    listed = table.read().where(~F.col("delisted"))
+    return listed.select("id", *LISTING_STATE, F.col("update_id").alias("last_update_id"))
 
 
 def merge_calendar_updates(

@@ -3,7 +3,8 @@
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -32,3 +33,16 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder and continue from that copy."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def checkpoint_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Like :func:`checkpoint`, and count the rows on their way instead of in a job of its own."""
+    copy, measured = checkpoint_and_measure(rows, count=F.count("*"))
+    return copy, measured["count"]
+
+
+def checkpoint_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """Like :func:`checkpoint`, and compute named aggregates of the rows on their way."""
+    observed = Observation()
+    copy = checkpoint(rows.observe(observed, *[value.alias(name) for name, value in aggregates.items()]))
+    return copy, observed.get

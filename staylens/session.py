@@ -17,6 +17,8 @@ RECOMMENDED_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A job compiles more than the 100 generated classes that Spark keeps by default.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM interprets longer methods, which the projections of 92 listing columns would be.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the call site of every column expression dominates planning on wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Adaptive execution describes the whole plan anew after every stage.

@@ -14,21 +14,24 @@ counts the toggles per chunk, which tells every chunk whether it starts inside a
 that hold part of a multi-line record are shuffled afterwards; a calendar file never is.
 """
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staylens.distributed.joins import broadcast_if_small
-from staylens.scratch import checkpoint
+from staylens.scratch import checkpoint_and_measure
 from staylens.sources.files import Files
 from staylens.sources.tables import empty_table
 
 LINES_PER_CHUNK = 65_536
 
 _LINE_SCHEMA = "file string, chunk bigint, position bigint, text string"
-_CELL_THEN_COMMA = r'\G("(?:[^"]++|"")*+"|[^,]*+),'
+# Captures a cell without its enclosing quotes.
+_CELL_THEN_COMMA = r'\G"?+((?<=")(?:[^"]++|"")*+(?=",)|[^,]*+)"?+,'
 _QUOTE_AT_CELL_EDGE = r'(?:\A|,)"|"(?:,|\r?\z)'
+_BYTE_ORDER_MARK = "\ufeff"
 _BYTES_PER_CHUNK_ROW = 100
 
 
@@ -59,54 +62,47 @@ class CsvFiles:
 
     def __init__(self, lines: DataFrame):
         self._lines = lines
-        self._chunks = checkpoint(_describe_chunks(lines))
-        self._extent = self._chunks.agg(
-            F.count("*").alias("chunks"),
-            F.count_if("multiline").alias("multiline_chunks"),
-            F.coalesce(F.sum(F.length(F.col("file").cast("string"))), F.lit(0)).alias("name_bytes"),
-        ).first()
+        self._chunks, self._extent = checkpoint_and_measure(
+            _describe_chunks(lines),
+            chunks=F.count("*"),
+            lines=F.expr("coalesce(sum(lines), 0)"),
+            multiline=F.expr("coalesce(sum(if(multiline, lines, 0)), 0)"),
+            name_bytes=F.expr("coalesce(sum(octet_length(string(file))), 0)"),
+        )
 
     def headers(self) -> DataFrame:
         """One row per ``file``, with the array of its column names as ``header``."""
-        return self._chunks.where("opens_file").select("file", "header")
-
-    def column_names(self) -> list[str]:
-        """Every name that some header holds, in the order in which files place them."""
-        return names_in_headers(self.headers())
+        return self._chunks.where(F.col("chunk") == 0).select("file", "header")
 
     def records(self, columns: Sequence[str]) -> DataFrame:
         """One row per record, without headers and blank lines.
 
-        ``text`` is the record as written and ``cells`` its cells, still quoted. ``slots`` holds,
-        for each of ``columns``, its index among the cells, or -1 if the file lacks it.
-        ``too_long`` marks a record with more cells than its header.
+        ``text`` is the record as written and ``cells`` its cells without enclosing quotes.
+        ``slots`` holds, for each of ``columns``, its index among the cells, or -1 if the file lacks
+        it. ``too_long`` marks a record with more cells than its header.
         """
-        wanted = F.lit(list(columns)).cast("array<string>")
-        layout = self._chunks.withColumns(
-            {
-                "slots": F.transform(wanted, lambda name: (F.array_position("header", name) - 1).cast("int")),
-                "width": F.size("header"),
-            }
-        ).drop("header")
-        row_bytes = _BYTES_PER_CHUNK_ROW + 4 * len(columns)
-        layout = broadcast_if_small(layout, self._extent.name_bytes + self._extent.chunks * row_bytes)
-        is_header = F.col("opens_file") & (F.col("position") == F.col("first_line"))
-        body = self._lines.join(layout, ["file", "chunk"]).where(~is_header)
+        wanted = F.from_json(F.lit(json.dumps(list(columns))), "array<string>")
+        slots = F.transform(wanted, lambda name: (F.array_position("header", name) - 1).cast("int"))
+        layout = self._chunks.withColumns({"slots": slots, "width": F.size("header")}).drop("header")
+        layout_bytes = self._extent["name_bytes"] + self._extent["chunks"] * (_BYTES_PER_CHUNK_ROW + 4 * len(columns))
+        lines = self._lines.join(broadcast_if_small(layout, layout_bytes), ["file", "chunk"])
+        # Exploding a single element keeps later filters from splitting each record a second time.
+        cells = F.explode(F.array(_cells(F.col("text"))))
         return (
-            self._whole_records(body)
+            self._whole_records(lines.where("chunk > 0 OR position > first_line"))
             .where(~F.col("text").isin("", "\r"))
-            .select("*", F.explode(F.array(_cells(F.col("text")))).alias("cells"))
+            .withColumn("cells", cells)
             .withColumn("too_long", F.size("cells") > F.col("width"))
         )
 
-    def _whole_records(self, body: DataFrame) -> DataFrame:
-        single_lines = body.where(~F.col("multiline")).select("file", "slots", "width", "text")
-        if self._extent.multiline_chunks == 0:
+    def _whole_records(self, lines: DataFrame) -> DataFrame:
+        """Chunks of single-line records bypass the shuffle, unless they are too few to repay a scan."""
+        if self._extent["multiline"] > self._extent["lines"] / 2:
+            return _join_lines(lines)
+        single_lines = lines.where(~F.col("multiline")).select("file", "slots", "width", "text")
+        if not self._extent["multiline"]:
             return single_lines
-        joined_lines = _join_lines(body.where("multiline"))
-        if self._extent.multiline_chunks == self._extent.chunks:
-            return joined_lines
-        return single_lines.unionByName(joined_lines)
+        return single_lines.unionByName(_join_lines(lines.where("multiline")))
 
 
 def names_in_headers(headers: DataFrame) -> list[str]:
@@ -116,16 +112,15 @@ def names_in_headers(headers: DataFrame) -> list[str]:
     return [name for _, name in sorted(places.collect())]
 
 
-def unquote(cell: str) -> str:
-    """The SQL expression that strips a cell's enclosing quotes and undoubles those inside."""
-    inside = f"""replace(substr({cell}, 2, length({cell}) - 2), '""', '"')"""
-    return f"""if(startswith({cell}, '"') AND endswith({cell}, '"'), {inside}, {cell})"""
+def undouble_quotes(cell: Column) -> Column:
+    """Turn a cell's doubled quotes into single ones. Only text cells need it."""
+    return F.replace(cell, F.lit('""'), F.lit('"'))
 
 
 def _cells(record: Column) -> Column:
     text = F.rtrim(record, F.lit("\r"))
-    quoted_cells = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(_CELL_THEN_COMMA))
-    return F.when(record.contains('"'), quoted_cells).otherwise(F.split(text, ","))
+    cells = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(_CELL_THEN_COMMA))
+    return F.when(record.contains('"'), cells).otherwise(F.split(text, ","))
 
 
 def _toggles(text: Column) -> Column:
@@ -146,6 +141,7 @@ def _describe_chunks(lines: DataFrame) -> DataFrame:
         )
         .groupBy("file", "chunk")
         .agg(
+            F.count("*").alias("lines"),
             F.min("position").alias("first_line"),
             F.min_by("text", "position").alias("first_text"),
             F.count("toggle").alias("toggles"),
@@ -163,17 +159,18 @@ def _describe_chunks(lines: DataFrame) -> DataFrame:
     last_toggling_chunk = F.max(F.when(toggles > 0, F.col("chunk"))).over(
         of_file.rowsBetween(Window.unboundedPreceding, -1)
     )
+    header = F.transform(_cells(F.ltrim("first_text", F.lit(_BYTE_ORDER_MARK))), undouble_quotes)
     return chunks.select(
         "file",
         "chunk",
+        "lines",
         "first_line",
         "first_toggle",
-        (F.col("chunk") == 0).alias("opens_file"),
         (starts_inside | (toggles > 0)).alias("multiline"),
         F.when(starts_inside, last_toggling_chunk).alias("continues_chunk"),
         F.when(never_closed, F.col("last_toggle")).alias("ignored_toggle"),
-        F.first(_cells(F.ltrim("first_text", F.lit("﻿")))).over(of_file).alias("header"),
-    ).withColumn("header", F.expr(f"transform(header, cell -> {unquote('cell')})"))
+        F.first(header).over(of_file).alias("header"),
+    )
 
 
 def _join_lines(lines: DataFrame) -> DataFrame:

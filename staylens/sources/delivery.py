@@ -1,5 +1,6 @@
 """Read a delivery of listings, calendar and review CSV files into typed rows."""
 
+import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -7,7 +8,8 @@ from pyspark.sql import functions as F
 
 from staylens.functions import parsing
 from staylens.sources import schemas
-from staylens.sources.csv_records import CsvFiles, lines_of_files, lines_of_table, names_in_headers, unquote
+from staylens.sources.csv_records import CsvFiles, lines_of_files, lines_of_table, names_in_headers, undouble_quotes
+from staylens.sources.store import TableStore
 
 DATASETS = ("listings", "calendar", "reviews")
 
@@ -17,7 +19,7 @@ MISSING_VALUE_WORDS = (
     "#NA", "#N/A", "#N/A N/A", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
 )
 
-_PARSER_BY_NAME = {"price": parsing.parse_price, "available": parsing.parse_availability}
+_MISSING_VALUE = r"\A(?:{})\z".format("|".join(map(re.escape, MISSING_VALUE_WORDS)))
 _PARSER_BY_TYPE = {
     "bigint": parsing.parse_whole_number,
     "double": parsing.parse_number,
@@ -50,13 +52,9 @@ class Dataset:
         """
         if columns is None:
             columns = list(dict.fromkeys([*self._types, *self.named_columns()]))
-        names = _distinct_ignoring_case(columns)
-        cells = self._records(columns).where(~F.col("too_long")).selectExpr(
-            *[f"get(cells, slots[{index}]) AS cell_{index}" for index in range(len(columns))]
-        )
-        texts = cells.selectExpr(*[f"{_cell_text(cell)} AS {cell}" for cell in cells.columns])
-        values = [self._parse(name, text) for name, text in zip(columns, texts.columns, strict=True)]
-        return texts.select(*values).toDF(*names)
+        values = [self._parser(name)(_cell(index)) for index, name in enumerate(columns)]
+        accepted = self._records(columns).where(~F.col("too_long"))
+        return accepted.select(*values).toDF(*_distinct_ignoring_case(columns))
 
     def issues(self) -> DataFrame:
         """What the load sets aside or cannot read, as ``(dataset, file, issue, detail)``.
@@ -71,7 +69,7 @@ class Dataset:
         price, rejected = F.col("price"), F.col("too_long")
         faulty = (
             self._records(["price"])
-            .withColumn("price", F.expr(_cell_text("get(cells, slots[0])")))
+            .withColumn("price", _text(_cell(0)))
             .where(rejected | (price.isNotNull() & parsing.parse_price(price).isNull()))
             .select(
                 "file",
@@ -116,9 +114,13 @@ class Dataset:
         required_slots = F.slice("slots", len(columns) + 1, len(self._required))
         return records.where(~F.array_contains(required_slots, -1))
 
-    def _parse(self, name: str, text_column: str) -> Column | str:
-        parser = _PARSER_BY_NAME.get(name) or _PARSER_BY_TYPE.get(self._types.get(name))
-        return parser(F.col(text_column)) if parser else text_column
+    def _parser(self, name: str) -> Callable[[Column], Column]:
+        """Missing-value words are no numbers, dates or flags, so those parsers need not check."""
+        if name == "price":
+            return lambda cell: parsing.parse_price(F.nullif(cell, F.lit("")))
+        if name == "available":
+            return parsing.parse_availability
+        return _PARSER_BY_TYPE.get(self._types.get(name), _text)
 
 
 class Delivery:
@@ -142,25 +144,39 @@ class Delivery:
         return Dataset(name, self._lines_of(name), required)
 
 
-def read_listings(spark: SparkSession, path: str) -> DataFrame:
-    """Listings from a CSV file or folder, with a numeric ``price``; no rows if it is missing."""
-    return Dataset("listings", lines_of_files(spark, path)).rows()
+def read_listings(spark: SparkSession, path: str, issues_store: TableStore | None = None) -> DataFrame:
+    """Listings with a numeric ``price``; see :func:`read_csv`."""
+    return read_csv(spark, "listings", path, issues_store)
+
+
+def read_calendar(spark: SparkSession, path: str, issues_store: TableStore | None = None) -> DataFrame:
+    """Calendar rows with typed dates, flags and prices; see :func:`read_csv`."""
+    return read_csv(spark, "calendar", path, issues_store)
+
 
+def read_reviews(spark: SparkSession, path: str, issues_store: TableStore | None = None) -> DataFrame:
+    """Reviews with their comments intact; see :func:`read_csv`."""
+    return read_csv(spark, "reviews", path, issues_store)
 
-def read_calendar(spark: SparkSession, path: str) -> DataFrame:
-    """Calendar rows from a CSV file or folder, with typed flags and prices; none if it is missing."""
-    return Dataset("calendar", lines_of_files(spark, path)).rows()
+
+def read_csv(spark: SparkSession, name: str, path: str, issues_store: TableStore | None = None) -> DataFrame:
+    """One dataset from a CSV file, folder or glob pattern; the same columns but no rows if missing.
+
+    With ``issues_store``, rejected records and unreadable prices are set aside there, in the
+    table ``<name>_issues``.
+    """
+    dataset = Dataset(name, lines_of_files(spark, path))
+    if issues_store:
+        issues_store.write_table(f"{name}_issues", dataset.issues(), allow_empty=True)
+    return dataset.rows()
 
 
-def read_reviews(spark: SparkSession, path: str) -> DataFrame:
-    """Reviews from a CSV file or folder, with their comments intact; no rows if it is missing."""
-    return Dataset("reviews", lines_of_files(spark, path)).rows()
+def _cell(index: int) -> Column:
+    return F.expr(f"get(cells, slots[{index}])")
 
 
-def _cell_text(cell: str) -> str:
-    """The SQL expression for a cell's text, or null for a missing value."""
-    missing = ",".join(f'{word},"{word}"' for word in MISSING_VALUE_WORDS)
-    return f"if(array_contains(split('{missing}', ','), {cell}), NULL, {unquote(cell)})"
+def _text(cell: Column) -> Column:
+    return F.when(~cell.rlike(_MISSING_VALUE), undouble_quotes(cell))
 
 
 def _distinct_ignoring_case(names: Sequence[str]) -> list[str]:

@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staylens.sources.store import Part, TableStore
+from staylens.sources.store import TableStore
 
-MAX_PENDING_PARTS = 32
-MAX_PENDING_SHARE = 0.5
+MAX_CHANGE_PARTS = 32
+MAX_CHANGED_SHARE = 0.5
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -24,57 +24,68 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
 class KeyedTable:
     """A table in which the row with the greatest ``order`` holds each key.
 
-    A merge writes only the changed keys, next to the table's last full copy, and :meth:`read`
-    resolves them. The full copy is rewritten once the changes have grown to half its size or to
-    many parts, so the cost of merging follows the deliveries rather than the table.
+    It is stored as a full copy, ``<name>``, and the merges since, ``<name>.changes``; :meth:`read`
+    resolves the two. A merge writes only its own keys, and the full copy is rewritten once the
+    changes reach half its size, so the cost of merging follows the deliveries, not the table.
     """
 
     def __init__(self, store: TableStore, name: str, keys: Sequence[str], order: Sequence[str]):
-        self.store = store
-        self.name = name
+        self._store = store
+        self._full_copy = name
+        self._changes = f"{name}.changes"
         self._keys = list(keys)
         self._order = list(order)
 
     def exists(self) -> bool:
         """Whether anything has been stored yet."""
-        return bool(self.store.parts(self.name))
+        return bool(self._store.parts(self._full_copy) or self._store.parts(self._changes))
 
     def start(self, rows: DataFrame) -> None:
         """Store the starting rows, one per key, unless the table exists."""
         if not self.exists():
-            self.store.write_table(self.name, rows, allow_empty=True)
+            self._store.write_table(self._full_copy, rows, allow_empty=True)
 
     def merge(self, changes: DataFrame, label: str) -> None:
-        """Merge one delivery. A label that was merged before is skipped."""
-        self.store.append(self.name, latest_per_key(changes, self._keys, self._order), label)
-        full_copy, *pending = self.store.parts(self.name)
-        if _outgrown(full_copy, pending):
-            self.compact()
+        """Merge one delivery. A label that was merged before is skipped.
+
+        Earlier changes are folded first, so the latest label, which a restart may bring again,
+        is never among the superseded folders.
+        """
+        if not self._store.has_label(self._changes, label):
+            self._fold_if_due()
+            self._store.append(self._changes, self._latest(changes), label)
 
     def compact(self) -> None:
-        """Rewrite the table as one full copy with exactly one row per key."""
-        self.store.write_table(self.name, self.read(), allow_empty=True)
+        """Fold all changes into the full copy. After a stop in between they merely apply twice."""
+        current = self.read()
+        self._store.write_table(self._full_copy, current, allow_empty=True)
+        self._store.truncate(self._changes, current.schema)
 
     def read(self, schema: str = "") -> DataFrame:
         """The current row of every key. Rows of the full copy that no change touches pass through."""
-        parts = self.store.parts(self.name)
-        if len(parts) < 2:
-            return self.store.read_table(self.name, schema)
-        full_copy, changes = self.store.read_parts(parts[:1]), self.store.read_parts(parts[1:])
-        changed_keys = changes.select(*self._keys)
+        if not self._store.row_count(self._changes):
+            return self._store.read_table(self._full_copy, schema)
+        changes = self._store.read_table(self._changes)
+        if not self._store.row_count(self._full_copy):
+            return self._latest(changes)
+        full_copy, changed_keys = self._store.read_table(self._full_copy), changes.select(*self._keys)
         contested = full_copy.join(changed_keys, self._keys, "left_semi").unionByName(changes)
         untouched = full_copy.join(changed_keys, self._keys, "left_anti")
-        current = untouched.unionByName(latest_per_key(contested, self._keys, self._order))
-        return current.select(*changes.columns)
+        return untouched.unionByName(self._latest(contested)).select(*changes.columns)
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The current rows that agree with a row of ``wanted``, which holds some key columns."""
-        stored = self.store.read_table(self.name)
-        return latest_per_key(stored.join(wanted, wanted.columns, "left_semi"), self._keys, self._order)
+        stored = self._store.read_parts(self._store.parts(self._full_copy) + self._store.parts(self._changes))
+        return self._latest(stored.join(wanted, wanted.columns, "left_semi"))
 
+    def _fold_if_due(self) -> None:
+        parts = len(self._store.parts(self._changes))
+        changed_rows, full_rows = self._store.row_count(self._changes), self._store.row_count(self._full_copy)
+        if parts > 1 and changed_rows > MAX_CHANGED_SHARE * full_rows:
+            self.compact()
+        elif parts >= MAX_CHANGE_PARTS:
+            folded = self._latest(self._store.read_table(self._changes))
+            self._store.write_table(self._changes, folded, allow_empty=True)
 
-def _outgrown(full_copy: Part, pending: list[Part]) -> bool:
-    pending_rows = sum(part.row_count for part in pending)
-    return len(pending) > MAX_PENDING_PARTS or (
-        len(pending) > 1 and pending_rows > MAX_PENDING_SHARE * full_copy.row_count
-    )
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows, self._keys, self._order)

@@ -62,13 +62,21 @@ class TableStore:
         self._publish(part)
         return part.row_count
 
+    def truncate(self, name: str, schema: StructType) -> None:
+        """Replace a table by one without rows."""
+        self._publish(Part(self._next_folder(name, "full"), 0, schema))
+
+    def row_count(self, name: str) -> int:
+        """The rows of a table as recorded when they were written."""
+        return sum(part.row_count for part in self.parts(name))
+
     def read_table(self, name: str, schema: str = "") -> DataFrame:
         """A table's current rows. One that was never stored reads as empty, with ``schema``."""
         parts = self.parts(name)
         return self.read_parts(parts) if parts else empty_table(self.spark, schema)
 
     def read_parts(self, parts: list[Part]) -> DataFrame:
-        """The rows of some of a table's parts, with the columns of the last."""
+        """The rows of some parts, with the columns of the last."""
         return self.spark.read.schema(parts[-1].schema).parquet(*[part.path for part in parts])
 
     def parts(self, name: str) -> list[Part]:
@@ -99,9 +107,12 @@ class TableStore:
         matches = map(_PART_NAME.fullmatch, self._files.names_in(table))
         return {f"{table}/{match[0]}": match for match in matches if match}
 
-    def _write(self, name: str, suffix: str, rows: DataFrame) -> Part:
+    def _next_folder(self, name: str, suffix: str) -> str:
         number = 1 + max((int(folder["number"]) for folder in self._folders(name).values()), default=0)
-        path = f"{self.root}/{name}/{number:08d}-{suffix}"
+        return f"{self.root}/{name}/{number:08d}-{suffix}"
+
+    def _write(self, name: str, suffix: str, rows: DataFrame) -> Part:
+        path = self._next_folder(name, suffix)
         written = Observation()
         rows.observe(written, F.count("*").alias("rows")).write.parquet(path)
         return Part(path, written.get["rows"], rows.schema)

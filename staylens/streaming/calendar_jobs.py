@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from staylens.distributed.joins import attach, broadcast_if_small
 from staylens.operators.occupancy import listing_occupancy
 from staylens.operators.sightings import NIGHT, RECENCY, availability_changes, night_sightings
-from staylens.scratch import checkpoint
+from staylens.scratch import checkpoint, checkpoint_and_count, checkpoint_and_measure
 from staylens.sources.keyed_table import KeyedTable
 from staylens.sources.store import TableStore
 from staylens.sources.tables import typed
@@ -31,8 +31,9 @@ BOOKING_PACE = ResultTable(
 
 _NIGHTS_TABLE = "current_occupancy_nights"
 _SIGHTINGS_TABLE = "booking_pace_sightings"
-_SIGHTINGS_SCHEMA = "listing_id bigint, date date, available boolean, price double, scraped_at timestamp, update_id bigint"
-_OUTCOME_SCHEMA = "update_id bigint, listing_id bigint, date date, available boolean, price double, outcome string"
+_NIGHT_SCHEMA = "listing_id bigint, date date, available boolean, price double"
+_SIGHTINGS_SCHEMA = f"{_NIGHT_SCHEMA}, scraped_at timestamp, update_id bigint"
+_OUTCOME_SCHEMA = f"update_id bigint, {_NIGHT_SCHEMA}, outcome string"
 _BYTES_PER_KEY = 24
 
 
@@ -68,8 +69,8 @@ def start_current_occupancy(updates: DataFrame, store: TableStore, every: str |
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
         nights.merge(batch, batch_label(batch_id))
-        touched = checkpoint(batch.select("listing_id").distinct())
-        current = nights.lookup(broadcast_if_small(touched, touched.count() * _BYTES_PER_KEY))
+        touched, size = checkpoint_and_count(batch.select("listing_id").distinct())
+        current = nights.lookup(broadcast_if_small(touched, size * _BYTES_PER_KEY))
         OCCUPANCY.replace_rows(store, listing_occupancy(current), batch_id)
 
     return start_job(OCCUPANCY.name, night_sightings(typed(updates)), store, store_batch, every)
@@ -90,8 +91,12 @@ def start_booking_pace(updates: DataFrame, store: TableStore, every: str | None
     flagged = typed(updates).where(F.col("available").isNotNull()).dropDuplicates(["update_id"])
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = checkpoint(batch)
-        earlier = _of_same_nights(store.read_table(_SIGHTINGS_TABLE, _SIGHTINGS_SCHEMA), batch)
+        batch, extent = checkpoint_and_measure(batch, size=F.count("*"), first=F.min("date"), last=F.max("date"))
+        nights = broadcast_if_small(batch.select(*NIGHT).distinct(), extent["size"] * _BYTES_PER_KEY)
+        # The batch's date range lets the scan skip the stored files of nights that are long past.
+        in_range = F.col("date").between(extent["first"], extent["last"])
+        history = store.read_table(_SIGHTINGS_TABLE, _SIGHTINGS_SCHEMA).where(in_range)
+        earlier = attach(history, nights, NIGHT, "left_semi")
         correction = _weekly_changes(earlier.unionByName(batch), +1).unionByName(_weekly_changes(earlier, -1))
         BOOKING_PACE.add_amounts(store, correction, batch_id)
         store.append(_SIGHTINGS_TABLE, batch, batch_label(batch_id))
@@ -109,13 +114,6 @@ def booking_pace(store: TableStore) -> DataFrame:
     )
 
 
-def _of_same_nights(history: DataFrame, batch: DataFrame) -> DataFrame:
-    """The batch's date range lets the scan skip the stored files of nights that are long past."""
-    rows, first, last = batch.agg(F.count("*"), F.min("date"), F.max("date")).first()
-    nights = broadcast_if_small(batch.select(*NIGHT).distinct(), rows * _BYTES_PER_KEY)
-    return attach(history.where(F.col("date").between(first, last)), nights, NIGHT, "left_semi")
-
-
 def _weekly_changes(sightings: DataFrame, sign: int) -> DataFrame:
     booking = F.col("is_booking").cast("bigint")
     return availability_changes(sightings).select(

@@ -6,8 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from staylens.functions.dates import week_start
 from staylens.operators.cleaning import clean_listings
-from staylens.operators.comparables import market_prices
-from staylens.operators.pricing import position_in_market, price_advice
+from staylens.operators.comparables import Market
+from staylens.operators.pricing import competitive_position, price_advice
 from staylens.operators.reviews import review_activity
 from staylens.scratch import checkpoint
 from staylens.sources.store import TableStore
@@ -76,10 +76,10 @@ def start_price_advice(
     probes: DataFrame, listings: DataFrame, store: TableStore, every: str | None = None
 ) -> StreamingQuery:
     """Answer each pricing question once, against the market of the listings at the start."""
-    market = checkpoint(market_prices(clean_listings(listings)))
+    market = Market(clean_listings(listings))
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
-        answers = price_advice(position_in_market(batch, market)).select(*_ADVICE_COLUMNS)
+        answers = price_advice(competitive_position(batch, market)).select(*_ADVICE_COLUMNS)
         store.append(ADVICE_TABLE, answers, batch_label(batch_id))
 
     return start_job(ADVICE_TABLE, probes, store, store_batch, every)

@@ -26,7 +26,8 @@ class ResultTable:
 
     def replace_rows(self, store: TableStore, rows: DataFrame, batch_id: int) -> None:
         """Replace or insert the rows of the keys in ``rows``."""
-        versioned = rows.select(*StructType.fromDDL(self.schema).names, F.lit(batch_id).cast("bigint").alias("batch_id"))
+        columns = StructType.fromDDL(self.schema).names
+        versioned = rows.select(*columns, F.lit(batch_id).cast("bigint").alias("batch_id"))
         self._stored(store).merge(versioned, batch_label(batch_id))
 
     def add_amounts(self, store: TableStore, amounts: DataFrame, batch_id: int) -> None:

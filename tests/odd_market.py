@@ -52,9 +52,11 @@ _ARROW_TYPES = {
 def odd_tables(seed: int = 1) -> dict[str, pa.Table]:
     """Nulls, NaN, junk prices, ties, repeats, late rows, unknown listings and one hot listing."""
     rng = random.Random(seed)
-    nights = [start + timedelta(days) for start in (date(2016, 1, 10), date(2016, 7, 25), date(2016, 12, 20)) for days in range(15)]
+    fortnights = (date(2016, 1, 10), date(2016, 7, 25), date(2016, 12, 20))
+    nights = [start + timedelta(days) for start in fortnights for days in range(15)]
     review_days = [date(2016, 1, 3) - timedelta(days) for days in (0, 20, 364, 365, 729, 730)]
-    scrapes = [datetime(2016, 1, 31, 23, 30, tzinfo=timezone.utc) + timedelta(hours=h) for h in (0, 0.1, 1, 170, 2000, 4000)]
+    end_of_january = datetime(2016, 1, 31, 23, 30, tzinfo=timezone.utc)
+    scrapes = [end_of_january + timedelta(hours=hours) for hours in (0, 0.1, 1, 170, 2000, 4000)]
     deliveries = [scrape + timedelta(hours=delay) for scrape in scrapes for delay in (0, 500)]
 
     def rows(table: str, key: str | None, keys: list, repeats: int = 0, **choices: list) -> pa.Table:

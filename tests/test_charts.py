@@ -39,7 +39,8 @@ def test_sheets_weigh_a_listing_by_its_calendar_rows(table):
 
 
 def test_week_bounds_apply_to_the_start_of_the_week(table, listings):
-    calendar = table(CALENDAR, [(1, date(2016, 1, 13), True, 1), (1, date(2016, 1, 17), True, 2), (1, date(2017, 1, 1), False, 4)])
+    nights = [(1, date(2016, 1, 13), True, 1), (1, date(2016, 1, 17), True, 2), (1, date(2017, 1, 1), False, 4)]
+    calendar = table(CALENDAR, nights)
     assert_rows(dashboard.weekly_calendar_revenue(listings, calendar), [(date(2016, 12, 26), 4)])
     assert_rows(dashboard.weekly_calendar_revenue(listings, calendar, first_day="Sunday"), [(date(2016, 1, 17), 2)])
 
@@ -55,5 +56,6 @@ def test_stretches_run_across_blocks_and_before_1970(table):
 
     booked = [*range(-70, 130), 191, 256, 258]
     calendar = table(CALENDAR, [(1, day(number), False, None) for number in booked] + [(1, day(0), True, 5)])
-    expected = [(-70, 129, 200, None), (191, 191, 1, 61), (256, 256, 1, 64), (258, 258, 1, 1)]
-    assert_rows(occupancy.booked_stretches(calendar), [(1, day(first), day(last), *rest) for first, last, *rest in expected])
+    stretches = [(-70, 129, 200, None), (191, 191, 1, 61), (256, 256, 1, 64), (258, 258, 1, 1)]
+    expected = [(1, day(first), day(last), nights, gap) for first, last, nights, gap in stretches]
+    assert_rows(occupancy.booked_stretches(calendar), expected)

@@ -78,10 +78,17 @@ def test_a_missing_file_is_an_empty_table_with_the_same_columns(spark, tmp_path)
     assert rows.isEmpty()
 
 
+def test_rejected_records_are_set_aside(spark, tmp_path, store):
+    (tmp_path / "calendar.csv").write_text("listing_id,available\n1,t\n2,f,\n3\n")
+    rows = delivery.read_calendar(spark, str(tmp_path / "calendar.csv"), store)
+    assert_rows(rows, [(1, None, True, None), (3, None, None, None)])
+    assert_rows(store.read_table("calendar_issues").select("issue", "detail"), [("rejected_record", "2,f,")])
+
+
 def test_stray_quotes_spoil_only_their_own_record(spark, tmp_path):
     (tmp_path / "reviews.csv").write_text('id,comments\n1,a 32" screen\n2,"two\nlines"\n3,"never closed\n4,fine\n')
     comments = dict(tuples(delivery.read_reviews(spark, str(tmp_path)).select("id", "comments")))
-    assert comments == {1: 'a 32" screen', 2: "two\nlines", 3: '"never closed', 4: "fine"}
+    assert comments == {1: 'a 32" screen', 2: "two\nlines", 3: "never closed", 4: "fine"}
 
 
 def test_single_line_records_are_not_shuffled(spark, tmp_path):

@@ -61,7 +61,8 @@ def test_only_the_columns_with_absent_inputs_are_left_out(listings, absent, adde
 
 
 def test_the_calendar_and_the_reviews_are_scanned_once_and_narrowly(spark, sample):
-    scans = [line for line in physical_plan(preparation.enrich_listings(spark, sample)).splitlines() if "FileScan" in line]
+    plan = physical_plan(preparation.enrich_listings(spark, sample))
+    scans = [line for line in plan.splitlines() if "FileScan" in line]
     assert sum("available" in scan for scan in scans) == 1
     assert sum("listing_id" in scan for scan in scans) == 2
     assert not any("comments" in scan for scan in scans)

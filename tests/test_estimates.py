@@ -29,7 +29,8 @@ def test_sketched_tiers(spark):
 def test_nightly_price_percentiles(spark, sample):
     listings = inputs.listings(spark, sample, "neighbourhood").selectExpr("id AS listing_id", "neighbourhood")
     nights = inputs.calendar(spark, sample).join(listings, "listing_id").where("price > 0").toPandas()
-    groups = {("neighbourhood", name): prices for name, prices in nights.price.groupby(nights.neighbourhood.fillna("Unknown"))}
+    areas = nights.price.groupby(nights.neighbourhood.fillna("Unknown"))
+    groups = {("neighbourhood", name): prices for name, prices in areas}
     groups["market", "All"] = nights.price
     found = tuples(availability.approx_calendar_price_quantiles(spark, sample))
     assert len(found) == 5 * len(groups)

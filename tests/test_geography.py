@@ -59,7 +59,8 @@ def test_nearest(table, awkward_map, leaf_size):
     ids, apart = awkward_map.id.tolist(), distances(awkward_map).round(3)
     expected = []
     for own, row in zip(ids, apart, strict=True):
-        candidates = sorted((metres, other) for metres, other in zip(row, ids, strict=True) if metres <= 500 and other != own)
+        others = zip(row, ids, strict=True)
+        candidates = sorted((metres, other) for metres, other in others if metres <= 500 and other != own)
         expected += [(own, place, other, metres) for place, (metres, other) in enumerate(candidates[:3], 1)]
     points = table(POINT, awkward_map.itertuples(index=False))
     found = proximity.nearest(points, points, 3, 500, exclude_self=True, whole_millimetres=True, leaf_size=leaf_size)
@@ -102,7 +103,8 @@ def test_same_property_groups(spark, sample):
     points = listings.where(has_position()).dropna(subset=["host_id", "room_type"]).toPandas()
     kind = points.groupby(["host_id", "room_type"]).ngroup().to_numpy()
     labels = lowest_reachable(points.id.to_numpy(), (distances(points) <= 50) & (kind == kind[:, None]))
-    groups = {listing: listing for (listing,) in tuples(listings.select("id"))} | dict(zip(points.id, labels, strict=True))
+    groups = {listing: listing for (listing,) in tuples(listings.select("id"))}
+    groups.update(zip(points.id, labels, strict=True))
     sizes = pd.Series(groups).value_counts()
     assert sizes.max() > 1
     assert_rows(maps.same_property_groups(spark, sample), [(own, group, sizes[group]) for own, group in groups.items()])

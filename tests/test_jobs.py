@@ -66,7 +66,8 @@ def test_analysis_reads_every_file_and_exports_charts(csv_folder, store, tmp_pat
     (tmp_path / "settings").write_text(f"--input={csv_folder}\n--output={store.root}\n")
     cli.main(["analyse", f"@{tmp_path}/settings", "--top", "1", "--export-charts"])
     assert "Docks" in capsys.readouterr().out
-    assert_rows(store.read_table("enrich_listings").select("id", "floor", "occupancy_rate"), [(1, "3", 0.5), (4, None, None)])
+    enriched = store.read_table("enrich_listings").select("id", "floor", "occupancy_rate")
+    assert_rows(enriched, [(1, "3", 0.5), (4, None, None)])
     assert store.read_table("top_neighbourhoods").count() == 1
     assert all(store.parts(name) for name in chart_tables.CHARTS)
 
@@ -79,10 +80,11 @@ def test_nothing_is_written_without_listings(spark, listings, store, tmp_path, c
 
 
 def test_the_sample_delivery_is_ingested(spark, sample):
-    def is_loaded(dataset: str, content: str) -> bool:
-        return dataset != "listings" or set(REQUIRED_LISTING_COLUMNS) <= set(content.partition("\n")[0].split(","))
+    def has_required_columns(content: str) -> bool:
+        return set(REQUIRED_LISTING_COLUMNS) <= set(content.partition("\n")[0].split(","))
 
-    files = {name: [text for text in delivered_files(sample, name).values() if is_loaded(name, text)] for name in DATASETS}
+    files = {name: delivered_files(sample, name).values() for name in DATASETS}
+    files["listings"] = filter(has_required_columns, files["listings"])
     expected = [(name, len(expected_rows(contents, name, []))) for name, contents in files.items()]
     assert_rows(loading.ingest_tables(spark, sample), expected)
 
@@ -100,7 +102,8 @@ def test_the_sample_delivery_is_analysed(spark, sample):
     ranking = areas.agg(price=("price", "mean"), size=("price", "size"), occupancy=("occupancy", "mean"))
     ranking.insert(0, "rank", ranking.price.round(9).rank(ascending=False))
     top = ranking.sort_values(["rank", "neighbourhood"]).head(10).astype(object)
-    market = (len(listings), len(calendar), len(frame("reviews", "id")), len(priced), priced.price.mean(), priced.price.median())
+    loaded = (len(listings), len(calendar), len(frame("reviews", "id")))
+    market = (*loaded, len(priced), priced.price.mean(), priced.price.median())
     expected = [(*row, *market, "Entire Home") for row in top.where(top.notna(), None).itertuples()]
     assert_rows(report.market_analysis_run(spark, sample), expected, ordered=True)
 
@@ -123,7 +126,8 @@ def test_one_chart_does_not_stop_the_others(listings, store, caplog):
 def test_dashboard_settings(sample, store):
     weeks = ["--first-week", "2016-03-01", "--last-week", "2016-03-14"]
     cli.main(["dashboard", "--input", sample, "--output", store.root, *weeks, "--zipcodes", "nowhere"])
-    assert_rows(store.read_table("weekly_calendar_revenue").select("week_start"), [(date(2016, 3, 7),), (date(2016, 3, 14),)])
+    week_starts = store.read_table("weekly_calendar_revenue").select("week_start")
+    assert_rows(week_starts, [(date(2016, 3, 7),), (date(2016, 3, 14),)])
     assert store.read_table("price_by_selected_zipcodes").isEmpty()
 
 
@@ -141,11 +145,13 @@ def test_a_late_sighting_neither_overwrites_nor_revives(table, store):
     def update(number: int, listing: int, price: str | None, scraped: int, received: int) -> tuple:
         return (number, listing, price is None, *[None] * 6, price, instant(scraped), instant(received))
 
-    sightings = [update(1, 1, None, 2, 2), update(2, 2, "$20", 2, 2), update(3, 1, "$11", 1, 5), update(4, 2, "$21", 1, 8)]
-    changes = with_numeric_price(table(LISTING_UPDATES, sightings))
+    on_time = [update(1, 1, None, scraped=2, received=2), update(2, 2, "$20", scraped=2, received=2)]
+    late = [update(3, 1, "$11", scraped=1, received=5), update(4, 2, "$21", scraped=1, received=8)]
+    changes = with_numeric_price(table(LISTING_UPDATES, on_time + late))
     start = changes.where("update_id = 3").withColumnRenamed("listing_id", "id")
     for _ in range(2):
-        assert_rows(updates.upsert_listings(start, changes, store).select("id", "price", "last_update_id"), [(2, 20, 2)])
+        current = updates.upsert_listings(start, changes, store)
+        assert_rows(current.select("id", "price", "last_update_id"), [(2, 20, 2)])
 
 
 def test_a_stopped_merge_resumes_and_a_grown_delivery_is_merged_again(table, calendar, store):
@@ -157,7 +163,7 @@ def test_a_stopped_merge_resumes_and_a_grown_delivery_is_merged_again(table, cal
     for through, latest in ((date(2016, 2, 1), 1), (None, 2), (None, 2)):
         merged = sorted(tuples(updates.merge_calendar_updates(calendar, changes, store, through=through)))
         assert (len(merged), merged[0]) == (10, (1, night, False, latest, latest))
-    assert [part.row_count for part in store.parts(updates.CALENDAR_TABLE)] == [10, 1, 1]
+    assert [part.row_count for part in store.parts(f"{updates.CALENDAR_TABLE}.changes")] == [1, 1]
 
 
 def test_the_ranking_grows_month_by_month(spark, store, tmp_path):

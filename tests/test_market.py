@@ -111,7 +111,8 @@ def test_competitive_position_and_advice(table, listings):
 
 
 def test_advice_rounds_halves_to_even(table):
-    positions = table("price double, market_median double, price_percentile double", [(100, 150.5, 25), (302, 150.5, 76)])
+    rows = [(100, 150.5, 25), (302, 150.5, 76)]
+    positions = table("price double, market_median double, price_percentile double", rows)
     expected = [
         ("Budget (Bottom 25%)", "Consider increasing price. You're 20%+ below median ($150)"),
         ("Premium (Top 25%)", "Price is premium. Ensure quality justifies $152 above median"),

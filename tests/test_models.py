@@ -58,7 +58,8 @@ def test_price_model_beats_the_mean_without_seeing_test_prices(spark, sample, st
     listings = inputs.listings(spark, sample, *prediction.FEATURE_COLUMNS)
     prediction.price_prediction(listings.withColumn("price", F.expr("if(id % 5 = 0, 9999, price)")), store)
     cli.main(["suggest-prices", "--reuse-model", "--input", sample, "--output", store.root])
-    assert_rows(store.read_table("suggested_prices"), found[["id", "predicted_price"]].itertuples(index=False), tolerance=1e-7)
+    unchanged = found[["id", "predicted_price"]].itertuples(index=False)
+    assert_rows(store.read_table("suggested_prices"), unchanged, tolerance=1e-7)
     assert 1 < prediction.PriceModel.load(store).predict(spark.range(1)).first().predicted_price < 1000
 
 

@@ -5,8 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from staylens import scratch
-from staylens.sources.keyed_table import KeyedTable
-from tests.support import assert_rows, tuples
+from staylens.sources import keyed_table
+from tests.support import Stopped, assert_rows, stop_before_publishing, tuples
 
 
 def test_a_write_replaces_the_table_whole(spark, store):
@@ -46,20 +46,28 @@ def test_a_name_cannot_leave_the_store(spark, store):
         store.write_table("../elsewhere", spark.range(1))
 
 
-def test_small_merges_leave_the_full_copy_alone_until_they_outgrow_it(spark, store):
+def test_small_merges_leave_the_full_copy_alone_until_they_outgrow_it(spark, store, monkeypatch):
     def rows(count: int, version: int):
         return spark.range(count).withColumn("version", F.lit(version))
 
-    keyed = KeyedTable(store, "numbers", ["id"], ["version"])
+    def part_sizes() -> list[list[int]]:
+        return [[part.row_count for part in store.parts(name)] for name in ("numbers", "numbers.changes")]
+
+    monkeypatch.setattr(keyed_table, "MAX_CHANGE_PARTS", 2)
+    keyed = keyed_table.KeyedTable(store, "numbers", ["id"], ["version"])
     keyed.start(rows(100, 1))
     keyed.merge(rows(2, 3), "new")
     keyed.merge(rows(4, 2), "late")
-    assert [part.row_count for part in store.parts("numbers")] == [100, 2, 4]
+    assert part_sizes() == [[100], [2, 4]]
     assert sorted(tuples(keyed.read()))[:5] == [(0, 3), (1, 3), (2, 2), (3, 2), (4, 1)]
 
     keyed.merge(rows(101, 0), "large")
-    assert [part.row_count for part in store.parts("numbers")] == [101]
-    assert_rows(keyed.read().groupBy("version").count(), [(0, 1), (1, 96), (2, 2), (3, 2)])
+    assert part_sizes() == [[100], [4, 101]]
+    with stop_before_publishing("numbers.changes"), pytest.raises(Stopped):
+        keyed.merge(rows(1, 4), "last")
+    keyed.merge(rows(1, 4), "last")
+    assert part_sizes() == [[101], [0, 1]]
+    assert_rows(keyed.read().groupBy("version").count(), [(0, 1), (1, 96), (2, 2), (3, 1), (4, 1)])
 
 
 def cluster_session(folder: str | None):

@@ -10,10 +10,10 @@ from tests.support import assert_matches_definition, settings, stop_before_publi
 # Each job's definition, and the table that its micro-batch writes last.
 JOBS = {
     "calendar-ingest": ("stream_calendar_ingest", "quarantined_calendar_updates/"),
-    "occupancy": ("stream_current_occupancy", "current_occupancy/"),
+    "occupancy": ("stream_current_occupancy", "current_occupancy.changes/"),
     "booking-pace": ("stream_booking_pace", "booking_pace_sightings/"),
-    "review-activity": ("stream_review_activity", "review_activity/"),
-    "weekly-revenue": ("stream_weekly_revenue", "weekly_revenue/"),
+    "review-activity": ("stream_review_activity", "review_activity.changes/"),
+    "weekly-revenue": ("stream_weekly_revenue", "weekly_revenue.changes/"),
     "price-advice": ("stream_price_advice", "price_advice/"),
 }
 
