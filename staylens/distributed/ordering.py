@@ -10,9 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from staylens.distributed.joins import attach, estimated_bytes
-
-MAX_UNBANDED_BYTES = 10 * 2**20
+from staylens.distributed.joins import attach, is_large
 
 _BANDS_PER_LOG_UNIT = 1024
 
@@ -25,11 +23,6 @@ def magnitude_band(value: Column) -> Column:
     return F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BANDS_PER_LOG_UNIT)
 
 
-def is_large(rows: DataFrame) -> bool:
-    """Whether a table is larger than one that Spark would broadcast, and so too much for one task."""
-    return estimated_bytes(rows) > MAX_UNBANDED_BYTES
-
-
 def value_counts(
     rows: DataFrame, keys: Sequence[str], column: str, weight: str | None = None
 ) -> DataFrame:
@@ -75,7 +68,7 @@ def ladder(
     at ``weight_before``; null weighs 0. ``subtotals`` are further aggregates per value, and those
     named in ``totalled`` get a ``_before`` and a ``_total`` as well.
 
-    Bands cost two more shuffles, so by default they are used only if the input :func:`is_large`.
+    Bands cost two more shuffles, so by default an input small enough to broadcast goes without.
     """
     amount = F.sum(F.nvl2(column, weight, F.lit(0))) if weight else F.count(column)
     counts = rows.groupBy(*keys, column).agg(amount.alias("weight"), *subtotals)
@@ -107,9 +100,13 @@ def average_rank(
     return attach(rows, ranks, [*keys, column])
 
 
-def competition_rank(rows: DataFrame, column: str, name: str) -> DataFrame:
-    """Rank by ``column``, highest first. Ties share their best position: 1, 1, 3."""
-    return attach(rows, _ranks(rows, [], column, name, F.lit(1)), [column])
+def rank_by_count(rows: DataFrame, column: str, name: str) -> DataFrame:
+    """Rank by a column of counts, highest first. Ties share their best position: 1, 1, 3.
+
+    Counts that add up to n take at most sqrt(2n) different values, about a million for 10^12,
+    so their ranks are broadcast.
+    """
+    return attach(rows, F.broadcast(_ranks(rows, [], column, name, F.lit(1))), [column])
 
 
 def with_previous(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staylens.distributed.joins import attach, with_constants
+from staylens.distributed.joins import attach_salted, with_constants
 from staylens.functions.text import amenity_list
 
 
@@ -15,7 +15,7 @@ def amenity_price_premium(listings: DataFrame) -> DataFrame:
     """
     means = listings.groupBy("neighbourhood").agg(F.avg("price").alias("local_mean"))
     amenities = (
-        attach(listings.select("neighbourhood", "price", "amenities"), means, ["neighbourhood"])
+        attach_salted(listings, means, "neighbourhood", spread_by="id")
         .withColumn("amenity", F.explode(amenity_list(F.col("amenities"))))
         .groupBy("amenity")
         .agg(

@@ -6,7 +6,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staylens.distributed.joins import attach, with_constants
+from staylens.distributed.joins import attach_salted, with_constants
 from staylens.functions.labels import UNKNOWN
 from staylens.functions.measures import beyond, exact_mean, sample_std, zscore
 from staylens.functions.parsing import nan_to_null
@@ -88,10 +88,11 @@ def trim_outliers_until_stable(listings: DataFrame, n_std: float = 3.0) -> DataF
         if not size:
             break
         remaining = judged.where(~F.col("is_outlier")).drop("is_outlier")
-    marked = prices.join(reduce(DataFrame.unionByName, removals), "id", "left")
-    kept = marked.where(F.col("removed_in_round").isNull())
+    removed = reduce(DataFrame.unionByName, removals)
+    kept = prices.join(removed, "id", "left_anti")
     means = kept.groupBy("neighbourhood").agg(F.avg("price").alias("trimmed_avg_price"))
-    return attach(marked, means, ["neighbourhood"])
+    described = attach_salted(prices, means, "neighbourhood", spread_by="id").join(removed, "id", "left")
+    return described.select(*prices.columns, "removed_in_round", "trimmed_avg_price")
 
 
 def _in_neighbourhoods_with_outliers(prices: DataFrame, n_std: float) -> DataFrame:
@@ -105,5 +106,5 @@ def _in_neighbourhoods_with_outliers(prices: DataFrame, n_std: float) -> DataFra
         F.max("price").alias("highest"),
     )
     unstable = spreads.where(is_outlier("lowest") | is_outlier("highest"))
-    judged = attach(prices, unstable, ["neighbourhood"], "inner")
+    judged = attach_salted(prices, unstable, "neighbourhood", spread_by="id", how="inner")
     return judged.select(*prices.columns, is_outlier("price").alias("is_outlier"))

@@ -18,8 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staylens.distributed.joins import attach, broadcast_if_small
-from staylens.distributed.ordering import is_large, ladder, value_counts
+from staylens.distributed.joins import attach, broadcast_if_small, is_large
+from staylens.distributed.ordering import ladder, value_counts
 from staylens.distributed.quantiles import fills, value_at
 from staylens.distributed.tasks import ship_with_tasks
 from staylens.scratch import checkpoint, checkpoint_and_measure

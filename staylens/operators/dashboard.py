@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staylens.distributed.joins import attach
+from staylens.distributed.joins import attach_salted
 from staylens.functions.dates import week_start
 from staylens.functions.labels import ALL, UNKNOWN
 from staylens.operators.statistics import price_statistics
@@ -34,7 +34,7 @@ def listing_days(listings: DataFrame, calendar: DataFrame) -> DataFrame:
     days = calendar.select(
         F.col("listing_id").alias("id"), "date", "available", F.col("price").alias("calendar_price")
     )
-    extract = attach(days, listings.select(*LISTING_ATTRIBUTES), ["id"], "inner")
+    extract = attach_salted(days, listings.select(*LISTING_ATTRIBUTES), "id", spread_by="date", how="inner")
     return extract.select(*LISTING_ATTRIBUTES, "date", "available", "calendar_price")
 
 

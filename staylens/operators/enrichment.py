@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staylens.distributed.joins import attach, with_constants
+from staylens.distributed.joins import attach, attach_salted, with_constants
 from staylens.distributed.ordering import average_rank
 from staylens.distributed.quantiles import quantiles
 from staylens.functions.labels import tier_label
@@ -121,7 +121,7 @@ def price_zscore(listings: DataFrame) -> DataFrame:
         exact_mean("price").alias("_mean"), sample_std("price").alias("_std")
     )
     return (
-        attach(listings, spreads, ["neighbourhood"])
+        _attach_by_neighbourhood(listings, spreads)
         .withColumn("price_zscore", _local_zscore(F.col("_mean"), F.col("_std")))
         .drop("_mean", "_std")
     )
@@ -156,7 +156,7 @@ def with_neighbourhood_benchmarks(listings: DataFrame) -> DataFrame:
     """Add the neighbourhood's price statistics and rank, and each price's distance from its mean."""
     if not has_columns(listings, "neighbourhood", "price"):
         return listings
-    return attach(listings, neighbourhood_benchmarks(listings), ["neighbourhood"]).withColumn(
+    return _attach_by_neighbourhood(listings, neighbourhood_benchmarks(listings)).withColumn(
         "price_vs_neighborhood", percent_above(F.col("price"), F.col("neighborhood_avg_price"))
     )
 
@@ -179,7 +179,15 @@ def _local_zscore(mean: Column, std: Column) -> Column:
     return F.when(std > 0, zscore(F.col("price"), mean, std)).when(F.col("neighbourhood").isNotNull(), 0.0)
 
 
+def _attach_by_neighbourhood(listings: DataFrame, per_neighbourhood: DataFrame) -> DataFrame:
+    return attach_salted(listings, per_neighbourhood, "neighbourhood", spread_by=_listing_key(listings))
+
+
 def _attach_by_listing(listings: DataFrame, per_listing: DataFrame) -> DataFrame:
-    """Listings without an ``id`` column are taken to be keyed by their first column."""
-    key = "id" if has_columns(listings, "id") else listings.columns[0]
+    key = _listing_key(listings)
     return attach(listings, per_listing.withColumnRenamed("listing_id", key), [key])
+
+
+def _listing_key(listings: DataFrame) -> str:
+    """Listings without an ``id`` column are taken to be keyed by their first column."""
+    return "id" if has_columns(listings, "id") else listings.columns[0]

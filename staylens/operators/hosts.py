@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staylens.distributed.ordering import competition_rank, magnitude_band, with_running_totals
+from staylens.distributed.ordering import magnitude_band, rank_by_count, with_running_totals
 
 
 def host_portfolios(listings: DataFrame) -> DataFrame:
@@ -23,7 +23,7 @@ def host_portfolios(listings: DataFrame) -> DataFrame:
             F.min_by("id", F.struct(-F.col("price"), "id")).alias("top_listing_id"),
         )
     )
-    return competition_rank(portfolios, "listing_count", "size_rank")
+    return rank_by_count(portfolios, "listing_count", "size_rank")
 
 
 def host_concentration(listings: DataFrame) -> DataFrame:

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staylens.distributed.joins import with_constants
+from staylens.distributed.joins import attach_salted, with_constants
 from staylens.functions.measures import DAYS_PER_MONTH, DAYS_PER_YEAR, percent_above
-from staylens.operators.columns import in_neighbourhoods
 
 # 2^14 registers give a standard error of 0.8%; small groups are counted almost exactly.
 _SKETCH_PRECISION = 14
@@ -55,8 +54,9 @@ def approx_distinct_guests(listings: DataFrame, reviews: DataFrame) -> DataFrame
     The yearly sketches are merged for ``all``, so the reviews are read once.
     """
     visits = reviews.select("listing_id", F.year("date").alias("year"), "reviewer_id").dropna()
+    neighbourhoods = listings.select(F.col("id").alias("listing_id"), "neighbourhood")
     years = (
-        in_neighbourhoods(visits, listings)
+        attach_salted(visits, neighbourhoods, "listing_id", spread_by="reviewer_id", how="inner")
         .groupBy("neighbourhood", "year")
         .agg(F.count("*").alias("rows"), F.hll_sketch_agg("reviewer_id", _SKETCH_PRECISION).alias("sketch"))
     )

@@ -5,7 +5,6 @@ from datetime import date, timedelta
 import pytest
 
 from staylens import build_session
-from staylens.distributed import ordering
 from staylens.sources.store import TableStore
 from staylens.sources.tables import small_table
 from tests.support import sample_folder, settings
@@ -44,9 +43,8 @@ def store(spark, tmp_path):
 
 
 @pytest.fixture
-def as_on_a_cluster(spark, monkeypatch):
+def as_on_a_cluster(spark):
     """Plan small inputs like huge ones: sorted in bands, joined by shuffles, in many partitions."""
-    monkeypatch.setattr(ordering, "MAX_UNBANDED_BYTES", -1)
     large = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from staylens.distributed import ordering
 from staylens.distributed.correlation import pairwise_correlations
-from staylens.distributed.joins import MAX_BROADCAST_BYTES, attach, broadcast_if_small
+from staylens.distributed.joins import MAX_BROADCAST_BYTES, attach, attach_salted, broadcast_if_small
 from staylens.distributed.quantiles import quantiles
 from staylens.functions.measures import exact_mean
 from staylens.operators.statistics import price_statistics
@@ -53,7 +53,7 @@ def test_ranks(rows, values, any_size):
     within_key = values.assign(rank=values.groupby("key").price.rank(ascending=False))
     assert_rows(ordering.average_rank(rows, "price", "rank", ["key"]), records(within_key))
     overall = values.assign(rank=values.price.rank(ascending=False, method="min"))
-    assert_rows(ordering.competition_rank(rows, "price", "rank"), records(overall))
+    assert_rows(ordering.rank_by_count(rows, "price", "rank"), records(overall))
 
 
 def test_row_numbers_and_previous_values_cross_bands(rows, values, as_on_a_cluster):
@@ -98,6 +98,16 @@ def test_attach_splits_a_hot_key(spark, nulls_match):
         assert tasks_with_hot_rows(attach(skewed, means, ["key"], nulls_match=nulls_match)) > 1
 
 
+def test_salting_evens_out_tasks_without_adaptive_execution(spark, as_on_a_cluster):
+    skewed = spark.range(30_000).selectExpr("id", "if(id % 3 = 0, 0, nullif(id % 1000, 7)) AS key")
+    facts = spark.range(900).selectExpr("id AS key", "-id AS fact")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        joined = attach_salted(skewed, facts, "key", spread_by="id")
+        rows_per_task = joined.withColumn("task", F.spark_partition_id()).toPandas().task.value_counts()
+        assert_rows(joined, attach(skewed, facts, ["key"]))
+    assert rows_per_task.max() < 1.5 * rows_per_task.mean()
+
+
 @pytest.mark.parametrize("kind", ["int", "double"])
 def test_attach_matches_keys_of_different_types(table, kind):
     facts = table("key bigint, fact string", [(1, "one")])
