@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from staylens.scratch import checkpoint
+from staylens.scratch import checkpoint, checkpoint_and_measure
 
 MAX_BROADCAST_BYTES = 64 * 2**20
 
+_BYTES_PER_FIELD = 16
 _SALTS_PER_PARTITION = 8
 
 
@@ -76,6 +77,17 @@ def broadcast_if_small(rows: DataFrame, size_bytes: int) -> DataFrame:
     return F.broadcast(rows) if size_bytes <= MAX_BROADCAST_BYTES else rows
 
 
+def lookup_table(rows: DataFrame) -> DataFrame:
+    """Compute a table of numbers and texts once, and broadcast it in joins if it measures small.
+
+    Spark cannot estimate such a result, and would shuffle the other side before finding out.
+    """
+    texts = [name for name, kind in rows.dtypes if kind == "string"]
+    row_bytes = _BYTES_PER_FIELD * len(rows.columns) + F.octet_length(F.concat_ws("", F.lit(""), *texts))
+    copy, measured = checkpoint_and_measure(rows, size=F.sum(row_bytes))
+    return broadcast_if_small(copy, measured["size"] or 0)
+
+
 def _hot_keys(rows: DataFrame, key: str) -> DataFrame:
     """The keys that need several ``_salts``; at most ``_SALTS_PER_PARTITION`` per shuffle partition."""
     all_salts = _SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 _SECONDS_PER_HOUR = 3600
 _SECONDS_PER_DAY = 86400
 _DAYS_PER_CYCLE = 365.25
+_FRIDAY, _SATURDAY = 4, 5
 
 
 def month_start(date: Column) -> Column:
@@ -20,6 +21,16 @@ def week_start(date: Column, first_day: str = "Monday") -> Column:
     return F.next_day(F.date_sub(date, 7), first_day)
 
 
+def is_weekend_night(date: Column) -> Column:
+    """Whether the night of this date leads into a Saturday or a Sunday."""
+    return F.weekday(date).isin(_FRIDAY, _SATURDAY)
+
+
+def days_between(earlier: Column, later: Column) -> Column:
+    """The time from one instant to another, in days and their fractions."""
+    return (F.unix_seconds(later) - F.unix_seconds(earlier)) / _SECONDS_PER_DAY
+
+
 def utc_date(instant: Column) -> Column:
     """The day of an instant in UTC."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / _SECONDS_PER_DAY).cast("int"))

@@ -22,7 +22,9 @@ def exact_mean(column: str, weight: str = "1") -> Column:
     count, fits = f"sum({weight}) FILTER (WHERE {column} IS NOT NULL)", f"abs({column}) < 1e11"
     usual = f"sum(cast(if({fits}, {column}, 0) AS decimal(22, 10)) * cast({weight} AS decimal(14, 0)))"
     huge = f"sum(if({fits}, 0, rint({column})) * {weight})"
-    return F.expr(f"double(cast({usual} AS decimal(31, 10)) / {count}) + {huge} / {count}")
+    mean = F.expr(f"double(cast({usual} AS decimal(31, 10)) / {count}) + {huge} / {count}")
+    # Rounding to ten decimals must not move the mean of equal values off that value.
+    return clipped(mean, F.min(column), F.max(column))
 
 
 def sample_std(column: str, weight: str | None = None) -> Column:
@@ -84,7 +86,7 @@ def positive(value: Column) -> Column:
     return F.when(value > 0, value)
 
 
-def clipped(value: Column, low: float, high: float) -> Column:
+def clipped(value: Column, low: Column | float, high: Column | float) -> Column:
     """The value, moved into the range from ``low`` to ``high``; null becomes ``low``."""
     return F.least(F.greatest(value, F.lit(low)), F.lit(high))
 

@@ -16,13 +16,13 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staylens.distributed.joins import attach, broadcast_if_small
-from staylens.functions.dates import annual_wave, month_start
+from staylens.distributed.joins import attach, lookup_table
+from staylens.functions.dates import annual_wave, days_between, is_weekend_night, month_start
 from staylens.functions.measures import positive
 from staylens.models.fitting import linear_sum
 from staylens.models.prediction import DEFAULT_PRICE, PriceModel
 from staylens.operators.sightings import NIGHT, RECENCY, first_night_sightings, night_sightings, with_previous_sighting
-from staylens.scratch import checkpoint, checkpoint_and_count, checkpoint_and_measure
+from staylens.scratch import checkpoint, checkpoint_and_measure
 from staylens.sources.keyed_table import latest_per_key
 
 log = logging.getLogger(__name__)
@@ -30,9 +30,6 @@ log = logging.getLogger(__name__)
 _MAX_RELATIVE_PRICE = 4.0
 _PRICE_CELLS_PER_UNIT = 20
 _PRIOR_BOOKINGS = 2.0
-_BYTES_PER_LISTING = 40
-_SECONDS_PER_DAY = 86400
-_FRIDAY, _SATURDAY = 4, 5
 
 
 @dataclass(frozen=True)
@@ -80,7 +77,7 @@ def best_nightly_price(
     way, for a night that stays on sale for ``days_on_sale`` days. The current price is kept
     unless the data show that dearer nights are booked less.
     """
-    fair_prices, listing_count = checkpoint_and_count(_fair_prices(listings))
+    fair_prices = checkpoint(_fair_prices(listings))
     spells = checkpoint(_spells(updates, fair_prices))
     rate = BookingRate.fit(spells)
     log.info("Booking rate: %s", rate)
@@ -92,9 +89,8 @@ def best_nightly_price(
     price_effect = min(rate.price_effect, 0) if rate else 0
     changes = [step * max_change / steps for step in range(-steps, steps + 1)] if price_effect else [0]
 
-    demand = broadcast_if_small(demand, listing_count * _BYTES_PER_LISTING)
     nights = (
-        attach(_open_nights(calendar, updates), demand, ["listing_id"], "inner")
+        attach(_open_nights(calendar, updates), lookup_table(demand), ["listing_id"], "inner")
         .withColumns({"current_price": F.coalesce(positive(F.col("price")), "listed_price", "fair_price"), **_timing()})
         .withColumns({"bookings": bookings, "response": price_effect * _relative(F.col("current_price"))})
     )
@@ -123,7 +119,7 @@ def _relative(price: Column) -> Column:
 
 
 def _timing() -> dict[str, Column]:
-    weekend = F.weekday("date").isin(_FRIDAY, _SATURDAY).cast("double")
+    weekend = is_weekend_night(F.col("date")).cast("double")
     return {**annual_wave(month_start(F.col("date"))), "weekend": weekend}
 
 
@@ -141,7 +137,7 @@ def _spells(updates: DataFrame, fair_prices: DataFrame) -> DataFrame:
     """The time between an open, priced sighting and the next. A booking is placed at its middle."""
     sightings = night_sightings(updates.where(F.col("available").isNotNull())).distinct()
     booked = (~F.col("available")).cast("int")
-    days = (F.unix_seconds("scraped_at") - F.unix_seconds("previous.scraped_at")) / _SECONDS_PER_DAY
+    days = days_between(F.col("previous.scraped_at"), F.col("scraped_at"))
     spells = with_previous_sighting(sightings).where(
         F.col("previous.available") & (F.col("previous.price") > 0) & (days > 0)
     )

@@ -8,13 +8,14 @@ fitted one after another from the widest area to the narrowest and joined for sc
 import logging
 import uuid
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from staylens.distributed.joins import attach, with_constants
+from staylens.distributed.joins import attach, lookup_table, with_constants
 from staylens.functions.measures import clipped, positive
 from staylens.functions.text import amenity_list
 from staylens.models.fitting import shrunken_mean, split_label
@@ -53,10 +54,10 @@ _MODEL_TABLE = "price_model"
 
 @dataclass(frozen=True)
 class PriceModel:
-    """A fitted regression, and one ``(level, area, premium)`` row for every known area."""
+    """A fitted regression, and for each kind of area a table of its areas' ``premium``."""
 
     regression: LinearRegressionModel
-    premiums: DataFrame
+    premiums: dict[str, DataFrame]
 
     @classmethod
     def fit(cls, listings: DataFrame) -> "PriceModel | None":
@@ -67,23 +68,21 @@ class PriceModel:
             return None
         regression = LinearRegression(regParam=0.02, solver="normal").fit(examples)
         residuals = regression.transform(examples).selectExpr("label - prediction AS residual", *AREAS)
-        premiums = None
-        for level in AREAS:
-            found = checkpoint(
-                residuals.groupBy(F.lit(level).alias("level"), F.col(level).alias("area"))
-                .agg(shrunken_mean("residual", _PRIOR_LISTINGS[level]).alias("premium"))
-                .dropna()
+        premiums = {}
+        for area in AREAS:
+            premium = shrunken_mean("residual", _PRIOR_LISTINGS[area]).alias("premium")
+            premiums[area] = lookup_table(residuals.groupBy(area).agg(premium))
+            residuals = attach(residuals, premiums[area], [area]).selectExpr(
+                "residual - coalesce(premium, 0) AS residual", *AREAS
             )
-            residuals = _with_premium(residuals, found, level).selectExpr("residual - premium AS residual", *AREAS)
-            premiums = found if premiums is None else premiums.unionByName(found)
         return cls(regression, premiums)
 
     def predict(self, listings: DataFrame) -> DataFrame:
         """Add ``predicted_price``. Missing features and unseen categories or areas are allowed."""
         scored = self.regression.transform(_with_features(listings))
-        for level in AREAS:
-            scored = _with_premium(scored, self.premiums, level)
-            scored = scored.withColumn("prediction", F.col("prediction") + F.col("premium")).drop("premium")
+        for area, premiums in self.premiums.items():
+            adjusted = F.col("prediction") + F.coalesce("premium", F.lit(0.0))
+            scored = attach(scored, premiums, [area]).withColumn("prediction", adjusted).drop("premium")
         price = clipped(F.expm1("prediction"), *_PRICE_RANGE)
         return scored.select(*listings.columns, price.alias("predicted_price"))
 
@@ -91,7 +90,10 @@ class PriceModel:
         """Store the model. It replaces an earlier one only once all of its parts are written."""
         version = f"{_MODEL_TABLE}-{uuid.uuid4().hex}"
         self.regression.save(f"{store.root}/{version}/regression")
-        store.write_table(version, self.premiums, allow_empty=True)
+        premiums = [
+            table.toDF("name", "premium").withColumn("area", F.lit(area)) for area, table in self.premiums.items()
+        ]
+        store.write_table(version, reduce(DataFrame.unionByName, premiums), allow_empty=True)
         store.write_table(_MODEL_TABLE, small_table(store.spark, [(version,)], "version string"))
 
     @classmethod
@@ -101,7 +103,9 @@ class PriceModel:
         if saved is None:
             raise FileNotFoundError(f"No price model has been saved in {store.root}.")
         regression = LinearRegressionModel.load(f"{store.root}/{saved.version}/regression")
-        return cls(regression, store.read_table(saved.version))
+        stored = store.read_table(saved.version)
+        premiums = {area: stored.where(F.col("area") == area).drop("area").toDF(area, "premium") for area in AREAS}
+        return cls(regression, premiums)
 
 
 def price_prediction(listings: DataFrame, store: TableStore) -> DataFrame:
@@ -149,8 +153,3 @@ def _with_features(listings: DataFrame) -> DataFrame:
         listings.withColumns({**numbers, "_traits": all_traits})
     )
     return VectorAssembler(inputCols=[*numbers, "_slots"], outputCol="features").transform(hashed)
-
-
-def _with_premium(rows: DataFrame, premiums: DataFrame, level: str) -> DataFrame:
-    of_level = premiums.where(F.col("level") == level).select(F.col("area").alias(level), "premium")
-    return attach(rows, of_level, [level]).fillna(0, ["premium"])

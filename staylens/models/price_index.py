@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylens.distributed.tasks import ship_with_tasks, sum_over_batches
+from staylens.operators.nights import one_row_per_night
 from staylens.scratch import checkpoint
 from staylens.sources.tables import small_table
 
@@ -60,10 +61,9 @@ def daily_price_index(calendar: DataFrame, max_matrix_dates: int = MAX_MATRIX_DA
 def _price_series(calendar: DataFrame) -> DataFrame:
     """Per listing: its open ``nights``, at most one per date, with deviations from its mean log price."""
     return (
-        calendar.where(F.col("available") & F.col("date").isNotNull())
-        .groupBy("listing_id", F.unix_date("date").alias("day"))
-        .agg(F.log(F.max("price")).alias("log_price"))
-        .dropna(subset=["log_price"])
+        one_row_per_night(calendar.where("available"), by_listing=True)
+        .where(F.col("price") > 0)
+        .select("listing_id", F.unix_date("date").alias("day"), F.log("price").alias("log_price"))
         .groupBy("listing_id")
         .agg(F.collect_list(F.struct("day", "log_price")).alias("nights"), F.avg("log_price").alias("mean"))
         .selectExpr("transform(nights, n -> struct(n.day AS day, n.log_price - mean AS deviation)) AS nights")

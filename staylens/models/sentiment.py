@@ -10,7 +10,7 @@ import logging
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from staylens.distributed.joins import attach, with_constants
+from staylens.distributed.joins import attach, lookup_table, with_constants
 from staylens.functions.measures import clipped
 from staylens.functions.text import opinion_terms
 from staylens.models.fitting import split_label
@@ -35,12 +35,12 @@ def review_sentiment(listings: DataFrame, reviews: DataFrame) -> DataFrame:
     usage = checkpoint(_term_usage(reviews))
     comment_counts = usage.where(F.col("term").isNull()).select("id", F.col("comments").alias("comment_count"))
     rating = F.col("review_scores_rating")
-    rated = checkpoint(
+    rated = lookup_table(
         listings.join(comment_counts, "id").select(
             "id", "comment_count", split_label(rating, "unrated").alias("split"), rating.alias("rating")
         )
     )
-    tones = checkpoint(rated.join(_listing_tones(usage, rated), "id", "left").fillna(0, ["tone"]))
+    tones = checkpoint(_with_tone(rated, usage))
     line = tones.where(F.col("split") == "train").selectExpr(
         "coalesce(regr_slope(rating, tone), 0) AS slope",
         f"coalesce(regr_intercept(rating, tone), avg(rating), {MAX_RATING / 2}) AS intercept",
@@ -70,15 +70,19 @@ def _term_usage(reviews: DataFrame) -> DataFrame:
     )
 
 
-def _listing_tones(usage: DataFrame, rated: DataFrame) -> DataFrame:
+def _with_tone(rated: DataFrame, usage: DataFrame) -> DataFrame:
     """A listing's evidence for a term stays below 1, so no listing can dominate the lexicon."""
     evidence = F.col("comments") / (F.col("comment_count") + _PRIOR_COMMENTS)
-    mentions = attach(usage.dropna(), rated, ["id"], "inner").withColumn("evidence", evidence)
-    training = mentions.where(F.col("split") == "train")
-    sums = training.groupBy("term").agg(
+    mentions = attach(usage, rated, ["id"]).withColumn("evidence", evidence)
+    lexicon = _lexicon(mentions.where((F.col("split") == "train") & F.col("term").isNotNull()))
+    tone = F.coalesce(F.sum(F.col("evidence") * F.col("tone")), F.lit(0.0))
+    return attach(mentions, lexicon, ["term"]).groupBy(*rated.columns).agg(tone.alias("tone"))
+
+
+def _lexicon(mentions: DataFrame) -> DataFrame:
+    sums = mentions.groupBy("term").agg(
         F.sum("evidence").alias("support"), F.sum(F.col("evidence") * F.col("rating")).alias("rating_sum")
     )
     mean = sums.agg((F.sum("rating_sum") / F.sum("support")).alias("mean_rating"))
     tone = (F.col("rating_sum") - F.col("support") * F.col("mean_rating")) / (F.col("support") + _PRIOR_EVIDENCE)
-    lexicon = with_constants(sums, mean).select("term", tone.alias("tone"))
-    return attach(mentions, lexicon, ["term"]).groupBy("id").agg(F.sum(F.col("evidence") * F.col("tone")).alias("tone"))
+    return lookup_table(with_constants(sums, mean).select("term", tone.alias("tone")))

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staylens.distributed.joins import attach, broadcast_if_small, is_large
+from staylens.distributed.joins import attach, is_large, lookup_table
 from staylens.distributed.ordering import ladder, value_counts
 from staylens.distributed.quantiles import fills, value_at
 from staylens.distributed.tasks import ship_with_tasks
@@ -45,7 +45,7 @@ class Market:
 
     def each_room_type(self) -> DataFrame:
         """``(selector, room_type)`` pairs in which every room type selects exactly itself."""
-        return self._by_room_type.selectExpr("room_type AS selector", "room_type").dropna().distinct()
+        return lookup_table(self._by_room_type.selectExpr("room_type AS selector", "room_type").dropna().distinct())
 
     def room_types_matching(self, asks: DataFrame) -> DataFrame:
         """The ``(selector, room_type)`` pairs in which an asked selector, as a pattern, is found.
@@ -57,7 +57,7 @@ class Market:
         blocks = self._by_room_type.groupBy(block).agg(F.collect_set("room_type").alias("room_types"))
         every_block = F.explode(F.sequence(F.lit(0), F.lit(self._block_count - 1)))
         searches = asks.select("selector").dropna().distinct().withColumn("block", every_block)
-        return _lookup_table(searches.join(blocks, "block").mapInArrow(_search, "selector string, room_type string"))
+        return lookup_table(searches.join(blocks, "block").mapInArrow(_search, "selector string, room_type string"))
 
     def place(self, asks: DataFrame, selected: DataFrame) -> DataFrame:
         """Add ``comparable_count``, ``market_avg``, ``market_median`` and ``price_percentile``.
@@ -68,7 +68,7 @@ class Market:
         """
         in_bands = self._is_large or is_large(asks.select("price"))
         local = checkpoint(self._local_ladders(asks, selected, in_bands))
-        wide = checkpoint(self._wide_ladders(local, selected, in_bands))
+        wide = lookup_table(self._wide_ladders(local, selected, in_bands))
         merged = _merge_ladders(local, wide)
         percentiles = merged.selectExpr(
             *_CIRCLE,
@@ -80,7 +80,7 @@ class Market:
 
     def _local_ladders(self, asks: DataFrame, selected: DataFrame, in_bands: bool) -> DataFrame:
         """Each circle's local part. Asked prices join it with weight 0, to learn their position."""
-        circles = _lookup_table(asks.select(*_CIRCLE).distinct())
+        circles = lookup_table(asks.select(*_CIRCLE).distinct())
         nearby = attach(self._by_neighbourhood, circles, ["neighbourhood"], "inner")
         listed = attach(nearby, selected, ["selector", "room_type"], "left_anti").drop("room_type")
         asked = asks.selectExpr(*_CIRCLE, "coalesce(price, 0) AS price", "0 AS weight")
@@ -105,12 +105,6 @@ class Market:
         )
 
 
-def _lookup_table(names: DataFrame) -> DataFrame:
-    """Compute a table of text columns once, and broadcast it if it turns out small."""
-    copy, found = checkpoint_and_measure(names, size=F.sum(F.octet_length(F.concat_ws("", *names.columns)) + 32))
-    return broadcast_if_small(copy, found["size"] or 0)
-
-
 def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for selector, room_types in zip(batch["selector"], batch["room_types"], strict=True):

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from staylens.distributed.joins import attach_salted
 from staylens.distributed.ordering import ladder
 from staylens.distributed.quantiles import value_at
-from staylens.functions.dates import month_start
+from staylens.functions.dates import is_weekend_night, month_start
 from staylens.functions.labels import ALL
 from staylens.functions.measures import beyond, positive, sample_std, zscore
 from staylens.operators.cleaning import drop_unpriced
 from staylens.operators.columns import in_neighbourhoods
+from staylens.operators.nights import one_row_per_night
 
 PEAK_MONTHS = (6, 7, 8)
 OFF_PEAK_MONTHS = (1, 2, 11, 12)
@@ -25,26 +26,14 @@ def peak_season_pricing(
     off_peak: Sequence[int] = OFF_PEAK_MONTHS,
 ) -> DataFrame:
     """Per neighbourhood: what the listings that are open in both seasons ask in each."""
+    month = F.month("date")
+    return _like_for_like(listings, calendar, peak_price=month.isin(*peak), off_peak_price=month.isin(*off_peak))
 
-    def asked_in(months: Sequence[int]):
-        return F.avg(F.when(F.month("date").isin(*months), positive(F.col("price"))))
 
-    per_listing = (
-        calendar.where(F.col("available") & F.month("date").isin(*peak, *off_peak))
-        .groupBy("listing_id")
-        .agg(asked_in(peak).alias("peak_price"), asked_in(off_peak).alias("off_peak_price"))
-        .dropna()
-    )
-    return (
-        in_neighbourhoods(per_listing, listings)
-        .groupBy("neighbourhood")
-        .agg(
-            F.count("*").alias("listing_count"),
-            F.avg("peak_price").alias("peak_price"),
-            F.avg("off_peak_price").alias("off_peak_price"),
-        )
-        .withColumn("price_ratio", F.col("peak_price") / F.col("off_peak_price"))
-    )
+def weekend_pricing(listings: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Per neighbourhood: what the same listings ask for Friday and Saturday nights and for others."""
+    weekend = is_weekend_night(F.col("date"))
+    return _like_for_like(listings, calendar, weekend_price=weekend, weekday_price=~weekend)
 
 
 def booked_revenue_estimate(listings: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -53,16 +42,15 @@ def booked_revenue_estimate(listings: DataFrame, calendar: DataFrame) -> DataFra
     Booked nights rarely show a price, so a night without one is valued at the listing's latest
     earlier nightly price, or else at its listed price. The window holds one row per date.
     """
-    nights = (
-        calendar.where(F.col("date").isNotNull() & F.col("available").isNotNull())
-        .groupBy(F.col("listing_id").alias("id"), "date")
-        .agg(F.bool_and("available").alias("open"), positive(F.max("price")).alias("own_price"))
+    flagged = calendar.where(F.col("available").isNotNull())
+    nights = one_row_per_night(flagged, by_listing=True).select(
+        F.col("listing_id").alias("id"), "date", "available", positive(F.col("price")).alias("own_price")
     )
     so_far = Window.partitionBy("id").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
     value = F.coalesce("latest_price", "price")
     return (
         nights.withColumn("latest_price", F.last("own_price", ignorenulls=True).over(so_far))
-        .where(~F.col("open"))
+        .where(~F.col("available"))
         .join(listings.select("id", "price"), "id")
         .groupBy("id", month_start(F.col("date")).alias("month_start"))
         .agg(
@@ -126,6 +114,23 @@ def calendar_price_quantiles(
     )
 
 
+def _like_for_like(listings: DataFrame, calendar: DataFrame, **periods: Column) -> DataFrame:
+    """Mean open prices in two named periods over the listings open in both, and the first's ratio."""
+    (first, in_first), (second, in_second) = periods.items()
+    per_listing = (
+        calendar.where(F.col("available") & (in_first | in_second))
+        .groupBy("listing_id")
+        .agg(*[F.avg(F.when(within, positive(F.col("price")))).alias(name) for name, within in periods.items()])
+        .dropna()
+    )
+    return (
+        in_neighbourhoods(per_listing, listings)
+        .groupBy("neighbourhood")
+        .agg(F.count("*").alias("listing_count"), *[F.avg(name).alias(name) for name in periods])
+        .withColumn("price_ratio", F.col(first) / F.col(second))
+    )
+
+
 def _nights_per_price(calendar: DataFrame) -> DataFrame:
     """Each listing's prices above 0. Filtering by the count spares parsing each price twice."""
     counts = calendar.groupBy("listing_id", "price").agg(F.count_if(F.col("price") > 0).alias("nights"))

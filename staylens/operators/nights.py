@@ -1,49 +1,90 @@
-"""Reduce calendar rows to sets of nights, held as bit masks.
+"""Reduce calendar rows to nights, packed into blocks of consecutive dates.
 
-A calendar repeats nights and is by far the largest table. Folding 64 dates into one ``bigint``
-removes the repeats in the map-side aggregate and shrinks the shuffle by up to that factor.
+A calendar repeats nights and is by far the largest table. Grouping it by listing and date would
+shuffle nearly every row. Grouping it by listing and block, with one bit or array slot per date,
+removes the repeats just as well and shuffles one row per block.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_BLOCK_BITS = 6
-DATES_PER_BLOCK = 2**_BLOCK_BITS
 
+@dataclass(frozen=True)
+class DateBlocks:
+    """Blocks of ``size`` dates, at most 64, in which a ``bigint`` mask has one bit per date."""
+
+    size: int
+
+    def block(self) -> Column:
+        """The number of the block that holds a row's ``date``."""
+        return F.floor(F.unix_date("date") / self.size).cast("int").alias("block")
+
+    def offset(self) -> Column:
+        """The place of a row's ``date`` within its block."""
+        return F.pmod(F.unix_date("date"), self.size)
+
+    def dates_where(self, condition: Column) -> Column:
+        """The aggregate that marks, within one block, the dates with a row that meets ``condition``."""
+        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), self.offset())
+        return F.coalesce(F.bit_or(F.when(condition, bit)), F.lit(0))
 
-def date_block() -> Column:
-    """The number of the 64-date block that holds ``date``."""
-    return F.shiftright(F.unix_date("date"), _BLOCK_BITS).alias("block")
+    def unpack(self, blocks: DataFrame, mask: str) -> DataFrame:
+        """One row per date that is set in the column ``mask``, with its ``date`` and ``offset``."""
+        return (
+            blocks.withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(self.size - 1))))
+            .where(is_set(mask))
+            .withColumn("date", F.date_from_unix_date(F.col("block") * self.size + F.col("offset")))
+        )
 
 
-def dates_where(condition: Column) -> Column:
-    """The aggregate that marks, within one block, the dates with a row that meets ``condition``."""
-    offset = F.unix_date("date").bitwiseAND(DATES_PER_BLOCK - 1)
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), offset)
-    return F.coalesce(F.bit_or(F.when(condition, bit)), F.lit(0))
+FLAG_BLOCKS = DateBlocks(64)
+# Prices take a column per date, so shorter blocks keep rows narrow when little merges map-side.
+PRICE_BLOCKS = DateBlocks(16)
+
+
+def is_set(mask: str) -> Column:
+    """Whether the date of an unpacked row is set in the column ``mask``."""
+    return F.getbit(mask, "offset") == 1
 
 
 def night_masks(calendar: DataFrame) -> DataFrame:
-    """Per listing and block, the nights with a readable flag (``known``) and the ``booked`` ones.
+    """Per listing and flag block, the nights with a readable flag (``known``) and those ``booked``.
 
     A night is booked if any of its rows says so.
     """
     return (
         calendar.where(F.col("date").isNotNull() & F.col("available").isNotNull())
-        .groupBy("listing_id", date_block())
-        .agg(dates_where(F.lit(True)).alias("known"), dates_where(~F.col("available")).alias("booked"))
+        .groupBy("listing_id", FLAG_BLOCKS.block())
+        .agg(
+            FLAG_BLOCKS.dates_where(F.lit(True)).alias("known"),
+            FLAG_BLOCKS.dates_where(~F.col("available")).alias("booked"),
+        )
     )
 
 
-def each_night(masks: DataFrame, mask: str) -> DataFrame:
-    """One row per date that is set in the column ``mask``, with its ``date`` and bit ``offset``."""
-    return (
-        masks.withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(DATES_PER_BLOCK - 1))))
-        .where(is_set(mask))
-        .withColumn("date", F.date_from_unix_date(F.col("block") * DATES_PER_BLOCK + F.col("offset")))
-    )
+def one_row_per_night(calendar: DataFrame, *, by_listing: bool = False) -> DataFrame:
+    """The dated calendar without repeats: a night is booked if any row says so, at its highest price.
 
-
-def is_set(mask: str) -> Column:
-    """Whether the night of a row from :func:`each_night` is set in the column ``mask``."""
-    return F.getbit(mask, "offset") == 1
+    ``by_listing`` brings each listing's nights together while they are still packed, so that a
+    window or aggregate by listing needs no shuffle of the nights.
+    """
+    highest_prices = [F.expr(f"max(if(offset = {offset}, price, NULL))") for offset in range(PRICE_BLOCKS.size)]
+    blocks = (
+        calendar.where(F.col("date").isNotNull())
+        .withColumn("offset", PRICE_BLOCKS.offset())
+        .groupBy("listing_id", PRICE_BLOCKS.block())
+        .agg(
+            PRICE_BLOCKS.dates_where(F.lit(True)).alias("seen"),
+            PRICE_BLOCKS.dates_where(F.col("available")).alias("open"),
+            PRICE_BLOCKS.dates_where(~F.col("available")).alias("booked"),
+            F.array(*highest_prices).alias("prices"),
+        )
+    )
+    return PRICE_BLOCKS.unpack(blocks.repartition("listing_id") if by_listing else blocks, "seen").select(
+        "listing_id",
+        "date",
+        F.when(is_set("booked"), False).when(is_set("open"), True).alias("available"),
+        F.get("prices", "offset").alias("price"),
+    )

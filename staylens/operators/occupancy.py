@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from staylens.functions.dates import month_start
 from staylens.functions.measures import SUMMER_MONTHS, WINTER_MONTHS, flush_to_zero, occupancy, positive
 from staylens.operators.columns import in_neighbourhoods
-from staylens.operators.nights import each_night, is_set, night_masks
+from staylens.operators.nights import FLAG_BLOCKS, is_set, night_masks
 
 
 def listing_occupancy(
@@ -78,7 +78,7 @@ def monthly_availability(listings: DataFrame, calendar: DataFrame) -> DataFrame:
 def rolling_occupancy(listings: DataFrame, calendar: DataFrame, spans: Sequence[int] = (7, 30)) -> DataFrame:
     """Per neighbourhood and date: occupancy that night and over each trailing span of dates."""
     days = (
-        each_night(in_neighbourhoods(night_masks(calendar), listings), "known")
+        FLAG_BLOCKS.unpack(in_neighbourhoods(night_masks(calendar), listings), "known")
         .groupBy("neighbourhood", "date")
         .agg(F.count("*").alias("nights"), F.count_if(is_set("booked")).alias("booked_nights"))
         .withColumn("day", F.unix_date("date"))
@@ -116,7 +116,7 @@ def booked_stretches(calendar: DataFrame) -> DataFrame:
     by_date = Window.partitionBy("listing_id").orderBy("date")
     last_night = F.when(is_set("ends"), F.col("date")).otherwise(F.lead("date").over(by_date))
     return (
-        each_night(edges, "edges")
+        FLAG_BLOCKS.unpack(edges, "edges")
         .withColumns({"last_night": last_night, "previous_end": F.lag("date").over(by_date)})
         .where(is_set("starts"))
         .select(
@@ -127,3 +127,18 @@ def booked_stretches(calendar: DataFrame) -> DataFrame:
             (F.datediff("date", "previous_end") - 1).alias("days_since_previous"),
         )
     )
+
+
+def unsellable_gaps(listings: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Per listing: the gaps between bookings that are too short for its minimum stay.
+
+    No guest can book them, so they cap occupancy. ``gap_value`` prices them at the listed rate.
+    """
+    gap = F.col("days_since_previous")
+    return (
+        booked_stretches(calendar)
+        .join(listings, F.col("listing_id") == F.col("id"))
+        .where(gap < F.col("minimum_nights"))
+        .groupBy("id", "minimum_nights")
+        .agg(F.count("*").alias("gaps"), F.sum(gap).alias("gap_nights"), F.sum(gap * F.col("price")).alias("gap_value"))
+    )

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staylens.functions.measures import positive
-from staylens.operators.nights import date_block, dates_where
+from staylens.operators.nights import FLAG_BLOCKS
 from staylens.sources.tables import typed
 
 # A listing is incomplete without any one of these.
@@ -45,8 +45,8 @@ def reconcile_listing_counters(listings: DataFrame, calendar: DataFrame, reviews
     """Each listing's stated reviews and open days against those counted, repeats aside."""
     counted_reviews = reviews.groupBy("listing_id").agg(F.count_distinct("id").alias("counted_reviews"))
     counted_days = (
-        calendar.groupBy("listing_id", date_block())
-        .agg(dates_where(F.col("available")).alias("open"))
+        calendar.groupBy("listing_id", FLAG_BLOCKS.block())
+        .agg(FLAG_BLOCKS.dates_where(F.col("available")).alias("open"))
         .groupBy("listing_id")
         .agg(F.sum(F.bit_count("open")).alias("counted_open_days"))
     )
@@ -88,12 +88,12 @@ def _calendar_faults(calendar: DataFrame) -> DataFrame:
     counts = {
         "calendar": F.count("*"),
         "dated_rows": F.count("date"),
-        "nights": F.bit_count(dates_where(F.lit(True))),
+        "nights": F.bit_count(FLAG_BLOCKS.dates_where(F.lit(True))),
         "bad_flags": F.count_if(F.col("available").isNull()),
         "bad_prices": F.count("price_text") - F.count("price"),
     }
     rows = typed(calendar.withColumn("price_text", F.col("price")))
-    return _summed_per_listing(rows, date_block(), counts)
+    return _summed_per_listing(rows, FLAG_BLOCKS.block(), counts)
 
 
 def _review_faults(reviews: DataFrame) -> DataFrame:

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from staylens.distributed.ordering import average_rank, with_previous, with_running_totals
 from staylens.functions.dates import epoch_hour, month_start, utc_date, week_start
-from staylens.functions.measures import exact_mean
+from staylens.functions.measures import DAYS_PER_WEEK, exact_mean
 from staylens.operators.cleaning import drop_unpriced, fill_labels
+from staylens.operators.nights import one_row_per_night
 from staylens.scratch import checkpoint
 from staylens.sources.keyed_table import latest_per_key
 
@@ -33,16 +34,12 @@ def listing_sightings(updates: DataFrame, *extra: Column | str) -> DataFrame:
 
 
 def first_night_sightings(calendar: DataFrame) -> DataFrame:
-    """The first scrape with one row per night: booked if any row says so, at its highest price."""
-    return (
-        calendar.where(F.col("date").isNotNull())
-        .groupBy(*NIGHT)
-        .agg(F.bool_and("available").alias("available"), F.max("price").alias("price"), *_before_any_update())
-    )
+    """The calendar of the first scrape with one row per night, in the form of :func:`night_sightings`."""
+    return one_row_per_night(calendar).select("*", *_before_any_update())
 
 
 def night_sightings(updates: DataFrame) -> DataFrame:
-    """Calendar updates in the form of :func:`first_night_sightings`."""
+    """Calendar updates as the night, its flag and price, and when it was seen."""
     return updates.select(*NIGHT, "available", "price", *RECENCY)
 
 
@@ -125,7 +122,7 @@ def availability_changes(sightings: DataFrame) -> DataFrame:
         with_previous_sighting(sightings)
         .where(F.col("available") != F.col("previous.available"))
         .select(
-            "listing_id",
+            *NIGHT,
             week_start(day).alias("week_start"),
             (~F.col("available")).alias("is_booking"),
             F.datediff("date", day).alias("lead_days"),
@@ -133,5 +130,44 @@ def availability_changes(sightings: DataFrame) -> DataFrame:
     )
 
 
+def booking_lead_times(updates: DataFrame) -> DataFrame:
+    """For the nights of each month: the bookings seen in each week ahead, and the share in by then.
+
+    A booking first seen after its night counts as 0 weeks ahead.
+    """
+    flagged = night_sightings(updates.where(F.col("available").isNotNull())).distinct()
+    weeks_ahead = F.floor(F.greatest("lead_days", F.lit(0)) / DAYS_PER_WEEK).cast("int")
+    of_month = Window.partitionBy("month_start")
+    so_far = F.sum("bookings").over(of_month.orderBy(F.desc("weeks_ahead")))
+    return (
+        availability_changes(flagged)
+        .where("is_booking")
+        .groupBy(month_start(F.col("date")).alias("month_start"), weeks_ahead.alias("weeks_ahead"))
+        .agg(F.count("*").alias("bookings"))
+        .withColumn("booked_by_then_pct", so_far * 100 / F.sum("bookings").over(of_month))
+    )
+
+
+def supply_changes(listings: DataFrame, updates: DataFrame) -> DataFrame:
+    """Per UTC month of scraping: the listings that were new, delisted or back, and the net change.
+
+    A listing is back if it was last seen delisted.
+    """
+    columns = ["id", "delisted", *RECENCY]
+    seen = first_listing_sightings(listings).unionByName(listing_sightings(updates)).select(*columns).distinct()
+    delisted, was_delisted = F.col("delisted"), F.col("previous_delisted")
+    return (
+        with_previous(seen, ["id"], epoch_hour(F.col("scraped_at")), RECENCY, "delisted")
+        .where(F.col("scraped_at").isNotNull())
+        .groupBy(month_start(utc_date(F.col("scraped_at"))).alias("month_start"))
+        .agg(
+            F.count_if(~delisted & was_delisted.isNull()).alias("new_listings"),
+            F.count_if(delisted & ~was_delisted).alias("delistings"),
+            F.count_if(~delisted & was_delisted).alias("returns"),
+        )
+        .withColumn("net_change", F.col("new_listings") - F.col("delistings") + F.col("returns"))
+    )
+
+
 def _before_any_update() -> list[Column]:
     return [F.lit(None).cast("timestamp").alias("scraped_at"), F.lit(None).cast("bigint").alias("update_id")]

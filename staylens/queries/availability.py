@@ -22,6 +22,12 @@ def booked_stretches(spark: SparkSession, data_dir: str) -> DataFrame:
     return occupancy.booked_stretches(inputs.calendar(spark, data_dir))
 
 
+def unsellable_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nights between bookings that each listing's minimum stay keeps from being sold."""
+    listings = inputs.priced_listings(spark, data_dir, "minimum_nights")
+    return occupancy.unsellable_gaps(listings, inputs.calendar(spark, data_dir))
+
+
 def monthly_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Occupancy and asking prices per neighbourhood and month."""
     return occupancy.monthly_availability(*_priced_with_calendar(spark, data_dir))
@@ -37,6 +43,11 @@ def peak_season_pricing(spark: SparkSession, data_dir: str) -> DataFrame:
     return nightly_prices.peak_season_pricing(*_priced_with_calendar(spark, data_dir))
 
 
+def weekend_pricing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much more the same listings ask for Friday and Saturday nights, per neighbourhood."""
+    return nightly_prices.weekend_pricing(*_priced_with_calendar(spark, data_dir))
+
+
 def booked_revenue_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listing's estimated monthly revenue and average booked price."""
     return nightly_prices.booked_revenue_estimate(*_priced_with_calendar(spark, data_dir))

@@ -26,6 +26,16 @@ def listing_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return sightings.listing_price_history(read_typed(spark, data_dir, "listing_updates"))
 
 
+def supply_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listings that entered, left and returned to the market in each month."""
+    return sightings.supply_changes(*_listings_and_updates(spark, data_dir))
+
+
+def booking_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many weeks ahead the nights of each month get booked."""
+    return sightings.booking_lead_times(read_typed(spark, data_dir, "calendar_updates"))
+
+
 def refresh_neighbourhood_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored neighbourhood ranking of every month with deliveries."""
     return updates.refresh_neighbourhood_ranking(*_listings_and_updates(spark, data_dir), inputs.new_store(spark))

@@ -1,14 +1,8 @@
-WITH changes AS (
-    SELECT listing_id, date, available, make_timestamp(epoch_us(scraped_at))::DATE AS seen_on
-    FROM typed_calendar_updates
-    WHERE available IS NOT NULL
-    QUALIFY available <> lag(available) OVER (PARTITION BY listing_id, date ORDER BY scraped_at, update_id)
-)
 SELECT
     listing_id,
     date_trunc('week', seen_on)::DATE AS week_start,
     count(*) FILTER (NOT available) AS bookings,
     count(*) FILTER (available) AS cancellations,
     avg(date - seen_on) FILTER (NOT available) AS avg_lead_days
-FROM changes
+FROM availability_changes
 GROUP BY ALL

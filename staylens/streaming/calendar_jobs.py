@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from staylens.distributed.joins import attach, broadcast_if_small
+from staylens.distributed.joins import attach, lookup_table
 from staylens.operators.occupancy import listing_occupancy
 from staylens.operators.sightings import NIGHT, RECENCY, availability_changes, night_sightings
-from staylens.scratch import checkpoint, checkpoint_and_count, checkpoint_and_measure
+from staylens.scratch import checkpoint, checkpoint_and_measure
 from staylens.sources.keyed_table import KeyedTable
 from staylens.sources.store import TableStore
 from staylens.sources.tables import typed
@@ -34,7 +34,6 @@ _SIGHTINGS_TABLE = "booking_pace_sightings"
 _NIGHT_SCHEMA = "listing_id bigint, date date, available boolean, price double"
 _SIGHTINGS_SCHEMA = f"{_NIGHT_SCHEMA}, scraped_at timestamp, update_id bigint"
 _OUTCOME_SCHEMA = f"update_id bigint, {_NIGHT_SCHEMA}, outcome string"
-_BYTES_PER_KEY = 24
 
 
 def start_calendar_ingest(updates: DataFrame, store: TableStore, every: str | None = None) -> StreamingQuery:
@@ -69,8 +68,7 @@ def start_current_occupancy(updates: DataFrame, store: TableStore, every: str |
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
         nights.merge(batch, batch_label(batch_id))
-        touched, size = checkpoint_and_count(batch.select("listing_id").distinct())
-        current = nights.lookup(broadcast_if_small(touched, size * _BYTES_PER_KEY))
+        current = nights.lookup(lookup_table(batch.select("listing_id").distinct()))
         OCCUPANCY.replace_rows(store, listing_occupancy(current), batch_id)
 
     return start_job(OCCUPANCY.name, night_sightings(typed(updates)), store, store_batch, every)
@@ -91,8 +89,8 @@ def start_booking_pace(updates: DataFrame, store: TableStore, every: str | None
     flagged = typed(updates).where(F.col("available").isNotNull()).dropDuplicates(["update_id"])
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
-        batch, extent = checkpoint_and_measure(batch, size=F.count("*"), first=F.min("date"), last=F.max("date"))
-        nights = broadcast_if_small(batch.select(*NIGHT).distinct(), extent["size"] * _BYTES_PER_KEY)
+        batch, extent = checkpoint_and_measure(batch, first=F.min("date"), last=F.max("date"))
+        nights = lookup_table(batch.select(*NIGHT).distinct())
         # The batch's date range lets the scan skip the stored files of nights that are long past.
         in_range = F.col("date").between(extent["first"], extent["last"])
         history = store.read_table(_SIGHTINGS_TABLE, _SIGHTINGS_SCHEMA).where(in_range)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from staylens.distributed.joins import lookup_table
 from staylens.scratch import checkpoint
 from staylens.sources.keyed_table import KeyedTable
 from staylens.sources.store import TableStore
@@ -35,7 +36,7 @@ class ResultTable:
         table, totals = self._stored(store), self._summed(amounts)
         if table.exists():
             totals = checkpoint(totals)
-            before = table.lookup(totals.select(*self.keys)).drop("batch_id")
+            before = table.lookup(lookup_table(totals.select(*self.keys))).drop("batch_id")
             totals = self._summed(totals.unionByName(before))
         self.replace_rows(store, totals, batch_id)
 

@@ -76,8 +76,9 @@ def test_cleaning(table):
     assert_rows(cleaning.clean_listings(raw), [("Unknown", "Unknown Host", "Entire Home", 10, 0)])
 
 
-def test_equal_prices_have_no_spread(table):
-    equal = table(PRICES, [(number, "Docks", 100.1) for number in range(7)])
+@pytest.mark.parametrize("price", [100.1, 100 / 3])
+def test_equal_prices_have_no_spread(table, price):
+    equal = table(PRICES, [(number, "Docks", price) for number in range(7)])
     assert_rows(enrichment.price_features(equal).select("price_category", "price_zscore"), [("Budget", 0)] * 7)
     assert_rows(enrichment.global_price_zscore(equal).select("price_zscore"), [(None,)] * 7)
     assert cleaning.trim_outliers(equal).count() == 7
