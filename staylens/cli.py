@@ -51,7 +51,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     settings = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("staylens").setLevel(logging.WARNING if settings.quiet else logging.INFO)
-    spark = build_session(f"staylens {settings.command}", settings.master)
+    spark = build_session(f"staylens {settings.command}", settings.master, dict(settings.conf))
     settings.run(settings, TableStore(spark, settings.output)).show(settings.show, truncate=False)
 
 
@@ -122,6 +122,13 @@ def _input_table(settings: Settings, store: TableStore, name: str) -> DataFrame:
     return typed(TableStore(store.spark, settings.input).read_table(name, schemas.BY_TABLE[name]))
 
 
+def _spark_setting(text: str) -> tuple[str, str]:
+    key, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"{text!r} is not of the form KEY=VALUE")
+    return key, value
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(
         prog="staylens",
@@ -137,6 +144,7 @@ def _parser() -> argparse.ArgumentParser:
         options.add_argument("--input", required=True, help="folder to read from")
         options.add_argument("--output", required=True, help="folder of the table store to write to")
         options.add_argument("--master", help="Spark master; leave it out under spark-submit")
+        options.add_argument("--conf", type=_spark_setting, action="append", default=[], help="Spark KEY=VALUE")
         options.add_argument("--show", type=int, default=20, help="result rows to print")
         options.add_argument("--quiet", action="store_true", help="log warnings only")
         return options

@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staylens.distributed.joins import attach
+from staylens.distributed.joins import attach, attach_salted
 
 HOLD_OUT_ONE_IN = 5
 
@@ -20,10 +20,14 @@ def split_label(target: Column, without_target: str) -> Column:
     )
 
 
-def centre_within(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
-    """Subtract each group's means, which removes a free constant per group from a linear fit."""
+def centre_within(rows: DataFrame, key: str, columns: Sequence[str], spread_by: str | None = None) -> DataFrame:
+    """Subtract each group's means, which removes a free constant per group from a linear fit.
+
+    Where a group can be hot, ``spread_by`` names a column that tells its rows apart.
+    """
     means = rows.groupBy(key).agg(*[F.avg(name).alias(f"mean_{name}") for name in columns])
-    return attach(rows, means, [key]).selectExpr(*[f"{name} - mean_{name} AS {name}" for name in columns])
+    joined = attach_salted(rows, means, key, spread_by) if spread_by else attach(rows, means, [key])
+    return joined.selectExpr(*[f"{name} - mean_{name} AS {name}" for name in columns])
 
 
 def ridge(rows: DataFrame, terms: Sequence[str], target: str, penalty: float) -> dict[str, float]:

@@ -21,7 +21,7 @@ from staylens.functions.text import amenity_list
 from staylens.models.fitting import shrunken_mean, split_label
 from staylens.operators.cleaning import drop_unpriced
 from staylens.operators.columns import with_missing_as_null
-from staylens.scratch import checkpoint, checkpoint_and_count
+from staylens.scratch import checkpoint, checkpoint_and_measure
 from staylens.sources.store import TableStore
 from staylens.sources.tables import small_table
 
@@ -63,8 +63,10 @@ class PriceModel:
     def fit(cls, listings: DataFrame) -> "PriceModel | None":
         """Learn from the listings priced above 0; None if there are none."""
         priced = _with_features(drop_unpriced(listings))
-        examples, size = checkpoint_and_count(priced.select("features", F.log1p("price").alias("label"), *AREAS))
-        if not size:
+        examples, found = checkpoint_and_measure(
+            priced.select("features", F.log1p("price").alias("label"), *AREAS), listings=F.count("*")
+        )
+        if not found["listings"]:
             return None
         regression = LinearRegression(regParam=0.02, solver="normal").fit(examples)
         residuals = regression.transform(examples).selectExpr("label - prediction AS residual", *AREAS)

@@ -20,7 +20,7 @@ def price_regression(listings: DataFrame, penalty: float = 1.0) -> DataFrame:
     terms = {name: F.col(name).cast("double") for name in NUMERIC_TERMS}
     terms |= {name: (F.col("room_type") == kind).cast("double") for name, kind in ROOM_TYPE_TERMS.items()}
     design = listings.withColumns({**terms, "log_price": F.log1p("price")}).fillna(0, list(terms))
-    centred = centre_within(design, "neighbourhood", [*terms, "log_price"])
+    centred = centre_within(design, "neighbourhood", [*terms, "log_price"], spread_by="id")
     coefficients = ridge(centred, list(terms), "log_price", penalty)
     fitted = small_table(listings.sparkSession, coefficients.items(), "term string, coefficient double")
     return fitted.withColumn("coefficient", flush_to_zero(F.col("coefficient")))

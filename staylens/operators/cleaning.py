@@ -3,15 +3,16 @@
 from functools import reduce
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staylens.distributed.joins import attach_salted, with_constants
+from staylens.distributed.joins import attach, attach_salted, with_constants
+from staylens.distributed.ordering import value_counts
 from staylens.functions.labels import UNKNOWN
 from staylens.functions.measures import beyond, exact_mean, sample_std, zscore
 from staylens.functions.parsing import nan_to_null
 from staylens.operators.columns import has_columns, numeric_columns
-from staylens.scratch import checkpoint_and_count
+from staylens.scratch import stored_copy
 
 # The site's room types and their names in reports.
 ROOM_TYPE_NAMES = {
@@ -76,35 +77,37 @@ def trim_outliers_until_stable(listings: DataFrame, n_std: float = 3.0) -> DataF
     """Repeat the trim within each neighbourhood, since large outliers hide smaller ones.
 
     Every listing is returned, with ``removed_in_round`` (null if it is kept) and the mean price of
-    its neighbourhood's kept listings. A pass revisits only the neighbourhoods that the one before
-    it changed, so the work shrinks quickly.
+    its neighbourhood's kept listings. A pass works on counts of distinct prices, and revisits only
+    the neighbourhoods that the one before it changed, so the work shrinks quickly.
     """
-    prices = listings.select("id", "neighbourhood", "price")
+    remaining = counts = value_counts(listings, ["neighbourhood"], "price")
     removals = []
-    remaining = prices
     for number in count(1):
-        judged, size = checkpoint_and_count(_in_neighbourhoods_with_outliers(remaining, n_std))
-        removals.append(judged.where("is_outlier").select("id", F.lit(number).alias("removed_in_round")))
+        judged, size = stored_copy(_in_neighbourhoods_with_outliers(remaining, n_std))
+        outliers = judged.where("is_outlier")
+        removals.append(outliers.select("neighbourhood", "price", F.lit(number).alias("removed_in_round")))
         if not size:
             break
         remaining = judged.where(~F.col("is_outlier")).drop("is_outlier")
     removed = reduce(DataFrame.unionByName, removals)
-    kept = prices.join(removed, "id", "left_anti")
-    means = kept.groupBy("neighbourhood").agg(F.avg("price").alias("trimmed_avg_price"))
-    described = attach_salted(prices, means, "neighbourhood", spread_by="id").join(removed, "id", "left")
-    return described.select(*prices.columns, "removed_in_round", "trimmed_avg_price")
+    kept = counts.join(removed, ["neighbourhood", "price"], "left_anti")
+    means = kept.groupBy("neighbourhood").agg(exact_mean("price", "weight").alias("trimmed_avg_price"))
+    described = attach_salted(listings, means, "neighbourhood", spread_by="id")
+    return attach(described, removed, ["neighbourhood", "price"]).select(
+        "id", "neighbourhood", "price", "removed_in_round", "trimmed_avg_price"
+    )
 
 
-def _in_neighbourhoods_with_outliers(prices: DataFrame, n_std: float) -> DataFrame:
-    def is_outlier(price: str):
+def _in_neighbourhoods_with_outliers(counts: DataFrame, n_std: float) -> DataFrame:
+    def is_outlier(price: str) -> Column:
         return beyond(zscore(F.col(price), F.col("mean"), F.col("std")), n_std)
 
-    spreads = prices.groupBy("neighbourhood").agg(
-        F.avg("price").alias("mean"),
-        sample_std("price").alias("std"),
+    spreads = counts.groupBy("neighbourhood").agg(
+        exact_mean("price", "weight").alias("mean"),
+        sample_std("price", "weight").alias("std"),
         F.min("price").alias("lowest"),
         F.max("price").alias("highest"),
     )
     unstable = spreads.where(is_outlier("lowest") | is_outlier("highest"))
-    judged = attach_salted(prices, unstable, "neighbourhood", spread_by="id", how="inner")
-    return judged.select(*prices.columns, is_outlier("price").alias("is_outlier"))
+    judged = attach(counts, unstable, ["neighbourhood"], "inner")
+    return judged.select(*counts.columns, is_outlier("price").alias("is_outlier"))

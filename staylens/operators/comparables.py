@@ -70,20 +70,19 @@ class Market:
         local = checkpoint(self._local_ladders(asks, selected, in_bands))
         wide = lookup_table(self._wide_ladders(local, selected, in_bands))
         merged = _merge_ladders(local, wide)
-        percentiles = merged.selectExpr(
-            *_CIRCLE,
-            "price",
-            "try_divide((2 * weight_before + if(weight > 0, weight + 1, 0)) * 50, weight_total) AS price_percentile",
-        )
-        described = attach(asks, _describe_circles(merged, wide), _CIRCLE, nulls_match=True)
-        return attach(described, percentiles, [*_CIRCLE, "price"], nulls_match=True)
+        twice_rank = F.expr("2 * weight_before + if(weight > 0, weight + 1, 0)")
+        percentile = F.when(F.col("price").isNotNull(), F.try_divide(twice_rank * 50, F.col("weight_total")))
+        percentiles = merged.select(*_CIRCLE, "price", percentile.alias("price_percentile"))
+        answers = attach(percentiles, _describe_circles(merged, wide), _CIRCLE, nulls_match=True)
+        placed = attach(asks, answers, [*_CIRCLE, "price"], nulls_match=True)
+        return placed.select(*asks.columns, "comparable_count", "market_avg", "market_median", "price_percentile")
 
     def _local_ladders(self, asks: DataFrame, selected: DataFrame, in_bands: bool) -> DataFrame:
         """Each circle's local part. Asked prices join it with weight 0, to learn their position."""
         circles = lookup_table(asks.select(*_CIRCLE).distinct())
         nearby = attach(self._by_neighbourhood, circles, ["neighbourhood"], "inner")
         listed = attach(nearby, selected, ["selector", "room_type"], "left_anti").drop("room_type")
-        asked = asks.selectExpr(*_CIRCLE, "coalesce(price, 0) AS price", "0 AS weight")
+        asked = asks.selectExpr(*_CIRCLE, "price", "0 AS weight")
         return ladder(listed.unionByName(asked), _CIRCLE, "price", "weight", in_bands=in_bands)
 
     def _wide_ladders(self, local: DataFrame, selected: DataFrame, in_bands: bool) -> DataFrame:
@@ -139,9 +138,10 @@ def _describe_circles(merged: DataFrame, wide: DataFrame) -> DataFrame:
     for position in ("(weight_total - 1) div 2", "weight_total div 2"):
         wide_position = F.expr(f"max({position}) - sum(if(weight_before < {position}, local_weight, 0))")
         middles.append(F.struct(value_at("price", position).alias("on_rung"), wide_position.alias("position")))
+    price_sum = F.expr("coalesce(sum(price * local_weight), 0) + coalesce(max(wide_sum), 0)")
     circles = merged.groupBy(*_CIRCLE).agg(
         F.max("weight_total").alias("comparable_count"),
-        F.expr("try_divide(sum(price * local_weight) + max(wide_sum), max(weight_total)) AS market_avg"),
+        F.try_divide(price_sum, F.max("weight_total")).alias("market_avg"),
         F.max("slice_size").alias("slice_size"),
         F.array(*middles).alias("middles"),
     )

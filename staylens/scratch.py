@@ -35,14 +35,26 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def checkpoint_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Like :func:`checkpoint`, and count the rows on their way instead of in a job of its own."""
-    copy, measured = checkpoint_and_measure(rows, count=F.count("*"))
-    return copy, measured["count"]
-
-
 def checkpoint_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
     """Like :func:`checkpoint`, and compute named aggregates of the rows on their way."""
     observed = Observation()
     copy = checkpoint(rows.observe(observed, *[value.alias(name) for name, value in aggregates.items()]))
     return copy, observed.get
+
+
+def stored_copy(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Write ``rows`` to the shared folder as Parquet, and return the copy and its row count.
+
+    Loops need this rather than :func:`checkpoint`, which keeps the optimiser's size estimate. Each
+    join multiplies that estimate, until planning spends its time on numbers of a million digits.
+    """
+    path = new_folder(rows.sparkSession, "step")
+    row_count = write_counted(rows, path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path), row_count
+
+
+def write_counted(rows: DataFrame, path: str) -> int:
+    """Write ``rows`` as Parquet to a new folder, and count them on their way."""
+    written = Observation()
+    rows.observe(written, F.count("*").alias("rows")).write.parquet(path)
+    return written.get["rows"]

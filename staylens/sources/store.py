@@ -14,10 +14,10 @@ import json
 import re
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from staylens.scratch import write_counted
 from staylens.sources.files import Files
 from staylens.sources.tables import empty_table
 
@@ -113,9 +113,7 @@ class TableStore:
 
     def _write(self, name: str, suffix: str, rows: DataFrame) -> Part:
         path = self._next_folder(name, suffix)
-        written = Observation()
-        rows.observe(written, F.count("*").alias("rows")).write.parquet(path)
-        return Part(path, written.get["rows"], rows.schema)
+        return Part(path, write_counted(rows, path), rows.schema)
 
     def _publish(self, part: Part) -> None:
         marker = {"rows": part.row_count, "schema": part.schema.jsonValue()}

@@ -94,7 +94,7 @@ def test_an_outlier_widens_its_own_bounds(listings, n_std, kept):
 def test_trimming_repeats_until_nothing_goes(table):
     rng = np.random.default_rng(4)
     areas = {
-        "nested": [*rng.normal(100, 5, 40), 200, 900, 5000, 40_000],
+        "nested": [*rng.normal(100, 5, 40), *[200 * 8.0**power for power in range(24)]],
         "long tail": list(rng.lognormal(4, 1, 150)),
         "left flat": [80.1] * 20 + [1.0],
         "exactly three deviations": [50.0] * 17 + [47.0, 53.0],
@@ -111,7 +111,7 @@ def test_trimming_repeats_until_nothing_goes(table):
         for price, when in zip(prices, removed, strict=True):
             rows.append((len(rows), name, price))
             expected.append((*rows[-1], when or None, kept.mean()))
-    assert max(row[3] or 0 for row in expected) >= 4
+    assert max(row[3] or 0 for row in expected) >= 24
     assert_rows(cleaning.trim_outliers_until_stable(table(PRICES, rows)), expected)
 
 

@@ -8,9 +8,10 @@ import pytest
 
 from staylens.distributed import proximity
 from staylens.distributed.components import connected_components
+from staylens.distributed.grid import lowest_ids_per_site
 from staylens.functions.sphere import EARTH_RADIUS_M, has_position
 from staylens.queries import inputs, maps
-from tests.support import assert_rows, tuples
+from tests.support import assert_rows, physical_plan, tuples
 
 POINT = "id bigint, latitude double, longitude double"
 
@@ -75,6 +76,18 @@ def test_linked_groups(table, awkward_map, leaf_size):
     assert_rows(proximity.linked_groups(points, 200, leaf_size=leaf_size), expected)
 
 
+def test_points_closer_than_any_cell_can_separate(table):
+    points = table(POINT, [(number, 48 + number * 1e-14, 11) for number in range(40)])
+    found = proximity.nearest(points, points, 1, 1000, whole_millimetres=True, leaf_size=1)
+    assert_rows(found.select("query.id", "target.id", "distance_m"), [(number, 0, 0) for number in range(40)])
+
+
+def test_a_hot_position_is_thinned_before_the_shuffle(spark):
+    pile = spark.range(1000).selectExpr("id", "id % 2 AS latitude", "id % 2 AS longitude")
+    plan = physical_plan(lowest_ids_per_site(pile, [], 5))
+    assert "WindowGroupLimit" in plan.partition("Exchange")[2]
+
+
 def test_density_clusters(table, awkward_map):
     points = table(POINT, awkward_map.itertuples(index=False))
     assert_rows(proximity.density_clusters(points, 150, 5), expected_clusters(awkward_map, 150, 5))
