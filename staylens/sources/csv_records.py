@@ -15,6 +15,8 @@ that hold part of a multi-line record are shuffled afterwards; a calendar file n
 """
 
 import json
+import logging
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -25,25 +27,34 @@ from staylens.scratch import checkpoint_and_measure
 from staylens.sources.files import Files
 from staylens.sources.tables import empty_table
 
+log = logging.getLogger(__name__)
+
 LINES_PER_CHUNK = 65_536
 
 _LINE_SCHEMA = "file string, chunk bigint, position bigint, text string"
 # Captures a cell without its enclosing quotes.
 _CELL_THEN_COMMA = r'\G"?+((?<=")(?:[^"]++|"")*+(?=",)|[^,]*+)"?+,'
 _QUOTE_AT_CELL_EDGE = r'(?:\A|,)"|"(?:,|\r?\z)'
-_BYTE_ORDER_MARK = "\ufeff"
+_BYTE_ORDER_MARK_OR_LINE_END = r"\A\ufeff|\r\z"
+_GLOB_CHARACTER = re.compile(r"[][{}*?\\]")
 _BYTES_PER_CHUNK_ROW = 100
 
 
 def lines_of_files(spark: SparkSession, path: str) -> DataFrame:
     """The lines of a file, a folder or a glob pattern; none if nothing is there."""
-    if not Files(spark, path).any_match(path):
+    paths = Files(spark, path).matching(path)
+    if not paths:
+        log.warning("Found no files at %s.", path)
         return empty_table(spark, _LINE_SCHEMA)
-    return spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("chunk"),
-        F.monotonically_increasing_id().alias("position"),
-        F.col("value").alias("text"),
+    literal_paths = [_GLOB_CHARACTER.sub(r"\\\g<0>", found) for found in paths]
+    lines = spark.read.text(literal_paths, lineSep="\n", recursiveFileLookup=True)
+    return _with_fixed_splits(
+        lines.select(
+            F.col("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_block_start").alias("chunk"),
+            F.monotonically_increasing_id().alias("position"),
+            F.col("value").alias("text"),
+        )
     )
 
 
@@ -90,7 +101,8 @@ class CsvFiles:
         cells = F.explode(F.array(_cells(F.col("text"))))
         return (
             self._whole_records(lines.where("chunk > 0 OR position > first_line"))
-            .where(~F.col("text").isin("", "\r"))
+            .withColumn("text", F.expr(r"trim(TRAILING '\r' FROM text)"))
+            .where(F.col("text") != "")
             .withColumn("cells", cells)
             .withColumn("too_long", F.size("cells") > F.col("width"))
         )
@@ -117,10 +129,19 @@ def undouble_quotes(cell: Column) -> Column:
     return F.replace(cell, F.lit('""'), F.lit('"'))
 
 
+def _with_fixed_splits(scan: DataFrame) -> DataFrame:
+    """Make every pass read the same splits, on which chunks and positions depend.
+
+    Spark sizes splits anew for each query, by the cores that the cluster has at that moment. An RDD
+    keeps its partitions, and this one stays in the JVM and is still recomputed after a loss.
+    """
+    spark = scan.sparkSession
+    return DataFrame(spark._jsparkSession.createDataFrame(scan._jdf.javaRDD(), scan._jdf.schema()), spark)
+
+
 def _cells(record: Column) -> Column:
-    text = F.rtrim(record, F.lit("\r"))
-    cells = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(_CELL_THEN_COMMA))
-    return F.when(record.contains('"'), cells).otherwise(F.split(text, ","))
+    cells = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_CELL_THEN_COMMA))
+    return F.when(record.contains('"'), cells).otherwise(F.split(record, ","))
 
 
 def _toggles(text: Column) -> Column:
@@ -159,7 +180,7 @@ def _describe_chunks(lines: DataFrame) -> DataFrame:
     last_toggling_chunk = F.max(F.when(toggles > 0, F.col("chunk"))).over(
         of_file.rowsBetween(Window.unboundedPreceding, -1)
     )
-    header = F.transform(_cells(F.ltrim("first_text", F.lit(_BYTE_ORDER_MARK))), undouble_quotes)
+    header = F.transform(_cells(F.regexp_replace("first_text", _BYTE_ORDER_MARK_OR_LINE_END, "")), undouble_quotes)
     return chunks.select(
         "file",
         "chunk",

@@ -15,9 +15,9 @@ class Files:
         """Whether there is a file or folder at ``path``."""
         return self._system.exists(self._path(path))
 
-    def any_match(self, pattern: str) -> bool:
-        """Whether a path or glob pattern names anything."""
-        return bool(self._system.globStatus(self._path(pattern)))
+    def matching(self, pattern: str) -> list[str]:
+        """The files and folders that a path or glob pattern names."""
+        return [entry.getPath().toString() for entry in self._system.globStatus(self._path(pattern)) or []]
 
     def names_in(self, folder: str) -> list[str]:
         """The sorted names of a folder's entries; none if it does not exist."""

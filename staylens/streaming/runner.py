@@ -9,6 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from staylens.sources import schemas
 from staylens.sources.store import TableStore
 
+# A large backlog is worked off in batches, so that a stop repeats only one of them.
+MAX_BYTES_PER_BATCH = 256 * 2**30
+
 # State that never expires belongs on disk, not on the executors' heap.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -23,6 +26,8 @@ def read_stream(spark: SparkSession, path: str, table: str, max_files_per_batch:
     reader = spark.readStream.schema(schemas.BY_TABLE[table])
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
     # A file stream accepts a single file only in the form of a glob pattern.
     parent, separator, name = path.rstrip("/").rpartition("/")
     return reader.parquet(f"{parent}{separator}{{{name}}}")

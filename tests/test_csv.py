@@ -61,14 +61,15 @@ def test_one_multiline_file_is_read_by_many_tasks(spark, tmp_path, line_end):
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "150"}):
         assert lines_of_files(spark, str(tmp_path)).select("chunk").distinct().count() > 15
         rows = delivery.read_reviews(spark, str(tmp_path / "reviews.csv"))
-        assert_rows(rows, expected_rows([content], "reviews", rows.columns))
+    # The second pass runs under another split size, as it would after losing executors.
+    assert_rows(rows, expected_rows([content], "reviews", rows.columns))
 
 
 def test_files_are_matched_by_their_own_headers(spark, tmp_path):
-    (tmp_path / "a.csv").write_text('id,price,floor.no,Price\n1,"$1,200.00",3,high\n')
+    (tmp_path / "a [1].csv").write_text('id,price,floor.no,Price\n1,"$1,200.00",3,high\n')
     (tmp_path / "b.csv.gz").write_bytes(gzip.compress(b'"price",zipcode,id\n$,00501,2\n'))
     (tmp_path / "c.csv").write_text("id,name\n")
-    rows = delivery.read_listings(spark, str(tmp_path)).select("id", "price", "zipcode", "`floor.no`", "Price_")
+    rows = delivery.read_listings(spark, f"{tmp_path}/*").select("id", "price", "zipcode", "`floor.no`", "Price_")
     assert_rows(rows, [(1, 1200, None, "3", "high"), (2, 0, "00501", None, None)])
 
 
