@@ -73,7 +73,7 @@ def _term_usage(reviews: DataFrame) -> DataFrame:
 def _with_tone(rated: DataFrame, usage: DataFrame) -> DataFrame:
     """A listing's evidence for a term stays below 1, so no listing can dominate the lexicon."""
     evidence = F.col("comments") / (F.col("comment_count") + _PRIOR_COMMENTS)
-    mentions = attach(usage, rated, ["id"]).withColumn("evidence", evidence)
+    mentions = attach(usage, rated, ["id"], "inner").withColumn("evidence", evidence)
     lexicon = _lexicon(mentions.where((F.col("split") == "train") & F.col("term").isNotNull()))
     tone = F.coalesce(F.sum(F.col("evidence") * F.col("tone")), F.lit(0.0))
     return attach(mentions, lexicon, ["term"]).groupBy(*rated.columns).agg(tone.alias("tone"))

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable, Mapping
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -57,5 +58,5 @@ def publish_chart_tables(listings: DataFrame, store: TableStore, wanted: Mapping
             return False
         return True
 
-    written = side_by_side(store.spark, publish, wanted)
+    written = side_by_side(store.spark, {name: partial(publish, name) for name in wanted})
     return control_totals(store, {name: chart.control_column for name, chart in wanted.items() if written[name]})

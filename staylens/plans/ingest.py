@@ -1,14 +1,15 @@
 """Load a delivery of CSV files into the stored listings, calendar and reviews tables."""
 
 import logging
-from functools import reduce
+from collections.abc import Iterable
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylens.functions.measures import total
 from staylens.plans.publishing import side_by_side
-from staylens.sources.delivery import DATASETS, Delivery
+from staylens.sources.delivery import DATASETS, Dataset, Delivery
 from staylens.sources.schemas import CALENDAR, REQUIRED_LISTING_COLUMNS
 from staylens.sources.store import TableStore
 from staylens.sources.tables import empty_table, typed
@@ -25,28 +26,12 @@ def ingest_tables(delivery: Delivery, store: TableStore) -> DataFrame:
     keeps its old table and gives no row. Skipped files, rejected records and unreadable prices go
     to the table ``ingest_issues``, and their numbers to the log.
     """
-
-    def load(name: str) -> tuple[int, DataFrame]:
-        dataset = delivery.dataset(name, REQUIRED_LISTING_COLUMNS if name == "listings" else ())
-        columns = dataset.named_columns()
-        stored = store.write_table(name, dataset.rows(columns)) if columns else 0
-        if not stored:
-            log.warning("The delivery has no usable %s; the stored table stays as it is.", name)
-        return stored, dataset.issues()
-
-    loads = side_by_side(store.spark, load, DATASETS)
-    set_aside(store, [issues for _, issues in loads.values()])
-    counts = [store.read_table(name).agg(F.lit(name), F.count("*")) for name, (stored, _) in loads.items() if stored]
-    return reduce(DataFrame.union, counts, empty_table(store.spark, "table_name string, row_count bigint"))
-
-
-def set_aside(store: TableStore, issues: list[DataFrame]) -> None:
-    """Store the issues of a load, and log how many there are of each kind."""
-    store.write_table(ISSUES_TABLE, reduce(DataFrame.unionByName, issues), allow_empty=True)
-    missing_columns = F.when(F.col("issue") == "skipped_file", F.col("detail"))
-    kinds = store.read_table(ISSUES_TABLE).groupBy("dataset", "issue", missing_columns).count()
-    for dataset, issue, missing, count in kinds.collect():
-        log.warning("%s: %d x %s%s", dataset, count, issue, f" (missing {missing})" if missing else "")
+    spark, required = store.spark, {"listings": REQUIRED_LISTING_COLUMNS}
+    datasets = side_by_side(spark, {name: partial(delivery.dataset, name, required.get(name, ())) for name in DATASETS})
+    loads = {name: partial(_load, dataset, store) for name, dataset in datasets.items()}
+    stored = side_by_side(spark, {**loads, ISSUES_TABLE: partial(_set_aside, datasets.values(), store)})
+    counts = [store.read_table(name).agg(F.lit(name), F.count("*")) for name in DATASETS if stored[name]]
+    return reduce(DataFrame.union, counts, empty_table(spark, "table_name string, row_count bigint"))
 
 
 def replace_calendar(calendar: DataFrame, store: TableStore) -> DataFrame:
@@ -68,3 +53,22 @@ def monthly_reconciliation(calendar: DataFrame) -> DataFrame:
         )
         .select(month.alias("month"), "row_count", "open_rows", "booked_rows", "price_total")
     )
+
+
+def _load(dataset: Dataset, store: TableStore) -> int:
+    columns = dataset.named_columns()
+    stored = store.write_table(dataset.name, dataset.rows(columns)) if columns else 0
+    if not stored:
+        log.warning("The delivery has no usable %s; the stored table stays as it is.", dataset.name)
+    return stored
+
+
+def _set_aside(datasets: Iterable[Dataset], store: TableStore) -> int:
+    """Store the issues of a load, and log how many there are of each kind."""
+    issues = reduce(DataFrame.unionByName, [dataset.issues() for dataset in datasets])
+    stored = store.write_table(ISSUES_TABLE, issues, allow_empty=True)
+    missing_columns = F.when(F.col("issue") == "skipped_file", F.col("detail"))
+    kinds = store.read_table(ISSUES_TABLE).groupBy("dataset", "issue", missing_columns).count()
+    for dataset, issue, missing, count in kinds.collect():
+        log.warning("%s: %d x %s%s", dataset, count, issue, f" (missing {missing})" if missing else "")
+    return stored

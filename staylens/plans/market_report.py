@@ -1,6 +1,7 @@
 """The main job: enriched listings, the market overview and the neighbourhood ranking."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -62,7 +63,7 @@ def market_analysis_run(
     def stage(name: str) -> int:
         return staging.write_table(name, delivery.dataset(name).rows(_ANALYSED_COLUMNS.get(name)))
 
-    loaded = side_by_side(spark, stage, DATASETS)
+    loaded = side_by_side(spark, {name: partial(stage, name) for name in DATASETS})
     log.info("Loaded rows: %s", loaded)
     if not loaded["listings"]:
         log.warning(_NO_LISTINGS)

@@ -1,8 +1,8 @@
 """Steps that the publishing jobs share."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
+from functools import partial, reduce
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -17,16 +17,17 @@ from staylens.sources.tables import empty_table
 Result = TypeVar("Result")
 
 
-def side_by_side(spark: SparkSession, work: Callable[[str], Result], names: Iterable[str]) -> dict[str, Result]:
-    """Run ``work`` for each name as concurrent Spark jobs, so small ones do not idle the cluster."""
+def side_by_side(spark: SparkSession, steps: Mapping[str, Callable[[], Result]]) -> dict[str, Result]:
+    """Run independent steps as concurrent Spark jobs, so that small ones do not idle the cluster."""
     with ThreadPoolExecutor() as pool:
-        running = {name: pool.submit(inheritable_thread_target(spark)(work), name) for name in names}
-        return {name: job.result() for name, job in running.items()}
+        running = {name: pool.submit(inheritable_thread_target(spark)(step)) for name, step in steps.items()}
+        return {name: step.result() for name, step in running.items()}
 
 
 def write_tables(store: TableStore, tables: Mapping[str, DataFrame]) -> dict[str, int]:
     """Replace each named table, even by no rows, and return the row counts."""
-    return side_by_side(store.spark, lambda name: store.write_table(name, tables[name], allow_empty=True), tables)
+    writes = {name: partial(store.write_table, name, rows, allow_empty=True) for name, rows in tables.items()}
+    return side_by_side(store.spark, writes)
 
 
 def control_totals(store: TableStore, columns: Mapping[str, str]) -> DataFrame:

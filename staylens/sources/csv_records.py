@@ -19,7 +19,7 @@ import logging
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.distributed.joins import broadcast_if_small
@@ -144,81 +144,73 @@ def _cells(record: Column) -> Column:
     return F.when(record.contains('"'), cells).otherwise(F.split(record, ","))
 
 
-def _toggles(text: Column) -> Column:
+def _with_toggles(lines: DataFrame) -> DataFrame:
     """A stray quote in the middle of an unquoted cell, as in ``32" screen``, does not toggle."""
-    quotes = F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))
-    return (quotes % 2 == 1) & text.rlike(_QUOTE_AT_CELL_EDGE)
+    odd_quotes = F.expr("""(octet_length(text) - octet_length(replace(text, '"'))) % 2 = 1""")
+    return lines.withColumn("toggles", odd_quotes & F.col("text").rlike(_QUOTE_AT_CELL_EDGE))
 
 
 def _describe_chunks(lines: DataFrame) -> DataFrame:
-    """One row per chunk: its file's header, and how it continues the chunks before it."""
-    chunks = (
-        lines.select(
-            "file",
-            "chunk",
-            "position",
-            F.when(_toggles(F.col("text")), F.col("position")).alias("toggle"),
-            F.when(F.col("chunk") == 0, F.col("text")).alias("text"),
-        )
-        .groupBy("file", "chunk")
-        .agg(
-            F.count("*").alias("lines"),
-            F.min("position").alias("first_line"),
-            F.min_by("text", "position").alias("first_text"),
-            F.count("toggle").alias("toggles"),
-            F.min("toggle").alias("first_toggle"),
-            F.max("toggle").alias("last_toggle"),
+    """One row per chunk: its file's header, and how it continues the chunks before it.
+
+    A cell that never closes is not opened, so that it cannot swallow the rest of its file.
+    """
+    chunks = lines.sparkSession.sql(
+        """
+        WITH counted AS (
+            SELECT file, chunk,
+                count(*) AS lines,
+                min(position) AS first_line,
+                min_by(opening_text, position) AS first_text,
+                count_if(toggles) AS own_toggles,
+                min(if(toggles, position, NULL)) AS first_toggle,
+                max(if(toggles, position, NULL)) AS last_toggle
+            FROM (SELECT *, if(chunk = 0, text, NULL) AS opening_text FROM {lines})
+            GROUP BY file, chunk
+        ), in_context AS (
+            SELECT *,
+                first(first_text) OVER whole_file AS header,
+                sum(own_toggles) OVER whole_file AS all_toggles,
+                coalesce(sum(own_toggles) OVER earlier, 0) AS earlier_toggles,
+                max(if(own_toggles > 0, chunk, NULL)) OVER earlier AS last_toggling_chunk
+            FROM counted
+            WINDOW
+                whole_file AS (PARTITION BY file ORDER BY chunk
+                    ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING),
+                earlier AS (PARTITION BY file ORDER BY chunk ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
         )
+        SELECT file, chunk, header, lines, first_line, first_toggle,
+            if(earlier_toggles % 2 = 1 AND earlier_toggles < all_toggles, last_toggling_chunk, NULL) AS continues,
+            if(all_toggles % 2 = 1 AND earlier_toggles + own_toggles = all_toggles, last_toggle, NULL) AS never_closed,
+            own_toggles > 0 OR continues IS NOT NULL AS multiline
+        FROM in_context
+        """,
+        lines=_with_toggles(lines),
     )
-    of_file = Window.partitionBy("file").orderBy("chunk")
-    toggles = F.col("toggles")
-    so_far = F.sum(toggles).over(of_file)
-    in_file = F.sum(toggles).over(Window.partitionBy("file"))
-    # A cell that never closes is not opened, so that it cannot swallow the rest of its file.
-    never_closed = (in_file % 2 == 1) & (so_far == in_file)
-    starts_inside = ((so_far - toggles) % 2 == 1) & (so_far - toggles < in_file)
-    last_toggling_chunk = F.max(F.when(toggles > 0, F.col("chunk"))).over(
-        of_file.rowsBetween(Window.unboundedPreceding, -1)
-    )
-    header = F.transform(_cells(F.regexp_replace("first_text", _BYTE_ORDER_MARK_OR_LINE_END, "")), undouble_quotes)
-    return chunks.select(
-        "file",
-        "chunk",
-        "lines",
-        "first_line",
-        "first_toggle",
-        (starts_inside | (toggles > 0)).alias("multiline"),
-        F.when(starts_inside, last_toggling_chunk).alias("continues_chunk"),
-        F.when(never_closed, F.col("last_toggle")).alias("ignored_toggle"),
-        F.first(header).over(of_file).alias("header"),
-    )
+    names = _cells(F.regexp_replace("header", _BYTE_ORDER_MARK_OR_LINE_END, ""))
+    return chunks.withColumn("header", F.transform(names, undouble_quotes))
 
 
 def _join_lines(lines: DataFrame) -> DataFrame:
-    """Join lines into records with one shuffle, in the chunk where each record starts."""
-    position = F.col("position")
-    leads_chunk = F.coalesce(position <= F.col("first_toggle"), F.lit(True))
-    placed = lines.withColumns(
-        {
-            "home": F.coalesce(F.when(leads_chunk, F.col("continues_chunk")), F.col("chunk")),
-            "toggle": (_toggles(F.col("text")) & ~position.eqNullSafe(F.col("ignored_toggle"))).cast("int"),
-        }
-    )
-    so_far = (
-        Window.partitionBy("file", "home")
-        .orderBy("chunk", "position")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    starts_record = (F.sum("toggle").over(so_far) - F.col("toggle")) % 2 == 0
-    in_order = F.sort_array(F.collect_list(F.struct("chunk", "position", "text")))
-    return (
-        placed.withColumn("starts_record", starts_record)
-        .withColumn("record", F.count_if("starts_record").over(so_far))
-        .groupBy("file", "home", "record")
-        .agg(
-            F.first("slots").alias("slots"),
-            F.first("width").alias("width"),
-            F.array_join(in_order["text"], "\n").alias("text"),
+    """Join lines into records with one shuffle, to the ``home`` chunk where each record starts."""
+    return lines.sparkSession.sql(
+        r"""
+        WITH placed AS (
+            SELECT *,
+                if(position > first_toggle, chunk, coalesce(continues, chunk)) AS home,
+                int(toggles AND NOT position <=> never_closed) AS flips
+            FROM {lines}
+        ), marked AS (
+            SELECT *, (sum(flips) OVER (PARTITION BY file, home ORDER BY chunk, position) - flips) % 2 = 0 AS starts
+            FROM placed
+        ), numbered AS (
+            SELECT *, count_if(starts) OVER (PARTITION BY file, home ORDER BY chunk, position) AS record
+            FROM marked
         )
-        .drop("home", "record")
+        SELECT file, first(slots) AS slots, first(width) AS width,
+            array_join(sort_array(collect_list(struct(chunk, position, text))).text, '\n') AS text
+        FROM numbered
+        GROUP BY file, home, record
+        """,
+        lines=_with_toggles(lines),
     )

@@ -1,6 +1,7 @@
 """Read a delivery of listings, calendar and review CSV files into typed rows."""
 
 import re
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,11 +21,27 @@ MISSING_VALUE_WORDS = (
 )
 
 _MISSING_VALUE = r"\A(?:{})\z".format("|".join(map(re.escape, MISSING_VALUE_WORDS)))
-_PARSER_BY_TYPE = {
+_MAX_UNROLLED_COLUMNS = 3
+
+
+def _parse_text(cell: Column) -> Column:
+    return F.when(~cell.rlike(_MISSING_VALUE), undouble_quotes(cell))
+
+
+def _parse_money(cell: Column) -> Column:
+    return parsing.parse_price(F.nullif(cell, F.lit("")))
+
+
+# Missing-value words are no numbers, dates or flags, so only text is checked for them.
+_PARSERS = {
+    "string": _parse_text,
     "bigint": parsing.parse_whole_number,
     "double": parsing.parse_number,
     "date": parsing.parse_date,
+    "money": _parse_money,
+    "flag": parsing.parse_availability,
 }
+_KIND_BY_NAME = {"price": "money", "available": "flag"}
 
 
 class Dataset:
@@ -52,9 +69,14 @@ class Dataset:
         """
         if columns is None:
             columns = list(dict.fromkeys([*self._types, *self.named_columns()]))
-        values = [self._parser(name)(_cell(index)) for index, name in enumerate(columns)]
+        slots_by_kind, values = defaultdict(list), []
+        for slot, name in enumerate(columns):
+            kind = _KIND_BY_NAME.get(name) or self._types.get(name, "string")
+            values.append(f"{kind}_values[{len(slots_by_kind[kind])}]")
+            slots_by_kind[kind].append(slot)
+        parsed = [_parse_all(_PARSERS[kind], slots).alias(f"{kind}_values") for kind, slots in slots_by_kind.items()]
         accepted = self._records(columns).where(~F.col("too_long"))
-        return accepted.select(*values).toDF(*_distinct_ignoring_case(columns))
+        return accepted.select(*parsed).selectExpr(*values).toDF(*_distinct_ignoring_case(columns))
 
     def issues(self) -> DataFrame:
         """What the load sets aside or cannot read, as ``(dataset, file, issue, detail)``.
@@ -69,7 +91,7 @@ class Dataset:
         price, rejected = F.col("price"), F.col("too_long")
         faulty = (
             self._records(["price"])
-            .withColumn("price", _text(_cell(0)))
+            .withColumn("price", _parse_text(_cell(F.lit(0))))
             .where(rejected | (price.isNotNull() & parsing.parse_price(price).isNull()))
             .select(
                 "file",
@@ -114,14 +136,6 @@ class Dataset:
         required_slots = F.slice("slots", len(columns) + 1, len(self._required))
         return records.where(~F.array_contains(required_slots, -1))
 
-    def _parser(self, name: str) -> Callable[[Column], Column]:
-        """Missing-value words are no numbers, dates or flags, so those parsers need not check."""
-        if name == "price":
-            return lambda cell: parsing.parse_price(F.nullif(cell, F.lit("")))
-        if name == "available":
-            return parsing.parse_availability
-        return _PARSER_BY_TYPE.get(self._types.get(name), _text)
-
 
 class Delivery:
     """Where the CSV files of one scrape lie."""
@@ -171,12 +185,15 @@ def read_csv(spark: SparkSession, name: str, path: str, issues_store: TableStore
     return dataset.rows()
 
 
-def _cell(index: int) -> Column:
-    return F.expr(f"get(cells, slots[{index}])")
+def _cell(slot: Column) -> Column:
+    return F.get("cells", F.get("slots", slot))
 
 
-def _text(cell: Column) -> Column:
-    return F.when(~cell.rlike(_MISSING_VALUE), undouble_quotes(cell))
+def _parse_all(parse: Callable[[Column], Column], slots: list[int]) -> Column:
+    """An array of parsed cells. A few compile to faster code written out; dozens need a loop."""
+    if len(slots) <= _MAX_UNROLLED_COLUMNS:
+        return F.array(*[parse(_cell(F.lit(slot))) for slot in slots])
+    return F.transform(F.transform(F.expr(f"array{tuple(slots)}"), _cell), parse)
 
 
 def _distinct_ignoring_case(names: Sequence[str]) -> list[str]:

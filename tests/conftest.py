@@ -7,7 +7,7 @@ import pytest
 from staylens import build_session
 from staylens.sources.store import TableStore
 from staylens.sources.tables import small_table
-from tests.support import sample_folder, settings
+from tests.support import CLUSTER_PLANS, sample_folder, settings
 
 
 @pytest.fixture(scope="session")
@@ -44,12 +44,7 @@ def store(spark, tmp_path):
 
 @pytest.fixture
 def as_on_a_cluster(spark):
-    """Plan small inputs like huge ones: sorted in bands, joined by shuffles, in many partitions."""
-    large = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with settings(spark, large):
+    with settings(spark, CLUSTER_PLANS):
         yield
 
 

@@ -39,6 +39,12 @@ _ANY_VALUE = {
     "string": [None, "", 'a "b"\nc'],
     "date": [None, date(2015, 5, 5)],
 }
+_CSV_FILES = [
+    ("listings", 'price,id,name\n$5,,"a\n\nb"\n$,two\n\n$7,1,x,surplus\n$9,1\n$9,1'),
+    ("listings", "id,,id"),
+    ("calendar", "available,listing_id\nf,1\nt,"),
+    ("reviews", ""),
+]
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "double": pa.float64(),
@@ -68,7 +74,13 @@ def odd_tables(seed: int = 1) -> dict[str, pa.Table]:
         return pa.Table.from_pylist(records, pa.schema({name: _ARROW_TYPES[kind] for name, kind in types.items()}))
 
     seen = {"scraped_at": scrapes, "received_at": deliveries}
+    csv_lines = [
+        {"file_id": file_id, "dataset": dataset, "line_no": number, "line_text": line}
+        for file_id, (dataset, content) in enumerate(_CSV_FILES)
+        for number, line in enumerate(content.split("\n"), 1)
+    ]
     return {
+        "csv_lines": pa.Table.from_pylist(csv_lines),
         "listings": rows("listings", "id", LISTING_IDS),
         "calendar": rows("calendar", None, range(1500), 50, date=[None, *nights]),
         "reviews": rows("reviews", "id", range(250), 20, date=[None, *review_days]),

@@ -110,9 +110,10 @@ def test_sentiment_follows_held_out_ratings_without_seeing_them(spark, sample):
     assert_rows(again, found[columns].itertuples(index=False))
 
 
-def test_sentiment_counts_each_comment_that_is_not_blank(table):
+def test_sentiment_counts_the_distinct_filled_comments_of_known_listings(table):
     listings = table("id bigint, review_scores_rating bigint", [(1, 80), (2, None), (3, 90), (5, 70)])
     comments = [(1, 1, "Fine"), (1, 1, "Fine"), (1, 2, "\n"), (2, 3, "!!!"), (3, 4, "  "), (3, 5, None), (5, 6, "new")]
+    comments += [(99, 7, "Of an unknown listing")]
     expected = [(1, 2, "train", 80, 80), (2, 1, "unrated", None, 80), (5, 1, "test", 70, 80)]
     assert_rows(sentiment.review_sentiment(listings, table(REVIEWS, comments)), expected)
 
