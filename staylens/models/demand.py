@@ -5,7 +5,8 @@ either got booked or did not. A Poisson regression on these spells gives the dai
 booking from the season, the weekday and the price relative to the listing's *fair price*, which is
 what its features and location predict. A listing's own ``appeal`` scales that chance.
 
-The response is observed, not tested by experiment, so advice stays close to the current price.
+The response is observed, not tested by experiment, so advice stays close to the current price
+and does not push it beyond the relative prices that were commonly seen.
 """
 
 import logging
@@ -34,11 +35,15 @@ _PRIOR_BOOKINGS = 2.0
 
 @dataclass(frozen=True)
 class BookingRate:
-    """The logarithm of bookings per day on sale, as a linear function."""
+    """The logarithm of bookings per day on sale, as a linear function.
+
+    Nineteen spells in twenty had a relative price up to ``highest_usual_price``.
+    """
 
     intercept: float
     price_effect: float
     timing_effects: dict[str, float]
+    highest_usual_price: float
 
     @classmethod
     def fit(cls, spells: DataFrame) -> "BookingRate | None":
@@ -47,16 +52,19 @@ class BookingRate:
         price_cell = F.rint(F.col("relative_price") * _PRICE_CELLS_PER_UNIT) / _PRICE_CELLS_PER_UNIT
         cells, found = checkpoint_and_measure(
             spells.groupBy(price_cell.alias("relative_price"), *timing).agg(
-                F.sum("booked").alias("label"), F.log(F.sum("days_on_sale")).alias("log_days")
+                F.count("*").alias("spells"),
+                F.sum("booked").alias("label"),
+                F.log(F.sum("days_on_sale")).alias("log_days"),
             ),
             bookings=F.sum("label"),
+            highest_usual_price=F.percentile("relative_price", 0.95, F.col("spells")),
         )
         if not found["bookings"]:
             return None
         examples = VectorAssembler(inputCols=["relative_price", *timing], outputCol="features").transform(cells)
         fit = GeneralizedLinearRegression(family="poisson", offsetCol="log_days", regParam=1e-4, tol=1e-4).fit(examples)
-        price_effect, *timing_effects = fit.coefficients.toArray().tolist()
-        return cls(fit.intercept, price_effect, dict(zip(timing, timing_effects, strict=True)))
+        price_effect, *others = fit.coefficients.toArray().tolist()
+        return cls(fit.intercept, price_effect, dict(zip(timing, others, strict=True)), found["highest_usual_price"])
 
     def per_day(self, relative_price: Column) -> Column:
         """Expected bookings per day for rows that have the timing columns."""
@@ -75,36 +83,51 @@ def best_nightly_price(
 
     Prices up to ``max_change`` above and below the current one are tried, in ``steps`` steps each
     way, for a night that stays on sale for ``days_on_sale`` days. The current price is kept
-    unless the data show that dearer nights are booked less.
+    unless the data show that dearer nights are booked less. ``at_limit`` marks advice that would
+    have gone a step further if that were allowed.
     """
     fair_prices = checkpoint(_fair_prices(listings))
     spells = checkpoint(_spells(updates, fair_prices))
     rate = BookingRate.fit(spells)
     log.info("Booking rate: %s", rate)
     if rate is None:
-        demand, bookings = fair_prices, F.lit(None).cast("double")
+        demand, bookings, price_effect = fair_prices, F.lit(None).cast("double"), 0.0
     else:
         demand = fair_prices.join(_appeal(spells, rate), "listing_id", "left").fillna(1, ["appeal"])
-        bookings = days_on_sale * F.col("appeal") * rate.per_day(_relative(F.col("current_price")))
-    price_effect = min(rate.price_effect, 0) if rate else 0
-    changes = [step * max_change / steps for step in range(-steps, steps + 1)] if price_effect else [0]
+        bookings = days_on_sale * F.col("appeal") * rate.per_day(F.col("relative_price"))
+        price_effect = min(rate.price_effect, 0.0)
 
     nights = (
         attach(_open_nights(calendar, updates), lookup_table(demand), ["listing_id"], "inner")
-        .withColumns({"current_price": F.coalesce(positive(F.col("price")), "listed_price", "fair_price"), **_timing()})
-        .withColumns({"bookings": bookings, "response": price_effect * _relative(F.col("current_price"))})
+        .withColumn("current_price", F.coalesce(positive(F.col("price")), "listed_price", "fair_price"))
+        .withColumns({"relative_price": _relative(F.col("current_price")), **_timing()})
+        .withColumns({"bookings": bookings, "response": price_effect * F.col("relative_price")})
+        .withColumn("change", _best_change(rate, max_change, steps) if price_effect else F.lit(0.0))
     )
-    best_change = F.array_max(F.array(*[F.struct(_revenue(c), F.lit(float(c)).alias("change")) for c in changes]))
-    return nights.withColumn("change", best_change["change"]).select(
+    change, step = F.col("change"), max_change / steps
+    revenue = _revenue(change)
+    return nights.select(
         *NIGHT,
         "current_price",
-        (F.col("current_price") * (1 + F.col("change"))).alias("recommended_price"),
-        _chance(F.col("change")).alias("booking_probability"),
-        _revenue(F.col("change")).alias("expected_revenue"),
-        (_revenue(F.col("change")) - _revenue(0)).alias("expected_gain"),
+        (F.col("current_price") * (1 + change)).alias("recommended_price"),
+        _chance(change).alias("booking_probability"),
+        revenue.alias("expected_revenue"),
+        (revenue - _revenue(0)).alias("expected_gain"),
+        (_revenue(change + F.when(change < 0, -step).otherwise(step)) > revenue).alias("at_limit"),
     )
 
 
+def _best_change(rate: BookingRate, max_change: float, steps: int) -> Column:
+    candidates = []
+    for step in range(-steps, steps + 1):
+        change = step * max_change / steps
+        revenue = _revenue(change)
+        if step > 0:
+            revenue = F.when(F.col("relative_price") * (1 + change) <= rate.highest_usual_price, revenue)
+        candidates.append(F.struct(revenue.alias("revenue"), F.lit(change).alias("change")))
+    return F.array_max(F.array(*candidates))["change"]
+
+
 def _chance(change: Column | float) -> Column:
     """The chance that a night is booked if its price changes by this share."""
     return 1 - F.exp(-F.col("bookings") * F.exp(F.col("response") * change))

@@ -14,12 +14,14 @@ from staylens.operators import sightings
 from staylens.operators.sightings import LISTING_STATE, NIGHT, RECENCY
 from staylens.sources.keyed_table import KeyedTable
 from staylens.sources.store import TableStore
+from staylens.sources.tables import small_table
 
 LISTINGS_TABLE = "current_listings"
 CALENDAR_TABLE = "current_calendar"
 RANKING_TABLE = "neighbourhood_ranking"
 
-_RANKING_SCHEMA = "month_start date, neighbourhood string, listing_count bigint, avg_price double, rank double"
+_RANKING_SCHEMA = """month_start date, neighbourhood string, listing_count bigint, avg_price double,
+    rank double, updates_received bigint"""
 
 
 def upsert_listings(
@@ -63,19 +65,26 @@ def merge_calendar_updates(
 def refresh_neighbourhood_ranking(
     listings: DataFrame, updates: DataFrame, store: TableStore, through: datetime.date | None = None
 ) -> DataFrame:
-    """Add the ranking of each month that has deliveries and is not stored yet, and return them all.
+    """Store the ranking of each month that has new deliveries, and return those of all months.
 
-    A stored month is final. Pass the last day of the last complete month as ``through`` to hold
-    back a month whose deliveries are still arriving.
+    New months are appended. Each is stored with the number of updates received in it, and is ranked
+    again only if that number has grown, as it does after a run in mid-month.
     """
     updates = _received_through(updates, through)
-    stored = store.read_table(RANKING_TABLE, _RANKING_SCHEMA).select("month_start")
-    unranked = updates.select(sightings.received_month()).distinct().subtract(stored.distinct())
-    months = sorted(month for (month,) in unranked.collect())
-    if months:
-        ranking = sightings.monthly_neighbourhood_ranking(listings, updates, months)
-        store.append(RANKING_TABLE, ranking, f"{months[0]:%Y-%m}-to-{months[-1]:%Y-%m}")
-    return store.read_table(RANKING_TABLE, _RANKING_SCHEMA)
+    received = dict(updates.groupBy(sightings.received_month()).count().collect())
+    stored = store.read_table(RANKING_TABLE, _RANKING_SCHEMA)
+    ranked = dict(stored.groupBy("month_start").max("updates_received").collect())
+    due = {month: count for month, count in received.items() if count > ranked.get(month, 0)}
+    if due:
+        one_per_month = small_table(store.spark, due.items(), "month_start date, updates_received bigint")
+        ranking = sightings.monthly_neighbourhood_ranking(listings, updates, list(due))
+        ranking = ranking.join(F.broadcast(one_per_month), "month_start")
+        if due.keys() & ranked.keys():
+            unchanged = stored.where(~F.col("month_start").isin(*due))
+            store.write_table(RANKING_TABLE, ranking.unionByName(unchanged), allow_empty=True)
+        else:
+            store.append(RANKING_TABLE, ranking, f"{max(due)}-after-{sum(received.values())}-updates")
+    return store.read_table(RANKING_TABLE, _RANKING_SCHEMA).drop("updates_received")
 
 
 def deliveries(updates: DataFrame, period: str) -> Iterator[tuple[str, DataFrame]]:

@@ -166,12 +166,14 @@ def test_a_stopped_merge_resumes_and_a_grown_delivery_is_merged_again(table, cal
     assert [part.row_count for part in store.parts(f"{updates.CALENDAR_TABLE}.changes")] == [1, 1]
 
 
-def test_the_ranking_grows_month_by_month(spark, store, tmp_path):
+def test_the_ranking_grows_by_month_and_completes_a_month_ranked_early(spark, store, tmp_path):
     folder = write_tables(odd_tables(), tmp_path)
     tables = [typed(read_raw(spark, folder, name)) for name in ("listings", "listing_updates")]
-    early = updates.refresh_neighbourhood_ranking(*tables, store, through=date(2016, 2, 29))
+    early = updates.refresh_neighbourhood_ranking(*tables, store, through=date(2016, 2, 10))
     assert_rows(early.select("month_start").distinct(), [(date(2016, 1, 1),), (date(2016, 2, 1),)])
     for _ in range(2):
         cli.main(["update", "ranking", "--input", folder, "--output", store.root])
-    assert len(store.parts(updates.RANKING_TABLE)) == 2
-    assert_matches_definition(store.read_table(updates.RANKING_TABLE), "refresh_neighbourhood_ranking", folder)
+    _, later = store.parts(updates.RANKING_TABLE)
+    assert min(row.month_start for row in store.read_parts([later]).collect()) == date(2016, 2, 1)
+    stored = store.read_table(updates.RANKING_TABLE).drop("updates_received")
+    assert_matches_definition(stored, "refresh_neighbourhood_ranking", folder)
