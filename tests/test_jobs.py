@@ -169,11 +169,11 @@ def test_a_stopped_merge_resumes_and_a_grown_delivery_is_merged_again(table, cal
 def test_the_ranking_grows_by_month_and_completes_a_month_ranked_early(spark, store, tmp_path):
     folder = write_tables(odd_tables(), tmp_path)
     tables = [typed(read_raw(spark, folder, name)) for name in ("listings", "listing_updates")]
-    early = updates.refresh_neighbourhood_ranking(*tables, store, through=date(2016, 2, 10))
-    assert_rows(early.select("month_start").distinct(), [(date(2016, 1, 1),), (date(2016, 2, 1),)])
-    for _ in range(2):
-        cli.main(["update", "ranking", "--input", folder, "--output", store.root])
-    _, later = store.parts(updates.RANKING_TABLE)
-    assert min(row.month_start for row in store.read_parts([later]).collect()) == date(2016, 2, 1)
+    for through in (date(2016, 1, 31), date(2016, 2, 10), date(2016, 2, 10)):
+        updates.refresh_neighbourhood_ranking(*tables, store, through)
+    parts = [store.read_parts([part]).collect() for part in store.parts(updates.RANKING_TABLE)]
+    assert [{row.month_start for row in part} for part in parts] == [{date(2016, 1, 1)}, {date(2016, 2, 1)}]
+
+    cli.main(["update", "ranking", "--input", folder, "--output", store.root])
     stored = store.read_table(updates.RANKING_TABLE).drop("updates_received")
     assert_matches_definition(stored, "refresh_neighbourhood_ranking", folder)
