@@ -1,6 +1,6 @@
 """Connected components of a graph whose edges are short on a map.
 
-Edges are partitioned by tile and each task contracts its own share. What still spans tasks is a
+Edges are partitioned by tile and each task connects its own share. What still spans tasks is a
 much smaller graph, which is solved the same way with tiles 64 times as wide. A few passes reach a
 tile the size of the Earth, so their number does not depend on how long the chains are.
 """

@@ -17,7 +17,7 @@ def data_quality_audit(listings: DataFrame, calendar: DataFrame, reviews: DataFr
     """One row per check with the rows checked and failed. Takes the tables as scraped.
 
     The calendar and the reviews are each read once and reduced to one row per listing; a single
-    outer join of the three tables then finds the broken references in both directions.
+    outer join of the three tables then finds the unmatched ids in both directions.
     """
     per_listing = (
         _listing_faults(listings)

@@ -79,7 +79,7 @@ def parse_availability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def data_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The unusable values, repeats and broken references in the three tables."""
+    """The unusable values, repeats and unmatched ids in the three tables."""
     tables = [read_raw(spark, data_dir, name) for name in ("listings", "calendar", "reviews")]
     return quality.data_quality_audit(*tables)
 

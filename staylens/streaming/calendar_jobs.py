@@ -12,7 +12,7 @@ from staylens.sources.keyed_table import KeyedTable
 from staylens.sources.store import TableStore
 from staylens.sources.tables import typed
 from staylens.streaming.results import ResultTable
-from staylens.streaming.runner import batch_label, start_job
+from staylens.streaming.runner import batch_label, each_once, start_job
 
 ACCEPTED_TABLE = "accepted_calendar_updates"
 QUARANTINE_TABLE = "quarantined_calendar_updates"
@@ -45,7 +45,7 @@ def start_calendar_ingest(updates: DataFrame, store: TableStore, every: str | No
         .otherwise("stored")
     )
     raw_values = {"raw_available": F.col("available"), "raw_price": price}
-    judged = typed(updates.dropDuplicates(["update_id"]).withColumns(raw_values)).withColumn("outcome", outcome)
+    judged = typed(each_once(updates, "update_id").withColumns(raw_values)).withColumn("outcome", outcome)
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
         batch, valid = checkpoint(batch), F.col("outcome") == "stored"
@@ -83,21 +83,23 @@ def start_booking_pace(updates: DataFrame, store: TableStore, every: str | None
     """Count bookings and cancellations per listing and week, correcting them for late sightings.
 
     For the nights that a batch touches, the changes found in their earlier sightings are taken
-    back and those found with the new ones are added. The sightings are stored last, so a replayed
-    batch computes the same correction or finds it already applied.
+    back and those found with the new ones are added. A repeat is among those earlier sightings, so
+    the job needs no state of its own. The sightings are stored last, so a replayed batch computes
+    the same correction or finds it already applied.
     """
-    flagged = typed(updates).where(F.col("available").isNotNull()).dropDuplicates(["update_id"])
+    flagged = typed(updates).where(F.col("available").isNotNull())
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
-        batch, extent = checkpoint_and_measure(batch, first=F.min("date"), last=F.max("date"))
+        batch, extent = checkpoint_and_measure(batch.distinct(), first=F.min("date"), last=F.max("date"))
         nights = lookup_table(batch.select(*NIGHT).distinct())
         # The batch's date range lets the scan skip the stored files of nights that are long past.
         in_range = F.col("date").between(extent["first"], extent["last"])
         history = store.read_table(_SIGHTINGS_TABLE, _SIGHTINGS_SCHEMA).where(in_range)
-        earlier = attach(history, nights, NIGHT, "left_semi")
-        correction = _weekly_changes(earlier.unionByName(batch), +1).unionByName(_weekly_changes(earlier, -1))
+        earlier = checkpoint(attach(history, nights, NIGHT, "left_semi"))
+        new = batch.join(earlier, "update_id", "left_anti")
+        correction = _weekly_changes(earlier.unionByName(new), +1).unionByName(_weekly_changes(earlier, -1))
         BOOKING_PACE.add_amounts(store, correction, batch_id)
-        store.append(_SIGHTINGS_TABLE, batch, batch_label(batch_id))
+        store.append(_SIGHTINGS_TABLE, new, batch_label(batch_id))
 
     return start_job(BOOKING_PACE.name, night_sightings(flagged), store, store_batch, every)
 

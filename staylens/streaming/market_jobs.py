@@ -13,7 +13,7 @@ from staylens.scratch import checkpoint
 from staylens.sources.store import TableStore
 from staylens.sources.tables import typed
 from staylens.streaming.results import ResultTable
-from staylens.streaming.runner import batch_label, start_job
+from staylens.streaming.runner import batch_label, each_once, start_job
 
 ADVICE_TABLE = "price_advice"
 
@@ -36,7 +36,7 @@ _ADVICE_SCHEMA = """probe_id bigint, comparable_count bigint, market_median doub
 
 def start_review_activity(reviews: DataFrame, store: TableStore, every: str | None = None) -> StreamingQuery:
     """Keep each listing's review count and frequency current, counting a redelivered review once."""
-    activity = review_activity(reviews.select("id", "listing_id", "date").dropDuplicates(["id"]))
+    activity = review_activity(each_once(reviews.select("id", "listing_id", "date"), "id"))
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
         REVIEW_ACTIVITY.replace_rows(store, checkpoint(batch), batch_id)

@@ -3,6 +3,8 @@
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -33,6 +35,20 @@ def read_stream(spark: SparkSession, path: str, table: str, max_files_per_batch:
     return reader.parquet(f"{parent}{separator}{{{name}}}")
 
 
+def each_once(stream: DataFrame, key: str) -> DataFrame:
+    """The first row of every ``key``, however late its copies arrive.
+
+    Streaming de-duplication has no map-side step, so copies are first thinned within each Arrow
+    batch. A row that is redelivered endlessly then cannot swamp the task that holds its key.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch[key].unique(), batch[key]))
+
+    return stream.mapInArrow(thin, stream.schema).dropDuplicates([key])
+
+
 def start_job(
     name: str,
     stream: DataFrame,
