@@ -22,6 +22,8 @@ MISSING_VALUE_WORDS = (
 
 _MISSING_VALUE = r"\A(?:{})\z".format("|".join(map(re.escape, MISSING_VALUE_WORDS)))
 _MAX_UNROLLED_COLUMNS = 3
+# After a dataset's name: nothing for a folder, or an optional "-part" and a file extension.
+_FILE_NAME_ENDINGS = "{,{,-*}.csv{,.gz,.bz2}}"
 
 
 def _parse_text(cell: Column) -> Column:
@@ -145,8 +147,8 @@ class Delivery:
 
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: str) -> "Delivery":
-        """Files named after their dataset, such as ``calendar.csv.gz`` or ``reviews/part-1.csv``."""
-        return cls(lambda name: lines_of_files(spark, f"{folder}/{{{name},{name}*.csv,{name}*.csv.*}}"))
+        """Files named after their dataset, such as ``calendar-2.csv.gz`` or ``reviews/part-1.csv``."""
+        return cls(lambda name: lines_of_files(spark, f"{folder.rstrip('/')}/{name}{_FILE_NAME_ENDINGS}"))
 
     @classmethod
     def in_line_table(cls, csv_lines: DataFrame) -> "Delivery":

@@ -26,6 +26,9 @@ FILES = {
     "listings-extra.csv": "id,name,neighbourhood,room_type,price\n4,Tent,Hill,Shared room,$20.00\n",
     "calendar/part-1.csv": "listing_id,date,available,price\n1,2016-07-01,f,\n1,2016-07-02,t,$90.00\n",
     "reviews.csv": "listing_id,id,date\n",
+    # Neither of these belongs to the delivery.
+    "calendar_updates.csv": "listing_id,date,available\n1,2016-07-03,f\n",
+    "reviews.csv.bak": "listing_id,id,date\n1,1,2015-01-01\n",
 }
 
 
