@@ -1,74 +1,70 @@
-"""Connected components of a graph whose edges are short on a map.
+"""Connected components of a graph of any size.
 
-Edges are partitioned by tile and each task connects its own share. What still spans tasks is a
-much smaller graph, which is solved the same way with tiles 64 times as wide. A few passes reach a
-tile the size of the Earth, so their number does not depend on how long the chains are.
+Each task joins up its own edges, a bounded number at a time, and replaces them by a star around
+their lowest node. A node that is left in several stars makes those stars merge in the next pass,
+and every pass also moves each node on to the lowest neighbour of its centre, which halves the
+length of chains. Edges that arrive partitioned by locality are mostly settled by the first pass.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylens.distributed.joins import attach
 from staylens.distributed.tasks import ship_with_tasks
-from staylens.scratch import checkpoint_and_measure
+from staylens.scratch import store_and_measure, stored_copy
 
 ship_with_tasks(__name__)
 
-_TILE_GROWTH = 64
 
-
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, edges_in_memory: int = 500_000) -> DataFrame:
     """``(node, component)`` for every node with an edge; a component is named by its lowest node.
 
-    ``edges`` has the bigint nodes ``a`` and ``b``, a bigint ``family`` that all edges of a
-    component share, and the edge's ``tile`` as an array of bigint coordinates.
+    ``edges`` has the bigint nodes ``a`` and ``b``. A task holds about ``edges_in_memory`` at once.
     """
-    roots = edges.repartition("family", "tile").mapInArrow(
-        _roots_within_task, "node bigint, root bigint, family bigint, tile array<bigint>"
-    )
-    disputed = F.col("root") != F.col("component")
-    roots, found = checkpoint_and_measure(
-        roots.withColumn("component", F.min("root").over(Window.partitionBy("node"))), disputes=F.count_if(disputed)
-    )
-    settled = roots.where(~disputed).select("node", "component").distinct()
-    if not found["disputes"]:
-        return settled
-    bridges = roots.where(disputed).select(
-        F.col("root").alias("a"),
-        F.col("component").alias("b"),
-        "family",
-        F.expr(f"transform(tile, axis -> axis div {_TILE_GROWTH})").alias("tile"),
-    )
-    merged = connected_components(bridges.distinct()).toDF("component", "merged")
-    return attach(settled, merged, ["component"]).select(
-        "node", F.coalesce("merged", "component").alias("component")
-    )
+
+    def stars_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ends in _stars(batches, edges_in_memory):
+            yield pa.record_batch({"a": ends[0], "b": ends[1]})
+
+    while True:
+        stars, _ = stored_copy(edges.select("a", "b").mapInArrow(stars_of, "a bigint, b bigint"))
+        centres = stars.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("component"), F.max("b").alias("rival"))
+        centres, found = store_and_measure(centres, disputes=F.count_if(F.col("component") != F.col("rival")))
+        if not found["disputes"]:
+            return centres.drop("rival")
+        moved = attach(stars.withColumnRenamed("b", "node"), centres, ["node"]).selectExpr("a", "component AS b")
+        edges = moved.repartition("a").sortWithinPartitions("a")
 
 
-def _roots_within_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each node of the task's edges with the lowest node that those edges connect it to."""
-    batches = list(batches)
-    if not batches:
-        return
-    edges = pa.Table.from_batches(batches)
-    ends = np.concatenate([edges["a"].to_numpy(), edges["b"].to_numpy()])
-    nodes, first_seen, numbered = np.unique(ends, return_index=True, return_inverse=True)
-    roots = nodes[_lowest_connected(*np.split(numbered, 2), len(nodes))]
-    places = edges.take(first_seen % len(edges))
-    yield from pa.table({"node": nodes, "root": roots, "family": places["family"], "tile": places["tile"]}).to_batches()
+def _stars(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[np.ndarray]:
+    """Stars that connect what the edges connect, as arrays of nodes and their centres.
+
+    The highest node's edge is held back for the next lot, so sorted edges of one node always meet.
+    """
+    held = []
+    for batch in batches:
+        held.append(np.stack([batch["a"].to_numpy(), batch["b"].to_numpy()]))
+        if sum(ends.shape[1] for ends in held) >= limit:
+            stars = _contracted(np.hstack(held))
+            yield stars[:, :-1]
+            held = [stars[:, -1:]]
+    if held:
+        yield _contracted(np.hstack(held))
 
 
-def _lowest_connected(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
+def _contracted(ends: np.ndarray) -> np.ndarray:
     """Vectorised union-find: hook each root under its lowest neighbour, then flatten the trees."""
-    root = np.arange(size)
+    nodes, numbered = np.unique(ends.ravel(), return_inverse=True)
+    left, right = np.split(numbered, 2)
+    root = np.arange(len(nodes))
     while len(left):
         np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
         while (root[root] != root).any():
             root = root[root]
         apart = root[left] != root[right]
         left, right = root[left][apart], root[right][apart]
-    return root
+    return np.stack([nodes, nodes[root]])

@@ -4,7 +4,7 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from staylens.scratch import checkpoint, checkpoint_and_measure
 
@@ -72,20 +72,33 @@ def is_large(rows: DataFrame) -> bool:
     return int(estimate) > rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def broadcast_if_small(rows: DataFrame, size_bytes: int) -> DataFrame:
-    """Hint a broadcast if the measured size allows it; otherwise the join shuffles."""
-    return F.broadcast(rows) if size_bytes <= MAX_BROADCAST_BYTES else rows
+def broadcast_if_small(rows: DataFrame, size_bytes: int, otherwise: str | None = None) -> DataFrame:
+    """Hint a broadcast if the measured size allows it; if not, the join shuffles, by the hint ``otherwise``."""
+    if size_bytes <= MAX_BROADCAST_BYTES:
+        return F.broadcast(rows)
+    return rows.hint(otherwise) if otherwise else rows
 
 
-def lookup_table(rows: DataFrame) -> DataFrame:
-    """Compute a table of numbers and texts once, and broadcast it in joins if it measures small.
+def lookup_table(rows: DataFrame, otherwise: str | None = None) -> DataFrame:
+    """Compute a table once, and broadcast it in joins if it measures small.
 
     Spark cannot estimate such a result, and would shuffle the other side before finding out.
     """
-    texts = [name for name, kind in rows.dtypes if kind == "string"]
-    row_bytes = _BYTES_PER_FIELD * len(rows.columns) + F.octet_length(F.concat_ws("", F.lit(""), *texts))
+    row_bytes = sum(_size_in_bytes(rows[place], field.dataType) for place, field in enumerate(rows.schema))
     copy, measured = checkpoint_and_measure(rows, size=F.sum(row_bytes))
-    return broadcast_if_small(copy, measured["size"] or 0)
+    return broadcast_if_small(copy, measured["size"] or 0, otherwise)
+
+
+def _size_in_bytes(value: Column, kind: DataType) -> Column:
+    """A generous measure of the memory that a value takes in a broadcast table."""
+    if isinstance(kind, StructType):
+        return sum(_size_in_bytes(value[field.name], field.dataType) for field in kind)
+    content = F.lit(0).cast("bigint")
+    if isinstance(kind, ArrayType):
+        content = F.aggregate(value, content, lambda total, item: total + _size_in_bytes(item, kind.elementType))
+    elif isinstance(kind, StringType | BinaryType):
+        content = F.octet_length(value)
+    return F.coalesce(content, F.lit(0)) + _BYTES_PER_FIELD
 
 
 def _hot_keys(rows: DataFrame, key: str) -> DataFrame:

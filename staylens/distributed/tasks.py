@@ -18,14 +18,21 @@ def ship_with_tasks(module_name: str) -> None:
 def sum_over_batches(
     rows: DataFrame, contribution: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]
 ) -> np.ndarray:
-    """Add up an array of fixed ``shape`` over all Arrow batches of ``rows``.
+    """Add up an array of fixed ``shape`` over all Arrow batches of ``rows``."""
+    return sum_over_tasks(rows, lambda batches: sum(map(contribution, batches), np.zeros(shape)), shape)
 
-    Each task emits its subtotal once and Spark adds the subtotals cell by cell, so what is
-    collected has the size of one array however many tasks there are.
+
+def sum_over_tasks(
+    rows: DataFrame, contribution: Callable[[Iterator[pa.RecordBatch]], np.ndarray], shape: tuple[int, ...]
+) -> np.ndarray:
+    """Add up an array of fixed ``shape`` that each task makes from its Arrow batches of ``rows``.
+
+    Spark adds the tasks' arrays cell by cell, so what is collected has the size of one array
+    however many tasks there are.
     """
 
     def subtotal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cells = sum(map(contribution, batches), np.zeros(shape)).ravel()
+        cells = contribution(batches).ravel()
         filled = np.flatnonzero(cells)
         yield pa.record_batch({"cell": filled, "amount": cells[filled]})
 

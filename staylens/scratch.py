@@ -48,9 +48,15 @@ def stored_copy(rows: DataFrame) -> tuple[DataFrame, int]:
     Loops need this rather than :func:`checkpoint`, which keeps the optimiser's size estimate. Each
     join multiplies that estimate, until planning spends its time on numbers of a million digits.
     """
-    path = new_folder(rows.sparkSession, "step")
-    row_count = write_counted(rows, path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path), row_count
+    copy, measured = store_and_measure(rows, row_count=F.count("*"))
+    return copy, measured["row_count"]
+
+
+def store_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """Like :func:`stored_copy`, and compute named aggregates of the rows on their way."""
+    path, observed = new_folder(rows.sparkSession, "step"), Observation()
+    rows.observe(observed, *[value.alias(name) for name, value in aggregates.items()]).write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path), observed.get
 
 
 def write_counted(rows: DataFrame, path: str) -> int:

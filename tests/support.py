@@ -2,14 +2,15 @@
 
 import math
 import os
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 from pathlib import Path
 from unittest import mock
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
 from staylens.queries.definitions import definition
 from staylens.sources import schemas
@@ -24,6 +25,8 @@ CLUSTER_PLANS = {
 
 def sample_folder(scale: str) -> str:
     """The folder of the sample tables at one scale, such as ``sf0.01``."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        raise RuntimeError(f"Set TEST_DATA_DIR to the folder that holds the sample tables in {scale}/.")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -100,6 +103,27 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def recorded_plans() -> Iterator[list[str]]:
+    """Gather the physical plan of every table that is checkpointed, written or collected in a ``with`` block."""
+    plans = []
+
+    def recording(owner: type, action: str, table_of: Callable) -> AbstractContextManager:
+        original = getattr(owner, action)
+
+        def record_and_run(self, *args, **kwargs):
+            plans.append(physical_plan(table_of(self)))
+            return original(self, *args, **kwargs)
+
+        return mock.patch.object(owner, action, record_and_run)
+
+    with ExitStack() as patches:
+        patches.enter_context(recording(DataFrameWriter, "parquet", lambda writer: writer._df))
+        for action in ("checkpoint", "collect", "toArrow"):
+            patches.enter_context(recording(ClassicDataFrame, action, lambda rows: rows))
+        yield plans
+
+
 def _fields(table: pa.Table) -> dict[str, str]:
     return {field.name: str(field.type).partition("[")[0] for field in table.schema}
 
