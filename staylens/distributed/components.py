@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from staylens.distributed.joins import attach
 from staylens.distributed.tasks import ship_with_tasks
-from staylens.scratch import store_and_measure, stored_copy
+from staylens.scratch import checkpoint, store_and_measure
 
 ship_with_tasks(__name__)
 
@@ -31,7 +31,7 @@ def connected_components(edges: DataFrame, edges_in_memory: int = 500_000) -> Da
             yield pa.record_batch({"a": ends[0], "b": ends[1]})
 
     while True:
-        stars, _ = stored_copy(edges.select("a", "b").mapInArrow(stars_of, "a bigint, b bigint"))
+        stars = checkpoint(edges.select("a", "b").mapInArrow(stars_of, "a bigint, b bigint"))
         centres = stars.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("component"), F.max("b").alias("rival"))
         centres, found = store_and_measure(centres, disputes=F.count_if(F.col("component") != F.col("rival")))
         if not found["disputes"]:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from staylens.scratch import checkpoint, checkpoint_and_measure
+from staylens.scratch import checkpoint_and_measure
 
 MAX_BROADCAST_BYTES = 64 * 2**20
 
@@ -43,35 +43,44 @@ def attach(
     return joined.drop(*renamed.values())
 
 
-def attach_salted(rows: DataFrame, facts: DataFrame, key: str, spread_by: str, how: str = "left") -> DataFrame:
+def attach_salted(
+    rows: DataFrame, facts: DataFrame, key: str, spread_by: str, how: str = "left", hot: DataFrame | None = None
+) -> DataFrame:
     """Like :func:`attach`, but also salt the hot keys, which are found by counting ``rows`` first.
 
     Adaptive execution judges skew by compressed bytes, and the rows of one key compress best of
-    all. This goes by rows instead, and suits tables whose key column is cheap to scan. A hot key
-    gets salts in proportion to its share, its rows are dealt out by the column ``spread_by``, and
-    only its facts are repeated. Nothing is counted if either side is small.
+    all. This goes by rows instead. A hot key gets salts in proportion to its share, and only its
+    facts are repeated. Its rows are dealt out by the column ``spread_by`` and by the partition that
+    they come from, neither of which changes when a task is retried.
+
+    Pass the result of :func:`hot_keys` as ``hot`` to spare the count.
     """
-    if not (is_large(rows) and is_large(facts)):
-        return attach(rows, facts, [key], how)
-    hot_keys = F.broadcast(_hot_keys(rows, key))
+    hot = hot_keys(rows, key) if hot is None else hot
     salts = F.coalesce("_salts", F.lit(1))
-    dealt = attach(rows, hot_keys, [key]).withColumn("_salt", F.pmod(F.hash(spread_by), salts))
-    repeated = attach(facts, hot_keys, [key]).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    spread = rows.withColumn("_salt", F.hash(spread_by, F.spark_partition_id()))
+    dealt = attach(spread, hot, [key], nulls_match=True).withColumn("_salt", F.pmod("_salt", salts))
+    repeated = attach(facts, hot, [key]).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return attach(dealt.drop("_salts"), repeated.drop("_salts"), [key, "_salt"], how).drop("_salt")
 
 
+def hot_keys(rows: DataFrame, key: str, weight: str | None = None) -> DataFrame:
+    """The keys that need several ``_salts``; a row counts ``weight`` times.
+
+    There are at most ``_SALTS_PER_PARTITION`` of them per shuffle partition, so they are broadcast.
+    """
+    all_salts = _SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = rows.groupBy(key).agg((F.sum(weight) if weight else F.count("*")).alias("_rows"))
+    counts, measured = checkpoint_and_measure(counts, total=F.sum("_rows"))
+    salts = F.ceil(F.col("_rows") * (all_salts / (measured["total"] or 1))).cast("int")
+    return F.broadcast(counts.select(key, salts.alias("_salts")).where(F.col("_salts") > 1))
+
+
 def with_constants(rows: DataFrame, one_row: DataFrame) -> DataFrame:
     """Add the columns of a result with at most one row to every row, as a scalar subquery."""
     constants = one_row.select(F.struct(*one_row.columns)).scalar()
     return rows.withColumn("_constants", constants).select("*", "_constants.*").drop("_constants")
 
 
-def is_large(rows: DataFrame) -> bool:
-    """Whether the optimiser estimates a table to be too large for the session to broadcast."""
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(estimate) > rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-
-
 def broadcast_if_small(rows: DataFrame, size_bytes: int, otherwise: str | None = None) -> DataFrame:
     """Hint a broadcast if the measured size allows it; if not, the join shuffles, by the hint ``otherwise``."""
     if size_bytes <= MAX_BROADCAST_BYTES:
@@ -101,14 +110,6 @@ def _size_in_bytes(value: Column, kind: DataType) -> Column:
     return F.coalesce(content, F.lit(0)) + _BYTES_PER_FIELD
 
 
-def _hot_keys(rows: DataFrame, key: str) -> DataFrame:
-    """The keys that need several ``_salts``; at most ``_SALTS_PER_PARTITION`` per shuffle partition."""
-    all_salts = _SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = rows.groupBy(key).count()
-    salts = F.ceil(F.col("count") / counts.agg(F.sum("count")).scalar() * all_salts).cast("int")
-    return checkpoint(counts.select(key, salts.alias("_salts")).where(F.col("_salts") > 1))
-
-
 def _common_types(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> list[DataType] | None:
     """The types to which Spark widens the keys of two tables; None if they agree already."""
     if all(left.schema[key].dataType.simpleString() == right.schema[key].dataType.simpleString() for key in keys):

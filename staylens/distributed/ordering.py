@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from staylens.distributed.joins import attach, is_large
+from staylens.distributed.joins import attach
 
 _BANDS_PER_LOG_UNIT = 1024
 
@@ -60,23 +60,20 @@ def ladder(
     subtotals: Sequence[Column] = (),
     *,
     totalled: Sequence[str] = (),
-    in_bands: bool | None = None,
 ) -> DataFrame:
     """Each key's distinct values with ``weight``, ``weight_before`` and ``weight_total``.
 
     In the key's sorted values, counted from 0, a value fills the ``weight`` positions that start
     at ``weight_before``; null weighs 0. ``subtotals`` are further aggregates per value, and those
     named in ``totalled`` get a ``_before`` and a ``_total`` as well.
-
-    Bands cost two more shuffles, so by default an input small enough to broadcast goes without.
     """
     amount = F.sum(F.nvl2(column, weight, F.lit(0))) if weight else F.count(column)
-    counts = rows.groupBy(*keys, column).agg(amount.alias("weight"), *subtotals)
-    if in_bands is None:
-        in_bands = is_large(rows.select(column))
-    if in_bands:
-        return with_running_totals(counts, keys, magnitude_band(F.col(column)), [column], ["weight", *totalled])
-    return _with_sums(counts, Window.partitionBy(*keys).orderBy(column), ["weight", *totalled])
+    return ladder_of_counts(rows.groupBy(*keys, column).agg(amount.alias("weight"), *subtotals), keys, column, totalled)
+
+
+def ladder_of_counts(counts: DataFrame, keys: Sequence[str], column: str, totalled: Sequence[str] = ()) -> DataFrame:
+    """The :func:`ladder` of a table that already has one row, with a ``weight``, per key and value."""
+    return with_running_totals(counts, keys, magnitude_band(F.col(column)), [column], ["weight", *totalled])
 
 
 def with_row_number(

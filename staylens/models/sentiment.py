@@ -10,7 +10,7 @@ import logging
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from staylens.distributed.joins import attach, lookup_table, with_constants
+from staylens.distributed.joins import attach, attach_salted, lookup_table, with_constants
 from staylens.functions.measures import clipped
 from staylens.functions.text import opinion_terms
 from staylens.models.fitting import split_label
@@ -76,7 +76,7 @@ def _with_tone(rated: DataFrame, usage: DataFrame) -> DataFrame:
     mentions = attach(usage, rated, ["id"], "inner").withColumn("evidence", evidence)
     lexicon = _lexicon(mentions.where((F.col("split") == "train") & F.col("term").isNotNull()))
     tone = F.coalesce(F.sum(F.col("evidence") * F.col("tone")), F.lit(0.0))
-    return attach(mentions, lexicon, ["term"]).groupBy(*rated.columns).agg(tone.alias("tone"))
+    return attach_salted(mentions, lexicon, "term", spread_by="id").groupBy(*rated.columns).agg(tone.alias("tone"))
 
 
 def _lexicon(mentions: DataFrame) -> DataFrame:

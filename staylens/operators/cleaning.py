@@ -93,7 +93,10 @@ def trim_outliers_until_stable(listings: DataFrame, n_std: float = 3.0) -> DataF
     kept = counts.join(removed, ["neighbourhood", "price"], "left_anti")
     means = kept.groupBy("neighbourhood").agg(exact_mean("price", "weight").alias("trimmed_avg_price"))
     described = attach_salted(listings, means, "neighbourhood", spread_by="id")
-    return attach(described, removed, ["neighbourhood", "price"]).select(
+    priced_at = F.struct("neighbourhood", "price").alias("priced_at")
+    rounds = removed.select(priced_at, "removed_in_round")
+    hot = hot_keys(counts.select(priced_at, "weight"), "priced_at", "weight")
+    return attach_salted(described.select("*", priced_at), rounds, "priced_at", spread_by="id", hot=hot).select(
         "id", "neighbourhood", "price", "removed_in_round", "trimmed_avg_price"
     )
 

@@ -11,14 +11,14 @@ Each part is reduced to a ladder of distinct prices with running counts. Counts
 up across the two ladders, and the median follows from merging their positions.
 """
 
-import re
 from collections.abc import Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staylens.distributed.joins import attach, is_large, lookup_table
+from staylens.distributed.joins import attach, lookup_table
 from staylens.distributed.ordering import ladder, value_counts
 from staylens.distributed.quantiles import fills, value_at
 from staylens.distributed.tasks import ship_with_tasks
@@ -35,7 +35,6 @@ class Market:
     """The priced listings, counted once in the two forms that comparisons need."""
 
     def __init__(self, listings: DataFrame):
-        self._is_large = is_large(listings.select("price"))
         self._by_neighbourhood = checkpoint(value_counts(listings, ["neighbourhood", "room_type"], "price"))
         self._by_room_type, found = checkpoint_and_measure(
             value_counts(self._by_neighbourhood, ["room_type"], "price", "weight"),
@@ -50,8 +49,10 @@ class Market:
     def room_types_matching(self, asks: DataFrame) -> DataFrame:
         """The ``(selector, room_type)`` pairs in which an asked selector, as a pattern, is found.
 
-        Patterns are Python regular expressions and ignore case; an invalid one matches nothing.
-        Only distinct patterns meet distinct room types, in blocks of bounded size.
+        Patterns ignore case and are run by RE2, in time linear in the text, so none can stall a job.
+        RE2 has no lookaround, back references or possessive repeats, and its classes for words, digits
+        and spaces know only ASCII. A pattern that it rejects matches nothing. Only distinct patterns
+        meet distinct room types, in blocks of bounded size.
         """
         block = F.pmod(F.hash("room_type"), self._block_count).alias("block")
         blocks = self._by_room_type.groupBy(block).agg(F.collect_set("room_type").alias("room_types"))
@@ -66,9 +67,8 @@ class Market:
         null, and ``selected`` lists each selector's room types. The percentile is the mean rank
         of the comparables that share the asked price, if any do.
         """
-        in_bands = self._is_large or is_large(asks.select("price"))
-        local = checkpoint(self._local_ladders(asks, selected, in_bands))
-        wide = lookup_table(self._wide_ladders(local, selected, in_bands))
+        local = checkpoint(self._local_ladders(asks, selected))
+        wide = lookup_table(self._wide_ladders(local, selected))
         merged = _merge_ladders(local, wide)
         twice_rank = F.expr("2 * weight_before + if(weight > 0, weight + 1, 0)")
         percentile = F.when(F.col("price").isNotNull(), F.try_divide(twice_rank * 50, F.col("weight_total")))
@@ -77,15 +77,15 @@ class Market:
         placed = attach(asks, answers, [*_CIRCLE, "price"], nulls_match=True)
         return placed.select(*asks.columns, "comparable_count", "market_avg", "market_median", "price_percentile")
 
-    def _local_ladders(self, asks: DataFrame, selected: DataFrame, in_bands: bool) -> DataFrame:
+    def _local_ladders(self, asks: DataFrame, selected: DataFrame) -> DataFrame:
         """Each circle's local part. Asked prices join it with weight 0, to learn their position."""
-        circles = lookup_table(asks.select(*_CIRCLE).distinct())
+        circles = asks.select(*_CIRCLE).distinct()
         nearby = attach(self._by_neighbourhood, circles, ["neighbourhood"], "inner")
         listed = attach(nearby, selected, ["selector", "room_type"], "left_anti").drop("room_type")
         asked = asks.selectExpr(*_CIRCLE, "price", "0 AS weight")
-        return ladder(listed.unionByName(asked), _CIRCLE, "price", "weight", in_bands=in_bands)
+        return ladder(listed.unionByName(asked), _CIRCLE, "price", "weight")
 
-    def _wide_ladders(self, local: DataFrame, selected: DataFrame, in_bands: bool) -> DataFrame:
+    def _wide_ladders(self, local: DataFrame, selected: DataFrame) -> DataFrame:
         """Each selector's wide part, marked with the local prices, and its ``wide_sum`` of prices.
 
         ``slice_size`` cuts its positions into as many slices as it has listed prices. That turns
@@ -94,7 +94,7 @@ class Market:
         listed = attach(self._by_room_type, selected, ["room_type"], "inner").drop("room_type")
         prices = listed.unionByName(local.selectExpr("selector", "price", "0 AS weight"))
         sums = [F.expr("sum(price * weight) AS amount"), F.expr("int(sum(weight) > 0) AS listed")]
-        rungs = ladder(prices, ["selector"], "price", "weight", sums, totalled=["amount", "listed"], in_bands=in_bands)
+        rungs = ladder(prices, ["selector"], "price", "weight", sums, totalled=["amount", "listed"])
         return rungs.selectExpr(
             "selector",
             "price",
@@ -108,10 +108,10 @@ def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for selector, room_types in zip(batch["selector"], batch["room_types"], strict=True):
             try:
-                pattern = re.compile(selector.as_py(), re.IGNORECASE)
-            except (re.error, OverflowError, RecursionError, ValueError):
+                is_found = pc.match_substring_regex(room_types.values, selector.as_py(), ignore_case=True)
+            except pa.ArrowInvalid:
                 continue
-            found = pa.array(filter(pattern.search, room_types.as_py()), pa.string())
+            found = room_types.values.filter(is_found)
             yield pa.record_batch({"selector": pa.repeat(selector, len(found)), "room_type": found})
 
 

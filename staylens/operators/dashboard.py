@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from staylens.distributed.joins import attach_salted
 from staylens.functions.dates import week_start
 from staylens.functions.labels import ALL, UNKNOWN
-from staylens.operators.statistics import price_statistics
+from staylens.operators.statistics import price_counts, statistics_of_counts
+from staylens.scratch import checkpoint
 
 # The dashboard's default filters: the zip codes on its map and the range of its week starts.
 MAP_ZIPCODES = (
@@ -98,16 +99,16 @@ def market_drilldown(enriched: DataFrame) -> DataFrame:
     """Totals for every combination of the neighbourhood, room type and price tier filters.
 
     A filter that is off shows ``All`` and adds 4, 2 or 1 to ``rollup_level``, in that order.
+    Listings are summed with all filters on before those sums are repeated for the eight levels.
     """
-    filters = {
-        name: F.when(F.col("rollup_level").bitwiseAND(bit) > 0, ALL).otherwise(F.coalesce(name, F.lit(UNKNOWN)))
-        for name, bit in zip(DRILLDOWN_FILTERS, (4, 2, 1), strict=True)
-    }
-    levels = enriched.withColumn("rollup_level", F.explode(F.sequence(F.lit(0), F.lit(7)))).withColumns(filters)
-    keys = ["rollup_level", *DRILLDOWN_FILTERS]
-    hosts = levels.groupBy(*keys).agg(F.count_distinct("host_id").alias("host_count"))
-    figures = price_statistics(levels, keys, ["occupancy_rate", "monthly_revenue_potential"])
-    return figures.join(hosts, keys).selectExpr(
+    labelled = enriched.fillna(UNKNOWN, list(DRILLDOWN_FILTERS))
+    keys, measures = ["rollup_level", *DRILLDOWN_FILTERS], ["occupancy_rate", "monthly_revenue_potential"]
+    hosts = _at_every_level(labelled.select(*DRILLDOWN_FILTERS, "host_id").distinct())
+    finest = price_counts(labelled, DRILLDOWN_FILTERS, measures)
+    subtotals = [F.sum(name).alias(name) for name in finest.drop(*DRILLDOWN_FILTERS, "price").columns]
+    counts = checkpoint(_at_every_level(finest).groupBy(*keys, "price").agg(*subtotals))
+    host_counts = hosts.groupBy(*keys).agg(F.count_distinct("host_id").alias("host_count"))
+    return statistics_of_counts(counts, keys, measures).join(host_counts, keys).selectExpr(
         *keys,
         "listing_count",
         "host_count",
@@ -118,6 +119,14 @@ def market_drilldown(enriched: DataFrame) -> DataFrame:
     )
 
 
+def _at_every_level(rows: DataFrame) -> DataFrame:
+    filters = {
+        name: F.when(F.col("rollup_level").bitwiseAND(bit) > 0, ALL).otherwise(F.col(name))
+        for name, bit in zip(DRILLDOWN_FILTERS, (4, 2, 1), strict=True)
+    }
+    return rows.withColumn("rollup_level", F.explode(F.sequence(F.lit(0), F.lit(7)))).withColumns(filters)
+
+
 def _mean_price_by(weighted: DataFrame, key: str) -> DataFrame:
     priced_days = F.when(F.col("price").isNotNull(), F.col("days"))
     mean = F.sum(F.col("price") * F.col("days")) / F.sum(priced_days)

@@ -3,17 +3,17 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staylens.distributed.joins import attach, attach_salted, with_constants
+from staylens.distributed.joins import attach, attach_salted, hot_keys, with_constants
 from staylens.distributed.ordering import average_rank
 from staylens.distributed.quantiles import quantiles
 from staylens.functions.labels import tier_label
 from staylens.functions.measures import DAYS_PER_MONTH, exact_mean, percent_above, sample_std, zscore
 from staylens.operators.cleaning import clean_listings
 from staylens.operators.columns import has_columns, present
-from staylens.operators.market import neighbourhood_prices
 from staylens.operators.occupancy import listing_occupancy
 from staylens.operators.reviews import review_activity
-from staylens.operators.statistics import price_statistics
+from staylens.operators.statistics import price_counts, statistics_of_counts
+from staylens.scratch import checkpoint
 from staylens.sources.tables import quoted
 
 ASSUMED_GUESTS = 2
@@ -49,12 +49,15 @@ def enrich_listings(
 
     Without a calendar or reviews only the columns drawn from them are left out. Statistics see
     the cleaned listings, and a listing without calendar rows or reviews has nulls, not zeros.
+    The listings are read twice: to count them per neighbourhood and price, from which all statistics
+    follow, and to receive their columns.
     """
     cleaned = clean_listings(listings.drop(*DERIVED_COLUMNS))
     if has_columns(cleaned, "price", "neighbourhood"):
         local_zscore = _local_zscore(F.col("neighborhood_avg_price"), F.col("neighborhood_price_std"))
-        benchmarked = with_neighbourhood_benchmarks(cleaned).withColumn("price_zscore", local_zscore)
-        enriched = price_tier(price_scalars(benchmarked), market=cleaned)
+        counts = _counted(cleaned)
+        benchmarked = _benchmarked(cleaned, counts).withColumn("price_zscore", local_zscore)
+        enriched = price_tier(price_scalars(benchmarked), market=counts, weight="weight")
     else:
         enriched = price_features(cleaned)
     if calendar is not None:
@@ -95,10 +98,13 @@ def price_scalars(listings: DataFrame, guests: int = ASSUMED_GUESTS) -> DataFram
     return listings.withColumns({"price_per_person": F.col("price") / guests, "log_price": F.log1p("price")})
 
 
-def price_tier(listings: DataFrame, market: DataFrame | None = None) -> DataFrame:
-    """Add ``price_category`` from the exact quartiles of ``market`` (default: these listings)."""
+def price_tier(listings: DataFrame, market: DataFrame | None = None, weight: str | None = None) -> DataFrame:
+    """Add ``price_category`` from the exact quartiles of ``market`` (default: these listings).
+
+    A row of the market counts ``weight`` times.
+    """
     bounds = {f"_{name}": fraction for name, fraction in QUARTILES.items()}
-    quartiles = quantiles(listings if market is None else market, [], "price", bounds)
+    quartiles = quantiles(listings if market is None else market, [], "price", bounds, weight)
     tier = tier_label(F.col("price"), *map(F.col, bounds))
     return with_constants(listings, quartiles).withColumn("price_category", tier).drop(*bounds)
 
@@ -156,15 +162,24 @@ def with_neighbourhood_benchmarks(listings: DataFrame) -> DataFrame:
     """Add the neighbourhood's price statistics and rank, and each price's distance from its mean."""
     if not has_columns(listings, "neighbourhood", "price"):
         return listings
-    return _attach_by_neighbourhood(listings, neighbourhood_benchmarks(listings)).withColumn(
+    return _benchmarked(listings, _counted(listings))
+
+
+def _counted(listings: DataFrame) -> DataFrame:
+    return checkpoint(price_counts(listings, ["neighbourhood"]))
+
+
+def _benchmarked(listings: DataFrame, counts: DataFrame) -> DataFrame:
+    hot = hot_keys(counts, "neighbourhood", "listing_count")
+    return _attach_by_neighbourhood(listings, _benchmarks(counts), hot).withColumn(
         "price_vs_neighborhood", percent_above(F.col("price"), F.col("neighborhood_avg_price"))
     )
 
 
-def neighbourhood_benchmarks(listings: DataFrame) -> DataFrame:
+def _benchmarks(counts: DataFrame) -> DataFrame:
     """One row per neighbourhood with its price statistics and its rank by mean price."""
-    figures = price_statistics(listings.select("neighbourhood", "price"), ["neighbourhood"])
-    return average_rank(figures, "avg_price", "rank", among=neighbourhood_prices(listings)).selectExpr(
+    means = counts.groupBy("neighbourhood").agg(exact_mean("price", "weight").alias("avg_price"))
+    return average_rank(statistics_of_counts(counts, ["neighbourhood"]), "avg_price", "rank", among=means).selectExpr(
         "neighbourhood",
         "avg_price AS neighborhood_avg_price",
         "median_price AS neighborhood_median_price",
@@ -179,8 +194,8 @@ def _local_zscore(mean: Column, std: Column) -> Column:
     return F.when(std > 0, zscore(F.col("price"), mean, std)).when(F.col("neighbourhood").isNotNull(), 0.0)
 
 
-def _attach_by_neighbourhood(listings: DataFrame, per_neighbourhood: DataFrame) -> DataFrame:
-    return attach_salted(listings, per_neighbourhood, "neighbourhood", spread_by=_listing_key(listings))
+def _attach_by_neighbourhood(listings: DataFrame, facts: DataFrame, hot: DataFrame | None = None) -> DataFrame:
+    return attach_salted(listings, facts, "neighbourhood", spread_by=_listing_key(listings), hot=hot)
 
 
 def _attach_by_listing(listings: DataFrame, per_listing: DataFrame) -> DataFrame:

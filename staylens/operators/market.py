@@ -6,7 +6,7 @@ left out of that grouping, and ties between names go to the first in code point
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylens.distributed.correlation import pairwise_correlations
@@ -17,6 +17,7 @@ from staylens.functions.labels import NOT_AVAILABLE
 from staylens.functions.measures import DAYS_PER_YEAR, exact_mean, flush_to_zero, sample_std, seasonal_lift
 from staylens.operators.columns import has_columns, numeric_columns, present, with_missing_as_null
 from staylens.operators.statistics import price_statistics
+from staylens.scratch import checkpoint
 
 PRICE_PERCENTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p90": 0.9, "p95": 0.95}
 
@@ -87,7 +88,8 @@ def dearest_neighbourhoods(listings: DataFrame, top_n: int) -> DataFrame:
 def top_neighbourhoods(listings: DataFrame, top_n: int = 10) -> DataFrame:
     """The ``top_n`` neighbourhoods by mean price, however small, with their rank among all.
 
-    ``total_reviews`` and ``avg_occupancy`` appear if the listings have their source columns.
+    ``total_reviews`` and ``avg_occupancy`` appear if the listings have their source columns. The
+    neighbourhoods are picked first, and only their listings are described.
     """
     listings = with_missing_as_null(listings, neighbourhood="string")
     optional = {
@@ -95,16 +97,18 @@ def top_neighbourhoods(listings: DataFrame, top_n: int = 10) -> DataFrame:
         "occupancy_rate": "mean_occupancy_rate AS avg_occupancy",
     }
     measures = present(listings, *optional)
-    figures = price_statistics(listings, ["neighbourhood"], measures).selectExpr(
+    top = F.broadcast(_ranked_top(neighbourhood_prices(listings), top_n))
+    figures = price_statistics(listings.join(top, "neighbourhood", "left_semi"), ["neighbourhood"], measures)
+    ranking = figures.join(top, "neighbourhood").selectExpr(
         "neighbourhood",
         "avg_price",
         "median_price",
         "price_count AS listing_count",
         "price_std",
         *[optional[name] for name in measures],
+        "rank",
     )
-    top = _by_price(figures).limit(top_n)
-    return _by_price(average_rank(top, "avg_price", "rank", among=neighbourhood_prices(listings))).limit(top_n)
+    return _by_price(ranking).limit(top_n)
 
 
 def neighbourhood_summary(listings: DataFrame) -> DataFrame:
@@ -209,6 +213,15 @@ def price_factors(
     )
 
 
+def _ranked_top(means: DataFrame, top_n: int) -> DataFrame:
+    """The first ``top_n`` neighbourhoods with their ``rank``, which counts the ties beyond the cut too."""
+    means = checkpoint(means)
+    places = means.groupBy("avg_price").count().orderBy(F.desc("avg_price")).limit(top_n)
+    last_place = F.sum("count").over(Window.orderBy(F.desc("avg_price")))
+    ranks = places.select("avg_price", (last_place - (F.col("count") - 1) / 2).alias("rank"))
+    return _by_price(means).limit(top_n).join(F.broadcast(ranks), "avg_price", "left").drop("avg_price")
+
+
 def _by_price(neighbourhoods: DataFrame) -> DataFrame:
     return neighbourhoods.orderBy(F.desc("avg_price"), "neighbourhood")
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from staylens.distributed.joins import attach_salted
+from staylens.distributed.joins import attach_salted, hot_keys
 from staylens.distributed.ordering import ladder
 from staylens.distributed.quantiles import value_at
 from staylens.functions.dates import is_weekend_night, month_start
@@ -75,7 +75,7 @@ def calendar_price_outliers(calendar: DataFrame, n_std: float = 3.0) -> DataFram
     )
     suspects = spreads.where(beyond(score("lowest"), n_std) | beyond(score("highest"), n_std))
     return (
-        drop_unpriced(attach_salted(calendar, suspects, "listing_id", spread_by="date"))
+        attach_salted(drop_unpriced(calendar), suspects, "listing_id", "date", hot=hot_keys(calendar, "listing_id"))
         .select("listing_id", "date", "price", "listing_avg_price", score("price").alias("price_zscore"))
         .where(beyond(F.col("price_zscore"), n_std))
     )

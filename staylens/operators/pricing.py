@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staylens.distributed.joins import attach
+from staylens.distributed.joins import attach_salted, hot_keys
 from staylens.distributed.quantiles import quantiles
 from staylens.functions.labels import NO_COMPARABLES, UNDERPRICED_BELOW, position_label, recommendation
 from staylens.functions.measures import DAYS_PER_MONTH, DAYS_PER_WEEK, DAYS_PER_YEAR, percent_above
@@ -55,12 +55,12 @@ def underpriced_in_demand(listings: DataFrame, min_reviews: int = 5, min_occupan
     Peers share the neighbourhood and the room type. ``listings`` need the columns that
     ``with_occupancy`` and ``with_reviews`` add.
     """
-    peers = ["neighbourhood", "room_type"]
-    medians = quantiles(listings, peers, "price", {"peer_median": 0.5})
+    listings = listings.withColumn("peers", F.struct("neighbourhood", "room_type"))
+    medians = quantiles(listings, ["peers"], "price", {"peer_median": 0.5})
     in_demand = listings.where((F.col("review_count") >= min_reviews) & (F.col("occupancy_rate") >= min_occupancy))
     gain = (F.col("peer_median") - F.col("price")) * F.col("occupancy_rate") * DAYS_PER_MONTH
     return (
-        attach(in_demand, medians, peers, nulls_match=True)
+        attach_salted(in_demand, medians, "peers", spread_by="id", hot=hot_keys(listings, "peers"))
         .where(F.col("price") < F.col("peer_median") * UNDERPRICED_BELOW)
         .select("id", "neighbourhood", "price", "peer_median", "occupancy_rate", "review_count")
         .withColumn("monthly_gain", gain)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staylens.distributed.ordering import ladder
+from staylens.distributed.ordering import ladder_of_counts
 from staylens.distributed.quantiles import quantile
 from staylens.functions.measures import exact_mean, sample_std
 
@@ -18,14 +18,25 @@ def price_statistics(listings: DataFrame, keys: Sequence[str], measures: Sequenc
     ``mean_<name>`` for each of the ``measures``. All of them come from the listings counted per
     distinct price, so the exact median costs no second scan and no join.
     """
-    subtotals = ["count(*) AS listing_count"]
-    totals = ["coalesce(sum(listing_count), 0) AS listing_count", "coalesce(sum(weight), 0) AS price_count"]
+    return statistics_of_counts(price_counts(listings, keys, measures), keys, measures)
+
+
+def price_counts(listings: DataFrame, keys: Sequence[str], measures: Sequence[str] = ()) -> DataFrame:
+    """The subtotals behind :func:`price_statistics`, per key and price. They add up to those of coarser keys."""
+    subtotals = ["count(price) AS weight", "count(*) AS listing_count"]
     for name in measures:
         subtotals += [f"sum({name}) AS sum_{name}", f"count({name}) AS count_{name}"]
-        totals += [f"sum(sum_{name}) AS sum_{name}", f"sum(sum_{name}) / sum(count_{name}) AS mean_{name}"]
     keyed = listings.dropna(subset=list(keys)) if keys else listings
+    return keyed.groupBy(*keys, "price").agg(*map(F.expr, subtotals))
+
+
+def statistics_of_counts(counts: DataFrame, keys: Sequence[str], measures: Sequence[str] = ()) -> DataFrame:
+    """The :func:`price_statistics` that follow from :func:`price_counts`."""
+    totals = ["coalesce(sum(listing_count), 0) AS listing_count", "coalesce(sum(weight), 0) AS price_count"]
+    for name in measures:
+        totals += [f"sum(sum_{name}) AS sum_{name}", f"sum(sum_{name}) / sum(count_{name}) AS mean_{name}"]
     return (
-        ladder(keyed, keys, "price", subtotals=[F.expr(subtotal) for subtotal in subtotals])
+        ladder_of_counts(counts, keys, "price")
         .groupBy(*keys)
         .agg(
             *map(F.expr, totals),

@@ -1,11 +1,14 @@
 """The building blocks against pandas, and their behaviour when one key is hot."""
 
+from itertools import pairwise
+
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from staylens.distributed import ordering
+from staylens.distributed.components import connected_components
 from staylens.distributed.correlation import pairwise_correlations
 from staylens.distributed.joins import MAX_BROADCAST_BYTES, attach, attach_salted, broadcast_if_small
 from staylens.distributed.quantiles import quantiles
@@ -64,12 +67,9 @@ def test_row_numbers_and_previous_values_cross_bands(rows, values, as_on_a_clust
     assert_rows(ordering.with_previous(rows, ["key"], band, ["id"], "price"), records(shifted))
 
 
-def test_a_large_input_is_sorted_in_bands(spark):
-    def plan(size: int) -> str:
-        return physical_plan(ordering.ladder(spark.range(size), [], "id"))
-
-    assert "_band" in plan(10**9)
-    assert "_band" not in plan(1000)
+@pytest.mark.parametrize("size", [1000, 10**9])
+def test_any_input_is_sorted_in_bands(spark, size):
+    assert "_band" in physical_plan(ordering.ladder(spark.range(size), [], "id"))
 
 
 def test_equal_means_are_equal_to_the_last_bit(table):
@@ -108,6 +108,22 @@ def test_salting_evens_out_tasks_without_adaptive_execution(spark, as_on_a_clust
     assert rows_per_task.max() < 1.5 * rows_per_task.mean()
 
 
+def test_a_hot_key_is_spread_even_if_its_rows_are_alike(spark, as_on_a_cluster):
+    alike = spark.range(6000, numPartitions=24).selectExpr("id div 5900 AS key", "id div 6000 AS date")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        joined = attach_salted(alike, spark.range(2).selectExpr("id AS key", "-id AS fact"), "key", spread_by="date")
+        assert joined.withColumn("task", F.spark_partition_id()).toPandas().task.value_counts().max() < 2000
+
+
+def test_components_need_only_a_few_edges_in_memory(spark, table):
+    chains = np.split(np.random.default_rng(3).permutation(400), [150])
+    edges = [pair for chain in chains for pair in pairwise(chain.tolist())] + [(900, node) for node in range(500, 600)]
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "20"}):
+        found = connected_components(table("a bigint, b bigint", [*edges, (-1, -1)]), edges_in_memory=40)
+    groups = [*chains, [*range(500, 600), 900], [-1]]
+    assert_rows(found, [(node, min(group)) for group in groups for node in group])
+
+
 @pytest.mark.parametrize("kind", ["int", "double"])
 def test_attach_matches_keys_of_different_types(table, kind):
     facts = table("key bigint, fact string", [(1, "one")])

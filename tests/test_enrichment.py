@@ -8,7 +8,7 @@ from staylens.operators import cleaning, enrichment
 from staylens.operators.enrichment import DERIVED_COLUMNS
 from staylens.operators.reviews import review_activity
 from staylens.queries import preparation
-from tests.support import assert_rows, physical_plan, tuples
+from tests.support import assert_rows, physical_plan, recorded_plans, settings, tuples
 
 PRICES = "id bigint, neighbourhood string, price double"
 
@@ -119,3 +119,9 @@ def test_review_frequency_needs_dates(table):
     days = [date(2024, 1, 1), date(2024, 2, 1), date(2024, 3, 31)]
     reviews = table("listing_id bigint, id bigint, date date", [*[(1, 1, day) for day in days], (2, 2, None)])
     assert_rows(review_activity(reviews), [(1, 3, days[0], days[2], 3, 1), (2, 1, None, None, None, None)])
+
+
+def test_enrichment_scans_the_listings_twice(spark, sample, as_on_a_cluster):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}), recorded_plans() as plans:
+        preparation.enrich_listings(spark, sample).toArrow()
+    assert "".join(plans).count("listings.parquet") == 2

@@ -110,6 +110,14 @@ def test_competitive_position_and_advice(table, listings):
     assert_rows(advised, [probe + answer for probe, answer in answers.items()], tolerance=1e-6)
 
 
+def test_patterns_run_in_linear_time_or_match_nothing(table, listings):
+    comparables = {"(((.*)*)*)*z": 0, "(((.*)*)*)*ROOM": 2, r"^\w+ home": 3, "": 5, "home(?=/)": 0, r"(o)\1": 0}
+    probes = table(PROBES, [(100, None, pattern) for pattern in comparables])
+    assert_rows(
+        pricing.competitive_position(probes, listings).select("room_type", "comparable_count"), comparables.items()
+    )
+
+
 def test_advice_rounds_halves_to_even(table):
     rows = [(100, 150.5, 25), (302, 150.5, 76)]
     positions = table("price double, market_median double, price_percentile double", rows)
