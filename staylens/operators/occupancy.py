@@ -6,7 +6,7 @@ very many rows costs no more than any other after the first aggregate.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylens.functions.dates import month_start
@@ -91,33 +91,70 @@ def rolling_occupancy(listings: DataFrame, calendar: DataFrame, spans: Sequence[
 
 
 def booked_stretches(calendar: DataFrame) -> DataFrame:
-    """Each listing's longest runs of booked nights, with the gap since its previous run.
+    """Each listing's longest runs of booked nights, with the gap since its previous run."""
+    return _runs(night_masks(calendar.where(~F.col("available"))), F.col("booked")).drop("between_bookings")
+
+
+def unsellable_gaps(listings: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Per listing: the runs of open nights between two bookings that are too short for its minimum stay.
+
+    No guest can book them, so they cap occupancy. A gap counts only if every date in it was seen
+    open; one with a missing date or an unreadable flag says nothing. ``gap_value`` prices the gaps
+    at the listed rate.
+    """
+    nights = F.col("nights")
+    return (
+        _runs(night_masks(calendar), F.expr("known & ~booked"))
+        .where("between_bookings")
+        .join(listings, F.col("listing_id") == F.col("id"))
+        .where(nights < F.col("minimum_nights"))
+        .groupBy("id", "minimum_nights")
+        .agg(
+            F.count("*").alias("gaps"),
+            F.sum(nights).alias("gap_nights"),
+            F.sum(nights * F.col("price")).alias("gap_value"),
+        )
+    )
+
+
+def _runs(masks: DataFrame, marked: Column) -> DataFrame:
+    """Each listing's longest runs of ``marked`` nights, and whether they lie ``between_bookings``.
 
     Only the nights at which a run starts or ends are unpacked from the masks.
     """
     by_block = Window.partitionBy("listing_id").orderBy("block")
-    booked = F.col("booked")
 
-    def adjacent_block(step: int):
-        return F.coalesce(F.max(booked).over(by_block.rangeBetween(step, step)), F.lit(0))
+    def adjacent_block(mask: Column, step: int) -> Column:
+        return F.coalesce(F.max(mask).over(by_block.rangeBetween(step, step)), F.lit(0))
+
+    def night_before(mask: Column) -> Column:
+        return F.shiftleft(mask, 1).bitwiseOR(F.shiftrightunsigned(adjacent_block(mask, -1), 63))
+
+    def night_after(mask: Column) -> Column:
+        return F.shiftrightunsigned(mask, 1).bitwiseOR(F.shiftleft(adjacent_block(mask, 1), 63))
+
+    edges = masks.withColumns(
+        {
+            "starts": marked.bitwiseAND(F.bitwise_not(night_before(marked))),
+            "ends": marked.bitwiseAND(F.bitwise_not(night_after(marked))),
+            "follows_booking": night_before(F.col("booked")),
+            "precedes_booking": night_after(F.col("booked")),
+        }
+    ).withColumn("edges", F.col("starts").bitwiseOR(F.col("ends")))
+    by_date = Window.partitionBy("listing_id").orderBy("date")
 
-    night_before = F.shiftleft(booked, 1).bitwiseOR(F.shiftrightunsigned(adjacent_block(-1), 63))
-    night_after = F.shiftrightunsigned(booked, 1).bitwiseOR(F.shiftleft(adjacent_block(1), 63))
-    edges = (
-        night_masks(calendar.where(~F.col("available")))
+    def at_last_night(value: Column) -> Column:
+        return F.when(is_set("ends"), value).otherwise(F.lead(value).over(by_date))
+
+    return (
+        FLAG_BLOCKS.unpack(edges, "edges")
         .withColumns(
             {
-                "starts": booked.bitwiseAND(F.bitwise_not(night_before)),
-                "ends": booked.bitwiseAND(F.bitwise_not(night_after)),
+                "last_night": at_last_night(F.col("date")),
+                "previous_end": F.lag("date").over(by_date),
+                "between_bookings": is_set("follows_booking") & at_last_night(is_set("precedes_booking")),
             }
         )
-        .withColumn("edges", F.col("starts").bitwiseOR(F.col("ends")))
-    )
-    by_date = Window.partitionBy("listing_id").orderBy("date")
-    last_night = F.when(is_set("ends"), F.col("date")).otherwise(F.lead("date").over(by_date))
-    return (
-        FLAG_BLOCKS.unpack(edges, "edges")
-        .withColumns({"last_night": last_night, "previous_end": F.lag("date").over(by_date)})
         .where(is_set("starts"))
         .select(
             "listing_id",
@@ -125,20 +162,6 @@ def booked_stretches(calendar: DataFrame) -> DataFrame:
             "last_night",
             (F.datediff("last_night", "date") + 1).alias("nights"),
             (F.datediff("date", "previous_end") - 1).alias("days_since_previous"),
+            "between_bookings",
         )
     )
-
-
-def unsellable_gaps(listings: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Per listing: the gaps between bookings that are too short for its minimum stay.
-
-    No guest can book them, so they cap occupancy. ``gap_value`` prices them at the listed rate.
-    """
-    gap = F.col("days_since_previous")
-    return (
-        booked_stretches(calendar)
-        .join(listings, F.col("listing_id") == F.col("id"))
-        .where(gap < F.col("minimum_nights"))
-        .groupBy("id", "minimum_nights")
-        .agg(F.count("*").alias("gaps"), F.sum(gap).alias("gap_nights"), F.sum(gap * F.col("price")).alias("gap_value"))
-    )
