@@ -26,11 +26,6 @@ def is_weekend_night(date: Column) -> Column:
     return F.weekday(date).isin(_FRIDAY, _SATURDAY)
 
 
-def days_between(earlier: Column, later: Column) -> Column:
-    """The time from one instant to another, in days and their fractions."""
-    return (F.unix_seconds(later) - F.unix_seconds(earlier)) / _SECONDS_PER_DAY
-
-
 def utc_date(instant: Column) -> Column:
     """The day of an instant in UTC."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / _SECONDS_PER_DAY).cast("int"))

@@ -1,186 +1,225 @@
 """Learn how bookings respond to price, and find the price with the highest expected revenue.
 
-A night that is seen open, and seen again later, was on sale at a known price for a known time and
-either got booked or did not. A Poisson regression on these spells gives the daily chance of a
-booking from the season, the weekday and the price relative to the listing's *fair price*, which is
-what its features and location predict. A listing's own ``appeal`` scales that chance.
+An *offer* is a past night that was on sale at one price and got booked or not. The log odds of a
+booking are a curve in the price, relative to the listing's usual one, plus terms for the lead time,
+the season and the weekend, plus the listing's own ``appeal``. Appeals and the curve are fitted
+together, so a listing that is both dear and popular is not mistaken for guests who like high prices.
 
-The response is observed, not tested by experiment, so advice stays close to the current price
-and does not push it beyond the relative prices that were commonly seen.
+Prices are changed only if they help to predict held-out offers, and only within the range of
+relative prices that hosts have really tried.
 """
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staylens.distributed.joins import attach, lookup_table
-from staylens.functions.dates import annual_wave, days_between, is_weekend_night, month_start
-from staylens.functions.measures import positive
-from staylens.models.fitting import linear_sum
-from staylens.models.prediction import DEFAULT_PRICE, PriceModel
-from staylens.operators.sightings import NIGHT, RECENCY, first_night_sightings, night_sightings, with_previous_sighting
-from staylens.scratch import checkpoint, checkpoint_and_measure
+from staylens.distributed.joins import attach_salted, hot_keys, with_constants
+from staylens.functions.dates import annual_wave, is_weekend_night, utc_date
+from staylens.functions.measures import clipped, positive
+from staylens.models.fitting import HOLD_OUT_ONE_IN, linear_sum
+from staylens.operators.sightings import NIGHT, RECENCY, first_night_sightings, night_sightings
+from staylens.scratch import store_and_measure, stored_copy
 from staylens.sources.keyed_table import latest_per_key
 
 log = logging.getLogger(__name__)
 
-_MAX_RELATIVE_PRICE = 4.0
-_PRICE_CELLS_PER_UNIT = 20
-_PRIOR_BOOKINGS = 2.0
+# What a recommendation rests on.
+OPTIMUM = "optimum"
+EDGE_OF_RANGE = "edge of the prices tried"
+NO_RESPONSE = "no price response found"
+NO_PRICE = "no price known"
 
+_PRICE_TERMS = ("markup", "markup_squared")
+_OTHER_TERMS = ("constant", "log_lead", "lead_unknown", "season_sin", "season_cos", "weekend")
+_APPEAL_PENALTY = 1.0
+_TERM_PENALTY = 0.1
+_MAX_STEPS = 12
+_CONVERGED = 0.02
+# The share of offers at either end of the relative prices that is put down to typing errors.
+_STRAY_SHARE = 0.005
+_MIN_STANDARD_ERRORS = 2.0
+_LOG_ODDS_GRID = np.linspace(-8, 8, 321)
 
-@dataclass(frozen=True)
-class BookingRate:
-    """The logarithm of bookings per day on sale, as a linear function.
 
-    Nineteen spells in twenty had a relative price up to ``highest_usual_price``.
-    """
+@dataclass(frozen=True)
+class BookingModel:
+    """The ``effects`` of the terms on the log odds of a booking, and each ``listing_id``'s ``appeal``."""
 
-    intercept: float
-    price_effect: float
-    timing_effects: dict[str, float]
-    highest_usual_price: float
+    effects: dict[str, float]
+    appeals: DataFrame
 
     @classmethod
-    def fit(cls, spells: DataFrame) -> "BookingRate | None":
-        """Fit to spells pooled by price, month and weekend; None if no spell ended in a booking."""
-        timing = list(_timing())
-        price_cell = F.rint(F.col("relative_price") * _PRICE_CELLS_PER_UNIT) / _PRICE_CELLS_PER_UNIT
-        cells, found = checkpoint_and_measure(
-            spells.groupBy(price_cell.alias("relative_price"), *timing).agg(
-                F.count("*").alias("spells"),
-                F.sum("booked").alias("label"),
-                F.log(F.sum("days_on_sale")).alias("log_days"),
-            ),
-            bookings=F.sum("label"),
-            highest_usual_price=F.percentile("relative_price", 0.95, F.col("spells")),
-        )
-        if not found["bookings"]:
-            return None
-        examples = VectorAssembler(inputCols=["relative_price", *timing], outputCol="features").transform(cells)
-        fit = GeneralizedLinearRegression(family="poisson", offsetCol="log_days", regParam=1e-4, tol=1e-4).fit(examples)
-        price_effect, *others = fit.coefficients.toArray().tolist()
-        return cls(fit.intercept, price_effect, dict(zip(timing, others, strict=True)), found["highest_usual_price"])
-
-    def per_day(self, relative_price: Column) -> Column:
-        """Expected bookings per day for rows that have the timing columns."""
-        return F.exp(self.intercept + self.price_effect * relative_price + linear_sum(self.timing_effects))
-
-
-def best_nightly_price(
-    listings: DataFrame,
-    calendar: DataFrame,
-    updates: DataFrame,
-    days_on_sale: int = 90,
-    max_change: float = 0.25,
-    steps: int = 5,
-) -> DataFrame:
-    """For every night that is currently open, the price with the highest expected revenue.
-
-    Prices up to ``max_change`` above and below the current one are tried, in ``steps`` steps each
-    way, for a night that stays on sale for ``days_on_sale`` days. The current price is kept
-    unless the data show that dearer nights are booked less. ``at_limit`` marks advice that would
-    have gone a step further if that were allowed.
+    def fit(cls, offers: DataFrame, terms: Sequence[str], hot: DataFrame) -> "BookingModel":
+        """Penalised logistic regression by Newton's method, with one pass over the offers per step.
+
+        Each appeal occurs in one listing's offers only, so it can be eliminated from that listing's
+        sums. What remains to be collected is one small system of equations for the effects.
+        """
+        upper = np.triu_indices(len(terms))
+        pairs = list(zip(*upper, strict=True))
+        sums = [f"sum(error) - {_APPEAL_PENALTY}D * max(appeal) AS g", f"sum(weight) + {_APPEAL_PENALTY}D AS h"]
+        sums += [f"sum(error * {term}) AS g{i}" for i, term in enumerate(terms)]
+        sums += [f"sum(weight * {term}) AS h{i}" for i, term in enumerate(terms)]
+        sums += [f"sum(weight * {terms[i]} * {terms[j]}) AS h{i}_{j}" for i, j in pairs]
+        reduced = [f"g{i} - h{i} * g / h" for i in range(len(terms))]
+        reduced += [f"h{i}_{j} - h{i} * h{j} / h" for i, j in pairs]
+        totals = F.expr(f"array({', '.join(f'coalesce(sum({cell}), 0)' for cell in reduced)})")
+
+        model = cls(dict.fromkeys(terms, 0.0), offers.selectExpr("listing_id", "0D AS appeal").limit(0))
+        for _ in range(_MAX_STEPS):
+            residuals = model.with_chance(offers, hot).selectExpr(
+                "*", "int(booked) - chance AS error", "chance * (1 - chance) AS weight"
+            )
+            listings, found = store_and_measure(
+                residuals.groupBy("listing_id").agg(F.max("appeal").alias("appeal"), *map(F.expr, sums)), totals=totals
+            )
+            effects, curvature = np.array(list(model.effects.values())), np.zeros((len(terms), len(terms)))
+            curvature[upper] = curvature.T[upper] = found["totals"][len(terms) :]
+            slope = found["totals"][: len(terms)] - _TERM_PENALTY * effects
+            step = np.linalg.solve(curvature + _TERM_PENALTY * np.eye(len(terms)), slope)
+            explained = linear_sum({f"h{i}": value for i, value in enumerate(step.tolist())})
+            own_step = (F.col("g") - explained) / F.col("h")
+            appeals = listings.select("listing_id", (F.col("appeal") + own_step).alias("appeal"))
+            model = cls(dict(zip(terms, (effects + step).tolist(), strict=True)), appeals)
+            if np.abs(step).max() < _CONVERGED:
+                break
+        return model
+
+    def with_chance(self, offers: DataFrame, hot: DataFrame) -> DataFrame:
+        """Add the listing's ``appeal``, 0 if it is unknown, and the ``chance`` of a booking."""
+        joined = attach_salted(offers, self.appeals, "listing_id", spread_by="date", hot=hot).fillna(0, ["appeal"])
+        return joined.withColumn("chance", _logistic(F.col("appeal") + linear_sum(self.effects)))
+
+
+def best_nightly_price(listings: DataFrame, calendar: DataFrame, updates: DataFrame, offers: DataFrame) -> DataFrame:
+    """For every night that is currently open, of known listings or not, the price that earns most.
+
+    ``basis`` says what ``recommended_price`` is: the ``optimum``, the ``edge of the prices tried``,
+    or the current price because ``no price response found`` or ``no price known``. ``expected_gain``
+    is null where the current price lies outside the range tried. Every row also has the mean
+    ``held_out_deviance`` of the model on a fifth of the offers, and that of a model without price.
     """
-    fair_prices = checkpoint(_fair_prices(listings))
-    spells = checkpoint(_spells(updates, fair_prices))
-    rate = BookingRate.fit(spells)
-    log.info("Booking rate: %s", rate)
-    if rate is None:
-        demand, bookings, price_effect = fair_prices, F.lit(None).cast("double"), 0.0
-    else:
-        demand = fair_prices.join(_appeal(spells, rate), "listing_id", "left").fillna(1, ["appeal"])
-        bookings = days_on_sale * F.col("appeal") * rate.per_day(F.col("relative_price"))
-        price_effect = min(rate.price_effect, 0.0)
-
+    offers, hot, tried = _examples(offers)
+    is_held_out = F.pmod(F.xxhash64("offer_id"), HOLD_OUT_ONE_IN) == 0
+    with_price = BookingModel.fit(offers.where(~is_held_out), _OTHER_TERMS + _PRICE_TERMS, hot)
+    without_price = BookingModel.fit(offers.where(~is_held_out), _OTHER_TERMS, hot)
+    deviance, plain_deviance, is_better = _compare(offers.where(is_held_out), with_price, without_price, hot)
+    responds = is_better and with_price.effects["markup"] < 0
+    log.info("Held-out deviance %s, and %s without price; effects: %s", deviance, plain_deviance, with_price.effects)
+
+    model = with_price if responds else without_price
+    usual_prices = offers.groupBy("listing_id").agg(F.max("usual_price").alias("usual_price"))
+    listed_prices = listings.select(F.col("id").alias("listing_id"), positive(F.col("price")).alias("listed_price"))
+    facts = usual_prices.join(model.appeals, "listing_id", "left").join(listed_prices, "listing_id", "full")
     nights = (
-        attach(_open_nights(calendar, updates), lookup_table(demand), ["listing_id"], "inner")
-        .withColumn("current_price", F.coalesce(positive(F.col("price")), "listed_price", "fair_price"))
-        .withColumns({"relative_price": _relative(F.col("current_price")), **_timing()})
-        .withColumns({"bookings": bookings, "response": price_effect * F.col("relative_price")})
-        .withColumn("change", _best_change(rate, max_change, steps) if price_effect else F.lit(0.0))
+        attach_salted(_open_nights(calendar, updates), facts, "listing_id", "date", hot=hot)
+        .withColumn("current_price", F.coalesce(positive(F.col("price")), "listed_price", "usual_price"))
+        .withColumns({"usual_price": F.coalesce("usual_price", "listed_price", "current_price"), **_other_terms()})
+        .fillna(0, ["appeal"])
     )
-    change, step = F.col("change"), max_change / steps
-    revenue = _revenue(change)
-    return nights.select(
-        *NIGHT,
-        "current_price",
-        (F.col("current_price") * (1 + change)).alias("recommended_price"),
-        _chance(change).alias("booking_probability"),
-        revenue.alias("expected_revenue"),
-        (revenue - _revenue(0)).alias("expected_gain"),
-        (_revenue(change + F.when(change < 0, -step).otherwise(step)) > revenue).alias("at_limit"),
+    return _advised(nights, model.effects, tried).withColumns(
+        {
+            "held_out_deviance": F.lit(deviance).cast("double"),
+            "deviance_without_price": F.lit(plain_deviance).cast("double"),
+        }
     )
 
 
-def _best_change(rate: BookingRate, max_change: float, steps: int) -> Column:
-    candidates = []
-    for step in range(-steps, steps + 1):
-        change = step * max_change / steps
-        revenue = _revenue(change)
-        if step > 0:
-            revenue = F.when(F.col("relative_price") * (1 + change) <= rate.highest_usual_price, revenue)
-        candidates.append(F.struct(revenue.alias("revenue"), F.lit(change).alias("change")))
-    return F.array_max(F.array(*candidates))["change"]
-
-
-def _chance(change: Column | float) -> Column:
-    """The chance that a night is booked if its price changes by this share."""
-    return 1 - F.exp(-F.col("bookings") * F.exp(F.col("response") * change))
-
-
-def _revenue(change: Column | float) -> Column:
-    return F.col("current_price") * (1 + change) * _chance(change)
-
+def _examples(offers: DataFrame) -> tuple[DataFrame, DataFrame, list[float]]:
+    """The usable offers with their terms, the listings that have very many, and the range of markups tried.
 
-def _relative(price: Column) -> Column:
-    return F.least(price / F.col("fair_price"), F.lit(_MAX_RELATIVE_PRICE))
-
-
-def _timing() -> dict[str, Column]:
-    weekend = is_weekend_night(F.col("date")).cast("double")
-    return {**annual_wave(month_start(F.col("date"))), "weekend": weekend}
-
-
-def _fair_prices(listings: DataFrame) -> DataFrame:
-    model = PriceModel.fit(listings)
-    scored = model.predict(listings) if model else listings.withColumn("predicted_price", F.lit(DEFAULT_PRICE))
-    return scored.select(
-        F.col("id").alias("listing_id"),
-        positive(F.col("price")).alias("listed_price"),
-        F.col("predicted_price").alias("fair_price"),
+    A ``markup`` is the logarithm of the price over the listing's ``usual_price``, its geometric mean.
+    """
+    offers, _ = stored_copy(offers.where(F.col("booked").isNotNull() & (F.col("price") > 0)).distinct())
+    hot = hot_keys(offers, "listing_id")
+    usual = offers.groupBy("listing_id").agg(F.exp(F.avg(F.log("price"))).alias("usual_price"))
+    described = attach_salted(offers, usual, "listing_id", spread_by="offer_id", hot=hot).withColumns(
+        {"markup": F.log(F.col("price") / F.col("usual_price")), **_other_terms()}
     )
-
-
-def _spells(updates: DataFrame, fair_prices: DataFrame) -> DataFrame:
-    """The time between an open, priced sighting and the next. A booking is placed at its middle."""
-    sightings = night_sightings(updates.where(F.col("available").isNotNull())).distinct()
-    booked = (~F.col("available")).cast("int")
-    days = days_between(F.col("previous.scraped_at"), F.col("scraped_at"))
-    spells = with_previous_sighting(sightings).where(
-        F.col("previous.available") & (F.col("previous.price") > 0) & (days > 0)
+    described, found = store_and_measure(
+        described, tried=F.percentile_approx("markup", [_STRAY_SHARE, 1 - _STRAY_SHARE])
     )
-    return attach(spells, fair_prices, ["listing_id"], "inner").select(
-        "listing_id",
-        booked.alias("booked"),
-        (days / (1 + booked)).alias("days_on_sale"),
-        _relative(F.col("previous.price")).alias("relative_price"),
-        *[value.alias(name) for name, value in _timing().items()],
+    tried = found["tried"] or [0.0, 0.0]
+    markup = clipped(F.col("markup"), *tried)
+    return described.withColumns({"markup": markup, "markup_squared": markup * markup}), hot, tried
+
+
+def _other_terms() -> dict[str, Column]:
+    lead = F.when(F.col("lead_days") >= 0, F.col("lead_days"))
+    return {
+        "constant": F.lit(1.0),
+        "log_lead": F.coalesce(F.log1p(lead), F.lit(0.0)),
+        "lead_unknown": lead.isNull().cast("double"),
+        "weekend": is_weekend_night(F.col("date")).cast("double"),
+        **annual_wave(F.col("date")),
+    }
+
+
+def _compare(held_out: DataFrame, model: BookingModel, rival: BookingModel, hot: DataFrame) -> tuple:
+    """Both models' mean deviance, and whether the first is lower by more than chance would explain."""
+    deviance = -2 * F.log(F.when(F.col("booked"), F.col("chance")).otherwise(1 - F.col("chance")))
+    for name, fitted in (("own", model), ("rival", rival)):
+        held_out = fitted.with_chance(held_out, hot).withColumn(name, deviance).drop("appeal", "chance")
+    is_better = f"avg(rival - own) > {_MIN_STANDARD_ERRORS} * stddev(rival - own) / sqrt(greatest(count(*), 1)) + 1e-9"
+    return held_out.selectExpr("avg(own)", "avg(rival)", is_better).first()
+
+
+def _advised(nights: DataFrame, effects: dict[str, float], tried: list[float]) -> DataFrame:
+    """The best markup depends on a night's log odds at the usual price alone, so it is looked up in a table."""
+    slope, bend = (effects.get(term, 0.0) for term in _PRICE_TERMS)
+    markups = np.linspace(*tried, 401)
+    revenues = np.exp(markups - np.logaddexp(0, -(_LOG_ODDS_GRID[:, None] + slope * markups + bend * markups**2)))
+    best = F.expr(f"array({', '.join(f'{markup!r}D' for markup in markups[revenues.argmax(axis=1)].tolist())})")
+    lowest, spacing = float(_LOG_ODDS_GRID[0]), float(_LOG_ODDS_GRID[1] - _LOG_ODDS_GRID[0])
+    place = clipped(F.rint((F.col("log_odds") - lowest) / spacing), 0, len(_LOG_ODDS_GRID) - 1).cast("int")
+
+    def markup_of(price: str) -> Column:
+        return F.log(F.col(price) / F.col("usual_price"))
+
+    def chance(price: str) -> Column:
+        return _logistic(F.col("log_odds") + markup_of(price) * (slope + bend * markup_of(price)))
+
+    def revenue(price: str) -> Column:
+        return F.col(price) * chance(price)
+
+    responds, was_tried = F.lit("markup" in effects), markup_of("current_price").between(*tried)
+    stays = ~responds | (was_tried & (revenue("current_price") >= revenue("best_price")))
+    gain = revenue("recommended_price") - revenue("current_price")
+    basis = (
+        F.when(F.col("current_price").isNull(), NO_PRICE)
+        .when(~responds, NO_RESPONSE)
+        .when(F.col("best_markup").isin(tried), EDGE_OF_RANGE)
+        .otherwise(OPTIMUM)
+    )
+    return (
+        nights.withColumn("log_odds", F.col("appeal") + linear_sum({term: effects[term] for term in _OTHER_TERMS}))
+        .withColumn("best_markup", best[place])
+        .withColumn("best_price", F.col("usual_price") * F.exp("best_markup"))
+        .withColumn("recommended_price", F.when(stays, F.col("current_price")).otherwise(F.col("best_price")))
+        .select(
+            *NIGHT,
+            "current_price",
+            "recommended_price",
+            chance("recommended_price").alias("booking_probability"),
+            revenue("recommended_price").alias("expected_revenue"),
+            F.when(was_tried | ~responds, gain).alias("expected_gain"),
+            basis.alias("basis"),
+        )
     )
 
 
-def _appeal(spells: DataFrame, rate: BookingRate) -> DataFrame:
-    """Each listing's bookings as a multiple of those expected, drawn toward 1 while they are few."""
-    expected = F.sum(F.col("days_on_sale") * rate.per_day(F.col("relative_price")))
-    appeal = (F.sum("booked") + _PRIOR_BOOKINGS) / (expected + _PRIOR_BOOKINGS)
-    return spells.groupBy("listing_id").agg(appeal.alias("appeal"))
+def _logistic(log_odds: Column) -> Column:
+    return 1 / (1 + F.exp(-log_odds))
 
 
 def _open_nights(calendar: DataFrame, updates: DataFrame) -> DataFrame:
+    """The nights last seen open. ``lead_days`` count from that sighting, or from the calendar's first date."""
     latest = latest_per_key(night_sightings(updates), NIGHT, RECENCY)
     unchanged = first_night_sightings(calendar).join(latest, list(NIGHT), "left_anti")
-    return unchanged.unionByName(latest).where("available").select(*NIGHT, "price")
+    nights = with_constants(unchanged.unionByName(latest), calendar.agg(F.min("date").alias("first_date")))
+    lead_days = F.datediff("date", F.coalesce(utc_date(F.col("scraped_at")), "first_date")).alias("lead_days")
+    return nights.where("available").select(*NIGHT, "price", lead_days)

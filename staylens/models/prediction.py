@@ -5,9 +5,10 @@ in. Areas are too many to be features, so their premiums are tables of shrunken
 fitted one after another from the widest area to the narrowest and joined for scoring.
 """
 
+import json
 import logging
 import uuid
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, field
 from functools import reduce
 
 from pyspark.ml.feature import HashingTF, VectorAssembler
@@ -15,7 +16,7 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from staylens.distributed.joins import attach, lookup_table, with_constants
+from staylens.distributed.joins import attach_salted, hot_keys, lookup_table, with_constants
 from staylens.functions.measures import clipped, positive
 from staylens.functions.text import amenity_list
 from staylens.models.fitting import shrunken_mean, split_label
@@ -47,44 +48,59 @@ FEATURE_COLUMNS = (*COUNT_LIMITS, *SCORE_LIMITS, *CATEGORIES, *AREAS, "amenities
 DEFAULT_PRICE = 100.0
 
 _PRICE_RANGE = (0.01, 1e12)
-_TRAIT_SLOTS = 256
 _PRIOR_LISTINGS = {"market": 5, "neighbourhood": 2, "neighbourhood_cleansed": 20}
 _MODEL_TABLE = "price_model"
 
 
+@dataclass(frozen=True)
+class FeatureEncoding:
+    """How a listing becomes numbers.
+
+    A count or score above its limit is read as that limit, so that a typing error cannot dominate
+    the fit. Categories and amenities are hashed into ``trait_slots`` features; give a market with
+    many hundreds of amenities more, up to 4,000, so that fewer of them share a slot.
+    """
+
+    count_limits: dict[str, float] = field(default_factory=COUNT_LIMITS.copy)
+    score_limits: dict[str, float] = field(default_factory=SCORE_LIMITS.copy)
+    trait_slots: int = 256
+
+
 @dataclass(frozen=True)
 class PriceModel:
     """A fitted regression, and for each kind of area a table of its areas' ``premium``."""
 
     regression: LinearRegressionModel
     premiums: dict[str, DataFrame]
+    encoding: FeatureEncoding
 
     @classmethod
-    def fit(cls, listings: DataFrame) -> "PriceModel | None":
+    def fit(cls, listings: DataFrame, encoding: FeatureEncoding = FeatureEncoding()) -> "PriceModel | None":
         """Learn from the listings priced above 0; None if there are none."""
-        priced = _with_features(drop_unpriced(listings))
+        priced = _with_features(drop_unpriced(listings), encoding)
         examples, found = checkpoint_and_measure(
             priced.select("features", F.log1p("price").alias("label"), *AREAS), listings=F.count("*")
         )
         if not found["listings"]:
             return None
         regression = LinearRegression(regParam=0.02, solver="normal").fit(examples)
-        residuals = regression.transform(examples).selectExpr("label - prediction AS residual", *AREAS)
+        residuals = regression.transform(examples).selectExpr("label", "label - prediction AS residual", *AREAS)
         premiums = {}
         for area in AREAS:
             premium = shrunken_mean("residual", _PRIOR_LISTINGS[area]).alias("premium")
             premiums[area] = lookup_table(residuals.groupBy(area).agg(premium))
-            residuals = attach(residuals, premiums[area], [area]).selectExpr(
-                "residual - coalesce(premium, 0) AS residual", *AREAS
-            )
-        return cls(regression, premiums)
+            residuals = attach_salted(residuals, premiums[area], area, "label", hot=hot_keys(examples, area))
+            residuals = residuals.withColumn("residual", F.expr("residual - coalesce(premium, 0)")).drop("premium")
+        return cls(regression, premiums, encoding)
 
     def predict(self, listings: DataFrame) -> DataFrame:
         """Add ``predicted_price``. Missing features and unseen categories or areas are allowed."""
-        scored = self.regression.transform(_with_features(listings))
+        described = _with_features(listings, self.encoding)
+        scored = self.regression.transform(described).select(*dict.fromkeys([*listings.columns, *AREAS]), "prediction")
         for area, premiums in self.premiums.items():
             adjusted = F.col("prediction") + F.coalesce("premium", F.lit(0.0))
-            scored = attach(scored, premiums, [area]).withColumn("prediction", adjusted).drop("premium")
+            scored = attach_salted(scored, premiums, area, listings.columns[0], hot=hot_keys(described, area))
+            scored = scored.withColumn("prediction", adjusted).drop("premium")
         price = clipped(F.expm1("prediction"), *_PRICE_RANGE)
         return scored.select(*listings.columns, price.alias("predicted_price"))
 
@@ -96,7 +112,8 @@ class PriceModel:
             table.toDF("name", "premium").withColumn("area", F.lit(area)) for area, table in self.premiums.items()
         ]
         store.write_table(version, reduce(DataFrame.unionByName, premiums), allow_empty=True)
-        store.write_table(_MODEL_TABLE, small_table(store.spark, [(version,)], "version string"))
+        saved = [(version, json.dumps(asdict(self.encoding)))]
+        store.write_table(_MODEL_TABLE, small_table(store.spark, saved, "version string, encoding string"))
 
     @classmethod
     def load(cls, store: TableStore) -> "PriceModel":
@@ -107,17 +124,19 @@ class PriceModel:
         regression = LinearRegressionModel.load(f"{store.root}/{saved.version}/regression")
         stored = store.read_table(saved.version)
         premiums = {area: stored.where(F.col("area") == area).drop("area").toDF(area, "premium") for area in AREAS}
-        return cls(regression, premiums)
+        return cls(regression, premiums, FeatureEncoding(**json.loads(saved.encoding)))
 
 
-def price_prediction(listings: DataFrame, store: TableStore) -> DataFrame:
+def price_prediction(
+    listings: DataFrame, store: TableStore, encoding: FeatureEncoding = FeatureEncoding()
+) -> DataFrame:
     """Train on four fifths of the priced listings, save the model, and score every listing.
 
     The error on the held-out fifth is logged.
     """
     labelled = listings.withColumn("price", positive(F.col("price")))
     labelled = labelled.withColumn("split", split_label(F.col("price"), "unpriced"))
-    model = PriceModel.fit(labelled.where(F.col("split") == "train"))
+    model = PriceModel.fit(labelled.where(F.col("split") == "train"), encoding)
     if model is None:
         log.warning("No priced listings to learn from; suggesting %.0f for all.", DEFAULT_PRICE)
         return labelled.select("id", "split", "price", F.lit(DEFAULT_PRICE).alias("predicted_price"))
@@ -141,17 +160,17 @@ def prediction_error(predictions: DataFrame) -> Row:
     )
 
 
-def _with_features(listings: DataFrame) -> DataFrame:
-    limits = COUNT_LIMITS | SCORE_LIMITS
+def _with_features(listings: DataFrame, encoding: FeatureEncoding) -> DataFrame:
+    limits = encoding.count_limits | encoding.score_limits
     listings = with_missing_as_null(
         listings, **dict.fromkeys(limits, "double"), **dict.fromkeys((*CATEGORIES, *AREAS, "amenities"), "string")
     )
-    numbers = {f"_{name}": F.log1p(clipped(F.col(name), 0, limit)) for name, limit in COUNT_LIMITS.items()}
-    numbers |= {f"_{name}": clipped(F.col(name), 0, limit) for name, limit in SCORE_LIMITS.items()}
+    numbers = {f"_{name}": F.log1p(clipped(F.col(name), 0, limit)) for name, limit in encoding.count_limits.items()}
+    numbers |= {f"_{name}": clipped(F.col(name), 0, limit) for name, limit in encoding.score_limits.items()}
     traits = [f"concat('{name}=', lower(trim({name})))" for name in CATEGORIES]
     traits += [f"if({name} IS NULL, 'no {name}', NULL)" for name in limits]
     all_traits = F.concat(F.array_compact(F.array(*map(F.expr, traits))), amenity_list(F.col("amenities")))
-    hashed = HashingTF(inputCol="_traits", outputCol="_slots", numFeatures=_TRAIT_SLOTS).transform(
+    hashed = HashingTF(inputCol="_traits", outputCol="_slots", numFeatures=encoding.trait_slots).transform(
         listings.withColumns({**numbers, "_traits": all_traits})
     )
     return VectorAssembler(inputCols=[*numbers, "_slots"], outputCol="features").transform(hashed)

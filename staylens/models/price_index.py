@@ -6,40 +6,36 @@ leaves one equation per date::
     (diag(listings open on each date) - overlap) @ effects = summed deviations from listing means
 
 where ``overlap[d, e]`` adds up ``1 / nights`` over the listings open on both dates. All of it is a
-sum over listings, so Spark reduces any number of them to a system whose size depends only on the
-number of dates.
+sum over listings, so Spark reduces any number of them, once, to a sparse table of pairs of dates,
+whose size depends only on the dates. The equations are solved on that table.
 """
 
-from collections.abc import Callable
-from functools import partial
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staylens.distributed.tasks import ship_with_tasks, sum_over_batches
+from staylens.distributed.tasks import ship_with_tasks
 from staylens.operators.nights import one_row_per_night
 from staylens.scratch import checkpoint
 from staylens.sources.tables import small_table
 
 ship_with_tasks(__name__)
 
-MAX_MATRIX_DATES = 2048
-
-_LISTINGS_PER_PRODUCT = 1024
+_LISTINGS_PER_PRODUCT = 2048
+_DATES_PER_PRODUCT = 512
 _TOLERANCE = 1e-12
 _SCHEMA = "day int, listing_count bigint, price_index double"
 
 Overlap = Callable[[np.ndarray], np.ndarray]
 
 
-def daily_price_index(calendar: DataFrame, max_matrix_dates: int = MAX_MATRIX_DATES) -> DataFrame:
+def daily_price_index(calendar: DataFrame) -> DataFrame:
     """Per date: the open, priced listings and the index, which is 100 on the earliest date.
 
-    The index is null for a date that no chain of shared listings connects to the earliest. Up to
-    ``max_matrix_dates`` dates the overlap matrix is built in one pass; beyond that it is never
-    built, and each product with it is a pass over the listings.
+    The index is null for a date that no chain of shared listings connects to the earliest.
     """
     series = checkpoint(_price_series(calendar))
     dates = (
@@ -52,7 +48,7 @@ def daily_price_index(calendar: DataFrame, max_matrix_dates: int = MAX_MATRIX_DA
     days, listings, deviations = (column.to_numpy() for column in dates.columns)
     index = []
     if len(days):
-        effects = _date_effects(_overlap(series, days, max_matrix_dates), listings, deviations)
+        effects = _date_effects(_overlap(series, days), listings, deviations)
         index = [None if np.isnan(effect) else 100 * np.exp(effect) for effect in effects]
     rows = small_table(calendar.sparkSession, zip(days, listings, index, strict=True), _SCHEMA)
     return rows.select(F.date_from_unix_date("day").alias("date"), "listing_count", "price_index")
@@ -70,34 +66,39 @@ def _price_series(calendar: DataFrame) -> DataFrame:
     )
 
 
-def _overlap(series: DataFrame, days: np.ndarray, max_matrix_dates: int) -> Overlap:
-    open_days = series.select(F.col("nights.day").alias("days"))
-    if len(days) <= max_matrix_dates:
-        return sum_over_batches(open_days, partial(_overlap_matrix, days), (len(days), len(days))).dot
-    return lambda vector: sum_over_batches(open_days, partial(_overlap_product, days, vector), days.shape)
-
-
-def _incidence(days: np.ndarray, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """For every night in the batch, the index of its listing and of its date."""
-    lists = batch["days"]
-    listing = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
-    return listing, np.searchsorted(days, lists.flatten().to_numpy())
-
-
-def _overlap_matrix(days: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
-    overlap = np.zeros((len(days), len(days)))
-    for start in range(0, len(batch), _LISTINGS_PER_PRODUCT):
-        part = batch.slice(start, _LISTINGS_PER_PRODUCT)
-        is_open = np.zeros((len(part), len(days)))
-        is_open[_incidence(days, part)] = 1
-        overlap += is_open.T @ (is_open / is_open.sum(axis=1, keepdims=True))
-    return overlap
-
-
-def _overlap_product(days: np.ndarray, vector: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
-    listing, date = _incidence(days, batch)
-    means = np.bincount(listing, vector[date]) / np.bincount(listing)
-    return np.bincount(date, means[listing], minlength=len(days))
+def _overlap(series: DataFrame, days: np.ndarray) -> Overlap:
+    """The product with the overlap matrix, of which the cells on and above the diagonal are held."""
+    cells = (
+        series.select(F.col("nights.day").alias("days"))
+        .mapInArrow(_overlap_cells, "earlier int, later int, weight double")
+        .groupBy("earlier", "later")
+        .agg(F.sum("weight").alias("weight"))
+        .toArrow()
+    )
+    earlier, later = (np.searchsorted(days, cells[side].to_numpy()) for side in ("earlier", "later"))
+    weights = cells["weight"].to_numpy() / np.where(earlier == later, 2, 1)
+
+    def times(vector: np.ndarray) -> np.ndarray:
+        above = np.bincount(earlier, weights * vector[later], len(days))
+        return above + np.bincount(later, weights * vector[earlier], len(days))
+
+    return times
+
+
+def _overlap_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What each lot of listings adds to the cells, from matrix products over the lot's own dates."""
+    for batch in batches:
+        for start in range(0, len(batch), _LISTINGS_PER_PRODUCT):
+            lists = batch["days"].slice(start, _LISTINGS_PER_PRODUCT)
+            nights = lists.value_lengths().to_numpy()
+            days, date = np.unique(lists.flatten().to_numpy(), return_inverse=True)
+            is_open = np.zeros((len(days), len(lists)))
+            is_open[date, np.repeat(np.arange(len(lists)), nights)] = 1
+            for first in range(0, len(days), _DATES_PER_PRODUCT):
+                weights = np.triu((is_open[first : first + _DATES_PER_PRODUCT] / nights) @ is_open[first:].T)
+                rows, columns = np.nonzero(weights)
+                cells = [days[first + rows], days[first + columns], weights[rows, columns]]
+                yield pa.record_batch(cells, ["earlier", "later", "weight"])
 
 
 def _date_effects(overlap: Overlap, listings: np.ndarray, deviations: np.ndarray) -> np.ndarray:

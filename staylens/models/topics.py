@@ -1,106 +1,137 @@
 """Discover the themes that guests write about, and their weight in each neighbourhood.
 
-A sentence is usually about one thing, so words that share sentences belong to one theme. One pass
-counts how often the words of a fixed-size vocabulary do so. Factorising that matrix, whose size
-does not depend on the number of reviews, gives the themes without further passes over the text.
-"""
+A sentence is usually about one thing, so the model is a mixture in which each sentence draws all
+its terms from one theme. It is fitted by expectation maximisation over a table of terms, which may
+be of any size: every pass joins that table to the distinct sentences and sums it up anew.
 
-from functools import partial
+Each theme starts from the sentences around one *anchor* term. The next anchor is always the term
+that is used most in sentences unlike those of the anchors before it.
+"""
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.ml.feature import StopWordsRemover
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from staylens.distributed.tasks import ship_with_tasks, sum_over_batches
+from staylens.distributed.joins import attach, attach_salted, hot_keys, lookup_table
 from staylens.functions.text import sentences, words
 from staylens.operators.columns import in_neighbourhoods
-from staylens.scratch import checkpoint
-from staylens.sources.tables import empty_table, small_table
-
-ship_with_tasks(__name__)
-
-VOCABULARY_SIZE = 1000
+from staylens.scratch import store_and_measure, stored_copy
 
 _TERMS_PER_LABEL = 8
-_WINDOW = 8
-_ITERATIONS = 200
-_SCHEMA = "neighbourhood string, topic int, top_terms string, mentions double, weight double"
+_SMOOTHING = 0.01
+_SETTLED = 1e-3
 
 
-def review_topics(listings: DataFrame, reviews: DataFrame, topics: int = 6) -> DataFrame:
+def review_topics(listings: DataFrame, reviews: DataFrame, topics: int = 6, max_passes: int = 12) -> DataFrame:
     """Per neighbourhood and ``topic``: its ``top_terms``, word ``mentions`` and share as ``weight``.
 
-    Topics are numbered from the most discussed, and a neighbourhood's weights add up to 1. Each
-    review counts once, and all of its text is read.
+    Topics are numbered from the most discussed. Each review counts once, with all of its words but
+    stop words. Every neighbourhood with a comment has a row for each topic, and its weights add up
+    to 1; they are equal if its comments hold no such word.
     """
-    spark = reviews.sparkSession
-    texts = checkpoint(_sentence_terms(reviews))
-    uses = texts.select("listing_id", F.explode(F.flatten("sentences")).alias("term"))
-    usage = checkpoint(
-        in_neighbourhoods(uses.groupBy("listing_id", "term").count(), listings)
-        .groupBy("neighbourhood", "term")
-        .agg(F.sum("count").alias("count"))
-    )
-    frequent = usage.groupBy("term").agg(F.sum("count").alias("count")).orderBy(F.desc("count"), "term")
-    vocabulary = [row.term for row in frequent.limit(VOCABULARY_SIZE).collect()]
-    if not vocabulary:
-        return empty_table(spark, _SCHEMA)
-
-    shape = (len(vocabulary), len(vocabulary))
-    joint = _factorise(sum_over_batches(texts.select("sentences"), partial(_cooccurrence, vocabulary), shape), topics)
-    shares = (joint / joint.sum(axis=1, keepdims=True)).tolist()
-    lexicon = small_table(spark, zip(vocabulary, shares, strict=True), "term string, shares array<double>")
-    labels = [", ".join(vocabulary[i] for i in np.argsort(-column)[:_TERMS_PER_LABEL]) for column in joint.T]
-    mentions = F.array(*[F.sum(F.col("count") * F.col("shares")[topic]) for topic in range(topics)])
-    # The lexicon has at most VOCABULARY_SIZE rows.
-    return (
-        usage.join(F.broadcast(lexicon), "term")
+    said, _ = stored_copy(_sentences_by_neighbourhood(listings, reviews))
+    corpus = _Sentences(said)
+    themes = corpus.themes_from(corpus.anchored(topics), topics)
+    for _ in range(max_passes):
+        previous, themes = themes, corpus.themes_from(corpus.shares_under(themes), topics)
+        if sum(abs(a - b) for a, b in zip(previous.sizes, themes.sizes, strict=True)) <= _SETTLED * sum(themes.sizes):
+            break
+
+    order = sorted(range(topics), key=lambda theme: -themes.sizes[theme])
+    shares = corpus.shares_under(themes).select("sentence", "shares")
+    uses = said.select("neighbourhood", "sentence", (F.col("count") * F.size("terms")).alias("uses"))
+    mentions = [F.coalesce(F.sum(F.col("uses") * F.col("shares")[theme]), F.lit(0.0)) for theme in order]
+    weights = (
+        attach_salted(uses, shares, "sentence", spread_by="neighbourhood")
         .groupBy("neighbourhood")
-        .agg(mentions.alias("by_topic"), F.sum("count").alias("all_mentions"))
+        .agg(F.array(*mentions).alias("by_topic"), F.sum("uses").alias("all_mentions"))
         .select("*", F.posexplode("by_topic").alias("topic", "mentions"))
-        .select(
-            "neighbourhood",
-            "topic",
-            F.get(F.lit(labels), "topic").alias("top_terms"),
-            "mentions",
-            (F.col("mentions") / F.col("all_mentions")).alias("weight"),
-        )
+        .withColumn("weight", F.coalesce(F.try_divide("mentions", "all_mentions"), F.lit(1 / topics)))
     )
+    labelled = attach(weights, lookup_table(themes.labels(order)), ["topic"])
+    return labelled.select("neighbourhood", "topic", "top_terms", "mentions", "weight")
+
+
+class _Themes:
+    """The expected ``uses`` of each ``term`` in each theme, and each theme's total, its size."""
+
+    def __init__(self, uses: DataFrame, count: int):
+        sizes = F.array(*[F.coalesce(F.sum(F.col("uses")[theme]), F.lit(0.0)) for theme in range(count)])
+        self.uses, measured = store_and_measure(uses, sizes=sizes, terms=F.count("*"))
+        self.sizes, self.term_count = measured["sizes"], measured["terms"]
+
+    def labels(self, order: list[int]) -> DataFrame:
+        """The ``top_terms`` of each ``topic``, where topic ``i`` is the theme ``order[i]``."""
+        by_topic = F.posexplode(F.array(*[F.round(F.col("uses")[theme], 3) for theme in order])).alias("topic", "uses")
+        place = F.row_number().over(Window.partitionBy("topic").orderBy(F.desc("uses"), "term"))
+        return (
+            self.uses.select("term", by_topic)
+            .where(F.col("uses") >= 0.5)
+            .withColumn("place", place)
+            .where(F.col("place") <= _TERMS_PER_LABEL)
+            .groupBy("topic")
+            .agg(F.array_join(F.sort_array(F.collect_list(F.struct("place", "term")))["term"], ", ").alias("top_terms"))
+        )
 
 
-def _sentence_terms(reviews: DataFrame) -> DataFrame:
-    """Per review: its listing and, for each sentence, the distinct words that carry meaning."""
-    stop_words = StopWordsRemover.loadDefaultStopWords("english")
+class _Sentences:
+    """The distinct sentences, each with its ``terms`` and its ``count``. ``shares`` split one among the themes."""
+
+    def __init__(self, said: DataFrame):
+        self._rows, _ = stored_copy(said.groupBy("sentence", "terms").agg(F.sum("count").alias("count")))
+        self._uses = self._rows.select("sentence", "count", F.explode("terms").alias("term"))
+        self._common_terms = hot_keys(self._uses, "term")
+
+    def anchored(self, count: int) -> DataFrame:
+        """The sentences, each with a whole share in every theme whose anchor it holds."""
+        anchors: list[str | None] = []
+        novel = self._rows.withColumn("novelty", F.lit(1.0))
+        for _ in range(count):
+            novelties = _per_term(novel, F.sum(F.col("count") * F.col("novelty")).alias("novelty"))
+            anchors.append(novelties.selectExpr("max(struct(round(novelty, 6), term)).term").first()[0])
+            near_anchor = F.arrays_overlap("terms", F.lit(anchors).cast("array<string>")).cast("int")
+            covered = _per_term(self._rows, (F.sum(F.col("count") * near_anchor) / F.sum("count")).alias("covered"))
+            novel = self._summarised(covered, F.product(1 - F.col("covered")).alias("novelty"))
+        holds = [F.array_contains("terms", F.lit(anchor).cast("string")).cast("double") for anchor in anchors]
+        return self._rows.withColumn("shares", F.array(*holds))
+
+    def themes_from(self, shared: DataFrame, count: int) -> _Themes:
+        """The maximisation step: every use of a term counts for the themes by its sentence's shares."""
+        uses = F.array(*[F.sum(F.col("count") * F.col("shares")[theme]) for theme in range(count)])
+        return _Themes(_per_term(shared, uses.alias("uses")), count)
+
+    def shares_under(self, themes: _Themes) -> DataFrame:
+        """The expectation step: the probability of each theme, given a sentence's terms."""
+
+        def log_probability(theme: int) -> Column:
+            size = themes.sizes[theme] + _SMOOTHING * (themes.term_count + 1)
+            return F.log(F.lit(size)) + F.sum(F.log((F.col("uses")[theme] + _SMOOTHING) / size))
+
+        return (
+            self._summarised(themes.uses, F.array(*map(log_probability, range(len(themes.sizes)))).alias("logs"))
+            .withColumn("odds", F.expr("transform(logs, one -> exp(one - array_max(logs)))"))
+            .withColumn("shares", F.expr("transform(odds, one -> one / aggregate(odds, 0D, (a, b) -> a + b))"))
+        )
+
+    def _summarised(self, per_term: DataFrame, summary: Column) -> DataFrame:
+        """Each sentence with an aggregate over the facts of its terms."""
+        joined = attach_salted(self._uses, per_term, "term", spread_by="sentence", hot=self._common_terms)
+        return joined.groupBy("sentence", "count").agg(F.collect_list("term").alias("terms"), summary)
+
+
+def _per_term(rows: DataFrame, total: Column) -> DataFrame:
+    return rows.withColumn("term", F.explode("terms")).groupBy("term").agg(total)
 
-    def terms(sentence):
-        return F.array_distinct(F.filter(words(sentence), lambda word: ~word.isin(stop_words)))
 
+def _sentences_by_neighbourhood(listings: DataFrame, reviews: DataFrame) -> DataFrame:
+    """How often each set of ``terms`` is a sentence in each neighbourhood; ``sentence`` is its hash."""
+    stop_words = StopWordsRemover.loadDefaultStopWords("english")
+    terms = F.sort_array(F.array_distinct(F.filter(words(F.col("text")), lambda word: ~word.isin(stop_words))))
     comments = reviews.where(F.col("comments").isNotNull()).select("id", "listing_id", "comments").distinct()
-    return comments.select("listing_id", F.transform(sentences(F.col("comments")), terms).alias("sentences"))
-
-
-def _cooccurrence(vocabulary: list[str], batch: pa.RecordBatch) -> np.ndarray:
-    """Count the words that follow one another closely in a sentence, in time linear in the text."""
-    size, all_sentences = len(vocabulary), batch["sentences"].flatten()
-    term = pc.index_in(all_sentences.flatten(), pa.array(vocabulary)).fill_null(-1).to_numpy()
-    sentence = np.repeat(np.arange(len(all_sentences)), all_sentences.value_lengths().to_numpy())
-    term, sentence = term[term >= 0], sentence[term >= 0]
-    counts = np.zeros((size, size))
-    for gap in range(1, _WINDOW):
-        pairs = (term[:-gap] * size + term[gap:])[sentence[:-gap] == sentence[gap:]]
-        counts += np.bincount(pairs, minlength=size * size).reshape(size, size)
-    return counts + counts.T
-
-
-def _factorise(cooccurrence: np.ndarray, topics: int) -> np.ndarray:
-    """``P(word, topic)`` by expectation maximisation, given that two words of a sentence share a topic."""
-    pairs = cooccurrence + 1e-9
-    pairs /= pairs.sum()
-    joint = pairs.sum(axis=1, keepdims=True) * np.random.default_rng(0).dirichlet(np.full(topics, 10), len(pairs))
-    for _ in range(_ITERATIONS):
-        given_topic = joint / joint.sum(axis=0)
-        joint = joint * ((pairs / (joint @ given_topic.T)) @ given_topic) + 1e-30
-    return joint[:, np.argsort(-joint.sum(axis=0), kind="stable")]
+    written = comments.select("listing_id", F.explode(sentences(F.col("comments"))).alias("text"))
+    return (
+        in_neighbourhoods(written.groupBy("listing_id", terms.alias("terms")).count(), listings)
+        .groupBy("neighbourhood", "terms")
+        .agg(F.sum("count").alias("count"))
+        .withColumn("sentence", F.unhex(F.md5(F.array_join("terms", " "))))
+    )

@@ -42,7 +42,8 @@ def market_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def best_nightly_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price with the highest expected revenue for each listing and open night."""
     return demand.best_nightly_price(
-        inputs.listings(spark, data_dir, *prediction.FEATURE_COLUMNS),
+        inputs.listings(spark, data_dir),
         inputs.calendar(spark, data_dir),
         read_typed(spark, data_dir, "calendar_updates"),
+        read_typed(spark, data_dir, "night_offers"),
     )

@@ -51,6 +51,8 @@ CALENDAR_UPDATES = """
     scraped_at timestamp, received_at timestamp
 """
 
+NIGHT_OFFERS = "offer_id bigint, listing_id bigint, date date, lead_days bigint, price string, booked string"
+
 CSV_LINES = "file_id bigint, dataset string, line_no bigint, line_text string"
 
 BY_TABLE = {
@@ -60,6 +62,7 @@ BY_TABLE = {
     "price_probes": PRICE_PROBES,
     "listing_updates": LISTING_UPDATES,
     "calendar_updates": CALENDAR_UPDATES,
+    "night_offers": NIGHT_OFFERS,
     "csv_lines": CSV_LINES,
 }
 

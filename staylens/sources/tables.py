@@ -34,13 +34,13 @@ def read_typed(spark: SparkSession, folder: str, table: str, *columns: str) -> D
 
 
 def typed(rows: DataFrame) -> DataFrame:
-    """Make ``price`` a double and ``available`` a boolean, and turn NaN into null.
+    """Make ``price`` a double and the flags ``available`` and ``booked`` booleans, and turn NaN into null.
 
     Columns that already have these types pass through, so typing twice changes nothing.
     """
     conversions = {name: nan_to_null(F.col(quoted(name))) for name, kind in rows.dtypes if kind in ("double", "float")}
-    if ("available", "string") in rows.dtypes:
-        conversions["available"] = parse_availability(F.col("available"))
+    flags = [name for name in ("available", "booked") if (name, "string") in rows.dtypes]
+    conversions |= {name: parse_availability(F.col(name)) for name in flags}
     return with_numeric_price(rows.withColumns(conversions) if conversions else rows)
 
 

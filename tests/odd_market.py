@@ -17,13 +17,14 @@ _PRICES = [None, "", "$", "$0.00", "-$5.00", "N/A", "NaN", "1e2", "12.", " $85.0
 _PRICES += ["$100.10", "$60.00", "$75.00", "$120.00", "$500.00", "$33.33"] * 4
 _NEIGHBOURHOODS = [None, "", "Unknown", "All", "Öst", "öst", "Docks ", *["Docks"] * 4]
 _ROOM_TYPES = [None, "Private room", "private room", "Hotel room", "Entire Home", *["Entire home/apt"] * 3]
+_FLAGS = [None, "T", "f ", "", *"tf" * 5]
 _CHOICES = {
     "listing_id": [*LISTING_IDS[:25], LISTING_IDS[-1], 999, *[HOT_LISTING] * 13],
     "host_id": [None, 0, 1, 2, 3, 4, 5, 9, 9, 9],
     "neighbourhood": _NEIGHBOURHOODS,
     "room_type": _ROOM_TYPES,
     "price": _PRICES,
-    "available": [None, "T", "f ", "", *"tf" * 5],
+    "available": _FLAGS,
     "zipcode": [None, "98101", "98101 ", "09810", "98199"],
     "amenities": [None, "{}", '{Wifi,"Hot Tub", wifi ,}', "{TV,Wifi}", '{"tv"}'],
     "latitude": [None, NAN, 91.0, *[-0.002 + step * 0.00093 for step in range(9)]],
@@ -45,7 +46,7 @@ _CSV_FILES = [
     ("calendar", "available,listing_id\nf,1\nt,"),
     ("reviews", ""),
 ]
-_ARROW_TYPES = {
+ARROW_TYPES = {
     "bigint": pa.int64(),
     "double": pa.float64(),
     "string": pa.string(),
@@ -71,7 +72,7 @@ def odd_tables(seed: int = 1) -> dict[str, pa.Table]:
         records = [{name: rng.choice(values) for name, values in options.items()} | {key: value} for value in keys]
         records += rng.sample(records, repeats)
         rng.shuffle(records)
-        return pa.Table.from_pylist(records, pa.schema({name: _ARROW_TYPES[kind] for name, kind in types.items()}))
+        return pa.Table.from_pylist(records, pa.schema({name: ARROW_TYPES[kind] for name, kind in types.items()}))
 
     seen = {"scraped_at": scrapes, "received_at": deliveries}
     csv_lines = [
@@ -95,6 +96,9 @@ def odd_tables(seed: int = 1) -> dict[str, pa.Table]:
             neighbourhood=["Nowhere", "DOCKS", *_NEIGHBOURHOODS],
             room_type=[None, "", "room (", "Igloo", "PRIVATE", "home|hotel", "^entire home$"],
         ),
+        "night_offers": rows(
+            "night_offers", "offer_id", range(400), 20, date=nights, lead_days=[None, -3, 0, 40], booked=_FLAGS
+        ),
     }
 
 

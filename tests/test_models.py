@@ -1,6 +1,7 @@
 """Models against direct solutions, planted effects and held-out listings. Review texts are made up."""
 
-from datetime import date, datetime, timedelta, timezone
+from datetime import date, datetime, timedelta
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from staylens import cli
 from staylens.models import demand, forecast, prediction, price_index, regression, segments, sentiment, topics
 from staylens.queries import guests, inputs, modelling
-from tests.support import assert_rows
+from tests.support import assert_rows, recorded_plans, tuples
 
 CALENDAR = "listing_id bigint, date date, available boolean, price double"
 REVIEWS = "listing_id bigint, id bigint, comments string"
@@ -20,8 +21,7 @@ def day(number: int) -> date:
     return date(2016, 1, 1) + timedelta(int(number))
 
 
-@pytest.mark.parametrize("max_matrix_dates", [0, 100])
-def test_price_index_is_the_least_squares_fit(table, max_matrix_dates):
+def test_price_index_is_the_least_squares_fit(table):
     rng = np.random.default_rng(6)
     open_nights = [(listing, listing % 5 + step) for listing in range(30) for step in range(3) if rng.random() < 0.8]
     prices = rng.uniform(50, 300, len(open_nights))
@@ -33,10 +33,22 @@ def test_price_index_is_the_least_squares_fit(table, max_matrix_dates):
     rows = [(own, day(n), True, price) for (own, n), price in zip(open_nights, prices, strict=True)]
     ignored = [rows[0], (*rows[1][:3], 1), (1, day(-1), False, 9), (1, day(-1), True, 0), (1, None, True, 9)]
     island = [(99, day(20), True, 10), (99, day(21), True, 20)]
-    index = price_index.daily_price_index(table(CALENDAR, rows + ignored + island), max_matrix_dates)
+    index = price_index.daily_price_index(table(CALENDAR, rows + ignored + island))
     assert_rows(index, [*expected, (day(20), 1, None), (day(21), 1, None)])
 
 
+def test_price_index_reads_the_listings_as_often_for_years_as_for_days(table):
+    def passes(dates: int) -> int:
+        spans = [range(start, min(start + 40, dates)) for start in range(0, dates, 30)]
+        rows = [(own, day(n), True, (own + 1) * 1.001**n) for own, span in enumerate(spans) for n in span]
+        with recorded_plans() as plans:
+            index = price_index.daily_price_index(table(CALENDAR, rows))
+        assert_rows(index.select("date", "price_index"), [(day(n), 100 * 1.001**n) for n in range(dates)])
+        return len(plans)
+
+    assert passes(3000) == passes(10)
+
+
 def test_regression_is_the_penalised_fit(spark, sample):
     columns = ("neighbourhood", "room_type", *regression.NUMERIC_TERMS)
     listings = inputs.priced_listings(spark, sample, *columns).toPandas()
@@ -63,6 +75,14 @@ def test_price_model_beats_the_mean_without_seeing_test_prices(spark, sample, st
     assert 1 < prediction.PriceModel.load(store).predict(spark.range(1)).first().predicted_price < 1000
 
 
+def test_a_saved_price_model_keeps_its_encoding(table, store):
+    listings = table("id bigint, bedrooms bigint, price double", [(id_, id_, 10.0 * id_) for id_ in range(1, 60)])
+    encoding = prediction.FeatureEncoding(count_limits={"bedrooms": 50}, score_limits={}, trait_slots=8)
+    prediction.price_prediction(listings, store, encoding)
+    prices = dict(tuples(prediction.PriceModel.load(store).predict(listings).select("id", "predicted_price")))
+    assert prices[20] < prices[40] < prices[50] == prices[59]
+
+
 def test_forecast_beats_the_constant_without_seeing_the_future(spark, sample):
     found = modelling.occupancy_forecast(spark, sample).toPandas()
     calendar, future = inputs.calendar(spark, sample), F.col("date") >= modelling.FIRST_FORECAST_MONTH
@@ -134,28 +154,55 @@ def test_topics_recover_planted_themes(table):
     assert weights == pytest.approx(planted, abs=0.01)
 
 
-def test_best_price_finds_the_optimum_of_a_planted_demand_curve(table):
+def test_a_theme_of_rare_words_is_found_among_thousands_of_terms(table):
+    fillers = ["".join(letters) for letters in product("bcdfghjklmnpqrstvw", repeat=3)]
+    texts = [(1, f"beach waves x{filler}") for filler in fillers[::2]]
+    texts += [(2, f"opera metro x{filler}") for filler in fillers[1::2]]
+    texts = texts * 3 + [(3, "Yurt, yaks."), (3, "Yaks, steppe."), (3, "Steppe, yurt."), (4, "It was.")]
+    listings = table("id bigint, neighbourhood string", enumerate(["Coast", "City", "Plain", "Terse"], 1))
+    reviews = table(REVIEWS, [(listing, number, text) for number, (listing, text) in enumerate(texts)])
+    found = topics.review_topics(listings, reviews, topics=3).toPandas()
+    assert len(fillers) > 5000 and found.mentions.sum() == pytest.approx(9 * len(fillers) + 6)
+    assert found.groupby("neighbourhood").weight.sum().tolist() == pytest.approx([1, 1, 1, 1])
+    assert found.query("neighbourhood == 'Plain' and weight > 0.99").top_terms.tolist() == ["steppe, yaks, yurt"]
+
+
+def advice_from(table, chance) -> pd.DataFrame:
+    """The advice for 40 listings, of which the dearer are the better, when bookings follow ``chance``."""
     rng = np.random.default_rng(3)
-    first_seen = datetime(2015, 12, 1, tzinfo=timezone.utc)
-
-    def chance(price, days: int):
-        return 1 - np.exp(-days * 0.4 * np.exp(-3 * price / 100))
-
-    sightings = []
-    for listing in range(20):
-        for night in range(365):
-            price = rng.uniform(50, 150)
-            still_open = bool(rng.random() > chance(price, 5))
-            sightings.append((listing, day(night), True, price, first_seen, len(sightings)))
-            sightings.append((listing, day(night), still_open, price, first_seen + timedelta(5), len(sightings)))
-    listings = table("id bigint, price double", [(listing, 100) for listing in range(20)])
-    calendar = table(CALENDAR, [(0, day(400), True, None), (0, day(401), False, 80), (99, day(400), True, 80)])
-    updates = table(f"{CALENDAR}, scraped_at timestamp, update_id bigint", sightings)
-
-    found = demand.best_nightly_price(listings, calendar, updates, days_on_sale=60).toPandas()
-    assert len(found) == 1 + sum(row[2] for row in sightings[1::2])
-    assert (found.expected_gain >= 0).all()
-    candidates = found.current_price.to_numpy()[:, None] * np.linspace(0.75, 1.25, 11)
-    earned = found.recommended_price * chance(found.recommended_price, 60)
-    assert earned.sum() > 0.99 * (candidates * chance(candidates, 60)).max(axis=1).sum()
-    assert earned.sum() > 1.1 * (found.current_price * chance(found.current_price, 60)).sum()
+    usual = np.geomspace(50, 400, 40)
+    listing, lead = rng.integers(40, size=60_000), rng.integers(0, 90, 60_000)
+    price = usual[listing] * np.exp(rng.uniform(-0.9, 0.9, len(listing)))
+    booked = rng.random(len(listing)) < chance(price, usual[listing], lead)
+    offers = zip(
+        range(len(listing)), listing, map(day, rng.integers(-365, 0, len(listing))), lead, price, booked, strict=True
+    )
+    nights = [(own, day(n), True, None) for own in range(40) for n in (0, 60)] + [(0, day(1), False, 80)]
+    advice = demand.best_nightly_price(
+        table("id bigint, price double", enumerate(usual)),
+        table(CALENDAR, [*nights, (98, day(0), True, None), (99, day(0), True, 80)]),
+        table(
+            f"{CALENDAR}, scraped_at timestamp, update_id bigint", [(0, day(60), False, None, datetime(2016, 1, 1), 1)]
+        ),
+        table("offer_id bigint, listing_id bigint, date date, lead_days bigint, price double, booked boolean", offers),
+    ).toPandas()
+    assert len(advice) == 81 and advice.query("listing_id == 98").basis.tolist() == [demand.NO_PRICE]
+    return advice.query("listing_id < 98")
+
+
+def test_best_price_finds_a_planted_optimum_far_from_the_current_price(table):
+    def chance(price, usual, lead):
+        return 1 / (1 + np.exp(3 * np.log(price / usual) - 1.6 - 0.3 * np.log(usual / 50) - 0.2 * np.log1p(lead)))
+
+    advice = advice_from(table, chance)
+    usual, lead = advice.current_price.to_numpy(), np.array([(night - day(0)).days for night in advice.date])
+    candidates = np.linspace(0.5, 2.4, 400)[:, None] * usual
+    best = candidates[(candidates * chance(candidates, usual, lead)).argmax(axis=0), np.arange(len(usual))]
+    assert (best > 1.3 * usual).all() and np.abs(np.log(advice.recommended_price / best)).mean() < 0.05
+    assert (advice.basis == demand.OPTIMUM).all() and (advice.expected_gain > 0).all()
+    assert (advice.held_out_deviance < 0.9 * advice.deviance_without_price).all()
+
+
+def test_the_price_stays_if_only_quality_drives_bookings(table):
+    advice = advice_from(table, lambda price, usual, lead: usual / 500)
+    assert (advice.basis == demand.NO_RESPONSE).all() and (advice.recommended_price == advice.current_price).all()
