@@ -5,6 +5,8 @@ With ``through``, a job uses only the updates received up to that UTC day.
 
 import datetime
 from collections.abc import Iterator
+from functools import reduce
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -67,11 +69,11 @@ def refresh_neighbourhood_ranking(
 ) -> DataFrame:
     """Store the ranking of each month that has new deliveries, and return those of all months.
 
-    New months are appended. Each is stored with the number of updates received in it, and is ranked
-    again only if that number has grown, as it does after a run in mid-month.
+    New months are appended. Each is stored with the number of updates received in it or earlier, and
+    is ranked again only if that number has grown: after a run in mid-month, or after a backfill.
     """
     updates = _received_through(updates, through)
-    received = dict(updates.groupBy(sightings.received_month()).count().collect())
+    received = received_so_far("month", updates)
     stored = store.read_table(RANKING_TABLE, _RANKING_SCHEMA)
     ranked = dict(stored.groupBy("month_start").max("updates_received").collect())
     due = {month: count for month, count in received.items() if count > ranked.get(month, 0)}
@@ -83,10 +85,17 @@ def refresh_neighbourhood_ranking(
             unchanged = stored.where(~F.col("month_start").isin(*due))
             store.write_table(RANKING_TABLE, ranking.unionByName(unchanged), allow_empty=True)
         else:
-            store.append(RANKING_TABLE, ranking, f"{max(due)}-after-{sum(received.values())}-updates")
+            store.append(RANKING_TABLE, ranking, f"{max(due)}-after-{max(due.values())}-updates")
     return store.read_table(RANKING_TABLE, _RANKING_SCHEMA).drop("updates_received")
 
 
+def received_so_far(period: str, *tables: DataFrame) -> dict[datetime.date, int]:
+    """For the first day of each UTC period with a delivery, in order: the updates received in it or earlier."""
+    starts = [table.select(F.trunc(utc_date(F.col("received_at")), period).alias("start")) for table in tables]
+    counts = dict(sorted(reduce(DataFrame.union, starts).groupBy("start").count().collect()))
+    return dict(zip(counts, accumulate(counts.values()), strict=True))
+
+
 def deliveries(updates: DataFrame, period: str) -> Iterator[tuple[str, DataFrame]]:
     """The updates of each UTC week, month, quarter or year of ``received_at``, oldest first.
 

@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -54,13 +55,14 @@ def stored_copy(rows: DataFrame) -> tuple[DataFrame, int]:
 
 def store_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
     """Like :func:`stored_copy`, and compute named aggregates of the rows on their way."""
-    path, observed = new_folder(rows.sparkSession, "step"), Observation()
-    rows.observe(observed, *[value.alias(name) for name, value in aggregates.items()]).write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path), observed.get
+    path = new_folder(rows.sparkSession, "step")
+    measured = write_and_measure(rows, path, **aggregates)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path), measured
 
 
-def write_counted(rows: DataFrame, path: str) -> int:
-    """Write ``rows`` as Parquet to a new folder, and count them on their way."""
-    written = Observation()
-    rows.observe(written, F.count("*").alias("rows")).write.parquet(path)
-    return written.get["rows"]
+def write_and_measure(table: DataFrame, path: str, partition_by: Sequence[str] = (), /, **aggregates: Column) -> dict:
+    """Write a table as Parquet to a new folder, and compute named aggregates of its rows on their way."""
+    observed = Observation()
+    watched = table.observe(observed, *[value.alias(name) for name, value in aggregates.items()])
+    watched.write.parquet(path, partitionBy=list(partition_by) or None)
+    return observed.get

@@ -1,5 +1,7 @@
 """The few file operations that the library needs, on any file system that Spark can reach."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -33,9 +35,17 @@ class Files:
         finally:
             stream.close()
 
+    def qualified(self, path: str) -> str:
+        """The path with its file system, so that it means the same from any working folder."""
+        return self._system.makeQualified(self._path(path)).toString()
+
+    def touch(self, path: str) -> None:
+        """Create an empty file; it is an error if there is one."""
+        self._system.create(self._path(path), False).close()
+
     def publish_text(self, path: str, text: str) -> None:
         """Create a small file that appears whole or not at all."""
-        draft = self._path(f"{path}.draft")
+        draft = self._path(f"{path}.draft-{uuid.uuid4().hex}")
         stream = self._system.create(draft, False)
         try:
             stream.write(text.encode())

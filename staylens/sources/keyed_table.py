@@ -1,15 +1,19 @@
 """A stored table with one row per key, kept current without rewriting it for every change."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staylens.sources.store import TableStore
+from staylens.distributed.joins import attach, lookup_table
+from staylens.sources.store import Part, TableStore
 
 MAX_CHANGE_PARTS = 32
 MAX_CHANGED_SHARE = 0.5
 
+_STARTED = "started"
+
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's row with the greatest ``order``; nulls in ``order`` are the oldest.
@@ -25,8 +29,10 @@ class KeyedTable:
     """A table in which the row with the greatest ``order`` holds each key.
 
     It is stored as a full copy, ``<name>``, and the merges since, ``<name>.changes``; :meth:`read`
-    resolves the two. A merge writes only its own keys, and the full copy is rewritten once the
-    changes reach half its size, so the cost of merging follows the deliveries, not the table.
+    resolves the two. Both are partitioned by a hash of the first key column. A merge writes only its
+    own keys, a lookup reads only its own partitions, and once the changes reach half the table's
+    size, the partitions that they touch are rewritten. A table keeps as many partitions as the
+    session that first wrote it had shuffle partitions.
     """
 
     def __init__(self, store: TableStore, name: str, keys: Sequence[str], order: Sequence[str]):
@@ -38,54 +44,77 @@ class KeyedTable:
 
     def exists(self) -> bool:
         """Whether anything has been stored yet."""
-        return bool(self._store.parts(self._full_copy) or self._store.parts(self._changes))
+        return bool(self._parts())
 
     def start(self, rows: DataFrame) -> None:
-        """Store the starting rows, one per key, unless the table exists."""
-        if not self.exists():
-            self._store.write_table(self._full_copy, rows, allow_empty=True)
-
-    def merge(self, changes: DataFrame, label: str) -> None:
-        """Merge one delivery. A label that was merged before is skipped.
+        """Store the starting rows, one per key, unless that was done before.
 
-        Earlier changes are folded first, so the latest label, which a restart may bring again,
-        is never among the superseded folders.
+        No rows usually means a failed load, so it does not count as a start: the real starting rows
+        are still taken when they come, whatever was merged in the meantime.
         """
+        if self._store.has_label(self._changes, _STARTED):
+            return
+        earlier = self._store.read_if_stored(self._full_copy)
+        if earlier is not None:
+            if rows.isEmpty():
+                return
+            rows = self._latest(rows.unionByName(earlier))
+        if self._store.write_table(self._full_copy, rows, allow_empty=True, partition=self._partition):
+            self._store.add_label(self._changes, _STARTED)
+
+    def merge(self, changes: DataFrame, label: str) -> None:
+        """Merge one delivery. A label that was merged before is skipped."""
         if not self._store.has_label(self._changes, label):
             self._fold_if_due()
-            self._store.append(self._changes, self._latest(changes), label)
+            self._store.append(self._changes, self._latest(changes), label, self._partition)
 
     def compact(self) -> None:
-        """Fold all changes into the full copy. After a stop in between they merely apply twice."""
-        current = self.read()
-        self._store.write_table(self._full_copy, current, allow_empty=True)
-        self._store.truncate(self._changes, current.schema)
-
-    def read(self, schema: str = "") -> DataFrame:
-        """The current row of every key. Rows of the full copy that no change touches pass through."""
+        """Fold all changes into their partitions of the full copy. After a stop in between they merely apply twice."""
+        if touched := self._store.partitions(self._changes):
+            current = self.read(partitions=touched)
+            self._store.replace_partitions(self._full_copy, current, self._partition, touched)
+            self._store.truncate(self._changes, current.schema)
+
+    def read(self, schema: str = "", partitions: Collection[int] | None = None) -> DataFrame:
+        """The current row of every key, from one scan of the full copy and one join with the changes."""
+        full_copy = self._store.read_table(self._full_copy, schema, partitions)
         if not self._store.row_count(self._changes):
-            return self._store.read_table(self._full_copy, schema)
-        changes = self._store.read_table(self._changes)
+            return full_copy
+        changes = self._latest(self._store.read_table(self._changes, schema, partitions))
         if not self._store.row_count(self._full_copy):
-            return self._latest(changes)
-        full_copy, changed_keys = self._store.read_table(self._full_copy), changes.select(*self._keys)
-        contested = full_copy.join(changed_keys, self._keys, "left_semi").unionByName(changes)
-        untouched = full_copy.join(changed_keys, self._keys, "left_anti")
-        return untouched.unionByName(self._latest(contested)).select(*changes.columns)
-
-    def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The current rows that agree with a row of ``wanted``, which holds some key columns."""
-        stored = self._store.read_parts(self._store.parts(self._full_copy) + self._store.parts(self._changes))
-        return self._latest(stored.join(wanted, wanted.columns, "left_semi"))
+            return changes
+        values = F.struct(*[name for name in changes.columns if name not in self._keys])
+        old = full_copy.select(*self._keys, values.alias("_old"))
+        new = changes.select(*self._keys, values.alias("_new"))
+        old_order, new_order = (F.struct(*[F.col(side)[name] for name in self._order]) for side in ("_old", "_new"))
+        newer = F.when(old_order > new_order, F.col("_old")).otherwise(F.coalesce("_new", "_old")).alias("_row")
+        joined = old.join(new.hint("shuffle_hash"), self._keys, "full")
+        return joined.select(*self._keys, newer).select(*self._keys, "_row.*").select(*changes.columns)
+
+    def lookup(self, wanted: DataFrame, schema: str = "") -> DataFrame:
+        """The current rows that agree with a row of ``wanted``, which holds the first key columns."""
+        wanted = lookup_table(wanted.distinct())
+        partitions = wanted.agg(F.collect_set(self._partition)).first()[0]
+        stored = self._store.read_parts(self._parts(), schema, partitions)
+        return self._latest(attach(stored, wanted, wanted.columns, "left_semi"))
+
+    @cached_property
+    def _partition(self) -> Column:
+        wanted = self._store.spark.conf.get("spark.sql.shuffle.partitions")
+        count = int(self._store.setting(self._full_copy, "partitions", wanted))
+        return F.pmod(F.xxhash64(F.col(self._keys[0]).cast("string")), count)
+
+    def _parts(self) -> list[Part]:
+        return self._store.parts(self._full_copy) + self._store.parts(self._changes)
 
     def _fold_if_due(self) -> None:
-        parts = len(self._store.parts(self._changes))
-        changed_rows, full_rows = self._store.row_count(self._changes), self._store.row_count(self._full_copy)
-        if parts > 1 and changed_rows > MAX_CHANGED_SHARE * full_rows:
+        parts = self._store.parts(self._changes)
+        changed_rows, full_rows = sum(part.row_count for part in parts), self._store.row_count(self._full_copy)
+        if len(parts) > 1 and changed_rows > MAX_CHANGED_SHARE * full_rows:
             self.compact()
-        elif parts >= MAX_CHANGE_PARTS:
-            folded = self._latest(self._store.read_table(self._changes))
-            self._store.write_table(self._changes, folded, allow_empty=True)
+        elif len(parts) >= MAX_CHANGE_PARTS:
+            folded = self._latest(self._store.read_parts(parts))
+            self._store.write_table(self._changes, folded, allow_empty=True, partition=self._partition)
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, self._keys, self._order)

@@ -1,123 +1,240 @@
 """Named Parquet tables that a stopped job never leaves half-written or doubled.
 
-Every write goes to a new numbered folder and counts only once its marker file exists::
+Every write goes to a new folder and counts only once its marker file exists::
 
-    <root>/<table>/00000001-full/           replaces everything before it
-    <root>/<table>/00000002-more-<label>/   adds rows; a label is accepted once
+    <root>/<table>/00000001-full/                 a version, which replaces everything before it
+    <root>/<table>/00000001-more-rows/<label>...  rows added to that version; a label is accepted once
 
 Nothing is overwritten or deleted, so readers are undisturbed by a running job and the layout is
-safe on object stores. :meth:`TableStore.superseded` lists the folders that a retention policy may
-remove. A table takes one writer at a time.
+safe on object stores. A write looks at a handful of paths, however many writes came before it.
+:meth:`TableStore.superseded` lists the folders that a retention policy may remove. A table takes
+one writer at a time.
 """
 
 import json
 import re
+import time
+import uuid
+from bisect import bisect_left
+from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from staylens.scratch import write_counted
+from staylens.scratch import new_folder, write_and_measure
 from staylens.sources.files import Files
-from staylens.sources.tables import empty_table
+from staylens.sources.tables import empty_table, quoted
 
 _MARKER = "_PUBLISHED"
+_PARTITION = "staylens_partition"
 _SAFE_NAME = re.compile(r"[A-Za-z0-9][\w.-]*")
-_PART_NAME = re.compile(r"(?P<number>\d{8})-(?P<kind>full|more)(?:-(?P<label>.+))?")
 
 
 @dataclass(frozen=True)
 class Part:
-    """One completed write: a folder of Parquet files."""
+    """One completed write: a folder of Parquet files, or one for each of its partitions."""
 
-    path: str
+    folders: list[str]
     row_count: int
     schema: StructType
 
+    def holding(self, partitions: Collection[int] | None) -> list[str]:
+        """The folders of some partitions, or with None all folders."""
+        names = {f"{_PARTITION}={number}" for number in partitions or ()}
+        return [folder for folder in self.folders if partitions is None or folder.rpartition("/")[2] in names]
+
 
 class TableStore:
-    """The tables under one root folder."""
+    """The tables under one root folder.
+
+    With ``database``, each table that is written can also be opened in SQL as ``<database>.<table>``.
+    That is a view in the session's catalog, so with a metastore other applications see it too.
 
-    def __init__(self, spark: SparkSession, root: str):
+    Writes take an optional ``partition``, a whole number for each row, by which reads can then select.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, database: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.database = database
         self._files = Files(spark, root)
 
-    def write_table(self, name: str, rows: DataFrame, *, allow_empty: bool = False) -> int:
+    @classmethod
+    def in_scratch(cls, spark: SparkSession, database: str | None = None) -> "TableStore":
+        """An empty store in the shared scratch folder."""
+        return cls(spark, new_folder(spark, "tables"), database)
+
+    def write_table(
+        self, name: str, rows: DataFrame, *, allow_empty: bool = False, partition: Column | None = None
+    ) -> int:
         """Replace a table whole and return the number of rows written.
 
         An empty input usually means a failed load, so it reports 0 and leaves the old table in
         place, unless ``allow_empty`` says that no rows is a real result.
         """
-        part = self._write(name, "full", rows)
+        folder = self._next_version(name)
+        part = self._write(folder, rows, partition)
         if part.row_count or allow_empty:
-            self._publish(part)
+            self._publish(name, f"{folder}/{_MARKER}", part)
         return part.row_count
 
-    def append(self, name: str, rows: DataFrame, label: str) -> int:
+    def write_accepted(self, name: str, rows: DataFrame, accepted: Column, note: str) -> tuple[int, DataFrame]:
+        """Like :meth:`write_table` for the ``accepted`` rows, without their column ``note``.
+
+        Also returns that column of all rows, accepted or not, from the same single pass.
+        """
+        folder = self._next_version(name)
+        sorted_out = rows.withColumn(_PARTITION, accepted.cast("int"))
+        count = write_and_measure(sorted_out, folder, [_PARTITION], rows=F.count_if(accepted))["rows"]
+        if count:
+            part = Part([f"{folder}/{_PARTITION}=1"], count, rows.drop(note).schema)
+            self._publish(name, f"{folder}/{_MARKER}", part)
+        return count, self.spark.read.schema(rows.select(note).schema).parquet(folder).select(note)
+
+    def replace_partitions(self, name: str, rows: DataFrame, partition: Column, replaced: Collection[int]) -> None:
+        """Replace some partitions of a table by ``rows``. The files of the others are not touched."""
+        folder, before = self._next_version(name), self.parts(name)
+        new = self._write(folder, rows, partition)
+        kept = [path for part in before for path in sorted(set(part.folders) - set(part.holding(replaced)))]
+        row_count = self.row_count(name) - self.read_parts(before, partitions=replaced).count() + new.row_count
+        self._publish(name, f"{folder}/{_MARKER}", Part(kept + new.folders, row_count, new.schema))
+
+    def append(self, name: str, rows: DataFrame, label: str, partition: Column | None = None) -> int:
         """Add rows unless this label was added before, and return the number added."""
         if self.has_label(name, label):
             return 0
-        part = self._write(name, f"more-{_checked(label)}", rows)
-        self._publish(part)
+        stem = f"{self._additions(name)}/{label}"
+        part = self._write(f"{stem}-{uuid.uuid4().hex}", rows, partition)
+        self._publish(name, f"{stem}{_MARKER}", part)
+        self.add_label(name, label)
         return part.row_count
 
     def truncate(self, name: str, schema: StructType) -> None:
         """Replace a table by one without rows."""
-        self._publish(Part(self._next_folder(name, "full"), 0, schema))
+        self._publish(name, f"{self._next_version(name)}/{_MARKER}", Part([], 0, schema))
 
     def row_count(self, name: str) -> int:
         """The rows of a table as recorded when they were written."""
         return sum(part.row_count for part in self.parts(name))
 
-    def read_table(self, name: str, schema: str = "") -> DataFrame:
+    def read_table(self, name: str, schema: str = "", partitions: Collection[int] | None = None) -> DataFrame:
         """A table's current rows. One that was never stored reads as empty, with ``schema``."""
+        return self.read_parts(self.parts(name), schema, partitions)
+
+    def read_if_stored(self, name: str) -> DataFrame | None:
+        """A table's current rows, or None if it was never stored."""
         parts = self.parts(name)
-        return self.read_parts(parts) if parts else empty_table(self.spark, schema)
+        return self.read_parts(parts) if parts else None
 
-    def read_parts(self, parts: list[Part]) -> DataFrame:
-        """The rows of some parts, with the columns of the last."""
-        return self.spark.read.schema(parts[-1].schema).parquet(*[part.path for part in parts])
+    def read_parts(self, parts: list[Part], schema: str = "", partitions: Collection[int] | None = None) -> DataFrame:
+        """The rows of some parts, or of some of their partitions, with the columns of the last."""
+        folders = [folder for part in parts for folder in part.holding(partitions)]
+        if not folders:
+            return empty_table(self.spark, parts[-1].schema.toNullable().toDDL() if parts else schema)
+        return self.spark.read.schema(parts[-1].schema).parquet(*folders)
 
     def parts(self, name: str) -> list[Part]:
-        """The parts that make up a table now, oldest first. Any Parquet reader can open them."""
-        current = []
-        for path, folder in reversed(self._folders(name).items()):
-            if self._files.exists(f"{path}/{_MARKER}"):
-                marker = json.loads(self._files.read_text(f"{path}/{_MARKER}"))
-                current.append(Part(path, marker["rows"], StructType.fromJson(marker["schema"])))
-                if folder["kind"] == "full":
-                    break
-        return current[::-1]
+        """The parts that make up a table now, oldest first. Any Parquet reader can open their folders."""
+        version = self._current_version(name)
+        additions = self._folder(name, version, "more-rows")
+        added = [f"{additions}/{entry}" for entry in self._files.names_in(additions) if entry.endswith(_MARKER)]
+        markers = sorted(map(self._read_marker, added), key=lambda marker: marker["time"])
+        if version:
+            markers.insert(0, self._read_marker(f"{self._folder(name, version)}/{_MARKER}"))
+        return [
+            Part([f"{self.root}/{path}" for path in one["folders"]], one["rows"], StructType.fromJson(one["schema"]))
+            for one in markers
+        ]
+
+    def partitions(self, name: str) -> set[int]:
+        """The partitions in which a partitioned table has rows."""
+        return {int(folder.rpartition("=")[2]) for part in self.parts(name) for folder in part.folders}
 
     def has_label(self, name: str, label: str) -> bool:
         """Whether an append with this label has completed."""
-        return any(
-            folder["label"] == label and self._files.exists(f"{path}/{_MARKER}")
-            for path, folder in self._folders(name).items()
-        )
+        receipt = self._receipt(name, label)
+        return self._files.exists(receipt) or self._files.exists(f"{self._additions(name)}/{label}{_MARKER}")
 
-    def superseded(self, name: str) -> list[str]:
-        """The folders of earlier versions of a table, which no new reader will open."""
-        parts = self.parts(name)
-        return [path for path in self._folders(name) if parts and path < parts[0].path]
-
-    def _folders(self, name: str) -> dict[str, re.Match]:
-        table = f"{self.root}/{_checked(name)}"
-        matches = map(_PART_NAME.fullmatch, self._files.names_in(table))
-        return {f"{table}/{match[0]}": match for match in matches if match}
+    def add_label(self, name: str, label: str) -> None:
+        """Record a label as done without adding rows."""
+        self._files.touch(self._receipt(name, label))
 
-    def _next_folder(self, name: str, suffix: str) -> str:
-        number = 1 + max((int(folder["number"]) for folder in self._folders(name).values()), default=0)
-        return f"{self.root}/{name}/{number:08d}-{suffix}"
+    def setting(self, name: str, key: str, value: str) -> str:
+        """A setting that a table keeps for good: ``value`` the first time, and the same ever after."""
+        path = f"{self.root}/{_checked(name)}/_{_checked(key)}"
+        if not self._files.exists(path):
+            self._files.publish_text(path, value)
+        return self._files.read_text(path)
 
-    def _write(self, name: str, suffix: str, rows: DataFrame) -> Part:
-        path = self._next_folder(name, suffix)
-        return Part(path, write_counted(rows, path), rows.schema)
-
-    def _publish(self, part: Part) -> None:
-        marker = {"rows": part.row_count, "schema": part.schema.jsonValue()}
-        self._files.publish_text(f"{part.path}/{_MARKER}", json.dumps(marker))
+    def superseded(self, name: str) -> list[str]:
+        """The folders of earlier versions of a table, which no new reader will open."""
+        table, current = f"{self.root}/{name}", self._current_version(name)
+        used = {folder.removeprefix(table).split("/")[1] for part in self.parts(name) for folder in part.folders}
+        earlier = [entry for entry in self._files.names_in(table) if entry[:8].isdigit() and int(entry[:8]) < current]
+        return [f"{table}/{entry}" for entry in earlier if entry not in used]
+
+    def sql_name(self, name: str) -> str:
+        """What SQL calls a table of a store that has a database."""
+        return f"{quoted(self.database)}.{quoted(re.sub('[.-]', '_', name))}"
+
+    def _folder(self, name: str, version: int, kind: str = "full") -> str:
+        return f"{self.root}/{_checked(name)}/{version:08d}-{kind}"
+
+    def _additions(self, name: str) -> str:
+        return self._folder(name, self._current_version(name), "more-rows")
+
+    def _receipt(self, name: str, label: str) -> str:
+        """The file that remembers a label beyond the version that it was added to."""
+        return f"{self.root}/{_checked(name)}/_labels/{_checked(label)}"
+
+    def _last_begun(self, name: str) -> int:
+        """The highest version number in use, found by doubling and halving rather than by a listing."""
+
+        def is_free(version: int) -> bool:
+            return not self._files.exists(f"{self.root}/{_checked(name)}/_versions/{version}")
+
+        free = 1
+        while not is_free(free):
+            free *= 2
+        return bisect_left(range(free), True, free // 2 + 1, key=is_free) - 1
+
+    def _next_version(self, name: str) -> str:
+        version = self._last_begun(name) + 1
+        self._files.touch(f"{self.root}/{name}/_versions/{version}")
+        return self._folder(name, version)
+
+    def _current_version(self, name: str) -> int:
+        begun = range(self._last_begun(name), 0, -1)
+        return next((version for version in begun if self._files.exists(f"{self._folder(name, version)}/{_MARKER}")), 0)
+
+    def _write(self, folder: str, rows: DataFrame, partition: Column | None) -> Part:
+        if partition is None:
+            return Part([folder], write_and_measure(rows, folder, rows=F.count("*"))["rows"], rows.schema)
+        dealt = rows.withColumn(_PARTITION, partition).hint("rebalance", _PARTITION)
+        count = write_and_measure(dealt, folder, [_PARTITION], rows=F.count("*"))["rows"]
+        entries = [entry for entry in self._files.names_in(folder) if entry.startswith(_PARTITION)]
+        return Part([f"{folder}/{entry}" for entry in entries], count, rows.schema)
+
+    def _read_marker(self, path: str) -> dict:
+        return json.loads(self._files.read_text(path))
+
+    def _publish(self, name: str, path: str, part: Part) -> None:
+        folders = [folder.removeprefix(f"{self.root}/") for folder in part.folders]
+        marker = {"folders": folders, "rows": part.row_count, "schema": part.schema.jsonValue(), "time": time.time()}
+        self._files.publish_text(path, json.dumps(marker))
+        if self.database:
+            self._point_view_at(name, self.parts(name))
+
+    def _point_view_at(self, name: str, parts: list[Part]) -> None:
+        root, schema = self._files.qualified(self.root), parts[-1].schema
+        folders = ",".join(folder.removeprefix(f"{self.root}/") for part in parts for folder in part.folders)
+        nothing = f"(SELECT inline(CAST(array() AS array<struct<{schema.toNullable().toDDL()}>>)))"
+        source = f"parquet.{quoted(f'{root}/{{{folders}}}')}" if folders else nothing
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(self.database)}")
+        columns = ", ".join(map(quoted, schema.names))
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.sql_name(name)} AS SELECT {columns} FROM {source}")
 
 
 def _checked(name: str) -> str:

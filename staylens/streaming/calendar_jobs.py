@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from staylens.distributed.joins import attach, lookup_table
 from staylens.operators.occupancy import listing_occupancy
 from staylens.operators.sightings import NIGHT, RECENCY, availability_changes, night_sightings
-from staylens.scratch import checkpoint, checkpoint_and_measure
+from staylens.scratch import checkpoint
 from staylens.sources.keyed_table import KeyedTable
 from staylens.sources.store import TableStore
 from staylens.sources.tables import typed
@@ -68,7 +67,7 @@ def start_current_occupancy(updates: DataFrame, store: TableStore, every: str |
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
         nights.merge(batch, batch_label(batch_id))
-        current = nights.lookup(lookup_table(batch.select("listing_id").distinct()))
+        current = nights.lookup(batch.select("listing_id"))
         OCCUPANCY.replace_rows(store, listing_occupancy(current), batch_id)
 
     return start_job(OCCUPANCY.name, night_sightings(typed(updates)), store, store_batch, every)
@@ -88,18 +87,15 @@ def start_booking_pace(updates: DataFrame, store: TableStore, every: str | None
     the same correction or finds it already applied.
     """
     flagged = typed(updates).where(F.col("available").isNotNull())
+    history = KeyedTable(store, _SIGHTINGS_TABLE, [*NIGHT, "update_id"], ["scraped_at"])
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
-        batch, extent = checkpoint_and_measure(batch.distinct(), first=F.min("date"), last=F.max("date"))
-        nights = lookup_table(batch.select(*NIGHT).distinct())
-        # The batch's date range lets the scan skip the stored files of nights that are long past.
-        in_range = F.col("date").between(extent["first"], extent["last"])
-        history = store.read_table(_SIGHTINGS_TABLE, _SIGHTINGS_SCHEMA).where(in_range)
-        earlier = checkpoint(attach(history, nights, NIGHT, "left_semi"))
+        batch = checkpoint(batch.distinct())
+        earlier = checkpoint(history.lookup(batch.select(*NIGHT), _SIGHTINGS_SCHEMA))
         new = batch.join(earlier, "update_id", "left_anti")
         correction = _weekly_changes(earlier.unionByName(new), +1).unionByName(_weekly_changes(earlier, -1))
         BOOKING_PACE.add_amounts(store, correction, batch_id)
-        store.append(_SIGHTINGS_TABLE, new, batch_label(batch_id))
+        history.merge(new, batch_label(batch_id))
 
     return start_job(BOOKING_PACE.name, night_sightings(flagged), store, store_batch, every)
 

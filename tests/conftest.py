@@ -11,12 +11,13 @@ from tests.support import CLUSTER_PLANS, sample_folder, settings
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = build_session(
         "staylens tests",
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.driver.memory": "4g",
             "spark.ui.showConsoleProgress": "false",
         },
@@ -50,7 +51,7 @@ def as_on_a_cluster(spark):
 
 @pytest.fixture(scope="session")
 def listings(table):
-    """Five made-up listings whose metrics can be worked out by hand."""
+    """Five listings whose metrics can be worked out by hand."""
     return table(
         """id bigint, host_id bigint, neighbourhood string, room_type string, price double,
         minimum_nights bigint, number_of_reviews bigint, availability_365 bigint""",

@@ -1,12 +1,14 @@
 from pathlib import Path
 from types import SimpleNamespace
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from staylens import scratch
 from staylens.sources import keyed_table
-from tests.support import Stopped, assert_rows, stop_before_publishing, tuples
+from staylens.sources.store import TableStore
+from tests.support import Stopped, assert_rows, physical_plan, settings, stop_before_publishing, tuples
 
 
 def test_a_write_replaces_the_table_whole(spark, store):
@@ -70,6 +72,58 @@ def test_small_merges_leave_the_full_copy_alone_until_they_outgrow_it(spark, sto
     assert_rows(keyed.read().groupBy("version").count(), [(0, 1), (1, 96), (2, 2), (3, 1), (4, 1)])
 
 
+def versioned(spark, keys: range, version: int | None):
+    return spark.range(keys.start, keys.stop).withColumn("version", F.lit(version).cast("int"))
+
+
+def test_one_key_costs_one_partition_and_a_read_one_scan(spark, store):
+    keyed = keyed_table.KeyedTable(store, "numbers", ["id"], ["version"])
+    keyed.start(versioned(spark, range(200), 1))
+    keyed.merge(versioned(spark, range(1), 2), "first")
+    [before] = store.parts("numbers")
+    with settings(spark, {"spark.sql.shuffle.partitions": "3"}):
+        found = keyed_table.KeyedTable(store, "numbers", ["id"], ["version"]).lookup(spark.range(1))
+    assert_rows(found, [(0, 2)])
+    assert len(before.folders) == 8 and len({Path(file).parent.name for file in found.inputFiles()}) == 1
+    assert physical_plan(keyed.read()).count("FileScan") == 2
+
+    keyed.compact()
+    [after] = store.parts("numbers")
+    assert len(set(after.folders) - set(before.folders)) == 1 and store.superseded("numbers") == []
+    assert after.row_count == 200
+    assert_rows(keyed.read().groupBy("version").count(), [(1, 199), (2, 1)])
+
+
+def test_an_empty_start_is_made_up_for_later(spark, store):
+    keyed = keyed_table.KeyedTable(store, "numbers", ["id"], ["version"])
+    keyed.start(versioned(spark, range(0), None))
+    keyed.merge(versioned(spark, range(1, 3), 1), "first")
+    keyed.compact()
+    keyed.start(versioned(spark, range(2), None))
+    keyed.start(versioned(spark, range(9), None))
+    assert_rows(keyed.read(), [(0, None), (1, 1), (2, 1)])
+
+
+def test_an_append_costs_the_same_however_many_came_before(spark, store):
+    def file_operations(label: int) -> list[str]:
+        with mock.patch.object(store, "_files", wraps=store._files) as files:
+            store.append("numbers", spark.range(1), str(label))
+        return [call[0] for call in files.mock_calls]
+
+    first, *_, last = map(file_operations, range(6))
+    assert first == last and not {"names_in", "read_text"} & set(last)
+
+
+def test_sql_opens_the_current_rows_by_name(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path), database="stored")
+    store.write_table("numbers", spark.range(5))
+    store.write_table("numbers", spark.range(1).selectExpr("'one' AS `a.b`"))
+    store.append("numbers", spark.range(1).selectExpr("'two' AS `a.b`"), "monday")
+    assert_rows(spark.sql("SELECT `a.b` FROM stored.numbers"), [("one",), ("two",)])
+    store.truncate("numbers", store.read_table("numbers").schema)
+    assert spark.table("stored.numbers").dtypes == [("a.b", "string")] and spark.table("stored.numbers").isEmpty()
+
+
 def cluster_session(folder: str | None):
     """A stand-in for a session on a cluster, which a test cannot start."""
     chosen = [None]

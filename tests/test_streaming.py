@@ -1,5 +1,6 @@
 """Streams end with the batch answer, however their rows are cut, ordered, repeated or interrupted."""
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -11,7 +12,7 @@ from tests.support import assert_matches_definition, settings, stop_before_publi
 JOBS = {
     "calendar-ingest": ("stream_calendar_ingest", "quarantined_calendar_updates/"),
     "occupancy": ("stream_current_occupancy", "current_occupancy.changes/"),
-    "booking-pace": ("stream_booking_pace", "booking_pace_sightings/"),
+    "booking-pace": ("stream_booking_pace", "booking_pace_sightings.changes/"),
     "review-activity": ("stream_review_activity", "review_activity.changes/"),
     "weekly-revenue": ("stream_weekly_revenue", "weekly_revenue.changes/"),
     "price-advice": ("stream_price_advice", "price_advice/"),
@@ -36,3 +37,11 @@ def test_a_stream_stopped_within_a_batch_resumes_exactly(spark, store, tmp_path,
         deliver_and_run(1)
     deliver_and_run(2)
     assert_matches_definition(read_result(store), definition, folder)
+
+
+def test_a_pathological_pattern_does_not_stall_the_stream(store, tmp_path):
+    tables = {name: rows for name, rows in odd_tables().items() if name in ("listings", "price_probes")}
+    patterns = pa.array(["(((.*)*)*)*z", "room"] * (len(tables["price_probes"]) // 2))
+    tables["price_probes"] = tables["price_probes"].drop_columns("room_type").append_column("room_type", patterns)
+    cli.main(["stream", "price-advice", "--input", write_tables(tables, tmp_path), "--output", store.root])
+    assert store.row_count("price_advice") == len(patterns)
