@@ -14,20 +14,25 @@ from staylens.operators.cleaning import clean_listings
 from staylens.plans import updates
 from staylens.plans.chart_tables import publish_chart_tables
 from staylens.plans.dashboard_tables import refresh_dashboard_tables
-from staylens.plans.ingest import ingest_tables
+from staylens.plans.editions import Scrapes, refresh_market_report
+from staylens.plans.ingest import data_dictionary, ingest_tables
 from staylens.plans.market_report import market_analysis_run, publish_market_tables
+from staylens.plans.stages import ARRIVAL_ORDER, staged_delivery_run
 from staylens.session import build_session
 from staylens.sources import schemas
-from staylens.sources.delivery import DATASETS, Delivery
+from staylens.sources.delivery import DATASETS, ESSENTIAL_KINDS, Delivery, Typing
 from staylens.sources.files import Files
 from staylens.sources.store import TableStore
-from staylens.sources.tables import read_typed, table_path, typed
+from staylens.sources.tables import empty_table, read_raw, table_path, typed
 from staylens.streaming import calendar_jobs, market_jobs
 from staylens.streaming.runner import read_stream
 
 Settings = argparse.Namespace
 Command = Callable[[Settings, TableStore], DataFrame]
 
+# Declared columns with the others as text, declared columns with the others inferred, or nearly all inferred.
+TYPINGS = {"declared": Typing(), "extended": Typing(infer=True), "inferred": Typing(infer=True, kinds=ESSENTIAL_KINDS)}
+
 UPDATE_JOBS = {
     "listings": (updates.upsert_listings, "listings", "listing_updates"),
     "calendar": (updates.merge_calendar_updates, "calendar", "calendar_updates"),
@@ -52,23 +57,42 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("staylens").setLevel(logging.WARNING if settings.quiet else logging.INFO)
     spark = build_session(f"staylens {settings.command}", settings.master, dict(settings.conf))
-    settings.run(settings, TableStore(spark, settings.output)).show(settings.show, truncate=False)
+    settings.run(settings, TableStore(spark, settings.output, settings.database)).show(settings.show, truncate=False)
 
 
 def _ingest(settings: Settings, store: TableStore) -> DataFrame:
     """Validate a folder of CSV files and replace the stored listings, calendar and reviews."""
-    return ingest_tables(Delivery.in_folder(store.spark, settings.input), store)
+    return ingest_tables(_delivery(settings, store), store)
+
+
+def _catalog(settings: Settings, store: TableStore) -> DataFrame:
+    """Load CSV files, typed by their cells, into tables that SQL opens by name, and describe their columns."""
+    ingest_tables(_delivery(settings, store), store)
+    return data_dictionary(store)
 
 
 def _analyse(settings: Settings, store: TableStore) -> DataFrame:
     """Go from a folder of CSV files to enriched listings, the overview and the ranking."""
-    delivery = Delivery.in_folder(store.spark, settings.input)
-    return market_analysis_run(delivery, store, settings.top, settings.export_charts)
+    return market_analysis_run(_delivery(settings, store), store, settings.top, settings.export_charts)
+
+
+def _stage(settings: Settings, store: TableStore) -> DataFrame:
+    """Store datasets one after another, and publish the market report after each."""
+    storage = TableStore(store.spark, settings.storage)
+    return staged_delivery_run(_delivery(settings, store), storage, store, settings.datasets, settings.top)
 
 
 def _publish(settings: Settings, store: TableStore) -> DataFrame:
     """Publish enriched listings, the overview and the ranking from stored tables."""
-    return publish_market_tables(*[_input_table(settings, store, name) for name in DATASETS], store, settings.top)
+    optional = [_table_if_any(settings, store, name) for name in ("calendar", "reviews")]
+    return publish_market_tables(_input_table(settings, store, "listings"), *optional, store, settings.top)
+
+
+def _refresh(settings: Settings, store: TableStore) -> DataFrame:
+    """Merge later scrapes quarter by quarter, and publish an edition of the market report for each."""
+    others = [_input_table(settings, store, name, required=False) for name in Scrapes._fields[1:]]
+    scrapes = Scrapes(_input_table(settings, store, "listings"), *others)
+    return refresh_market_report(scrapes, TableStore(store.spark, settings.storage), store, settings.top)
 
 
 def _charts(settings: Settings, store: TableStore) -> DataFrame:
@@ -115,11 +139,26 @@ def _query(settings: Settings, store: TableStore) -> DataFrame:
     return store.read_table(settings.name)
 
 
-def _input_table(settings: Settings, store: TableStore, name: str) -> DataFrame:
-    """A typed table from ``--input``, which holds ``<table>.parquet`` files or ingested tables."""
+def _delivery(settings: Settings, store: TableStore) -> Delivery:
+    file_names = {name: pattern for name in DATASETS if (pattern := getattr(settings, f"{name}_files"))}
+    return Delivery.in_folder(store.spark, settings.input, file_names, TYPINGS[settings.types])
+
+
+def _input_table(settings: Settings, store: TableStore, name: str, required: bool = True) -> DataFrame:
+    """A typed table from ``--input``. Without rows of a required one, the job stops before it writes anything."""
+    table = _table_if_any(settings, store, name)
+    if table is None and required:
+        raise SystemExit(f"Found no {name} in {settings.input}; nothing was written.")
+    return typed(empty_table(store.spark, schemas.BY_TABLE[name])) if table is None else table
+
+
+def _table_if_any(settings: Settings, store: TableStore, name: str) -> DataFrame | None:
+    """``--input`` holds ``<table>.parquet`` files or ingested tables."""
     if Files(store.spark, settings.input).exists(table_path(settings.input, name)):
-        return read_typed(store.spark, settings.input, name)
-    return typed(TableStore(store.spark, settings.input).read_table(name, schemas.BY_TABLE[name]))
+        table = read_raw(store.spark, settings.input, name)
+    else:
+        table = TableStore(store.spark, settings.input).read_table(name)
+    return None if table.isEmpty() else typed(table)
 
 
 def _spark_setting(text: str) -> tuple[str, str]:
@@ -143,6 +182,7 @@ def _parser() -> argparse.ArgumentParser:
         options.set_defaults(run=run)
         options.add_argument("--input", required=True, help="folder to read from")
         options.add_argument("--output", required=True, help="folder of the table store to write to")
+        options.add_argument("--database", help="also name the written tables DATABASE.TABLE in Spark's catalog")
         options.add_argument("--master", help="Spark master; leave it out under spark-submit")
         options.add_argument("--conf", type=_spark_setting, action="append", default=[], help="Spark KEY=VALUE")
         options.add_argument("--show", type=int, default=20, help="result rows to print")
@@ -150,11 +190,19 @@ def _parser() -> argparse.ArgumentParser:
         return options
 
     day = datetime.date.fromisoformat
-    command("ingest", _ingest)
-    analyse, publish = command("analyse", _analyse), command("publish", _publish)
+    ingest, catalog, stage = command("ingest", _ingest), command("catalog", _catalog), command("stage", _stage)
+    analyse, publish, refresh = command("analyse", _analyse), command("publish", _publish), command("refresh", _refresh)
+    for load in (ingest, catalog, stage, analyse):
+        load.add_argument("--types", choices=TYPINGS, default="declared", help="where column types come from")
+        for name in DATASETS:
+            load.add_argument(f"--{name}-files", metavar="GLOB", help=f"the {name} files within --input")
+    catalog.set_defaults(database="delivery", types="inferred")
+    stage.add_argument("--datasets", nargs="+", choices=DATASETS, default=ARRIVAL_ORDER, help="what has arrived")
     analyse.add_argument("--export-charts", action="store_true", help="also write the chart tables")
-    for report in (analyse, publish):
+    for report in (analyse, publish, stage, refresh):
         report.add_argument("--top", type=int, default=10, help="neighbourhoods in the ranking")
+    for job in (stage, refresh):
+        job.add_argument("--storage", required=True, help="folder of the stored listings, calendar and reviews")
     command("charts", _charts)
 
     sheets = command("dashboard", _dashboard)

@@ -1,6 +1,7 @@
 """Rebuild the dashboard's extract and its five sheets."""
 
 import datetime
+import logging
 from collections.abc import Sequence
 from functools import reduce
 
@@ -8,12 +9,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylens.operators import dashboard
+from staylens.operators.columns import with_missing_as_null
+from staylens.plans.market_report import ANALYSED_COLUMNS
 from staylens.plans.publishing import write_tables
 from staylens.scratch import checkpoint
 from staylens.sources.store import TableStore
+from staylens.sources.tables import empty_table
+
+log = logging.getLogger(__name__)
 
 EXTRACT_TABLE = "listing_days"
 
+_LISTING_TYPES = {
+    "neighbourhood": "string",
+    "zipcode": "string",
+    "room_type": "string",
+    "bedrooms": "bigint",
+    "price": "double",
+}
+
 
 def refresh_dashboard_tables(
     listings: DataFrame,
@@ -25,9 +39,15 @@ def refresh_dashboard_tables(
 ) -> DataFrame:
     """Replace the extract and the sheets, and return every sheet row as ``(sheet, label, measure)``.
 
-    The sheets are drawn from the stored extract, so all of them describe the same data.
+    The sheets are drawn from the stored extract, so all of them describe the same data. A column
+    that an input lacks counts as null. An empty extract means a missing input: the earlier tables
+    then stay, and there are no rows.
     """
-    store.write_table(EXTRACT_TABLE, dashboard.listing_days(listings, calendar), allow_empty=True)
+    listings = with_missing_as_null(listings, **_LISTING_TYPES)
+    calendar = with_missing_as_null(calendar, **ANALYSED_COLUMNS["calendar"])
+    if not store.write_table(EXTRACT_TABLE, dashboard.listing_days(listings, calendar)):
+        log.warning("No calendar row belongs to a listing; the dashboard's tables stay as they are.")
+        return empty_table(store.spark, "sheet string, label string, measure double")
     extract = store.read_table(EXTRACT_TABLE)
     weighted = checkpoint(extract.groupBy("id", "zipcode", "bedrooms", "price").agg(F.count("*").alias("days")))
     asked = extract.select("date", F.col("calendar_price").alias("price"))

@@ -1,15 +1,16 @@
 """Load a delivery of CSV files into the stored listings, calendar and reviews tables."""
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylens.functions.measures import total
+from staylens.operators.dictionary import COLUMN_DESCRIPTION, describe_columns
 from staylens.plans.publishing import side_by_side
-from staylens.sources.delivery import DATASETS, Dataset, Delivery
+from staylens.sources.delivery import DATASETS, Delivery, Load, set_aside
 from staylens.sources.schemas import CALENDAR, REQUIRED_LISTING_COLUMNS
 from staylens.sources.store import TableStore
 from staylens.sources.tables import empty_table, typed
@@ -18,22 +19,37 @@ log = logging.getLogger(__name__)
 
 ISSUES_TABLE = "ingest_issues"
 
+_ISSUES_SCHEMA = "dataset string, file string, issue string, detail string"
 
-def ingest_tables(delivery: Delivery, store: TableStore) -> DataFrame:
-    """Replace the three tables and return ``(table_name, row_count)`` as they read back.
+
+def ingest_tables(delivery: Delivery, store: TableStore, datasets: Sequence[str] = DATASETS) -> DataFrame:
+    """Replace the tables of the ``datasets`` and return ``(table_name, row_count)`` as they read back.
 
     A listings file that lacks a required column is skipped. A dataset without accepted records
     keeps its old table and gives no row. Skipped files, rejected records and unreadable prices go
-    to the table ``ingest_issues``, and their numbers to the log.
+    to the table ``ingest_issues``, in place of those datasets' earlier ones, and their numbers to the log.
     """
-    spark, required = store.spark, {"listings": REQUIRED_LISTING_COLUMNS}
-    datasets = side_by_side(spark, {name: partial(delivery.dataset, name, required.get(name, ())) for name in DATASETS})
-    loads = {name: partial(_load, dataset, store) for name, dataset in datasets.items()}
-    stored = side_by_side(spark, {**loads, ISSUES_TABLE: partial(_set_aside, datasets.values(), store)})
-    counts = [store.read_table(name).agg(F.lit(name), F.count("*")) for name in DATASETS if stored[name]]
+    spark = store.spark
+    loads = side_by_side(spark, {name: partial(_load, delivery, name, store) for name in datasets})
+    record_issues(loads, store)
+    counts = [store.read_table(name).agg(F.lit(name), F.count("*")) for name in loads if loads[name].row_count]
     return reduce(DataFrame.union, counts, empty_table(spark, "table_name string, row_count bigint"))
 
 
+def record_issues(loads: Mapping[str, Load], store: TableStore) -> None:
+    """Store the issues of some datasets' loads in place of those of their earlier loads."""
+    others = store.read_table(ISSUES_TABLE, _ISSUES_SCHEMA).where(~F.col("dataset").isin(*loads))
+    set_aside(reduce(DataFrame.unionByName, [load.issues for load in loads.values()], others), store, ISSUES_TABLE)
+
+
+def data_dictionary(store: TableStore) -> DataFrame:
+    """Describe every column of the stored datasets, which are opened by their SQL names if they have any."""
+    names = [name for name in DATASETS if store.parts(name)]
+    tables = [store.spark.table(store.sql_name(name)) if store.database else store.read_table(name) for name in names]
+    described = [describe_columns(table).select(F.lit(name), "*") for name, table in zip(names, tables, strict=True)]
+    return reduce(DataFrame.union, described, empty_table(store.spark, f"table_name string, {COLUMN_DESCRIPTION}"))
+
+
 def replace_calendar(calendar: DataFrame, store: TableStore) -> DataFrame:
     """Replace the stored calendar with typed rows, unless there are none, and reconcile it."""
     log.info("Stored %d calendar rows.", store.write_table("calendar", calendar))
@@ -55,20 +71,9 @@ def monthly_reconciliation(calendar: DataFrame) -> DataFrame:
     )
 
 
-def _load(dataset: Dataset, store: TableStore) -> int:
-    columns = dataset.named_columns()
-    stored = store.write_table(dataset.name, dataset.rows(columns)) if columns else 0
-    if not stored:
-        log.warning("The delivery has no usable %s; the stored table stays as it is.", dataset.name)
-    return stored
-
-
-def _set_aside(datasets: Iterable[Dataset], store: TableStore) -> int:
-    """Store the issues of a load, and log how many there are of each kind."""
-    issues = reduce(DataFrame.unionByName, [dataset.issues() for dataset in datasets])
-    stored = store.write_table(ISSUES_TABLE, issues, allow_empty=True)
-    missing_columns = F.when(F.col("issue") == "skipped_file", F.col("detail"))
-    kinds = store.read_table(ISSUES_TABLE).groupBy("dataset", "issue", missing_columns).count()
-    for dataset, issue, missing, count in kinds.collect():
-        log.warning("%s: %d x %s%s", dataset, count, issue, f" (missing {missing})" if missing else "")
-    return stored
+def _load(delivery: Delivery, name: str, store: TableStore) -> Load:
+    dataset = delivery.dataset(name, REQUIRED_LISTING_COLUMNS if name == "listings" else ())
+    load = dataset.load(store, dataset.named_columns())
+    if not load.row_count:
+        log.warning("The delivery has no usable %s; the stored table stays as it is.", name)
+    return load

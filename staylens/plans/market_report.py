@@ -11,9 +11,9 @@ from staylens.operators.columns import with_missing_as_null
 from staylens.operators.enrichment import enrich_wide_listings
 from staylens.operators.market import market_overview, top_neighbourhoods
 from staylens.plans.chart_tables import publish_chart_tables
+from staylens.plans.ingest import record_issues
 from staylens.plans.publishing import control_totals, side_by_side, write_tables
-from staylens.scratch import new_folder
-from staylens.sources.delivery import DATASETS, Delivery
+from staylens.sources.delivery import DATASETS, Delivery, Load
 from staylens.sources.store import TableStore
 from staylens.sources.tables import empty_table
 
@@ -26,8 +26,13 @@ CONTROL_COLUMNS = {
     "top_neighbourhoods": "avg_price",
 }
 
-_ANALYSED_COLUMNS = {"calendar": ("listing_id", "date", "available", "price"), "reviews": ("listing_id", "id", "date")}
-_NO_LISTINGS = "There are no listings to analyse; nothing was written."
+# What the analysis reads of the calendar and the reviews. A column that a table lacks counts as null.
+ANALYSED_COLUMNS = {
+    "calendar": {"listing_id": "bigint", "date": "date", "available": "boolean", "price": "double"},
+    "reviews": {"listing_id": "bigint", "id": "bigint", "date": "date"},
+}
+NO_LISTINGS = "There are no listings to analyse; nothing was written."
+
 _RUN_SCHEMA = """
     neighbourhood string, rank double, avg_price double, listing_count bigint, avg_occupancy double,
     listings_loaded bigint, calendar_loaded bigint, reviews_loaded bigint, total_listings bigint,
@@ -43,9 +48,9 @@ def publish_market_tables(
     Without a calendar, the overview takes occupancy from the listings' stated availability.
     """
     if listings.isEmpty():
-        log.warning(_NO_LISTINGS)
+        log.warning(NO_LISTINGS)
         return control_totals(store, {})
-    _write_report(listings, calendar, reviews, store, top_n)
+    write_report(listings, calendar, reviews, store, top_n)
     return control_totals(store, CONTROL_COLUMNS)
 
 
@@ -55,21 +60,25 @@ def market_analysis_run(
     """Go from CSV files to the result tables, and return the ranking with the market's key figures.
 
     Every file is read, whatever columns it lacks. The files are parsed once, into Parquet in the
-    shared scratch folder, because the analysis reads the listings several times.
+    shared scratch folder, because the analysis reads the listings several times. Rejected records
+    and unreadable prices go to the table ``ingest_issues``.
     """
     spark = store.spark
-    staging = TableStore(spark, new_folder(spark, "delivery"))
+    staging = TableStore.in_scratch(spark)
 
-    def stage(name: str) -> int:
-        return staging.write_table(name, delivery.dataset(name).rows(_ANALYSED_COLUMNS.get(name)))
+    def stage(name: str) -> Load:
+        dataset = delivery.dataset(name)
+        return dataset.load(staging, list(ANALYSED_COLUMNS.get(name) or dataset.all_columns()))
 
-    loaded = side_by_side(spark, {name: partial(stage, name) for name in DATASETS})
+    loads = side_by_side(spark, {name: partial(stage, name) for name in DATASETS})
+    loaded = {name: load.row_count for name, load in loads.items()}
     log.info("Loaded rows: %s", loaded)
     if not loaded["listings"]:
-        log.warning(_NO_LISTINGS)
+        log.warning(NO_LISTINGS)
         return empty_table(spark, _RUN_SCHEMA)
 
-    _write_report(*[staging.read_table(name) if loaded[name] else None for name in DATASETS], store, top_n)
+    report = partial(write_report, *map(staging.read_if_stored, DATASETS), store, top_n)
+    side_by_side(spark, {"report": report, "issues": partial(record_issues, loads, store)})
     if export_charts:
         publish_chart_tables(store.read_table("enrich_listings"), store)
 
@@ -85,10 +94,14 @@ def market_analysis_run(
     return with_constants(headline, key_figures).orderBy("rank", "neighbourhood")
 
 
-def _write_report(
+def write_report(
     listings: DataFrame, calendar: DataFrame | None, reviews: DataFrame | None, store: TableStore, top_n: int
 ) -> None:
-    """The summaries read the stored enriched table, so the calendar is reduced only once."""
+    """Replace the three result tables. The summaries read the enriched one, so the calendar is reduced once."""
+    if calendar is not None:
+        calendar = with_missing_as_null(calendar, **ANALYSED_COLUMNS["calendar"])
+    if reviews is not None:
+        reviews = with_missing_as_null(reviews, **ANALYSED_COLUMNS["reviews"])
     cleaned = store.write_table("enrich_listings", enrich_wide_listings(listings, calendar, reviews), allow_empty=True)
     log.info("Cleaned and enriched %d listings.", cleaned)
     enriched = store.read_table("enrich_listings")

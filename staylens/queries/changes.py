@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from staylens.operators import sightings
-from staylens.plans import updates
+from staylens.plans import editions, updates
 from staylens.queries import inputs
 from staylens.sources.tables import read_raw, read_typed, table_path, with_numeric_price
 from staylens.streaming import calendar_jobs, market_jobs
@@ -41,6 +41,16 @@ def refresh_neighbourhood_ranking(spark: SparkSession, data_dir: str) -> DataFra
     return updates.refresh_neighbourhood_ranking(*_listings_and_updates(spark, data_dir), inputs.new_store(spark))
 
 
+def refresh_market_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish an edition of the market report for each quarter with deliveries, and return all their listings."""
+    scrapes = editions.Scrapes(
+        *_listings_and_updates(spark, data_dir),
+        inputs.calendar(spark, data_dir),
+        read_typed(spark, data_dir, "calendar_updates"),
+    )
+    return editions.refresh_market_report(scrapes, inputs.new_store(spark), inputs.new_store(spark))
+
+
 def stream_calendar_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the calendar updates into a table and a quarantine, and return each one's outcome."""
     store = inputs.new_store(spark)

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from staylens.operators.cleaning import clean_listings, drop_unpriced, fill_labels
-from staylens.scratch import new_folder
-from staylens.sources.delivery import Delivery
+from staylens.sources.delivery import Delivery, Typing
 from staylens.sources.store import TableStore
 from staylens.sources.tables import read_raw, read_typed
 
@@ -34,11 +33,11 @@ def reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_raw(spark, data_dir, "reviews")
 
 
-def delivery(spark: SparkSession, data_dir: str) -> Delivery:
+def delivery(spark: SparkSession, data_dir: str, typing: Typing = Typing()) -> Delivery:
     """The CSV files that were landed in the table ``csv_lines``."""
-    return Delivery.in_line_table(read_raw(spark, data_dir, "csv_lines"))
+    return Delivery.in_line_table(read_raw(spark, data_dir, "csv_lines"), typing)
 
 
 def new_store(spark: SparkSession) -> TableStore:
     """An empty table store in the shared scratch folder."""
-    return TableStore(spark, new_folder(spark, "tables"))
+    return TableStore.in_scratch(spark)

@@ -7,7 +7,9 @@ from staylens.functions import parsing
 from staylens.operators import quality
 from staylens.plans import ingest
 from staylens.queries import inputs
+from staylens.sources.delivery import ESSENTIAL_KINDS, Typing
 from staylens.sources.schemas import REQUIRED_LISTING_COLUMNS, column_types
+from staylens.sources.store import TableStore
 from staylens.sources.tables import read_raw, read_typed, small_table
 
 CORE_LISTING_COLUMNS = (
@@ -43,6 +45,13 @@ def ingest_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.ingest_tables(inputs.delivery(spark, data_dir), inputs.new_store(spark))
 
 
+def catalog_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the delivery, typed by its cells, as the SQL tables ``delivery.<dataset>``, and describe their columns."""
+    store = TableStore.in_scratch(spark, database="delivery")
+    ingest.ingest_tables(inputs.delivery(spark, data_dir, Typing(infer=True, kinds=ESSENTIAL_KINDS)), store)
+    return ingest.data_dictionary(store)
+
+
 def write_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the typed listings with all their columns, and report the rows written."""
     written = inputs.new_store(spark).write_table("listings", read_typed(spark, data_dir, "listings"))

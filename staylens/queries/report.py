@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from staylens.operators import amenities, hosts, market
 from staylens.operators.enrichment import enrich_listings, with_occupancy
-from staylens.plans import market_report
+from staylens.plans import market_report, stages
 from staylens.queries import inputs
 from staylens.sources.tables import read_typed
 
@@ -14,6 +14,13 @@ def market_analysis_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return market_report.market_analysis_run(inputs.delivery(spark, data_dir), inputs.new_store(spark))
 
 
+def staged_delivery_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the delivered listings, reviews and calendar in turn, and sum up the report published after each."""
+    return stages.staged_delivery_run(
+        inputs.delivery(spark, data_dir), inputs.new_store(spark), inputs.new_store(spark)
+    )
+
+
 def publish_market_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the enriched listings, the overview and the top 20, and report their control totals."""
     return market_report.publish_market_tables(*_all_tables(spark, data_dir), inputs.new_store(spark), top_n=20)

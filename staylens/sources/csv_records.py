@@ -72,6 +72,7 @@ class CsvFiles:
     """A set of headed CSV files. Creating it makes the first pass over their lines."""
 
     def __init__(self, lines: DataFrame):
+        self.spark = lines.sparkSession
         self._lines = lines
         self._chunks, self._extent = checkpoint_and_measure(
             _describe_chunks(lines),
@@ -154,6 +155,9 @@ def _describe_chunks(lines: DataFrame) -> DataFrame:
     """One row per chunk: its file's header, and how it continues the chunks before it.
 
     A cell that never closes is not opened, so that it cannot swallow the rest of its file.
+
+    Spark sorts all lines for an aggregate that holds a text, unless the aggregate also collects
+    something, as ``opens_file`` does; then it keeps one entry per chunk in a hash table.
     """
     chunks = lines.sparkSession.sql(
         """
@@ -162,6 +166,7 @@ def _describe_chunks(lines: DataFrame) -> DataFrame:
                 count(*) AS lines,
                 min(position) AS first_line,
                 min_by(opening_text, position) AS first_text,
+                collect_set(chunk = 0)[0] AS opens_file,
                 count_if(toggles) AS own_toggles,
                 min(if(toggles, position, NULL)) AS first_toggle,
                 max(if(toggles, position, NULL)) AS last_toggle
@@ -169,7 +174,7 @@ def _describe_chunks(lines: DataFrame) -> DataFrame:
             GROUP BY file, chunk
         ), in_context AS (
             SELECT *,
-                first(first_text) OVER whole_file AS header,
+                first(if(opens_file, first_text, NULL)) OVER whole_file AS header,
                 sum(own_toggles) OVER whole_file AS all_toggles,
                 coalesce(sum(own_toggles) OVER earlier, 0) AS earlier_toggles,
                 max(if(own_toggles > 0, chunk, NULL)) OVER earlier AS last_toggling_chunk

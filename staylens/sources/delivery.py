@@ -1,18 +1,24 @@
 """Read a delivery of listings, calendar and review CSV files into typed rows."""
 
+import logging
 import re
 from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.functions import parsing
 from staylens.sources import schemas
 from staylens.sources.csv_records import CsvFiles, lines_of_files, lines_of_table, names_in_headers, undouble_quotes
+from staylens.sources.inference import with_inferred_types
 from staylens.sources.store import TableStore
 
+log = logging.getLogger(__name__)
+
 DATASETS = ("listings", "calendar", "reviews")
+ISSUES = ("skipped_file", "rejected_record", "unreadable_price")
 
 # Cells that mean "no value", quoted or not, as exporting tools write them.
 MISSING_VALUE_WORDS = (
@@ -44,6 +50,43 @@ _PARSERS = {
     "flag": parsing.parse_availability,
 }
 _KIND_BY_NAME = {"price": "money", "available": "flag"}
+_ISSUE = "staylens_issue"
+
+# The columns whose type cannot be told from their cells.
+ESSENTIAL_KINDS = {
+    "listings": {"zipcode": "string", "price": "money"},
+    "calendar": {"zipcode": "string", "date": "date", "available": "flag", "price": "money"},
+    "reviews": {"zipcode": "string", "date": "date"},
+}
+
+
+class Typing(NamedTuple):
+    """Where column types come from.
+
+    ``kinds`` declares columns per dataset, by default all those of :mod:`staylens.sources.schemas`.
+    The others are text, or with ``infer`` numbers if all their cells are.
+    """
+
+    infer: bool = False
+    kinds: Mapping[str, Mapping[str, str]] | None = None
+
+    def declared(self, dataset: str) -> Mapping[str, str]:
+        """How each declared column of a dataset is parsed."""
+        if self.kinds is not None:
+            return self.kinds.get(dataset, {})
+        return {name: _KIND_BY_NAME.get(name, kind) for name, kind in schemas.column_types(dataset).items()}
+
+
+class Load(NamedTuple):
+    """The number of records stored, and the ``issues`` met, as ``(dataset, file, issue, detail)``.
+
+    A ``skipped_file`` lists its missing columns. A ``rejected_record`` has more cells than its
+    header and is given as written. A record with an ``unreadable_price`` is loaded with a null
+    price, and the price text is given.
+    """
+
+    row_count: int
+    issues: DataFrame
 
 
 class Dataset:
@@ -52,58 +95,50 @@ class Dataset:
     Files whose header lacks one of the ``required`` columns are skipped.
     """
 
-    def __init__(self, name: str, lines: DataFrame, required: Sequence[str] = ()):
+    def __init__(self, name: str, lines: DataFrame, required: Sequence[str] = (), typing: Typing = Typing()):
         self.name = name
         self._files = CsvFiles(lines)
         self._required = list(required)
-        self._types = schemas.column_types(name)
+        self._kinds = typing.declared(name)
+        self._infers_types = typing.infer
 
     def named_columns(self) -> list[str]:
         """The columns that the loaded files name: declared ones first, then the others."""
         named = names_in_headers(self._checked_headers().where(F.col("missing_columns") == ""))
-        declared = [name for name in self._types if name in named]
-        return declared + [name for name in named if name not in self._types]
-
-    def rows(self, columns: Sequence[str] | None = None) -> DataFrame:
-        """The accepted records, repeats included, with declared types; other columns are text.
-
-        By default the result has every declared column and every other column of the files.
-        """
-        if columns is None:
-            columns = list(dict.fromkeys([*self._types, *self.named_columns()]))
-        slots_by_kind, values = defaultdict(list), []
-        for slot, name in enumerate(columns):
-            kind = _KIND_BY_NAME.get(name) or self._types.get(name, "string")
-            values.append(f"{kind}_values[{len(slots_by_kind[kind])}]")
-            slots_by_kind[kind].append(slot)
-        parsed = [_parse_all(_PARSERS[kind], slots).alias(f"{kind}_values") for kind, slots in slots_by_kind.items()]
-        accepted = self._records(columns).where(~F.col("too_long"))
-        return accepted.select(*parsed).selectExpr(*values).toDF(*_distinct_ignoring_case(columns))
-
-    def issues(self) -> DataFrame:
-        """What the load sets aside or cannot read, as ``(dataset, file, issue, detail)``.
-
-        A ``skipped_file`` lists its missing columns. A ``rejected_record`` has more cells than its
-        header and is given as written. A record with an ``unreadable_price`` is loaded with a
-        null price, and the price text is given.
+        declared = [name for name in self._kinds if name in named]
+        return declared + [name for name in named if name not in self._kinds]
+
+    def all_columns(self) -> list[str]:
+        """Every declared column, and then every other column of the files."""
+        return list(dict.fromkeys([*self._kinds, *self.named_columns()]))
+
+    def load(self, store: TableStore, columns: Sequence[str]) -> Load:
+        """Parse the records once, and replace the dataset's table by the accepted ones unless there are none."""
+        parsed = self._parsed(columns)
+        undeclared = [stored for name, stored in zip(columns, parsed.columns, strict=False) if name not in self._kinds]
+        target = TableStore.in_scratch(store.spark) if self._infers_types and undeclared else store
+        is_accepted = ~F.col(_ISSUE)["issue"].eqNullSafe("rejected_record")
+        row_count, notes = target.write_accepted(self.name, parsed, is_accepted, _ISSUE)
+        if row_count and target is not store:
+            store.write_table(self.name, with_inferred_types(target.read_table(self.name), undeclared))
+
+        issues = notes.dropna().select(f"{_ISSUE}.*")
+        if self._required:
+            skipped = self._checked_headers().where(F.col("missing_columns") != "")
+            issues = issues.union(skipped.selectExpr("string(file)", "'skipped_file'", "missing_columns"))
+        return Load(row_count, issues.select(F.lit(self.name).alias("dataset"), "*"))
+
+    def rows(self, columns: Sequence[str] | None = None, issues_store: TableStore | None = None) -> DataFrame:
+        """The accepted records, repeats included, by default with :meth:`all_columns`.
+
+        They are parsed once, into the shared scratch folder. The issues are counted in the log and set
+        aside in the table ``<name>_issues`` of ``issues_store``, or else of that folder.
         """
-        skipped = self._checked_headers().where(F.col("missing_columns") != "").select(
-            "file", F.lit("skipped_file").alias("issue"), F.col("missing_columns").alias("detail")
-        )
-        price, rejected = F.col("price"), F.col("too_long")
-        faulty = (
-            self._records(["price"])
-            .withColumn("price", _parse_text(_cell(F.lit(0))))
-            .where(rejected | (price.isNotNull() & parsing.parse_price(price).isNull()))
-            .select(
-                "file",
-                F.when(rejected, "rejected_record").otherwise("unreadable_price").alias("issue"),
-                F.when(rejected, F.col("text")).otherwise(price).alias("detail"),
-            )
-        )
-        return skipped.unionByName(faulty).select(
-            F.lit(self.name).alias("dataset"), F.col("file").cast("string"), "issue", "detail"
-        )
+        columns = self.all_columns() if columns is None else columns
+        staging = TableStore.in_scratch(self._files.spark)
+        load = self.load(staging, columns)
+        set_aside(load.issues, issues_store or staging, f"{self.name}_issues")
+        return staging.read_table(self.name) if load.row_count else self._parsed(columns).drop(_ISSUE).limit(0)
 
     def file_report(self) -> DataFrame:
         """One row per file: its header's width and gaps, its record counts and its ``status``."""
@@ -128,6 +163,30 @@ class Dataset:
             .withColumn("status", status)
         )
 
+    def _parsed(self, columns: Sequence[str]) -> DataFrame:
+        """Every record's typed columns, and what is wrong with it, if anything."""
+        read = list(dict.fromkeys([*columns, "price"])) if "price" in self._kinds else list(columns)
+        slots_by_kind, values = defaultdict(list), {}
+        for slot, name in enumerate(read):
+            kind = self._kinds.get(name, "string")
+            values[name] = f"{kind}_values[{len(slots_by_kind[kind])}]"
+            slots_by_kind[kind].append(slot)
+        parsed = [_parse_all(_PARSERS[kind], slots).alias(f"{kind}_values") for kind, slots in slots_by_kind.items()]
+
+        def issue(kind: str, detail: Column) -> Column:
+            return F.struct(
+                F.col("file").cast("string").alias("file"), F.lit(kind).alias("issue"), detail.alias("detail")
+            )
+
+        found = F.when(F.col("too_long"), issue("rejected_record", F.col("text")))
+        if "price" in self._kinds:
+            written = _parse_text(F.nullif(_cell(F.lit(read.index("price"))), F.lit("")))
+            found = found.when(
+                F.expr(values["price"]).isNull() & written.isNotNull(), issue("unreadable_price", written)
+            )
+        records = self._records(read).select("*", *parsed).withColumn(_ISSUE, found)
+        return records.selectExpr(*[values[name] for name in columns], _ISSUE).toDF(*_distinct_names(columns), _ISSUE)
+
     def _checked_headers(self) -> DataFrame:
         missing = F.array_except(F.lit(self._required).cast("array<string>"), "header")
         return self._files.headers().withColumn("missing_columns", F.array_join(missing, ","))
@@ -140,51 +199,76 @@ class Dataset:
 
 
 class Delivery:
-    """Where the CSV files of one scrape lie."""
+    """Where the CSV files of one scrape lie, and how their columns are typed."""
 
-    def __init__(self, lines_of: Callable[[str], DataFrame]):
+    def __init__(self, lines_of: Callable[[str], DataFrame], typing: Typing = Typing()):
         self._lines_of = lines_of
+        self._typing = typing
 
     @classmethod
-    def in_folder(cls, spark: SparkSession, folder: str) -> "Delivery":
-        """Files named after their dataset, such as ``calendar-2.csv.gz`` or ``reviews/part-1.csv``."""
-        return cls(lambda name: lines_of_files(spark, f"{folder.rstrip('/')}/{name}{_FILE_NAME_ENDINGS}"))
+    def in_folder(
+        cls, spark: SparkSession, folder: str, file_names: Mapping[str, str] | None = None, typing: Typing = Typing()
+    ) -> "Delivery":
+        """Files named after their dataset, such as ``calendar-2.csv.gz`` or ``reviews/part-1.csv``.
+
+        ``file_names`` gives a dataset another name or glob pattern within the folder.
+        """
+        patterns = {name: f"{name}{_FILE_NAME_ENDINGS}" for name in DATASETS} | dict(file_names or {})
+        return cls(lambda name: lines_of_files(spark, f"{folder.rstrip('/')}/{patterns[name]}"), typing)
 
     @classmethod
-    def in_line_table(cls, csv_lines: DataFrame) -> "Delivery":
+    def in_line_table(cls, csv_lines: DataFrame, typing: Typing = Typing()) -> "Delivery":
         """Files that were landed in a table, one row per physical line."""
-        return cls(lambda name: lines_of_table(csv_lines, name))
+        return cls(lambda name: lines_of_table(csv_lines, name), typing)
 
     def dataset(self, name: str, required: Sequence[str] = ()) -> Dataset:
         """Open the files of ``listings``, ``calendar`` or ``reviews``."""
-        return Dataset(name, self._lines_of(name), required)
+        return Dataset(name, self._lines_of(name), required, self._typing)
 
 
-def read_listings(spark: SparkSession, path: str, issues_store: TableStore | None = None) -> DataFrame:
+def read_listings(
+    spark: SparkSession, path: str, issues_store: TableStore | None = None, typing: Typing = Typing()
+) -> DataFrame:
     """Listings with a numeric ``price``; see :func:`read_csv`."""
-    return read_csv(spark, "listings", path, issues_store)
+    return read_csv(spark, "listings", path, issues_store, typing)
 
 
-def read_calendar(spark: SparkSession, path: str, issues_store: TableStore | None = None) -> DataFrame:
+def read_calendar(
+    spark: SparkSession, path: str, issues_store: TableStore | None = None, typing: Typing = Typing()
+) -> DataFrame:
     """Calendar rows with typed dates, flags and prices; see :func:`read_csv`."""
-    return read_csv(spark, "calendar", path, issues_store)
+    return read_csv(spark, "calendar", path, issues_store, typing)
 
 
-def read_reviews(spark: SparkSession, path: str, issues_store: TableStore | None = None) -> DataFrame:
+def read_reviews(
+    spark: SparkSession, path: str, issues_store: TableStore | None = None, typing: Typing = Typing()
+) -> DataFrame:
     """Reviews with their comments intact; see :func:`read_csv`."""
-    return read_csv(spark, "reviews", path, issues_store)
+    return read_csv(spark, "reviews", path, issues_store, typing)
 
 
-def read_csv(spark: SparkSession, name: str, path: str, issues_store: TableStore | None = None) -> DataFrame:
+def read_csv(
+    spark: SparkSession, name: str, path: str, issues_store: TableStore | None = None, typing: Typing = Typing()
+) -> DataFrame:
     """One dataset from a CSV file, folder or glob pattern; the same columns but no rows if missing.
 
-    With ``issues_store``, rejected records and unreadable prices are set aside there, in the
-    table ``<name>_issues``.
+    Rejected records and unreadable prices are set aside as :meth:`Dataset.rows` describes.
     """
-    dataset = Dataset(name, lines_of_files(spark, path))
-    if issues_store:
-        issues_store.write_table(f"{name}_issues", dataset.issues(), allow_empty=True)
-    return dataset.rows()
+    return Dataset(name, lines_of_files(spark, path), typing=typing).rows(issues_store=issues_store)
+
+
+def set_aside(issues: DataFrame, store: TableStore, table: str) -> None:
+    """Replace a table of issues, and log how many there are of each kind."""
+    kinds = [(dataset, issue) for dataset in DATASETS for issue in ISSUES]
+    counts = ", ".join(f"count_if(dataset = '{dataset}' AND issue = '{issue}')" for dataset, issue in kinds)
+    gaps = "sort_array(collect_set(if(issue = 'skipped_file', detail, NULL))) AS gaps"
+    seen = Observation()
+    store.write_table(table, issues.observe(seen, F.expr(f"array({counts}) AS counts"), F.expr(gaps)), allow_empty=True)
+    for (dataset, issue), count in zip(kinds, seen.get["counts"], strict=True):
+        if count:
+            log.warning("%s: %d x %s, set aside in %s/%s", dataset, count, issue, store.root, table)
+    for missing in seen.get["gaps"]:
+        log.warning("Skipped files that are missing %s", missing)
 
 
 def _cell(slot: Column) -> Column:
@@ -198,11 +282,11 @@ def _parse_all(parse: Callable[[Column], Column], slots: list[int]) -> Column:
     return F.transform(F.transform(F.expr(f"array{tuple(slots)}"), _cell), parse)
 
 
-def _distinct_ignoring_case(names: Sequence[str]) -> list[str]:
+def _distinct_names(names: Sequence[str]) -> list[str]:
     """Spark cannot store both ``price`` and ``Price``, so the later one gains an underscore."""
-    taken: dict[str, str] = {}
+    taken = {_ISSUE: _ISSUE}
     for name in names:
         while not name or name.lower() in taken:
             name += "_"
         taken[name.lower()] = name
-    return list(taken.values())
+    return list(taken.values())[1:]

@@ -13,7 +13,7 @@ from staylens.sources.csv_records import lines_of_files, lines_of_table
 from staylens.sources.delivery import Dataset
 from staylens.sources.schemas import CSV_LINES, REQUIRED_LISTING_COLUMNS
 from tests.csv_files import delivered_files, expected_rows
-from tests.support import assert_rows, physical_plan, settings, tuples
+from tests.support import assert_rows, recorded_plans, settings, tuples
 
 
 def awkward_reviews(line_end: str = "\n") -> str:
@@ -94,4 +94,16 @@ def test_stray_quotes_spoil_only_their_own_record(spark, tmp_path):
 
 def test_single_line_records_are_not_shuffled(spark, tmp_path):
     (tmp_path / "calendar.csv").write_text('listing_id,price\n1,"$1,000.00"\n')
-    assert "Exchange hashpartitioning" not in physical_plan(delivery.read_calendar(spark, str(tmp_path)))
+    with recorded_plans() as plans:
+        delivery.read_calendar(spark, str(tmp_path)).collect()
+    _first_pass, *later = plans
+    assert later and "Exchange hashpartitioning" not in "".join(later)
+
+
+def test_records_are_reassembled_once_and_their_rejects_always_counted(spark, tmp_path, caplog):
+    (tmp_path / "reviews.csv").write_text('id,comments\n1,"two\nlines"\n2,one,too many\n')
+    with recorded_plans() as plans:
+        assert delivery.read_reviews(spark, str(tmp_path)).select("id").collect() == [(1,)]
+    assert "reviews: 1 x rejected_record" in caplog.text
+    assert sum("array_join(sort_array" in plan or "collect_list(struct(chunk" in plan for plan in plans) == 1
+    assert "SortAggregate" not in plans[0]

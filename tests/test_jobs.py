@@ -7,6 +7,7 @@ import pytest
 
 from staylens import cli
 from staylens.plans import chart_tables, market_report, updates
+from staylens.plans.dashboard_tables import refresh_dashboard_tables
 from staylens.plans.ingest import ISSUES_TABLE, ingest_tables, replace_calendar
 from staylens.queries import loading, report
 from staylens.sources.delivery import DATASETS, Delivery
@@ -73,6 +74,7 @@ def test_analysis_reads_every_file_and_exports_charts(csv_folder, store, tmp_pat
     assert_rows(enriched, [(1, "3", 0.5), (4, None, None)])
     assert store.read_table("top_neighbourhoods").count() == 1
     assert all(store.parts(name) for name in chart_tables.CHARTS)
+    assert_rows(store.read_table(ISSUES_TABLE).select("issue"), [("rejected_record",), ("unreadable_price",)])
 
 
 def test_nothing_is_written_without_listings(spark, listings, store, tmp_path, caplog):
@@ -180,3 +182,29 @@ def test_the_ranking_grows_by_month_and_completes_a_month_ranked_early(spark, st
     cli.main(["update", "ranking", "--input", folder, "--output", store.root])
     stored = store.read_table(updates.RANKING_TABLE).drop("updates_received")
     assert_matches_definition(stored, "refresh_neighbourhood_ranking", folder)
+
+
+def test_a_backfilled_month_changes_the_later_rankings_too(table, store):
+    def update(number: int, listing: int, price: str, month: int) -> tuple:
+        return (number, listing, False, None, None, "Docks", None, None, None, price, instant(month), instant(month))
+
+    changes = with_numeric_price(table(LISTING_UPDATES, [update(1, 1, "$100", 2), update(2, 2, "$300", 1)]))
+    start = changes.where("update_id = 1").withColumnRenamed("listing_id", "id")
+    updates.refresh_neighbourhood_ranking(start, changes.where("update_id = 1"), store)
+    ranking = updates.refresh_neighbourhood_ranking(start, changes, store)
+    assert_rows(ranking, [(date(2016, month, 1), "Docks", 2, 200, 1) for month in (1, 2)])
+
+
+@pytest.mark.parametrize(
+    "job", ["publish", "charts", "dashboard", "update listings", "update calendar", "suggest-prices"]
+)
+def test_a_mistyped_input_stops_a_job_before_it_writes(store, tmp_path, job):
+    with pytest.raises(SystemExit, match="Found no .*mistyped"):
+        cli.main([*job.split(), "--input", str(tmp_path / "mistyped"), "--output", store.root])
+    assert list(tmp_path.iterdir()) == []
+
+
+def test_an_empty_extract_leaves_the_dashboard_in_place(listings, calendar, store):
+    refresh_dashboard_tables(listings, calendar, store)
+    assert refresh_dashboard_tables(listings, calendar.limit(0), store).isEmpty()
+    assert store.read_table("listing_days").count() == 10
