@@ -16,7 +16,7 @@ from staylens.queries.definitions import definition
 from staylens.sources import schemas
 from staylens.sources.files import Files
 
-# Plan small inputs like huge ones: sorted in bands, salted, joined by shuffles, in many partitions.
+# Plan small inputs like huge ones: joined by shuffles, in many partitions.
 CLUSTER_PLANS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
