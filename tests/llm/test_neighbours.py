@@ -43,7 +43,9 @@ def test_clustered_vectors_need_few_visits_and_uncalibrated_queries_do_as_well(t
     random = np.random.default_rng(2)
     vectors = random.normal(size=(40, 16))[random.integers(40, size=4000)] + random.normal(0, 0.2, (4000, 16))
     rows = table(VECTORS, enumerate(vectors.tolist()))
-    found = nearest_neighbours(rows, rows.where("vec_id % 8 = 0"), max_sample=1500, calibration_queries=60, tile_rows=40)
+    found = nearest_neighbours(
+        rows, rows.where("vec_id % 8 = 0"), max_sample=1500, calibration_queries=60, tile_rows=40
+    )
     found = found.toArrow()
     assert recall_of(tuples(found.select(ANSWER)), vectors, range(0, 4000, 8)) >= 0.9
     assert found["leaf_visits"][0].as_py() <= 6

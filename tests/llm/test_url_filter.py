@@ -70,7 +70,9 @@ def test_held_out_accuracy(table):
 
 
 def test_trees_learn_an_interaction(spark):
-    rows = spark.range(400).selectExpr("id % 20 AS x", "nullif(id div 20, 19) AS y", "(x < 5) = (id div 20 < 15) AS label")
+    rows = spark.range(400).selectExpr(
+        "id % 20 AS x", "nullif(id div 20, 19) AS y", "(x < 5) = (id div 20 < 15) AS label"
+    )
     model = fit_boosted_trees(rows, ["x", "y"], "label", trees=3, depth=2)
     assert rows.where((model.probability() > 0.5) != rows.label).isEmpty()
 
