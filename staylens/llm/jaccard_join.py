@@ -241,9 +241,9 @@ def _with_unique_counts(texts: DataFrame, words: int, share: float) -> DataFrame
         texts.mapInArrow(by_range, "range bigint, once binary, owners binary, repeated binary")
         .repartition("range")
         .sortWithinPartitions("range")
-        .mapInArrow(_count_unique, "doc_id bigint, unique bigint")
+        .mapInArrow(_sole_owners, "doc_id bigint")
         .groupBy("doc_id")
-        .agg(F.sum("unique").alias("unique"))
+        .agg(F.count("*").alias("unique"))
     )
     trusted = F.when(F.col("n_rows") == 1, F.col("unique"))
     return summaries.join(unique, "doc_id", "left").withColumn("unique", F.coalesce(trusted, F.lit(0)))
@@ -264,19 +264,14 @@ def _packed_by_range(grams: np.ndarray, owners: np.ndarray, all_ranges: int) ->
     return pa.record_batch(columns, ["range", "once", "owners", "repeated"])
 
 
-def _count_unique(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From packed rows sorted by range, how many n-grams each document has to itself."""
-    for owners in gathered(map(_sole_owners, _whole_ranges(batches)), _GRAMS_IN_MEMORY):
-        yield pa.record_batch(list(np.unique(owners, return_counts=True)), ["doc_id", "unique"])
-
-
-def _sole_owners(rows: list[pa.RecordBatch]) -> np.ndarray:
-    """The owner of each n-gram that occurs once in all rows of a range."""
-    once, owners, repeated = (
-        np.concatenate([Ragged.from_bytes(part[name], np.int64).items for part in rows])
-        for name in ("once", "owners", "repeated")
-    )
-    return _split_by_count(np.concatenate([once, repeated, repeated]), owners)[1]
+def _sole_owners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From packed rows sorted by range, the owner of each n-gram that occurs once in all of them."""
+    for rows in _whole_ranges(batches):
+        once, owners, repeated = (
+            np.concatenate([Ragged.from_bytes(part[name], np.int64).items for part in rows])
+            for name in ("once", "owners", "repeated")
+        )
+        yield pa.record_batch({"doc_id": _split_by_count(np.concatenate([once, repeated, repeated]), owners)[1]})
 
 
 def _whole_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:
