@@ -30,7 +30,7 @@ from staylens.distributed.joins import attach
 from staylens.distributed.tasks import ship_with_tasks
 from staylens.llm.arrays import Ragged, blocks, gathered, scrambled, shingle_hashes, word_hashes
 from staylens.llm.documents import identified, join_by_id, texts_of
-from staylens.scratch import store_and_measure, stored_copy
+from staylens.scratch import checkpoint, store_and_measure, stored_copy
 
 ship_with_tasks(__name__)
 
@@ -79,10 +79,10 @@ class JaccardJoin:
         texts = texts_of(docs)
         summaries = _with_unique_counts(texts, words, (1 - threshold) / _CLEARLY_UNIQUE)
         might_link = (F.col("size") > 0) & (F.col("size") - F.col("unique") >= self._least_overlap(F.col("size")))
-        summaries, _ = stored_copy(summaries.withColumn("might_link", might_link))
+        summaries = checkpoint(summaries.withColumn("might_link", might_link))
 
         open_sets = summaries.where("might_link")
-        classes, _ = stored_copy(open_sets.groupBy("digest").agg(F.min("doc_id").alias("class_id")))
+        classes = checkpoint(open_sets.groupBy("digest").agg(F.min("doc_id").alias("class_id")))
         alone = summaries.where("NOT might_link").withColumn("class_id", F.col("doc_id"))
         members = attach(open_sets, classes, ["digest"]).unionByName(alone)
         self.members = members.selectExpr("doc_id", "size AS n_shingles", "n_rows", "class_id")
@@ -112,7 +112,7 @@ class JaccardJoin:
 
     def _verified(self, candidates: DataFrame) -> DataFrame:
         """Count each pair's overlap in every fragment, sum the counts, and keep the pairs that link."""
-        candidates, _ = stored_copy(candidates)
+        candidates = checkpoint(candidates)
         numbers = F.sequence(F.lit(0), F.lit(self._fragments - 1))
 
         def segments(side: str) -> DataFrame:
@@ -166,20 +166,23 @@ class JaccardJoin:
         """The plausible pairs of sets that share a prefix n-gram but not a ``group``.
 
         The sets outside an n-gram's largest group go to meet all its sets, which are dealt out by salt.
+        A set that has too few n-grams left even for the smallest of them stays away.
         """
         crowds = (
             entries.groupBy("gram", "group")
-            .count()
+            .agg(F.count("*").alias("count"), F.min("size").alias("smallest"))
             .groupBy("gram")
             .agg(
                 F.max(F.struct("count", "group"))["group"].alias("largest"),
                 F.ceil(F.sum("count") / _SETS_PER_SALT).alias("salts"),
                 F.count("*").alias("groups"),
+                F.min("smallest").alias("smallest"),
             )
             .where("groups > 1")
         )
         entry = F.struct("id", "size", "skipped", "bitmap", "group")
-        mixed = attach(entries, crowds, ["gram"], "inner")
+        has_a_chance = self._links(F.col("size") - F.col("skipped"), F.col("size") + F.col("smallest"))
+        mixed = attach(entries, crowds, ["gram"], "inner").where(has_a_chance)
         visitors = mixed.where("group != largest").select(
             "gram", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)).alias("salt"), entry.alias("x")
         )
@@ -193,8 +196,9 @@ class JaccardJoin:
         differing = F.expr("x.bitmap.unique + y.bitmap.unique") + sum(
             F.expr(f"bit_count(x.bitmap.bits[{word}] ^ y.bitmap.bits[{word}])") for word in range(_BITMAP_WORDS)
         )
-        most = F.least(F.expr("x.size - x.skipped"), F.expr("y.size - y.skipped"), F.shiftright(sizes - differing, 1))
-        possible = met.where((F.col("x.id") != F.col("y.id")) & self._links(most, sizes))
+        remaining = F.least(F.expr("x.size - x.skipped"), F.expr("y.size - y.skipped"))
+        agreeing = F.shiftright(sizes - differing, 1)
+        possible = met.where(F.expr("x.id != y.id") & self._links(remaining, sizes) & self._links(agreeing, sizes))
         return possible.selectExpr("least(x.id, y.id) AS a", "greatest(x.id, y.id) AS b").distinct()
 
     def _links(self, overlap: Column, sizes: Column) -> Column:
@@ -222,9 +226,8 @@ def _shared_by_rarity(sets: DataFrame) -> DataFrame:
 
 def _with_unique_counts(texts: DataFrame, words: int, share: float) -> DataFrame:
     """Per id: ``size``, ``digest``, ``n_rows``, and its ``unique`` n-grams in the first ``share`` of the order."""
-    by_id = _sets(texts, words, with_grams=False).groupBy("doc_id")
-    summaries = by_id.agg(F.max(F.struct("size", "digest")).alias("set"), F.count("*").alias("n_rows"))
-    summaries, corpus = store_and_measure(summaries.select("doc_id", "set.*", "n_rows"), grams=F.sum("size"))
+    rows, corpus = store_and_measure(_sets(texts, words, with_grams=False), grams=F.sum("size"))
+    summaries = rows.groupBy("doc_id").agg(F.max(F.struct("size", "digest")).alias("set"), F.count("*").alias("n_rows"))
     all_ranges = max(64, (corpus["grams"] or 0) // _GRAMS_PER_RANGE)
     first_ranges = math.ceil(share * all_ranges)
 
@@ -245,8 +248,8 @@ def _with_unique_counts(texts: DataFrame, words: int, share: float) -> DataFrame
         .groupBy("doc_id")
         .agg(F.count("*").alias("unique"))
     )
-    trusted = F.when(F.col("n_rows") == 1, F.col("unique"))
-    return summaries.join(unique, "doc_id", "left").withColumn("unique", F.coalesce(trusted, F.lit(0)))
+    trusted = F.coalesce(F.when(F.col("n_rows") == 1, F.col("unique")), F.lit(0))
+    return summaries.join(unique, "doc_id", "left").select("doc_id", "set.*", "n_rows", trusted.alias("unique"))
 
 
 def _packed_by_range(grams: np.ndarray, owners: np.ndarray, all_ranges: int) -> pa.RecordBatch:
