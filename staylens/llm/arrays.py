@@ -139,10 +139,15 @@ def continues_character(data: np.ndarray) -> np.ndarray:
     return data & 0xC0 == 0x80
 
 
+def translated(data: np.ndarray, table: Iterable[int]) -> np.ndarray:
+    """Each byte's entry in a table of up to 256 bytes; several times as fast as indexing."""
+    return np.frombuffer(bytearray(data).translate(bytes(table).ljust(256, b"\0")), np.uint8)
+
+
 def character_classes(data: np.ndarray, classify: Callable[[str], int]) -> np.ndarray:
     """For each UTF-8 byte, the class of its character. ``classify`` sees each distinct character once."""
     by_byte = [classify(chr(code)) for code in range(128)] + [classify("\N{REPLACEMENT CHARACTER}")] * 128
-    classes = np.array(by_byte, np.uint8).take(np.append(data, np.zeros(3, np.uint8)))
+    classes = translated(np.append(data, np.zeros(3, np.uint8)), by_byte)
     leads = np.flatnonzero(data >= 0xC0)
     widths = 2 + (data[leads] >= 0xE0) + (data[leads] >= 0xF0)
     codes = data[leads] & (0x7F >> widths)

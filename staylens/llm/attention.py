@@ -22,9 +22,10 @@ ship_with_tasks(__name__)
 
 # Scores are held within this distance of 0, so that exp neither overflows nor vanishes.
 _SCORE_LIMIT = 30.0
-# Scores are computed in these units, in which they are the bits of their own exponential; see _exp.
-_SCORE_UNIT = 2**23 / math.log(2)
-_BITS_OF_ONE = 127 * 2.0**23
+# Scores are computed in these units, in which they are the leading bits of their own exponential; see _exp.
+_SCORE_UNIT = 2**15 / math.log(2)
+# Adding this biases the exponent, and rounds the score into the low bits of a float.
+_EXPONENT_SHIFT = 127 * 2.0**15 + 2.0**23
 
 
 @dataclass(frozen=True)
@@ -180,7 +181,7 @@ class AttentionModel:
         hidden[:, 0] = 1
 
         outputs, scores = weights.outputs * _SCORE_UNIT, np.empty((2, len(places), branches), hidden.dtype)
-        np.dot(hidden, outputs[-1], out=scores[0])
+        np.matmul(hidden, outputs[-1], out=scores[0])
         for matrix, rows in zip(outputs, by_group, strict=False):
             np.dot(hidden[rows], matrix, out=scores[1, rows])
         correct = np.arange(0, scores.size, branches).reshape(2, -1)
@@ -222,13 +223,15 @@ def _assign_slots(counts: np.ndarray, slots: int) -> np.ndarray:
 
 
 def _exp(scores: np.ndarray) -> np.ndarray:
-    """Schraudolph's exponential, which is linear between powers of two and five times as fast. Overwrites its input.
+    """Schraudolph's exponential, in place, which is linear between powers of two and four times as fast.
 
     It is within 6% of the true one, and a softmax built on it is still exactly normalised.
     """
     scores.clip(-_SCORE_LIMIT * _SCORE_UNIT, _SCORE_LIMIT * _SCORE_UNIT, out=scores)
-    scores += _BITS_OF_ONE
-    return scores.astype(np.int32).view(np.float32)
+    scores += _EXPONENT_SHIFT
+    bits = scores.view(np.uint32)
+    bits <<= np.uint32(8)
+    return scores
 
 
 def _rows(values: np.ndarray) -> np.ndarray:

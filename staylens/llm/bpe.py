@@ -1,6 +1,6 @@
 """Byte-level byte-pair encoding and decoding with a given vocabulary. Nothing is shuffled.
 
-A task cuts a block of texts into pieces, looks the distinct pieces up in its cache, and merges the
+A task cuts a block of texts into pieces, looks them up in its cache, and merges the distinct
 ones that it has not met yet, all at once.
 """
 
@@ -15,14 +15,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from staylens.distributed.tasks import ship_with_tasks
-from staylens.llm.arrays import Ragged, blocks, bounds_of, ranges
+from staylens.llm.arrays import Ragged, blocks, bounds_of, eight_bytes, ranges
 from staylens.llm.documents import texts_of
 from staylens.llm.pretokenizer import piece_starts
 
 ship_with_tasks(__name__)
 
 _CACHE_BYTES = 48 * 2**20
-_BYTES_PER_CACHE_ENTRY = 130
+# A piece of up to this many bytes fits, with its length, in two integers.
+_LONGEST_CACHED = 15
 _NO_MERGE = 2**31 - 1
 # Merging in step takes one array pass per merge, which a heap beats on longer pieces.
 _LONGEST_IN_STEP = 48
@@ -97,62 +98,99 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return rows.mapInArrow(decoded, "doc_id bigint, ids array<int>, decoded binary")
 
 
+class _Cache:
+    """The ids of pieces, in one ``pool``. Each slot holds one piece's own bytes, so a hit is always right.
+
+    A piece's *span* is where its ids start in the pool, in the upper 32 bits, and how many they are.
+    """
+
+    def __init__(self):
+        self._bits = (_CACHE_BYTES // 64).bit_length() - 1
+        self._slots = np.zeros((2**self._bits, 4), np.int64)
+        self.pool, self._used = np.empty(_CACHE_BYTES // 8, np.int32), 0
+
+    def make_room(self, count: int) -> None:
+        """Start afresh unless ``count`` more ids are sure to fit."""
+        if self._used + count > len(self.pool):
+            self._slots[:] = self._used = 0
+            self.pool = np.empty(max(count, _CACHE_BYTES // 8), np.int32)
+
+    def spans(self, pieces: Ragged) -> np.ndarray:
+        """The span of each piece; 0 if it is not cached."""
+        slots, head, tail = self._keys(pieces)
+        held = self._slots.take(slots, axis=0)
+        return held[:, 2] * ((held[:, 0] == head) & (held[:, 1] == tail))
+
+    def add(self, pieces: Ragged, ids: Ragged) -> np.ndarray:
+        """Put distinct pieces' ids in the pool, let the short pieces take over their slots, and return the spans."""
+        spans = ids.bounds[:-1] + self._used << 32 | ids.lengths
+        self.pool[self._used : self._used + len(ids.items)] = ids.items
+        self._used += len(ids.items)
+        (slots, head, tail), is_short = self._keys(pieces), pieces.lengths <= _LONGEST_CACHED
+        self._slots[slots[is_short], :3] = np.column_stack([head, tail, spans])[is_short]
+        return spans
+
+    def _keys(self, pieces: Ragged) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        starts, lengths = pieces.bounds[:-1], np.minimum(pieces.lengths, _LONGEST_CACHED + 1)
+        head, tail = eight_bytes(pieces.items, starts, lengths), lengths.astype(np.uint64)
+        longer = np.flatnonzero(lengths > 8)
+        tail[longer] |= eight_bytes(pieces.items, starts[longer] + 8, lengths[longer] - 8) << np.uint64(8)
+        mixed = head * np.uint64(0x9E3779B97F4A7C15) + tail * np.uint64(0xBF58476D1CE4E5B9)
+        return tuple(part.view(np.int64) for part in (mixed >> np.uint64(64 - self._bits), head, tail))
+
+
 class Encoder:
     """Encodes the blocks of one task, and remembers the ids of the pieces that it has merged."""
 
     def __init__(self, vocabulary: Vocabulary):
-        self._vocabulary = vocabulary
+        self._vocabulary, self._cache = vocabulary, _Cache()
         self._pairs = pd.Index(vocabulary.pairs)
         self._rank_of_pair = dict(zip(vocabulary.pairs.tolist(), vocabulary.merged[:-1].tolist(), strict=True))
-        self._cache: dict[bytes, bytes] = {}
-        self._cached_bytes = 0
+        self._rank_of_bytes = self._ranks(np.repeat(vocabulary.byte_ids, 256), np.tile(vocabulary.byte_ids, 256))
 
     def encode(self, texts: Ragged) -> Ragged:
         """The token ids of each text."""
         starts = piece_starts(texts)
-        pieces = Ragged(texts.items, np.append(starts, len(texts.items))).to_bytes().dictionary_encode()
-        ids = Ragged.from_bytes(self._ids_of(pieces.dictionary).take(pieces.indices), np.int32)
-        return Ragged(ids.items, ids.bounds[np.searchsorted(starts, texts.bounds)])
-
-    def _ids_of(self, pieces: pa.BinaryArray) -> pa.BinaryArray:
-        if self._cached_bytes > _CACHE_BYTES:
-            self._cache, self._cached_bytes = {}, 0
-        keys = pieces.to_numpy(zero_copy_only=False)
-        ids = np.fromiter(map(self._cache.get, keys), object, len(keys))
-        new = np.flatnonzero(pd.isna(ids))
-        merged = self._merge(Ragged.from_bytes(pieces.take(new))).to_bytes()
-        ids[new] = merged.to_numpy(zero_copy_only=False)
-        self._cache.update(zip(keys[new], ids[new], strict=True))
-        self._cached_bytes += len(new) * _BYTES_PER_CACHE_ENTRY + 2 * merged.nbytes
-        return pa.array(ids, pa.large_binary())
+        pieces = Ragged(texts.items, np.append(starts, len(texts.items)))
+        self._cache.make_room(len(texts.items))
+        spans = self._cache.spans(pieces)
+        missing = np.flatnonzero(spans == 0)
+        new = pieces.to_bytes().take(missing).dictionary_encode()
+        distinct = Ragged.from_bytes(new.dictionary)
+        spans[missing] = self._cache.add(distinct, self._merge(distinct))[new.indices.to_numpy()]
+        counts = spans & 0xFFFFFFFF
+        per_text = Ragged(counts, np.searchsorted(starts, texts.bounds)).sums(np.int64)
+        return Ragged(self._cache.pool.take(ranges(spans >> 32, counts)), bounds_of(per_text))
+
+    def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        return self._vocabulary.merged[self._pairs.get_indexer(left.astype(np.int64) * self._vocabulary.size + right)]
 
     def _merge(self, pieces: Ragged) -> Ragged:
         """Merge each piece's lowest-ranked pair until none is left. A token that is merged away becomes -1."""
         ids = self._vocabulary.byte_ids[pieces.items]
         is_long = pieces.lengths > _LONGEST_IN_STEP
-        self._merge_in_step(ids, pieces.bounds[:-1][~is_long], pieces.lengths[~is_long])
+        ranks = self._rank_of_bytes.take(pieces.items.astype(np.int64) << 8 | np.roll(pieces.items, -1))
+        self._merge_in_step(ids, ranks.astype(np.int64), pieces.bounds[:-1][~is_long], pieces.lengths[~is_long])
         for piece in np.flatnonzero(is_long):
             span = slice(*pieces.bounds[piece : piece + 2])
             ids[span] = self._merge_by_heap(ids[span].tolist())
         return Ragged(ids, pieces.bounds).where(ids >= 0)
 
-    def _merge_in_step(self, ids: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> None:
-        """Make one merge in every unfinished piece at a time, changing ``ids`` in place."""
-        places, ranks = ranges(starts, lengths), np.full(len(ids) + 1, _NO_MERGE, np.int64)
-        changed = np.arange(len(places) - 1)
+    def _merge_in_step(self, ids: np.ndarray, ranks: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> None:
+        """Make one merge in every unfinished piece at a time, in place. ``ranks`` pair each token with the next."""
+        places, bounds = ranges(starts, lengths), bounds_of(lengths)
         while len(lengths):
-            bounds, lefts = bounds_of(lengths), places[changed]
-            pairs = ids[lefts].astype(np.int64) * self._vocabulary.size + ids[places.take(changed + 1, mode="clip")]
-            ranks[lefts] = self._vocabulary.merged[self._pairs.get_indexer(pairs)]
             ranks[places[bounds[1:] - 1]] = _NO_MERGE
             best = np.minimum.reduceat(ranks[places] << 32 | np.arange(len(places)), bounds[:-1])
             merges = best >> 32 != _NO_MERGE
-            left = best[merges] & 0xFFFFFFFF
-            ids[places[left]], ids[places[left + 1]] = best[merges] >> 32, -1
-
-            places, lengths = places[np.repeat(merges, lengths) & (ids[places] >= 0)], lengths[merges] - 1
-            left += bounds_of(lengths)[:-1] - bounds[:-1][merges]
-            changed = np.concatenate([left - 1, left])
+            left, goes_on = best[merges] & 0xFFFFFFFF, np.repeat(merges, lengths)
+            ids[places[left]], ids[places[left + 1]], goes_on[left + 1] = best[merges] >> 32, -1, False
+
+            left -= bounds[:-1][merges]
+            places, lengths = places[goes_on], lengths[merges] - 1
+            bounds = bounds_of(lengths)
+            changed = np.concatenate([left + bounds[:-1] - 1, left + bounds[:-1]])
+            ranks[places[changed]] = self._ranks(ids[places[changed]], ids[places.take(changed + 1, mode="clip")])
 
     def _merge_by_heap(self, ids: list[int]) -> list[int]:
         """The same merges for one piece, in n log n time, on a linked list."""

@@ -29,7 +29,7 @@ from staylens.scratch import new_folder
 ship_with_tasks(__name__)
 
 _HELD_OUT = -1
-_TOKENS_PER_BATCH = 4096
+_TOKENS_PER_BATCH = 8192
 _LEARNING_RATE = 0.05
 _STEPS_TO_SLOW_DOWN = 100
 

@@ -37,7 +37,7 @@ def piece_starts(texts: Ragged) -> np.ndarray:
     is_start[first_bytes] = True
     firsts = first_bytes - np.searchsorted(np.flatnonzero(~is_start), first_bytes)
 
-    steps = _FUNCTION_OF_CLASS.take(character_classes(texts.items, _class_of)[is_start])
+    steps = character_classes(texts.items, lambda character: _FUNCTION_OF_CLASS[_class_of(character)])[is_start]
     steps[firsts] = _COMPOSED[steps[firsts], _EDGE]
     states = _prefix_compositions(steps)
 
@@ -103,7 +103,7 @@ def _starts_piece(before: int, state: int, after: int) -> bool:
     return before not in continued.get(state, ())
 
 
-def _transition_monoid() -> tuple[np.ndarray, np.ndarray]:
+def _transition_monoid() -> tuple[list[int], np.ndarray]:
     """Number all functions that strings can stand for, the constant ones first.
 
     Returns the number of each class's function, and that of every composition as ``[second, first]``.
@@ -114,7 +114,7 @@ def _transition_monoid() -> tuple[np.ndarray, np.ndarray]:
         longer = dict.fromkeys(tuple(second[state] for state in first) for second in of_class)
         functions += [function for function in longer if function not in functions]
     table = [[functions.index(tuple(second[state] for state in first)) for first in functions] for second in functions]
-    return np.array([functions.index(function) for function in of_class], np.uint8), np.array(table, np.uint8)
+    return [functions.index(function) for function in of_class], np.array(table, np.uint8)
 
 
 _FUNCTION_OF_CLASS, _COMPOSED = _transition_monoid()
