@@ -19,7 +19,7 @@ from staylens.scratch import stored_copy
 
 
 def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter, or have no language with a third of their words.
+    """Drop texts that are null, have no letter, or have no language with three fifths of their words.
 
     The languages are learned from the rows that have a ``lang``; the others are judged alike, and so
     are repeated rows. If no row has one, there is nothing to judge by, and every text with a letter stays.
@@ -27,7 +27,7 @@ def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     model = fit_language_model(docs)
     if not model.languages:
         return identified(docs).where(F.col("text").rlike(r"\p{L}"))
-    return keep_languages(docs, model, min_score=1 / 3)
+    return keep_languages(docs, model, min_score=0.6)
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
