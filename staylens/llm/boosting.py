@@ -14,10 +14,11 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staylens.scratch import store_and_measure
+from staylens.scratch import checkpoint, checkpoint_and_measure
 
 _L2_PENALTY = 1.0
 _MIN_GAIN = 0.5
+_ROWS_PER_TASK = 50_000
 
 
 @dataclass
@@ -77,7 +78,10 @@ def fit_boosted_trees(
     merged = examples.groupBy(F.array(*map(bin_of, features, edges)).alias("bins")).agg(
         F.count(label).alias("examples"), F.count_if(label).alias("positives")
     )
-    merged, totals = store_and_measure(merged, examples=F.sum("examples"), positives=F.sum("positives"))
+    merged, totals = checkpoint_and_measure(
+        merged, rows=F.count("*"), examples=F.sum("examples"), positives=F.sum("positives")
+    )
+    merged = checkpoint(merged.coalesce(totals["rows"] // _ROWS_PER_TASK + 1))
     count, positives = totals["examples"] or 0, totals["positives"] or 0
     model = BoostedTrees(features, edges, math.log((positives + 0.5) / (count - positives + 0.5)))
     while len(model.trees) < trees and (tree := _grow(model, merged, depth, learning_rate)).splits:
