@@ -34,6 +34,7 @@ _RESULT = "query_id bigint, rank int, vec_id bigint, score double, leaf_visits i
 _CELLS_IN_MEMORY = 2**21
 # Leaves hold sqrt(this * all vectors) each, since sending a query to a leaf costs more than one comparison.
 _VISIT_COST = 4
+_SAMPLES_PER_LEAF = 8
 # A matrix product may be off by rounding, so everything this close to the cut is scored again.
 _ROUNDING = 1e-12
 
@@ -71,7 +72,7 @@ def nearest_neighbours(
 
     vectors = vectors.where(F.size("embedding") == width)
     sample = _Vectors.of(_sample(vectors, count, max_sample, seed)).unit().astype(np.float32)
-    tree = KMeansTree(sample, len(sample) / math.sqrt(count / _VISIT_COST), branching, seed)
+    tree = KMeansTree(sample, max(_SAMPLES_PER_LEAF, len(sample) / math.sqrt(count / _VISIT_COST)), branching, seed)
     index, leaf_sizes = _filed(vectors, tree)
     probes = _Vectors.of(_sample(queries, query_count, calibration_queries, seed))
     visits, reached = _calibrate(tree, index, probes, k, recall)
