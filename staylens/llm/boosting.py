@@ -79,9 +79,9 @@ def fit_boosted_trees(
         F.count(label).alias("examples"), F.count_if(label).alias("positives")
     )
     merged, totals = checkpoint_and_measure(
-        merged, rows=F.count("*"), examples=F.sum("examples"), positives=F.sum("positives")
+        merged, size=F.count("*"), examples=F.sum("examples"), positives=F.sum("positives")
     )
-    merged = checkpoint(merged.coalesce(totals["rows"] // _ROWS_PER_TASK + 1))
+    merged = checkpoint(merged.coalesce(totals["size"] // _ROWS_PER_TASK + 1))
     count, positives = totals["examples"] or 0, totals["positives"] or 0
     model = BoostedTrees(features, edges, math.log((positives + 0.5) / (count - positives + 0.5)))
     while len(model.trees) < trees and (tree := _grow(model, merged, depth, learning_rate)).splits:
