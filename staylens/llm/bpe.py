@@ -61,10 +61,13 @@ class Vocabulary:
         return Ragged(spelled.items, spelled.bounds[ids.bounds])
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, with_offsets: bool = False) -> DataFrame:
+def encode(
+    docs: DataFrame, vocabulary: Vocabulary, *, with_offsets: bool = False, with_decoded: bool = False
+) -> DataFrame:
     """``doc_id`` and the token ``ids`` of every row, repeated rows included. There are no special tokens.
 
     ``with_offsets`` adds ``offsets``: the byte of the text's UTF-8 at which each token starts.
+    ``with_decoded`` adds what :func:`decode` makes of the ids, without a second Python worker per task.
     A null or empty text has no tokens. Of equally ranked pairs, the leftmost merges first.
     """
 
@@ -77,9 +80,11 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, with_offsets: bool = False)
             if with_offsets:
                 starts = bounds_of(vocabulary.tokens.lengths[ids.items])[:-1] - texts.bounds[ids.owners]
                 columns["offsets"] = Ragged(starts.astype(np.int32), ids.bounds).to_lists()
+            if with_decoded:
+                columns["decoded"] = vocabulary.decode(ids).to_bytes()
             yield pa.record_batch(columns)
 
-    schema = "doc_id bigint, ids array<int>" + (", offsets array<int>" if with_offsets else "")
+    schema = "doc_id bigint, ids array<int>" + ", offsets array<int>" * with_offsets + ", decoded binary" * with_decoded
     return texts_of(docs).mapInArrow(encoded, schema)
 
 

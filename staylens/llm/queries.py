@@ -65,8 +65,7 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every text: the number of tokens, and digests of the ids and of the decoded bytes."""
-    vocabulary = read_vocabulary()
-    return bpe.decode(bpe.encode(read_documents(spark, data_dir), vocabulary), vocabulary).select(
+    return bpe.encode(read_documents(spark, data_dir), read_vocabulary(), with_decoded=True).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
