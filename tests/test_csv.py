@@ -96,8 +96,8 @@ def test_single_line_records_are_not_shuffled(spark, tmp_path):
     (tmp_path / "calendar.csv").write_text('listing_id,price\n1,"$1,000.00"\n')
     with recorded_plans() as plans:
         delivery.read_calendar(spark, str(tmp_path)).collect()
-    _first_pass, *later = plans
-    assert later and "Exchange hashpartitioning" not in "".join(later)
+    [parsing] = [plan for plan in plans if "cells#" in plan]
+    assert "Exchange hashpartitioning" not in parsing
 
 
 def test_records_are_reassembled_once_and_their_rejects_always_counted(spark, tmp_path, caplog):
