@@ -69,6 +69,8 @@ def encode(
     ``with_offsets`` adds ``offsets``: the byte of the text's UTF-8 at which each token starts.
     ``with_decoded`` adds what :func:`decode` makes of the ids, without a second Python worker per task.
     A null or empty text has no tokens. Of equally ranked pairs, the leftmost merges first.
+    Texts of any length are read whole. Rows without an id are left out, other columns are ignored
+    whatever their names, and an empty table gives an empty result.
     """
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

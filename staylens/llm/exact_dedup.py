@@ -35,6 +35,8 @@ def exact_duplicates(
     Texts are equal if they are identical after ``normalise``, and the largest id among equal texts
     stays. Null and empty texts form one group. Rows that repeat an id each count and each get a
     result, and ``kept`` holds for all those that have the winning id.
+    Texts of any length are read whole. Rows without an id are left out, other columns are ignored
+    whatever their names, and an empty table gives an empty result.
     """
     contents = texts_of(docs).select("doc_id", normalise(F.col("text")).alias("content"))
     digested = digest(F.col("content")).alias("digest")

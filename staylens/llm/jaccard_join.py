@@ -49,12 +49,17 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, threshold: float = 0.
     n-gram. Documents link if their Jaccard similarity is ``threshold`` or more, and ``component_id``
     is the lowest id that links lead to. A null or blank text has an empty set and links to nothing.
     Rows that repeat an id are one document, for which the row with the largest set stands.
+    Texts of any length are read whole. Rows without an id are left out, other columns are ignored
+    whatever their names, and an empty table gives an empty result.
     """
     return JaccardJoin(docs, words, threshold, fragments).groups().drop("n_rows")
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8) -> DataFrame:
-    """One row, with all its columns, for each of the :func:`near_duplicate_groups`: that of its lowest id."""
+    """One row, with all its columns, for each of the :func:`near_duplicate_groups`: that of its lowest id.
+
+    If several rows have that id, the one with the longest text stays.
+    """
     groups, _ = stored_copy(JaccardJoin(docs, words, threshold).groups())
     is_first, is_repeated = F.col("doc_id") == F.col("component_id"), F.col("n_rows") > 1
     kept = join_by_id(identified(docs), groups.where(~is_first | is_repeated).select("doc_id"), "left_anti")

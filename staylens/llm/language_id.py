@@ -115,6 +115,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     a tie, and ``score`` is that share. ``spans`` are the runs of words with one likeliest language,
     in characters from 0, end excluded. A text that is null or has no letter is ``und`` with score 0
     and no spans, as is every text if the model has learned no language.
+    Texts of any length are read whole. Rows without an id are left out, other columns are ignored
+    whatever their names, and an empty table gives an empty result.
     """
 
     def predicted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -74,10 +74,12 @@ def scan_licenses(
     A match has the ``license``, its ``start`` and ``end`` in characters from 0, end excluded, and the
     share of the template's shingles found, ``containment``. Words are runs of letters and digits, with
     A-Z in lower case, so punctuation and line breaks do not matter. Of matches that mostly overlap,
-    the best contained stays, then the longer, then the first by name. A null text has no matches.
+    the best contained stays, then the longer, then the first by name. A null or empty text has none.
 
     ``templates`` gives each license's wordings, of at least ``shingle_words`` words. A true match is
     missed with at most ``miss_probability``, and a false one is never reported.
+    Texts of any length are read whole. Rows without an id are left out, other columns are ignored
+    whatever their names, and an empty table gives an empty result.
     """
     index = TemplateIndex(templates, containment, shingle_words, miss_probability, hashes)
 

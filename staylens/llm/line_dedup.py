@@ -3,7 +3,7 @@
 A *window* is a run of a few lines that is long enough to be deleted; any longer run is a union of
 windows. Winnowing picks the line with the lowest hash in each window as its *fingerprint*. Equal
 windows pick the same line, so every repeat is certain to share a fingerprint with its original.
-Overlapping windows mostly agree, and only the picked lines are shuffled, as hashes.
+Overlapping windows mostly agree, and only the picked positions are shuffled, never the text.
 
 Each fingerprint's position is joined to the first position of that fingerprint, and the match is
 extended up and down over the hashes of the neighbouring lines, which travel with it. A stock line
@@ -36,6 +36,8 @@ def remove_repeated_lines(
 
     A text without repeats, a null text too, stays as it is. Rows with the same id and text are one
     document, and all get its result. Other columns pass through; one named ``count_as`` is replaced.
+    Texts of any length are read whole, rows without an id are left out, and an empty table gives an
+    empty result.
     """
     if min_lines < 1 or min_words < 1:
         raise ValueError("A run needs at least one line and one word.")

@@ -53,6 +53,8 @@ def score_documents(
     sizes of the training phases. A null or empty text is scored for its end alone. Repeated rows
     each count in training and get equal scores. With nothing to learn from, all subwords are about
     equally likely. The weights, and so the scores, vary slightly with how the input is split into files.
+    Texts of any length are read whole. Rows without an id are left out, other columns are ignored
+    whatever their names, and an empty table gives an empty result.
     """
     if not 0 <= overlap < architecture.context:
         raise ValueError("The overlap must be shorter than the context.")

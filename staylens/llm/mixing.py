@@ -77,6 +77,8 @@ def plan_mix(
     Documents are taken whole, so a pattern can miss its due by up to half a document. A null or
     blank text has size 0. Rows of a pattern that repeat an id each count and are taken equally often.
     The choice depends on ids and ``seed`` alone. There may be up to 200,000 patterns.
+    Texts of any length are counted whole. Rows without an id are left out, other columns are ignored
+    whatever their names, and an empty table gives an empty mix.
     """
     sized = [_pattern(docs, source).alias("sources"), word_count(F.col("text")).alias("size")]
     documents, _ = stored_copy(identified(docs).select("doc_id", *sized, _draw(seed).alias("draw")))

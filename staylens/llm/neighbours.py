@@ -60,6 +60,7 @@ def nearest_neighbours(
     The tree is fitted on at most ``max_sample`` vectors. Rows take no part if their id is null, or if
     their vector is null, zero, has a null or non-finite component, or differs in length from most
     others. Of rows that repeat an id, the greatest vector counts.
+    Other columns are ignored whatever their names, and if either table is empty, so is the result.
     """
     if k < 1 or not 0 < recall <= 1:
         raise ValueError("k must be positive, and the recall above 0 and at most 1.")

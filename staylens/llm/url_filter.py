@@ -43,6 +43,8 @@ def filter_urls(
     pages that the rules decide: from at most ``max_examples`` distinct ones, drawn by hash. Without
     any, every score is 0.5. A URL that is null or lacks ``://`` has an empty host and path. Repeated
     rows get equal results, and null ids pass through.
+    URLs of any length are read whole, other columns are ignored whatever their names, and an empty
+    table gives an empty result.
     """
     if not set(rules.values()) <= {ALLOW, BLOCK}:
         raise ValueError(f"A rule must say {ALLOW!r} or {BLOCK!r}.")

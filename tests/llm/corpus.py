@@ -54,6 +54,7 @@ def assert_matches_sql(result: DataFrame, name: str, data_dir: str) -> None:
         for table in ("documents", "pages"):
             database.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
         expected = database.sql(definition(name)).to_arrow_table()
+        database.remove_function("crc32")
     assert_rows(result.select(*expected.column_names), expected)
 
 
