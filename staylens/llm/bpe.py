@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 
 from staylens.distributed.tasks import ship_with_tasks
 from staylens.llm.arrays import Ragged, blocks, bounds_of, eight_bytes, ranges
-from staylens.llm.documents import texts_of
+from staylens.llm.documents import map_texts, texts_of
 from staylens.llm.pretokenizer import piece_starts
 
 ship_with_tasks(__name__)
@@ -87,7 +87,7 @@ def encode(
             yield pa.record_batch(columns)
 
     schema = "doc_id bigint, ids array<int>" + ", offsets array<int>" * with_offsets + ", decoded binary" * with_decoded
-    return texts_of(docs).mapInArrow(encoded, schema)
+    return map_texts(texts_of(docs), encoded, schema)
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:

@@ -1,14 +1,18 @@
 """Column expressions and joins that the corpus operators share."""
 
+from collections.abc import Callable
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from staylens.distributed.joins import lookup_table
 
 WORD = r"[^\x20\x09-\x0D]+"
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def identified(docs: DataFrame) -> DataFrame:
     """The rows that have an id."""
@@ -21,6 +25,17 @@ def texts_of(docs: DataFrame, *more: Column | str) -> DataFrame:
     return identified(docs).select(F.col("doc_id").cast("bigint"), text.alias("text"), *more)
 
 
+def map_texts(rows: DataFrame, function: Callable, schema: StructType | str) -> DataFrame:
+    """``mapInArrow`` for rows that carry whole texts.
+
+    An executor holds each batch several times over, outside its heap. Unless the session has chosen
+    a size for Arrow batches, it is therefore given a small one, which changes no result.
+    """
+    if rows.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_SETTING, "8m")
+    return rows.mapInArrow(function, schema)
+
+
 def lower_ascii(text: Column) -> Column:
     """Lower-case A-Z and nothing else. On pure ASCII, ``lower`` does the same much faster."""
     is_ascii = F.octet_length(text) == F.length(text)

@@ -29,7 +29,7 @@ from staylens.distributed.components import connected_components
 from staylens.distributed.joins import attach
 from staylens.distributed.tasks import ship_with_tasks
 from staylens.llm.arrays import Ragged, blocks, gathered, scrambled, shingle_hashes, word_hashes
-from staylens.llm.documents import identified, join_by_id, texts_of
+from staylens.llm.documents import identified, join_by_id, map_texts, texts_of
 from staylens.scratch import checkpoint, store_and_measure, stored_copy
 
 ship_with_tasks(__name__)
@@ -246,7 +246,7 @@ def _with_unique_counts(texts: DataFrame, words: int, share: float) -> DataFrame
             yield _packed_by_range(grams, owners, all_ranges)
 
     unique = (
-        texts.mapInArrow(by_range, "range bigint, once binary, owners binary, repeated binary")
+        map_texts(texts, by_range, "range bigint, once binary, owners binary, repeated binary")
         .repartition("range")
         .sortWithinPartitions("range")
         .mapInArrow(_sole_owners, "doc_id bigint")
@@ -324,7 +324,7 @@ def _sets(texts: DataFrame, words: int, with_grams: bool = True) -> DataFrame:
             yield block.drop_columns("text")
 
     added = ", size bigint, digest binary" + (", grams array<bigint>" if with_grams else "")
-    return texts.mapInArrow(described, texts.drop("text").schema.toDDL() + added)
+    return map_texts(texts, described, texts.drop("text").schema.toDDL() + added)
 
 
 def _gram_sets(texts: pa.Array, words: int) -> Ragged:

@@ -38,7 +38,7 @@ from staylens.llm.arrays import (
     scrambled,
 )
 from staylens.llm.crf import forward_backward
-from staylens.llm.documents import draw, identified, texts_of
+from staylens.llm.documents import draw, identified, map_texts, texts_of
 
 ship_with_tasks(__name__)
 
@@ -123,7 +123,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         for block in _blocks(batches, model):
             yield pa.record_batch({"doc_id": block["doc_id"], **_predict(model, block["text"])})
 
-    return texts_of(docs).mapInArrow(predicted, f"doc_id bigint, {_PREDICTION}")
+    return map_texts(texts_of(docs), predicted, f"doc_id bigint, {_PREDICTION}")
 
 
 def keep_languages(
@@ -142,7 +142,7 @@ def keep_languages(
             is_wanted = pc.is_in(found["lang_pred"], accepted)
             yield block.filter(pc.and_(is_wanted, pc.greater_equal(found["score"], min_score)))
 
-    return identified(docs).mapInArrow(kept, docs.schema)
+    return map_texts(identified(docs), kept, docs.schema)
 
 
 def _sample_passages(labelled: DataFrame, limit: int, seed: int) -> pa.Table:

@@ -34,7 +34,7 @@ from staylens.llm.arrays import (
     scrambled,
     shingle_hashes,
 )
-from staylens.llm.documents import texts_of
+from staylens.llm.documents import map_texts, texts_of
 from staylens.llm.license_templates import COMMON_LICENSES
 
 ship_with_tasks(__name__)
@@ -88,7 +88,7 @@ def scan_licenses(
             matches = pa.array(index.matches(block["text"]), _MATCHES)
             yield pa.record_batch({"doc_id": block["doc_id"], "matches": matches})
 
-    found = texts_of(docs).mapInArrow(scanned, f"doc_id bigint, matches {from_arrow_type(_MATCHES).simpleString()}")
+    found = map_texts(texts_of(docs), scanned, f"doc_id bigint, matches {from_arrow_type(_MATCHES).simpleString()}")
     return found.select("doc_id", F.array_sort(F.array_distinct("matches.license")).alias("licenses"), "matches")
 
 

@@ -22,7 +22,7 @@ from staylens.distributed.tasks import ship_with_tasks, sum_over_tasks
 from staylens.llm.arrays import Ragged, blocks
 from staylens.llm.attention import Architecture, AttentionModel, Windows, cut_windows
 from staylens.llm.bpe import Encoder, Vocabulary
-from staylens.llm.documents import texts_of
+from staylens.llm.documents import map_texts, texts_of
 from staylens.llm.unigram import unigram_scores
 from staylens.scratch import new_folder
 
@@ -88,7 +88,7 @@ class _EncodedCorpus:
         phase = F.when(F.col("held_out"), _HELD_OUT).otherwise(drawn)
         schema, path = "doc_id bigint, version bigint, phase int, ids binary", new_folder(texts.sparkSession, "tokens")
         rows = texts.select("doc_id", F.xxhash64("text").alias("version"), phase.alias("phase"), "text")
-        rows.mapInArrow(encoded, schema).write.partitionBy("phase").parquet(path)
+        map_texts(rows, encoded, schema).write.partitionBy("phase").parquet(path)
         self._rows = texts.sparkSession.read.schema(schema).parquet(path)
 
     def token_counts(self) -> np.ndarray:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from staylens.distributed.joins import attach
 from staylens.distributed.tasks import ship_with_tasks
 from staylens.llm.arrays import Ragged, blocks, gathered, word_hashes
+from staylens.llm.documents import map_texts
 from staylens.scratch import store_and_measure, stored_copy
 
 ship_with_tasks(__name__)
@@ -32,7 +33,7 @@ def unigram_scores(texts: DataFrame, smoothing: float = 0.1, frequent_share: flo
     ``log10((c + smoothing) / (N + smoothing * (V + 1)))``, and is known if c is above 0.
     """
     training = texts.where(~F.col("held_out")).select("text")
-    subtotals = training.mapInArrow(_count_words, "word bigint, count bigint")
+    subtotals = map_texts(training, _count_words, "word bigint, count bigint")
     counts = subtotals.groupBy("word").agg(F.sum("count").alias("count"))
     counts, corpus = store_and_measure(counts, words=F.sum("count"), kinds=F.count("*"))
     ends = training.count()
@@ -54,7 +55,7 @@ def unigram_scores(texts: DataFrame, smoothing: float = 0.1, frequent_share: flo
     key = ["doc_id", "version"]
     versions = texts.select("doc_id", F.xxhash64("text").alias("version"), "text")
     schema = "doc_id bigint, version bigint, words bigint, gain double, rare array<bigint>"
-    documents, _ = stored_copy(versions.mapInArrow(partly_scored, schema))
+    documents, _ = stored_copy(map_texts(versions, partly_scored, schema))
     of_rare = attach(documents.select(*key, F.explode("rare").alias("word")), counts, ["word"], "inner").select(
         *key, F.lit(1).alias("known"), F.log10(1 + F.col("count") / smoothing).alias("gain")
     )
