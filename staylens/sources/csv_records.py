@@ -5,7 +5,7 @@ one header to all files. Deliveries have both multi-line text and differing head
 read as lines, which split freely, with these columns:
 
 ``file``      the file's path or id
-``chunk``     a consecutive range of the file's lines; the first range is 0
+``chunk``     a consecutive range of a bounded number of the file's lines; later ranges have higher numbers
 ``position``  the line's order within its chunk
 ``text``      the line without its line feed
 
@@ -38,24 +38,29 @@ _QUOTE_AT_CELL_EDGE = r'(?:\A|,)"|"(?:,|\r?\z)'
 _BYTE_ORDER_MARK_OR_LINE_END = r"\A\ufeff|\r\z"
 _GLOB_CHARACTER = re.compile(r"[][{}*?\\]")
 _BYTES_PER_CHUNK_ROW = 100
+# The ids of ``monotonically_increasing_id`` count a task's rows up to this number.
+_ROWS_PER_TASK = 2**33
 
 
 def lines_of_files(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of a file, a folder or a glob pattern; none if nothing is there."""
+    """The lines of a file, a folder or a glob pattern; none if nothing is there.
+
+    Each split is cut into chunks, so many tasks reassemble a compressed file that only one can read.
+    """
     paths = Files(spark, path).matching(path)
     if not paths:
         log.warning("Found no files at %s.", path)
         return empty_table(spark, _LINE_SCHEMA)
     literal_paths = [_GLOB_CHARACTER.sub(r"\\\g<0>", found) for found in paths]
     lines = spark.read.text(literal_paths, lineSep="\n", recursiveFileLookup=True)
-    return _with_fixed_splits(
-        lines.select(
-            F.col("_metadata.file_path").alias("file"),
-            F.col("_metadata.file_block_start").alias("chunk"),
-            F.monotonically_increasing_id().alias("position"),
-            F.col("value").alias("text"),
-        )
+    numbered = lines.select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("position"),
+        F.col("value").alias("text"),
     )
+    chunk = f"split * {_ROWS_PER_TASK // LINES_PER_CHUNK} + position % {_ROWS_PER_TASK} div {LINES_PER_CHUNK}"
+    return _with_fixed_splits(numbered.selectExpr("file", f"{chunk} AS chunk", "position", "text"))
 
 
 def lines_of_table(csv_lines: DataFrame, dataset: str, lines_per_chunk: int = LINES_PER_CHUNK) -> DataFrame:
@@ -84,7 +89,7 @@ class CsvFiles:
 
     def headers(self) -> DataFrame:
         """One row per ``file``, with the array of its column names as ``header``."""
-        return self._chunks.where(F.col("chunk") == 0).select("file", "header")
+        return self._chunks.where("opens_file").select("file", "header")
 
     def records(self, columns: Sequence[str]) -> DataFrame:
         """One row per record, without headers and blank lines.
@@ -101,7 +106,7 @@ class CsvFiles:
         # Exploding a single element keeps later filters from splitting each record a second time.
         cells = F.explode(F.array(_cells(F.col("text"))))
         return (
-            self._whole_records(lines.where("chunk > 0 OR position > first_line"))
+            self._whole_records(lines.where("NOT opens_file OR position > first_line"))
             .withColumn("text", F.expr(r"trim(TRAILING '\r' FROM text)"))
             .where(F.col("text") != "")
             .withColumn("cells", cells)
@@ -157,7 +162,7 @@ def _describe_chunks(lines: DataFrame) -> DataFrame:
     A cell that never closes is not opened, so that it cannot swallow the rest of its file.
 
     Spark sorts all lines for an aggregate that holds a text, unless the aggregate also collects
-    something, as ``opens_file`` does; then it keeps one entry per chunk in a hash table.
+    something, as ``has_toggles`` does; then it keeps one entry per chunk in a hash table.
     """
     chunks = lines.sparkSession.sql(
         """
@@ -165,16 +170,17 @@ def _describe_chunks(lines: DataFrame) -> DataFrame:
             SELECT file, chunk,
                 count(*) AS lines,
                 min(position) AS first_line,
-                min_by(opening_text, position) AS first_text,
-                collect_set(chunk = 0)[0] AS opens_file,
+                min_by(text, position) AS first_text,
+                array_contains(collect_set(toggles), true) AS has_toggles,
                 count_if(toggles) AS own_toggles,
                 min(if(toggles, position, NULL)) AS first_toggle,
                 max(if(toggles, position, NULL)) AS last_toggle
-            FROM (SELECT *, if(chunk = 0, text, NULL) AS opening_text FROM {lines})
+            FROM {lines}
             GROUP BY file, chunk
         ), in_context AS (
             SELECT *,
-                first(if(opens_file, first_text, NULL)) OVER whole_file AS header,
+                chunk = min(chunk) OVER whole_file AS opens_file,
+                first(first_text) OVER whole_file AS header,
                 sum(own_toggles) OVER whole_file AS all_toggles,
                 coalesce(sum(own_toggles) OVER earlier, 0) AS earlier_toggles,
                 max(if(own_toggles > 0, chunk, NULL)) OVER earlier AS last_toggling_chunk
@@ -184,10 +190,10 @@ def _describe_chunks(lines: DataFrame) -> DataFrame:
                     ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING),
                 earlier AS (PARTITION BY file ORDER BY chunk ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
         )
-        SELECT file, chunk, header, lines, first_line, first_toggle,
+        SELECT file, chunk, opens_file, header, lines, first_line, first_toggle,
             if(earlier_toggles % 2 = 1 AND earlier_toggles < all_toggles, last_toggling_chunk, NULL) AS continues,
             if(all_toggles % 2 = 1 AND earlier_toggles + own_toggles = all_toggles, last_toggle, NULL) AS never_closed,
-            own_toggles > 0 OR continues IS NOT NULL AS multiline
+            has_toggles OR continues IS NOT NULL AS multiline
         FROM in_context
         """,
         lines=_with_toggles(lines),

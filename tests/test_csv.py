@@ -9,7 +9,7 @@ import pytest
 
 from staylens.queries import loading
 from staylens.sources import delivery
-from staylens.sources.csv_records import lines_of_files, lines_of_table
+from staylens.sources.csv_records import LINES_PER_CHUNK, lines_of_files, lines_of_table
 from staylens.sources.delivery import Dataset
 from staylens.sources.schemas import CSV_LINES, REQUIRED_LISTING_COLUMNS
 from tests.csv_files import delivered_files, expected_rows
@@ -73,6 +73,22 @@ def test_files_are_matched_by_their_own_headers(spark, tmp_path):
     assert_rows(rows, [(1, 1200, None, "3", "high"), (2, 0, "00501", None, None)])
 
 
+def test_compressed_files_are_reassembled_in_bounded_chunks(spark, tmp_path):
+    comments = {number: f"first\n{number}\nlast" for number in range(LINES_PER_CHUNK)}
+    for part in (0, 1):
+        records = [f'{number},"{text}"' for number, text in comments.items() if number % 2 == part]
+        (tmp_path / f"{part}.csv.gz").write_bytes(gzip.compress("\n".join(["id,comments", *records]).encode()))
+    with settings(spark, {"spark.sql.files.minPartitionNum": "1"}):
+        chunks = lines_of_files(spark, str(tmp_path)).groupBy("file", "chunk").count()
+        assert max(count for *_, count in tuples(chunks)) == LINES_PER_CHUNK
+        assert dict(tuples(delivery.read_reviews(spark, str(tmp_path)).select("id", "comments"))) == comments
+
+
+def test_the_lowest_line_number_is_the_header(table):
+    lines = table(CSV_LINES, [(1, "reviews", 70, "id,comments"), (1, "reviews", 90, "5,fine")])
+    assert_rows(Dataset("reviews", lines_of_table(lines, "reviews", 10)).rows(["id", "comments"]), [(5, "fine")])
+
+
 def test_a_missing_file_is_an_empty_table_with_the_same_columns(spark, tmp_path):
     rows = delivery.read_calendar(spark, str(tmp_path / "absent.csv"))
     assert rows.dtypes == [("listing_id", "bigint"), ("date", "date"), ("available", "boolean"), ("price", "double")]
