@@ -18,6 +18,7 @@ from staylens.plans.editions import Scrapes, refresh_market_report
 from staylens.plans.ingest import data_dictionary, ingest_tables
 from staylens.plans.market_report import market_analysis_run, publish_market_tables
 from staylens.plans.stages import ARRIVAL_ORDER, staged_delivery_run
+from staylens.scratch import temporary_steps
 from staylens.session import build_session
 from staylens.sources import schemas
 from staylens.sources.delivery import DATASETS, ESSENTIAL_KINDS, Delivery, Typing
@@ -57,7 +58,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("staylens").setLevel(logging.WARNING if settings.quiet else logging.INFO)
     spark = build_session(f"staylens {settings.command}", settings.master, dict(settings.conf))
-    settings.run(settings, TableStore(spark, settings.output, settings.database)).show(settings.show, truncate=False)
+    store = TableStore(spark, settings.output, settings.database)
+    with temporary_steps(spark):
+        settings.run(settings, store).show(settings.show, truncate=False)
 
 
 def _ingest(settings: Settings, store: TableStore) -> DataFrame:

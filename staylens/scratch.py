@@ -2,13 +2,17 @@
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_temporary_folders: ContextVar[list[str]] = ContextVar("temporary_folders")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return this application's folder under ``spark.checkpoint.dir``.
@@ -30,6 +34,30 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def step_folder(spark: SparkSession) -> str:
+    """Return an unused path for an intermediate result, which lasts as long as :func:`temporary_steps` allows."""
+    path = new_folder(spark, "step")
+    _temporary_folders.get([]).append(path)
+    return path
+
+
+@contextmanager
+def temporary_steps(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate results that this thread stores within the block, however the block ends.
+
+    DataFrames that were made in the block may read from them, so write those out before leaving it.
+    Only folders that :func:`step_folder` named in the block are removed.
+    """
+    folders: list[str] = []
+    outer = _temporary_folders.set(folders)
+    try:
+        yield
+    finally:
+        _temporary_folders.reset(outer)
+        for folder in map(spark._jvm.org.apache.hadoop.fs.Path, folders):
+            folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder and continue from that copy."""
     shared_folder(rows.sparkSession)
@@ -55,7 +83,7 @@ def stored_copy(rows: DataFrame) -> tuple[DataFrame, int]:
 
 def store_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
     """Like :func:`stored_copy`, and compute named aggregates of the rows on their way."""
-    path = new_folder(rows.sparkSession, "step")
+    path = step_folder(rows.sparkSession)
     measured = write_and_measure(rows, path, **aggregates)
     return rows.sparkSession.read.schema(rows.schema).parquet(path), measured
 
