@@ -5,10 +5,14 @@ first one of ``branches`` groups, then one of the group's ``branches`` slots. Fr
 slot of their own, and rare ones share a slot in proportion to their counts. The probabilities of
 all tokens thus add up to 1, at a small part of the cost of a softmax over the vocabulary.
 
+Groups and shared slots hold tokens that begin alike, since a context that calls for one of them
+tends to call for the others. Rare tokens share an embedding with those that end alike.
+
 There is one head, so the key projection is folded into the query's, and the embeddings are the keys.
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import accumulate, pairwise
 from typing import NamedTuple
@@ -30,11 +34,12 @@ _EXPONENT_SHIFT = 127 * 2.0**15 + 2.0**23
 
 @dataclass(frozen=True)
 class Architecture:
-    """The embedding ``width``, the tokens in a ``context`` window, and the ``branches`` per softmax level."""
+    """The number of ``embeddings`` and their ``width``, the tokens in a ``context``, and ``branches`` per softmax."""
 
     width: int = 16
     context: int = 32
     branches: int = 32
+    embeddings: int = 2048
 
 
 class Windows(NamedTuple):
@@ -102,28 +107,33 @@ class _Predicted(NamedTuple):
 
 
 class AttentionModel:
-    """The model for a vocabulary with the given training ``counts``. Untrained, it is close to their unigram model."""
+    """The model for tokens with these ``spellings`` and training ``counts``. It starts near their unigram model."""
 
-    def __init__(self, counts: np.ndarray, architecture: Architecture, seed: int = 0):
+    def __init__(self, spellings: Sequence[bytes], counts: np.ndarray, architecture: Architecture, seed: int = 0):
         self.context = architecture.context
         width, branches = architecture.width, min(architecture.branches, math.isqrt(len(counts)))
-        self._shapes = [(branches + 1, width, branches), (branches**2, width), (self.context, width)]
+        embeddings = min(architecture.embeddings, len(counts))
+        self._shapes = [(branches + 1, width, branches), (embeddings, width), (self.context, width)]
         self._shapes += [(width, width)] * 2
         self._causal_mask = np.tri(self.context, dtype=np.float32)
 
         smoothed = counts + 0.1
-        self._slots = _assign_slots(smoothed, branches**2)
-        self._groups, self._members = (part.astype(np.uint16) for part in np.divmod(self._slots, branches))
-        slot_counts = np.bincount(self._slots, smoothed)
-        self._log_share_of_slot = np.log(smoothed / slot_counts[self._slots])
+        self._embeddings = assign_slots([spelling[::-1] for spelling in spellings], smoothed, embeddings)
+        slots = assign_slots(spellings, smoothed, branches**2)
+        self._groups, self._members = (part.astype(np.uint16) for part in np.divmod(slots, branches))
+        slot_counts = np.bincount(slots, smoothed)
+        self._log_share_of_slot = np.log(smoothed / slot_counts[slots])
 
         size = sum(map(math.prod, self._shapes))
         self.parameters = np.random.default_rng(seed).normal(0, width**-0.5, size).astype(np.float32)
         by_group = slot_counts.reshape(branches, branches)
         levels = np.vstack([by_group, by_group.sum(axis=1)])
-        outputs = self._views(self.parameters).outputs
-        outputs[:] = 0
-        outputs[:, 0] = np.log(levels / levels.mean(axis=1, keepdims=True))
+        weights = self._views(self.parameters)
+        weights.outputs[:] = 0
+        weights.outputs[:, 0] = np.log(levels / levels.mean(axis=1, keepdims=True))
+        # At first, the token that was just read should speak loudest.
+        for part in (weights.positions, weights.query, weights.value):
+            part *= 0.2
 
     def log_probabilities(self, windows: Windows) -> np.ndarray:
         """The natural log probability of the target at each scored position, and 0 elsewhere."""
@@ -159,7 +169,7 @@ class AttentionModel:
         return flat
 
     def _attend(self, weights: Weights, inputs: np.ndarray) -> _Attended:
-        embedded = weights.tokens.take(self._slots.take(inputs), axis=0)
+        embedded = weights.tokens.take(self._embeddings.take(inputs), axis=0)
         embedded += weights.positions
         queries = _times(embedded, weights.query * (_SCORE_UNIT / math.sqrt(len(weights.query))))
         values = _times(embedded, weights.value)
@@ -206,20 +216,34 @@ class AttentionModel:
         for part in (to_mixed, _times(to_queries, weights.query.T), _times(to_values, weights.value.T)):
             to_embedded += part
         gradient.positions[:] = to_embedded.sum(axis=0)
-        cells = np.arange(gradient.tokens.size).reshape(gradient.tokens.shape).take(self._slots.take(inputs), axis=0)
-        np.add.at(gradient.tokens.reshape(-1), cells.reshape(-1), to_embedded.reshape(-1))
+        cells = np.arange(gradient.tokens.size).reshape(gradient.tokens.shape)
+        used = cells.take(self._embeddings.take(inputs), axis=0)
+        np.add.at(gradient.tokens.reshape(-1), used.reshape(-1), to_embedded.reshape(-1))
 
     def _views(self, flat: np.ndarray) -> Weights:
         ends = pairwise(accumulate(map(math.prod, self._shapes), initial=0))
         return Weights(*[flat[slice(*pair)].reshape(shape) for pair, shape in zip(ends, self._shapes, strict=True)])
 
 
-def _assign_slots(counts: np.ndarray, slots: int) -> np.ndarray:
-    """Give the most frequent tokens a slot each, and let ever more of the others share the last eighth."""
-    ranks, shared = np.argsort(np.argsort(-counts, kind="stable")), max(1, slots // 8)
-    firsts = np.arange(slots)
-    firsts[-shared:] += (np.geomspace(slots, len(counts), shared, endpoint=False) - slots).round().astype(np.int64)
-    return np.searchsorted(firsts, ranks, "right") - 1
+def assign_slots(spellings: Sequence[bytes], counts: np.ndarray, slots: int) -> np.ndarray:
+    """Deal tokens with positive ``counts`` to ``slots`` as evenly as they allow, leaving none empty.
+
+    A token that outweighs an even share has a slot of its own. The others are cut, in the order of
+    their spellings, into runs of about equal weight. The slots are numbered in that order too.
+    """
+    by_count = np.argsort(-counts, kind="stable")
+    shares = np.cumsum(counts[by_count][::-1])[::-1][: slots - 1] / np.arange(slots, 1, -1)
+    frequent = by_count[: np.count_nonzero(counts[by_count[: slots - 1]] > shares)]
+
+    order = np.array(sorted(range(len(counts)), key=spellings.__getitem__))
+    rare = np.flatnonzero(~np.isin(order, frequent))
+    totals, runs = np.cumsum(counts[order[rare]]), np.arange(slots - len(frequent))
+    even_cuts = np.searchsorted(totals, totals[-1] * runs / len(runs), "right")
+    # Rounding could make two cuts fall together.
+    cuts = runs + np.maximum.accumulate(even_cuts - runs).clip(0, len(rare) - len(runs))
+    leaders = np.arange(len(counts))
+    leaders[rare] = np.repeat(rare[cuts], np.diff(cuts, append=len(rare)))
+    return np.unique(leaders, return_inverse=True)[1][np.argsort(order)]
 
 
 def _exp(scores: np.ndarray) -> np.ndarray:

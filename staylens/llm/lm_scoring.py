@@ -24,7 +24,7 @@ from staylens.llm.attention import Architecture, AttentionModel, Windows, cut_wi
 from staylens.llm.bpe import Encoder, Vocabulary
 from staylens.llm.documents import map_texts, texts_of
 from staylens.llm.unigram import unigram_scores
-from staylens.scratch import new_folder
+from staylens.scratch import step_folder
 
 ship_with_tasks(__name__)
 
@@ -32,6 +32,8 @@ _HELD_OUT = -1
 _TOKENS_PER_BATCH = 8192
 _LEARNING_RATE = 0.05
 _STEPS_TO_SLOW_DOWN = 100
+# In a task's average, the weights after step n count about n to this power.
+_RECENCY = 10
 
 
 def score_documents(
@@ -60,7 +62,8 @@ def score_documents(
         raise ValueError("The overlap must be shorter than the context.")
     texts = texts_of(docs, F.lit(held_out).eqNullSafe(True).alias("held_out"))
     corpus = _EncodedCorpus(texts, vocabulary, phases, seed)
-    model = AttentionModel(corpus.token_counts(), architecture, seed)
+    spellings = [*vocabulary.tokens.to_bytes().to_pylist(), b""]
+    model = AttentionModel(spellings, corpus.token_counts(), architecture, seed)
     for phase in range(len(phases)):
         corpus.train(model, phase, outputs_only=0 < phase == len(phases) - 1)
 
@@ -86,7 +89,7 @@ class _EncodedCorpus:
         lots = F.lit([phase for phase, share in enumerate(phases) for _ in range(share)])
         drawn = lots[F.pmod(F.hash(F.lit(seed), "doc_id"), sum(phases))]
         phase = F.when(F.col("held_out"), _HELD_OUT).otherwise(drawn)
-        schema, path = "doc_id bigint, version bigint, phase int, ids binary", new_folder(texts.sparkSession, "tokens")
+        schema, path = "doc_id bigint, version bigint, phase int, ids binary", step_folder(texts.sparkSession)
         rows = texts.select("doc_id", F.xxhash64("text").alias("version"), phase.alias("phase"), "text")
         map_texts(rows, encoded, schema).write.partitionBy("phase").parquet(path)
         self._rows = texts.sparkSession.read.schema(schema).parquet(path)
@@ -140,16 +143,22 @@ class _EncodedCorpus:
 
 
 def _descend(model: AttentionModel, batches: Iterator[Windows], outputs_only: bool) -> int:
-    """Make one Adam step per batch, at a falling rate, and return the number of tokens learned from."""
-    tokens, mean, square = 0, 0.0, 0.0
+    """Make one Adam step per batch, at a falling rate, and return the number of tokens learned from.
+
+    The model is left with an average of its later weights, in which the noise of single steps cancels.
+    """
+    tokens, mean, square, averaged = 0, 0.0, 0.0, model.parameters.copy()
     for step, windows in enumerate(batches, 1):
         gradient = model.gradient(windows, outputs_only)
         # The tiny terms keep the moments of unused weights from decaying into slow subnormal floats.
         mean = 0.9 * mean + 0.1 * (gradient + 1e-20)
         square = 0.99 * square + 0.01 * (gradient * gradient + 1e-12)
         rate = _LEARNING_RATE * math.sqrt((1 - 0.99**step) / (1 + step / _STEPS_TO_SLOW_DOWN))
-        model.parameters[: len(gradient)] -= rate * mean / np.sqrt(square)
+        learning = slice(len(gradient))
+        model.parameters[learning] -= rate * mean / np.sqrt(square)
+        averaged[learning] += (model.parameters[learning] - averaged[learning]) * ((1 + _RECENCY) / (step + _RECENCY))
         tokens += np.count_nonzero(windows.scored)
+    model.parameters = averaged
     return tokens
 
 

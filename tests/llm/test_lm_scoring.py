@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from staylens.llm import attention, queries
 from staylens.llm.arrays import Ragged, bounds_of
-from staylens.llm.attention import Architecture, AttentionModel, Windows, cut_windows
+from staylens.llm.attention import Architecture, AttentionModel, Windows, assign_slots, cut_windows
 from staylens.llm.lm_scoring import score_documents
 from staylens.llm.unigram import unigram_scores
 from tests.llm.corpus import DOCS, assert_matches_sql, prose, with_clashing_columns
-from tests.support import assert_rows, tuples
+from tests.support import assert_rows, sample_folder, tuples
 
 TOKENS, CONTEXT = 40, 6
 
@@ -20,7 +20,8 @@ TOKENS, CONTEXT = 40, 6
 @pytest.fixture
 def model():
     generator = np.random.default_rng(0)
-    model = AttentionModel(generator.integers(0, 50, TOKENS).astype(float), Architecture(8, CONTEXT, 4))
+    spellings, counts = [generator.bytes(2) for _ in range(TOKENS)], generator.integers(0, 50, TOKENS).astype(float)
+    model = AttentionModel(spellings, counts, Architecture(8, CONTEXT, 4))
     model.parameters = generator.normal(0, 0.3, len(model.parameters)).astype(np.float32)
     return model
 
@@ -41,6 +42,19 @@ def test_every_token_is_scored_once_after_its_context(overlap):
         assert not own.scored[1:, :overlap].any()
 
 
+def test_frequent_tokens_have_their_own_slot_and_rare_ones_share_by_spelling():
+    counts = {b"zb": 1, b"m": 90, b"aa": 1, b"za": 1, b"ab": 1, b"b": 50}
+    assert assign_slots(list(counts), np.array(list(counts.values()), float), 4).tolist() == [3, 2, 0, 3, 0, 1]
+
+
+@pytest.mark.parametrize("slots", [1, 2, 17, TOKENS - 1, TOKENS])
+@pytest.mark.parametrize("steepness", [0, 1, 8])
+def test_no_slot_stays_empty(slots, steepness):
+    generator = np.random.default_rng(slots)
+    counts = 0.1 * generator.integers(1, 100, TOKENS) ** float(steepness)
+    assert set(assign_slots([generator.bytes(1) for _ in counts], counts, slots)) == set(range(slots))
+
+
 def test_the_next_tokens_probabilities_add_up_to_one(model):
     tokens = np.array([[3, 9, 27, 1, 1, 8, last] for last in range(TOKENS)])
     assert np.exp(model.log_probabilities(windows_of(tokens))[:, -1]).sum() == pytest.approx(1, abs=1e-5)
@@ -109,3 +123,8 @@ def test_the_sample_corpus(spark, sample):
     scores = queries.language_model_scores(spark, sample)
     assert_matches_sql(scores, "unigram_scores", sample)
     assert scores.where("held_out").selectExpr("median(perplexity)").first()[0] < 100
+
+
+def test_with_enough_text_the_model_beats_word_counts_on_held_out_texts(spark):
+    held_out = queries.language_model_scores(spark, sample_folder("sf0.1")).where("held_out")
+    assert held_out.selectExpr("sum(score) > sum(base_score)").first()[0]
