@@ -15,7 +15,7 @@ from staylens.llm.language_id import fit_language_model, keep_languages
 from staylens.llm.line_dedup import remove_repeated_lines
 from staylens.llm.mixing import plan_mix
 from staylens.llm.queries import SOURCE_WEIGHTS, read_documents, read_vocabulary
-from staylens.scratch import stored_copy
+from staylens.scratch import new_folder, temporary_steps
 
 
 def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -78,8 +78,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` in ``sf_dir``, storing each result as Parquet in the shared folder."""
+    """Apply all stages to the ``documents`` in ``sf_dir``, storing each result as Parquet in the shared folder.
+
+    A stage's working tables are removed as soon as its result is written.
+    """
     docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs, _ = stored_copy(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        path = new_folder(spark, name)
+        with temporary_steps(spark):
+            result = stage(spark, docs, sf_dir)
+            result.write.parquet(path)
+        docs = spark.read.schema(result.schema).parquet(path)
     return docs

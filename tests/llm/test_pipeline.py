@@ -5,7 +5,8 @@ import hashlib
 import pytest
 
 import corpus_pipeline
-from staylens.scratch import stored_copy
+from staylens.scratch import shared_folder, stored_copy
+from staylens.sources.files import Files
 from tests.llm.corpus import DOCS, prose, with_clashing_columns
 from tests.support import assert_rows, tuples
 
@@ -72,6 +73,9 @@ def test_without_labels_every_text_with_a_letter_stays(spark, table):
     assert ids_of(corpus_pipeline.filter_by_language(spark, docs, "unused")) == [1]
 
 
-def test_an_empty_corpus(spark, table, tmp_path):
+def test_an_empty_corpus_gives_no_rows_and_leaves_no_working_tables(spark, table, tmp_path):
     table(COLUMNS, []).write.parquet(str(tmp_path / "documents.parquet"))
+    steps = f"{shared_folder(spark)}/step-*"
+    before = Files(spark, steps).matching(steps)
     assert_rows(corpus_pipeline.run(spark, str(tmp_path)), [])
+    assert Files(spark, steps).matching(steps) == before
