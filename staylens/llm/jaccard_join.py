@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from staylens.distributed.components import connected_components
 from staylens.distributed.joins import attach
 from staylens.distributed.tasks import ship_with_tasks
-from staylens.llm.arrays import Ragged, blocks, gathered, scrambled, shingle_hashes, word_hashes
+from staylens.llm.arrays import Ragged, blocks, bounds_of, gathered, ranges, scrambled, shingle_hashes, word_hashes
 from staylens.llm.documents import identified, join_by_id, map_texts, texts_of
 from staylens.scratch import checkpoint, store_and_measure, stored_copy
 
@@ -40,6 +40,8 @@ _GRAMS_PER_RANGE = 250_000
 _GRAMS_IN_MEMORY = 1_000_000
 _SETS_PER_SALT = 256
 _BITMAP_WORDS = 8
+_INDEX_SCHEMA = """id bigint, size bigint, unique bigint, bits array<bigint>, prefix array<bigint>,
+    segments array<array<bigint>>"""
 
 
 def near_duplicate_groups(docs: DataFrame, words: int = 5, threshold: float = 0.8, fragments: int = 8) -> DataFrame:
@@ -94,7 +96,7 @@ class JaccardJoin:
 
         representatives = classes.selectExpr("class_id AS doc_id", "digest AS wanted")
         sets = _sets(join_by_id(texts, representatives, "inner"), words).where("digest = wanted")
-        self._sets, _ = stored_copy(_shared_by_rarity(stored_copy(sets.select("doc_id", "size", "grams"))[0]))
+        self._sets, _ = stored_copy(_indexed(sets.select("doc_id", "size", "grams"), self._threshold, fragments))
         self._prefixes, _ = stored_copy(self._prefix_entries())
         self._fragments = fragments
 
@@ -121,11 +123,10 @@ class JaccardJoin:
         numbers = F.sequence(F.lit(0), F.lit(self._fragments - 1))
 
         def segments(side: str) -> DataFrame:
-            cut = F.transform(numbers, lambda number: F.filter("shared", lambda gram: self._fragment(gram) == number))
             sets = self._sets.withColumnRenamed("id", "doc_id")
             needed = join_by_id(sets, candidates.select(F.col(side).alias("doc_id")).distinct(), "left_semi")
             names = side, f"size_{side}", "fragment", f"of_{side}"
-            return needed.select("doc_id", "size", F.posexplode(cut)).toDF(*names)
+            return needed.select("doc_id", "size", F.posexplode("segments")).toDF(*names)
 
         in_fragments = candidates.withColumn("fragment", F.explode(numbers))
         for side in "ab":
@@ -137,35 +138,13 @@ class JaccardJoin:
             "a", "b", "overlap", (overlap / (sizes - overlap)).alias("jaccard")
         )
 
-    def _fragment(self, gram: Column) -> Column:
-        return F.shiftright(F.shiftrightunsigned(gram, 32) * self._fragments, 32)
-
     def _prefix_entries(self) -> DataFrame:
         """One row for each ``gram`` that may be the first that a set shares with a partner.
 
         ``skipped`` counts the n-grams before it, the set's unique ones included.
         """
-
-        def flip(bits: Column, gram: Column) -> Column:
-            return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(gram, 64).cast("int")))
-
-        def parities(word: int) -> Column:
-            own = F.filter("shared", lambda gram: F.pmod(F.shiftright(gram, 6), _BITMAP_WORDS) == word)
-            return F.aggregate(own, F.lit(0).cast("bigint"), flip)
-
-        length = F.size("shared") - self._least_overlap(F.col("size")) + 1
-        return (
-            self._sets.where(length > 0)
-            .select(
-                "id",
-                "size",
-                (F.col("size") - F.size("shared")).alias("unique"),
-                F.array(*map(parities, range(_BITMAP_WORDS))).alias("bits"),
-                F.slice("shared", 1, length.cast("int")).alias("prefix"),
-            )
-            .select("id", "size", F.struct("unique", "bits").alias("bitmap"), F.posexplode("prefix"))
-            .selectExpr("col AS gram", "id", "size", "bitmap.unique + pos AS skipped", "bitmap")
-        )
+        entries = self._sets.select("id", "size", F.struct("unique", "bits").alias("bitmap"), F.posexplode("prefix"))
+        return entries.selectExpr("col AS gram", "id", "size", "bitmap.unique + pos AS skipped", "bitmap")
 
     def _pairs_across_groups(self, entries: DataFrame) -> DataFrame:
         """The plausible pairs of sets that share a prefix n-gram but not a ``group``.
@@ -221,12 +200,67 @@ def _relabelled(rows: DataFrame, column: str, labels: DataFrame, name: str) -> D
     return labelled.withColumn(name, F.coalesce("label", column)).drop("label")
 
 
-def _shared_by_rarity(sets: DataFrame) -> DataFrame:
-    """Each set's ``id``, its ``size``, and the n-grams that it has ``shared`` with another, rarest first."""
-    grams = sets.selectExpr("doc_id AS id", "size", "explode(grams) AS gram")
-    counted = attach(grams, grams.groupBy("gram").count().where("count > 1"), ["gram"], "inner")
-    by_rarity = F.sort_array(F.collect_list(F.struct("count", "gram")))["gram"]
-    return counted.repartition("id").groupBy("id", "size").agg(F.array_distinct(by_rarity).alias("shared"))
+def _indexed(sets: DataFrame, threshold: Fraction, fragments: int) -> DataFrame:
+    """The sets that share enough n-grams to link, as :func:`_index_rows` describes them.
+
+    Sets are dealt into lots of bounded size. A lot sends each of its n-grams once, packed by range of
+    the order, and gets their counts over all lots back, so a frequent n-gram cannot crowd its range.
+    """
+    sets, corpus = store_and_measure(sets, grams=F.sum("size"))
+    parts = (corpus["grams"] or 0) // _GRAMS_PER_RANGE + 1
+    lots = sets.withColumn("lot", F.pmod(F.xxhash64("doc_id"), parts)).groupBy("lot")
+
+    def count_in_lot(lot: pa.Table) -> pa.Table:
+        grams, counts = np.unique(_unpacked(lot, "grams").items, return_counts=True)
+        numbers, firsts = np.unique(_range_of(grams, parts), return_index=True)
+        packed = [Ragged(values, np.append(firsts, len(grams))).to_bytes() for values in (grams, counts)]
+        lot_numbers = np.full(len(numbers), lot["lot"][0].as_py())
+        return pa.table([lot_numbers, numbers, *packed], ["lot", "range", "grams", "counts"])
+
+    def sum_in_range(rows: pa.Table) -> pa.Table:
+        _, which = np.unique(_unpacked(rows, "grams").items, return_inverse=True)
+        counts = _unpacked(rows, "counts")
+        sums = Ragged(np.bincount(which, counts.items).astype(np.uint64)[which], counts.bounds)
+        return rows.select(["lot", "range"]).append_column("counts", sums.to_bytes())
+
+    def index_lot(lot: pa.Table, totals: pa.Table) -> pa.Table:
+        grams = _unpacked(lot, "grams")
+        counts = _unpacked(totals.sort_by("range"), "counts").items[np.unique(grams.items, return_inverse=True)[1]]
+        return _index_rows(lot["doc_id"].to_numpy(), grams, counts, threshold, fragments)
+
+    counted = lots.applyInArrow(count_in_lot, "lot bigint, range bigint, grams binary, counts binary")
+    summed = counted.groupBy("range").applyInArrow(sum_in_range, "lot bigint, range bigint, counts binary")
+    return lots.cogroup(stored_copy(summed)[0].groupBy("lot")).applyInArrow(index_lot, _INDEX_SCHEMA)
+
+
+def _index_rows(ids: np.ndarray, sets: Ragged, counts: np.ndarray, threshold: Fraction, fragments: int) -> pa.Table:
+    """Describe sets, given the ``counts`` of sets that hold each of their n-grams.
+
+    A set has ``size`` n-grams, of which ``unique`` are in no other. The rest make up its ``segments``
+    and its parity ``bits``, and the rarest of them its ``prefix``. A set without a prefix is left out.
+    """
+    shared = sets.where(counts > 1)
+    owners, grams = shared.owners, shared.items.view(np.int64)
+    bits = np.zeros(len(ids) * _BITMAP_WORDS, np.int64)
+    np.bitwise_xor.at(bits, owners * _BITMAP_WORDS + (grams >> 6) % _BITMAP_WORDS, 1 << (grams & 63))
+    least_overlap = -(-sets.lengths * threshold.numerator // threshold.denominator)
+    lengths = np.maximum(shared.lengths - least_overlap + 1, 0)
+    rarest = np.lexsort((counts[counts > 1], owners))[ranges(shared.bounds[:-1], lengths)]
+    cuts = np.searchsorted(owners * fragments + _range_of(shared.items, fragments), np.arange(len(ids) * fragments + 1))
+    steps = np.arange(len(ids) + 1)
+    columns = {
+        "id": ids,
+        "size": sets.lengths,
+        "unique": sets.lengths - shared.lengths,
+        "bits": Ragged(bits, steps * _BITMAP_WORDS).to_lists(),
+        "prefix": Ragged(grams[rarest], bounds_of(lengths)).to_lists(),
+        "segments": Ragged(Ragged(grams, cuts).to_lists(), steps * fragments).to_lists(),
+    }
+    return pa.table(columns).filter(lengths > 0)
+
+
+def _unpacked(rows: pa.Table, column: str) -> Ragged:
+    return Ragged.from_bytes(rows[column].combine_chunks(), np.uint64)
 
 
 def _with_unique_counts(texts: DataFrame, words: int, share: float) -> DataFrame:
@@ -320,10 +354,10 @@ def _sets(texts: DataFrame, words: int, with_grams: bool = True) -> DataFrame:
             digests = Ragged(sums.ravel(), 2 * np.arange(len(sums) + 1)).to_bytes()
             block = block.append_column("size", pa.array(sets.lengths)).append_column("digest", digests)
             if with_grams:
-                block = block.append_column("grams", Ragged(sets.items.view(np.int64), sets.bounds).to_lists())
+                block = block.append_column("grams", sets.to_bytes())
             yield block.drop_columns("text")
 
-    added = ", size bigint, digest binary" + (", grams array<bigint>" if with_grams else "")
+    added = ", size bigint, digest binary" + (", grams binary" if with_grams else "")
     return map_texts(texts, described, texts.drop("text").schema.toDDL() + added)
 
 

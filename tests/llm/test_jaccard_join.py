@@ -6,10 +6,10 @@ from itertools import combinations
 
 import pytest
 
-from staylens.llm import queries
+from staylens.llm import jaccard_join, queries
 from staylens.llm.jaccard_join import JaccardJoin, drop_near_duplicates, near_duplicate_groups
 from tests.llm.corpus import DOCS, WORKING_NAMES, prose, split_words, with_clashing_columns, words
-from tests.support import assert_rows, tuples
+from tests.support import assert_rows, recorded_plans, tuples
 
 
 def sets_of(rows: list[tuple], width: int) -> dict[int, frozenset]:
@@ -61,6 +61,14 @@ def test_against_brute_force(table, width, threshold, fragments):
     assert_rows(join.pairs(), links_of({id_: grams for grams, id_ in lowest.items()}, threshold))
 
 
+def test_n_grams_are_counted_in_packed_lots_and_never_get_a_row_each(table, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "_GRAMS_PER_RANGE", 300)
+    rows = edited_families(7)
+    with recorded_plans() as plans:
+        assert_rows(near_duplicate_groups(table(DOCS, rows), 4, 0.85), groups_of(sets_of(rows, 4), 0.85))
+    assert not any("explode(grams" in plan or "collect_list" in plan for plan in plans)
+
+
 def test_the_threshold_itself_links(table):
     def text(*parts: range) -> str:
         return " ".join(f"w{number}" for part in parts for number in part)
