@@ -6,11 +6,13 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staylens.distributed.joins import attach, lookup_table
+from staylens.distributed.joins import attach, lookup_table, split_by_match
 from staylens.sources.store import Part, TableStore
 
 MAX_CHANGE_PARTS = 32
 MAX_CHANGED_SHARE = 0.5
+# A smaller full copy is shuffled in less time than a filter of the changed keys takes to build.
+MIN_SCREENED_ROWS = 1_000_000
 
 _STARTED = "started"
 
@@ -76,20 +78,22 @@ class KeyedTable:
             self._store.truncate(self._changes, current.schema)
 
     def read(self, schema: str = "", partitions: Collection[int] | None = None) -> DataFrame:
-        """The current row of every key, from one scan of the full copy and one join with the changes."""
+        """The current row of every key, from one join of the full copy with the changes.
+
+        Of a large full copy, only the rows that may have changed are shuffled for that join. A second
+        scan passes the others on where they lie.
+        """
         full_copy = self._store.read_table(self._full_copy, schema, partitions)
-        if not self._store.row_count(self._changes):
+        changed_rows, full_rows = self._store.row_count(self._changes), self._store.row_count(self._full_copy)
+        if not changed_rows:
             return full_copy
-        changes = self._latest(self._store.read_table(self._changes, schema, partitions))
-        if not self._store.row_count(self._full_copy):
-            return changes
-        values = F.struct(*[name for name in changes.columns if name not in self._keys])
-        old = full_copy.select(*self._keys, values.alias("_old"))
-        new = changes.select(*self._keys, values.alias("_new"))
-        old_order, new_order = (F.struct(*[F.col(side)[name] for name in self._order]) for side in ("_old", "_new"))
-        newer = F.when(old_order > new_order, F.col("_old")).otherwise(F.coalesce("_new", "_old")).alias("_row")
-        joined = old.join(new.hint("shuffle_hash"), self._keys, "full")
-        return joined.select(*self._keys, newer).select(*self._keys, "_row.*").select(*changes.columns)
+        changes = self._store.read_table(self._changes, schema, partitions)
+        if not full_rows:
+            return self._latest(changes)
+        if full_rows < MIN_SCREENED_ROWS:
+            return self._applied(full_copy, changes)
+        touched, untouched = split_by_match(full_copy, changes, self._keys, changed_rows)
+        return self._applied(touched, changes).union(untouched.select(*changes.columns))
 
     def lookup(self, wanted: DataFrame, schema: str = "") -> DataFrame:
         """The current rows that agree with a row of ``wanted``, which holds the first key columns."""
@@ -107,6 +111,15 @@ class KeyedTable:
     def _parts(self) -> list[Part]:
         return self._store.parts(self._full_copy) + self._store.parts(self._changes)
 
+    def _applied(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
+        values = F.struct(*[name for name in changes.columns if name not in self._keys])
+        old = rows.select(*self._keys, values.alias("_old"))
+        new = self._latest(changes).select(*self._keys, values.alias("_new"))
+        old_order, new_order = (F.struct(*[F.col(side)[name] for name in self._order]) for side in ("_old", "_new"))
+        newer = F.when(old_order > new_order, F.col("_old")).otherwise(F.coalesce("_new", "_old")).alias("_row")
+        joined = old.join(new.hint("shuffle_hash"), self._keys, "full")
+        return joined.select(*self._keys, newer).select(*self._keys, "_row.*").select(*changes.columns)
+
     def _fold_if_due(self) -> None:
         parts = self._store.parts(self._changes)
         changed_rows, full_rows = sum(part.row_count for part in parts), self._store.row_count(self._full_copy)

@@ -103,6 +103,19 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_bytes(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The bytes that tasks write to shuffles while ``action`` runs."""
+
+    def so_far() -> int:
+        context = spark.sparkContext._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    before = so_far()
+    action()
+    return so_far() - before
+
+
 @contextmanager
 def recorded_plans() -> Iterator[list[str]]:
     """Gather the physical plan of every table that is checkpointed, written or collected in a ``with`` block."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from staylens import scratch
 from staylens.sources import keyed_table
 from staylens.sources.store import TableStore
-from tests.support import Stopped, assert_rows, physical_plan, settings, stop_before_publishing, tuples
+from tests.support import Stopped, assert_rows, physical_plan, settings, shuffled_bytes, stop_before_publishing, tuples
 
 
 def test_a_write_replaces_the_table_whole(spark, store):
@@ -138,3 +138,20 @@ def test_scratch_space_lies_in_the_folder_that_the_cluster_names():
 def test_a_cluster_never_gets_a_machine_local_folder():
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_folder(cluster_session(None))
+
+
+def test_a_read_leaves_the_unchanged_rows_of_a_large_table_where_they_are(spark, store):
+    keyed = keyed_table.KeyedTable(store, "numbers", ["id"], ["version"])
+    keyed.start(versioned(spark, range(1_000_000), 1))
+    keyed.merge(versioned(spark, range(-5, 1000), 2), "newer")
+    keyed.merge(versioned(spark, range(990, 2000), 0), "older")
+    counts = keyed.read().groupBy("version").count()
+    assert 0 < shuffled_bytes(spark, lambda: assert_rows(counts, [(1, 999_000), (2, 1005)])) < 200_000
+
+
+def test_screening_keeps_null_keys_and_matches_keys_of_another_width(table, store, monkeypatch):
+    monkeypatch.setattr(keyed_table, "MIN_SCREENED_ROWS", 1)
+    keyed = keyed_table.KeyedTable(store, "numbers", ["id"], ["version"])
+    keyed.start(table("id int, version int", [(1, 1), (2, 1), (None, 1)]))
+    keyed.merge(table("id bigint, version int", [(1, 2), (3, 2), (None, 2)]), "wider")
+    assert_rows(keyed.read(), [(1, 2), (2, 1), (3, 2), (None, 1), (None, 2)])
