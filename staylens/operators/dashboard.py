@@ -35,7 +35,8 @@ def listing_days(listings: DataFrame, calendar: DataFrame) -> DataFrame:
     days = calendar.select(
         F.col("listing_id").alias("id"), "date", "available", F.col("price").alias("calendar_price")
     )
-    extract = attach_salted(days, listings.select(*LISTING_ATTRIBUTES), "id", spread_by="date", how="inner")
+    attributes = listings.select(*LISTING_ATTRIBUTES)
+    extract = attach_salted(days, attributes, "id", spread_by="date", how="inner", few_facts=True)
     return extract.select(*LISTING_ATTRIBUTES, "date", "available", "calendar_price")
 
 

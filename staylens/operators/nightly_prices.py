@@ -74,8 +74,9 @@ def calendar_price_outliers(calendar: DataFrame, n_std: float = 3.0) -> DataFram
         F.max("price").alias("highest"),
     )
     suspects = spreads.where(beyond(score("lowest"), n_std) | beyond(score("highest"), n_std))
+    hot = hot_keys(calendar, "listing_id")
     return (
-        attach_salted(drop_unpriced(calendar), suspects, "listing_id", "date", hot=hot_keys(calendar, "listing_id"))
+        attach_salted(drop_unpriced(calendar), suspects, "listing_id", "date", hot=hot, few_facts=True)
         .select("listing_id", "date", "price", "listing_avg_price", score("price").alias("price_zscore"))
         .where(beyond(F.col("price_zscore"), n_std))
     )

@@ -13,6 +13,7 @@ from staylens.distributed.correlation import pairwise_correlations
 from staylens.distributed.joins import MAX_BROADCAST_BYTES, attach, attach_salted, broadcast_if_small
 from staylens.distributed.quantiles import quantiles
 from staylens.functions.measures import exact_mean
+from staylens.operators.dashboard import listing_days
 from staylens.operators.statistics import price_statistics
 from tests.support import assert_rows, physical_plan, settings, tuples
 
@@ -155,3 +156,9 @@ def test_correlations_drop_nulls_pair_by_pair(spark, table):
     columns = table(", ".join(f"{name} double" for name in frame), records(frame)).repartition(5)
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
         assert_rows(pairwise_correlations(columns, list(frame), list(frame)), records(expected), tolerance=1e-6)
+
+
+def test_the_extract_does_not_sort_the_calendar(listings, calendar, as_on_a_cluster):
+    extract = listing_days(listings.withColumns({"zipcode": F.lit("98101"), "bedrooms": F.lit(1)}), calendar)
+    assert "Sort" not in physical_plan(extract) and "Inner, BuildRight" in physical_plan(extract)
+    assert_rows(extract.groupBy("id", "price").count(), [(1, 150, 5), (2, 75, 5)])
