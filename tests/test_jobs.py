@@ -15,7 +15,7 @@ from staylens.sources.schemas import CALENDAR_UPDATES, LISTING_UPDATES, REQUIRED
 from staylens.sources.tables import read_raw, typed, with_numeric_price
 from tests.csv_files import delivered_files, expected_rows
 from tests.odd_market import odd_tables, write_tables
-from tests.support import Stopped, assert_matches_definition, assert_rows, stop_before_publishing, tuples
+from tests.support import Stopped, assert_matches_definition, assert_rows, recorded_plans, stop_before_publishing, tuples
 
 FILES = {
     "listings.csv": (
@@ -208,3 +208,10 @@ def test_an_empty_extract_leaves_the_dashboard_in_place(listings, calendar, stor
     refresh_dashboard_tables(listings, calendar, store)
     assert refresh_dashboard_tables(listings, calendar.limit(0), store).isEmpty()
     assert store.read_table("listing_days").count() == 10
+
+
+def test_the_dashboard_is_rebuilt_without_sorting_the_calendar(listings, calendar, store, as_on_a_cluster):
+    with recorded_plans() as plans:
+        refresh_dashboard_tables(listings, calendar, store)
+    assert plans and not any("SortMergeJoin" in plan for plan in plans)
+    assert store.read_table("listing_days").count() == 10
