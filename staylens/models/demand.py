@@ -10,19 +10,21 @@ relative prices that hosts have really tried.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from staylens.distributed.joins import attach_salted, hot_keys, with_constants
+from staylens.distributed.joins import attach_in_place, attach_salted, deal_out, hot_keys, with_constants
 from staylens.functions.dates import annual_wave, is_weekend_night, utc_date
 from staylens.functions.measures import clipped, positive
 from staylens.models.fitting import HOLD_OUT_ONE_IN, linear_sum
 from staylens.operators.sightings import NIGHT, RECENCY, first_night_sightings, night_sightings
-from staylens.scratch import store_and_measure, stored_copy
+from staylens.scratch import stored_copy
 from staylens.sources.keyed_table import latest_per_key
 
 log = logging.getLogger(__name__)
@@ -58,6 +60,7 @@ class BookingModel:
 
         Each appeal occurs in one listing's offers only, so it can be eliminated from that listing's
         sums. What remains to be collected is one small system of equations for the effects.
+        The offers, dealt out by listing, stay where they are; a step moves only appeals and sums.
         """
         upper = np.triu_indices(len(terms))
         pairs = list(zip(*upper, strict=True))
@@ -68,15 +71,17 @@ class BookingModel:
         reduced = [f"g{i} - h{i} * g / h" for i in range(len(terms))]
         reduced += [f"h{i}_{j} - h{i} * h{j} / h" for i, j in pairs]
         totals = F.expr(f"array({', '.join(f'coalesce(sum({cell}), 0)' for cell in reduced)})")
+        own_sums = ["listing_id", "appeal", "g", "h", *[f"h{i}" for i in range(len(terms))]]
 
         model = cls(dict.fromkeys(terms, 0.0), offers.selectExpr("listing_id", "0D AS appeal").limit(0))
         for _ in range(_MAX_STEPS):
             residuals = model.with_chance(offers, hot).selectExpr(
                 "*", "int(booked) - chance AS error", "chance * (1 - chance) AS weight"
             )
-            listings, found = store_and_measure(
-                residuals.groupBy("listing_id").agg(F.max("appeal").alias("appeal"), *map(F.expr, sums)), totals=totals
-            )
+            per_listing = residuals.groupBy("listing_id").agg(F.max("appeal").alias("appeal"), *map(F.expr, sums))
+            observed = Observation()
+            listings, _ = stored_copy(per_listing.observe(observed, totals.alias("totals")).select(*own_sums))
+            found = observed.get
             effects, curvature = np.array(list(model.effects.values())), np.zeros((len(terms), len(terms)))
             curvature[upper] = curvature.T[upper] = found["totals"][len(terms) :]
             slope = found["totals"][: len(terms)] - _TERM_PENALTY * effects
@@ -91,7 +96,7 @@ class BookingModel:
 
     def with_chance(self, offers: DataFrame, hot: DataFrame) -> DataFrame:
         """Add the listing's ``appeal``, 0 if it is unknown, and the ``chance`` of a booking."""
-        joined = attach_salted(offers, self.appeals, "listing_id", spread_by="date", hot=hot).fillna(0, ["appeal"])
+        joined = attach_in_place(offers, self.appeals, "listing_id", hot).fillna(0, ["appeal"])
         return joined.withColumn("chance", _logistic(F.col("appeal") + linear_sum(self.effects)))
 
 
@@ -103,20 +108,21 @@ def best_nightly_price(listings: DataFrame, calendar: DataFrame, updates: DataFr
     is null where the current price lies outside the range tried. Every row also has the mean
     ``held_out_deviance`` of the model on a fifth of the offers, and that of a model without price.
     """
-    offers, hot, tried = _examples(offers)
-    is_held_out = F.pmod(F.xxhash64("offer_id"), HOLD_OUT_ONE_IN) == 0
-    with_price = BookingModel.fit(offers.where(~is_held_out), _OTHER_TERMS + _PRICE_TERMS, hot)
-    without_price = BookingModel.fit(offers.where(~is_held_out), _OTHER_TERMS, hot)
-    deviance, plain_deviance, is_better = _compare(offers.where(is_held_out), with_price, without_price, hot)
+    offers, _ = stored_copy(offers.where(F.col("booked").isNotNull() & (F.col("price") > 0)).distinct())
+    hot = hot_keys(offers, "listing_id")
+    usual_prices, _ = stored_copy(offers.groupBy("listing_id").agg(F.exp(F.avg(F.log("price"))).alias("usual_price")))
+    with _examples(offers, usual_prices, hot) as (examples, tried):
+        with_price = BookingModel.fit(examples.where("NOT held_out"), _OTHER_TERMS + _PRICE_TERMS, hot)
+        without_price = BookingModel.fit(examples.where("NOT held_out"), _OTHER_TERMS, hot)
+        deviance, plain_deviance, is_better = _compare(examples.where("held_out"), with_price, without_price, hot)
     responds = is_better and with_price.effects["markup"] < 0
     log.info("Held-out deviance %s, and %s without price; effects: %s", deviance, plain_deviance, with_price.effects)
 
     model = with_price if responds else without_price
-    usual_prices = offers.groupBy("listing_id").agg(F.max("usual_price").alias("usual_price"))
     listed_prices = listings.select(F.col("id").alias("listing_id"), positive(F.col("price")).alias("listed_price"))
     facts = usual_prices.join(model.appeals, "listing_id", "left").join(listed_prices, "listing_id", "full")
     nights = (
-        attach_salted(_open_nights(calendar, updates), facts, "listing_id", "date", hot=hot)
+        _open_nights(calendar, updates, facts)
         .withColumn("current_price", F.coalesce(positive(F.col("price")), "listed_price", "usual_price"))
         .withColumns({"usual_price": F.coalesce("usual_price", "listed_price", "current_price"), **_other_terms()})
         .fillna(0, ["appeal"])
@@ -129,23 +135,26 @@ def best_nightly_price(listings: DataFrame, calendar: DataFrame, updates: DataFr
     )
 
 
-def _examples(offers: DataFrame) -> tuple[DataFrame, DataFrame, list[float]]:
-    """The usable offers with their terms, the listings that have very many, and the range of markups tried.
+@contextmanager
+def _examples(offers: DataFrame, usual_prices: DataFrame, hot: DataFrame) -> Iterator[tuple[DataFrame, list[float]]]:
+    """The offers with their terms, dealt out by listing and kept for the block, and the range of markups tried.
 
     A ``markup`` is the logarithm of the price over the listing's ``usual_price``, its geometric mean.
     """
-    offers, _ = stored_copy(offers.where(F.col("booked").isNotNull() & (F.col("price") > 0)).distinct())
-    hot = hot_keys(offers, "listing_id")
-    usual = offers.groupBy("listing_id").agg(F.exp(F.avg(F.log("price"))).alias("usual_price"))
-    described = attach_salted(offers, usual, "listing_id", spread_by="offer_id", hot=hot).withColumns(
-        {"markup": F.log(F.col("price") / F.col("usual_price")), **_other_terms()}
+    markup = F.log(F.col("price") / F.col("usual_price"))
+    priced = attach_salted(offers, usual_prices, "listing_id", spread_by="offer_id", hot=hot)
+    tried = priced.agg(F.percentile_approx(markup, [_STRAY_SHARE, 1 - _STRAY_SHARE])).first()[0] or [0.0, 0.0]
+    offers = offers.withColumn("held_out", F.pmod(F.xxhash64("offer_id"), HOLD_OUT_ONE_IN) == 0)
+    kept = (
+        attach_in_place(deal_out(offers, "listing_id", "offer_id", hot), usual_prices, "listing_id", hot)
+        .withColumn("markup", clipped(markup, *tried))
+        .drop("offer_id", "price", "usual_price")
+        .persist(StorageLevel.DISK_ONLY)
     )
-    described, found = store_and_measure(
-        described, tried=F.percentile_approx("markup", [_STRAY_SHARE, 1 - _STRAY_SHARE])
-    )
-    tried = found["tried"] or [0.0, 0.0]
-    markup = clipped(F.col("markup"), *tried)
-    return described.withColumns({"markup": markup, "markup_squared": markup * markup}), hot, tried
+    try:
+        yield kept.withColumns({"markup_squared": F.col("markup") * F.col("markup"), **_other_terms()}), tried
+    finally:
+        kept.unpersist()
 
 
 def _other_terms() -> dict[str, Column]:
@@ -216,10 +225,21 @@ def _logistic(log_odds: Column) -> Column:
     return 1 / (1 + F.exp(-log_odds))
 
 
-def _open_nights(calendar: DataFrame, updates: DataFrame) -> DataFrame:
-    """The nights last seen open. ``lead_days`` count from that sighting, or from the calendar's first date."""
-    latest = latest_per_key(night_sightings(updates), NIGHT, RECENCY)
-    unchanged = first_night_sightings(calendar).join(latest, list(NIGHT), "left_anti")
-    nights = with_constants(unchanged.unionByName(latest), calendar.agg(F.min("date").alias("first_date")))
+def _open_nights(calendar: DataFrame, updates: DataFrame, facts: DataFrame) -> DataFrame:
+    """The nights last seen open, with their listing's ``facts``.
+
+    ``lead_days`` count from that sighting, or from the calendar's first date. The calendar is brought
+    together by listing while it is packed and then joined by listing alone, so its nights are never shuffled.
+    """
+
+    def joined(nights: DataFrame, per_listing: DataFrame) -> DataFrame:
+        return nights.join(per_listing.hint("shuffle_hash"), "listing_id", "left")
+
+    latest, _ = stored_copy(latest_per_key(night_sightings(updates), NIGHT, RECENCY))
+    seen_again = latest.groupBy("listing_id").agg(F.collect_list("date").alias("seen_again"))
+    first = joined(first_night_sightings(calendar, by_listing=True), seen_again)
+    unchanged = first.where("array_contains(seen_again, date) IS NOT TRUE").drop("seen_again")
+    nights = joined(unchanged, facts).unionByName(joined(latest, facts))
+    nights = with_constants(nights, calendar.agg(F.min("date").alias("first_date")))
     lead_days = F.datediff("date", F.coalesce(utc_date(F.col("scraped_at")), "first_date")).alias("lead_days")
-    return nights.where("available").select(*NIGHT, "price", lead_days)
+    return nights.where("available").select(*facts.columns, "date", "price", lead_days)

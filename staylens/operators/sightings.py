@@ -33,9 +33,9 @@ def listing_sightings(updates: DataFrame, *extra: Column | str) -> DataFrame:
     return updates.select(F.col("listing_id").alias("id"), *LISTING_STATE, "delisted", *RECENCY, *extra)
 
 
-def first_night_sightings(calendar: DataFrame) -> DataFrame:
+def first_night_sightings(calendar: DataFrame, *, by_listing: bool = False) -> DataFrame:
     """The calendar of the first scrape with one row per night, in the form of :func:`night_sightings`."""
-    return one_row_per_night(calendar).select("*", *_before_any_update())
+    return one_row_per_night(calendar, by_listing=by_listing).select("*", *_before_any_update())
 
 
 def night_sightings(updates: DataFrame) -> DataFrame:

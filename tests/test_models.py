@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from staylens import cli
 from staylens.models import demand, forecast, prediction, price_index, regression, segments, sentiment, topics
 from staylens.queries import guests, inputs, modelling
-from tests.support import assert_rows, recorded_plans, tuples
+from tests.support import assert_rows, recorded_plans, shuffled_bytes, tuples
 
 CALENDAR = "listing_id bigint, date date, available boolean, price double"
 REVIEWS = "listing_id bigint, id bigint, comments string"
@@ -206,3 +206,10 @@ def test_best_price_finds_a_planted_optimum_far_from_the_current_price(table):
 def test_the_price_stays_if_only_quality_drives_bookings(table):
     advice = advice_from(table, lambda price, usual, lead: usual / 500)
     assert (advice.basis == demand.NO_RESPONSE).all() and (advice.recommended_price == advice.current_price).all()
+
+
+def test_offers_are_not_shuffled_anew_for_every_step_of_the_fit(spark, table, as_on_a_cluster):
+    persisted = set(spark.sparkContext._jsc.getPersistentRDDs())
+    moved = shuffled_bytes(spark, lambda: advice_from(table, lambda price, usual, lead: 1 / (1 + (price / usual) ** 3)))
+    assert 0 < moved < 100 * 60_000
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= persisted
