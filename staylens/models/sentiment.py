@@ -25,6 +25,8 @@ WELL_REVIEWED = 5
 _PRIOR_COMMENTS = 8
 # A term's tone is drawn toward neutral as if this much evidence said so.
 _PRIOR_EVIDENCE = 2.0
+# Counting the terms of a text takes about ten times its size in memory.
+_TEXT_BYTES_PER_TASK = 4 * 2**20
 
 
 def review_sentiment(listings: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -38,7 +40,8 @@ def review_sentiment(listings: DataFrame, reviews: DataFrame) -> DataFrame:
     rated = lookup_table(
         listings.join(comment_counts, "id").select(
             "id", "comment_count", split_label(rating, "unrated").alias("split"), rating.alias("rating")
-        )
+        ),
+        otherwise="shuffle_hash",
     )
     tones = checkpoint(_with_tone(rated, usage))
     line = tones.where(F.col("split") == "train").selectExpr(
@@ -61,7 +64,7 @@ def rating_correlation(scores: DataFrame) -> Row:
 
 def _term_usage(reviews: DataFrame) -> DataFrame:
     """Per listing ``id`` and ``term``, the ``comments`` that use it. The null term counts them all."""
-    comments = reviews.where(F.trim("comments") != "").select("id", "listing_id", "comments").distinct()
+    comments = _distinct_comments(reviews)
     terms = F.array_append(F.array_distinct(opinion_terms(F.col("comments"))), F.lit(None))
     return (
         comments.select(F.col("listing_id").alias("id"), F.explode(terms).alias("term"))
@@ -70,13 +73,22 @@ def _term_usage(reviews: DataFrame) -> DataFrame:
     )
 
 
+def _distinct_comments(reviews: DataFrame) -> DataFrame:
+    """Each filled comment once, in as many partitions as keep the text of each within a fixed size."""
+    filled = reviews.where(F.trim("comments") != "").select("id", "listing_id", "comments")
+    text_bytes = filled.agg(F.sum(F.octet_length("comments"))).first()[0] or 0
+    fewest = int(reviews.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return filled.repartition(max(fewest, text_bytes // _TEXT_BYTES_PER_TASK + 1), *filled.columns).distinct()
+
+
 def _with_tone(rated: DataFrame, usage: DataFrame) -> DataFrame:
     """A listing's evidence for a term stays below 1, so no listing can dominate the lexicon."""
     evidence = F.col("comments") / (F.col("comment_count") + _PRIOR_COMMENTS)
     mentions = attach(usage, rated, ["id"], "inner").withColumn("evidence", evidence)
     lexicon = _lexicon(mentions.where((F.col("split") == "train") & F.col("term").isNotNull()))
     tone = F.coalesce(F.sum(F.col("evidence") * F.col("tone")), F.lit(0.0))
-    return attach_salted(mentions, lexicon, "term", spread_by="id").groupBy(*rated.columns).agg(tone.alias("tone"))
+    toned = attach_salted(mentions, lexicon, "term", spread_by="id", few_facts=True)
+    return toned.groupBy(*rated.columns).agg(tone.alias("tone"))
 
 
 def _lexicon(mentions: DataFrame) -> DataFrame:

@@ -138,6 +138,15 @@ def test_sentiment_counts_the_distinct_filled_comments_of_known_listings(table):
     assert_rows(sentiment.review_sentiment(listings, table(REVIEWS, comments)), expected)
 
 
+def test_more_review_text_is_counted_by_more_tasks(spark, monkeypatch):
+    def tasks_that_count(reviews: int) -> int:
+        rows = spark.range(reviews).selectExpr("id % 1 AS listing_id", "id", "repeat('fine ', 2000) || id AS comments")
+        return sentiment._term_usage(rows).where("term IS NOT NULL").count()
+
+    monkeypatch.setattr(sentiment, "opinion_terms", lambda text: F.array(F.spark_partition_id()))
+    assert tasks_that_count(10_000) >= 2 * tasks_that_count(4000) > 8
+
+
 def test_topics_recover_planted_themes(table):
     rng = np.random.default_rng(9)
     themes = {1: ["beach", "waves", "sand", "surf"], 2: ["museum", "opera", "metro", "café"]}
