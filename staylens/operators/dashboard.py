@@ -11,7 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staylens.distributed.joins import attach_salted
+from staylens.distributed.joins import attach_salted, hot_keys
+from staylens.distributed.splits import in_short_splits
 from staylens.functions.dates import week_start
 from staylens.functions.labels import ALL, UNKNOWN
 from staylens.operators.statistics import price_counts, statistics_of_counts
@@ -36,7 +37,8 @@ def listing_days(listings: DataFrame, calendar: DataFrame) -> DataFrame:
         F.col("listing_id").alias("id"), "date", "available", F.col("price").alias("calendar_price")
     )
     attributes = listings.select(*LISTING_ATTRIBUTES)
-    extract = attach_salted(days, attributes, "id", spread_by="date", how="inner", few_facts=True)
+    hot = hot_keys(days, "id")
+    extract = attach_salted(in_short_splits(days), attributes, "id", "date", how="inner", hot=hot, few_facts=True)
     return extract.select(*LISTING_ATTRIBUTES, "date", "available", "calendar_price")
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylens.distributed.joins import attach_salted, hot_keys
+from staylens.distributed.splits import in_short_splits
 from staylens.distributed.ordering import ladder
 from staylens.distributed.quantiles import value_at
 from staylens.functions.dates import is_weekend_night, month_start
@@ -75,8 +76,9 @@ def calendar_price_outliers(calendar: DataFrame, n_std: float = 3.0) -> DataFram
     )
     suspects = spreads.where(beyond(score("lowest"), n_std) | beyond(score("highest"), n_std))
     hot = hot_keys(calendar, "listing_id")
+    priced = drop_unpriced(in_short_splits(calendar.select("listing_id", "date", "price")))
     return (
-        attach_salted(drop_unpriced(calendar), suspects, "listing_id", "date", hot=hot, few_facts=True)
+        attach_salted(priced, suspects, "listing_id", "date", hot=hot, few_facts=True)
         .select("listing_id", "date", "price", "listing_avg_price", score("price").alias("price_zscore"))
         .where(beyond(F.col("price_zscore"), n_std))
     )

@@ -4,6 +4,7 @@ from itertools import pairwise
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,6 +13,7 @@ from staylens.distributed.components import connected_components
 from staylens.distributed.correlation import pairwise_correlations
 from staylens.distributed.joins import MAX_BROADCAST_BYTES, attach, attach_salted, broadcast_if_small
 from staylens.distributed.quantiles import quantiles
+from staylens.distributed.splits import in_short_splits
 from staylens.functions.measures import exact_mean
 from staylens.operators.dashboard import listing_days
 from staylens.operators.statistics import price_statistics
@@ -162,3 +164,23 @@ def test_the_extract_does_not_sort_the_calendar(listings, calendar, as_on_a_clus
     extract = listing_days(listings.withColumns({"zipcode": F.lit("98101"), "bedrooms": F.lit(1)}), calendar)
     assert "Sort" not in physical_plan(extract) and "Inner, BuildRight" in physical_plan(extract)
     assert_rows(extract.groupBy("id", "price").count(), [(1, 150, 5), (2, 75, 5)])
+
+
+def test_short_splits_keep_every_row_and_the_settings_of_the_session(spark, tmp_path):
+    path = str(tmp_path / "nights.parquet")
+    nights = spark.range(40_000).selectExpr(
+        "nullif(id % 7, 0) AS listing_id",
+        "DATE '1582-10-01' + int(nullif(id % 20, 0)) AS date",
+        "get(array('t', 'f', ''), int(id % 4)) AS available",
+        "double(nullif(id % 5, 0)) AS price",
+    )
+    pq.write_table(nights.toArrow(), path, row_group_size=1000)
+    with settings(spark, {"spark.sql.files.openCostInBytes": "3m"}):
+        before = spark.conf.getAll
+        whole = spark.read.parquet(path)
+        split = in_short_splits(whole, rows_per_split=5000)
+        assert spark.conf.getAll == before
+        assert in_short_splits(whole, rows_per_split=40_000) is whole
+    assert split.schema == whole.schema
+    assert_rows(split, nights)
+    assert split.select(F.spark_partition_id().alias("task")).toPandas().task.value_counts().max() <= 10_000

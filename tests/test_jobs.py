@@ -2,6 +2,7 @@
 
 from datetime import date, datetime, timezone
 
+import numpy as np
 import pandas as pd
 import pytest
 
@@ -215,3 +216,14 @@ def test_the_dashboard_is_rebuilt_without_sorting_the_calendar(listings, calenda
         refresh_dashboard_tables(listings, calendar, store)
     assert plans and not any("SortMergeJoin" in plan for plan in plans)
     assert store.read_table("listing_days").count() == 10
+
+
+def test_no_task_shuffles_a_whole_calendar_however_well_it_compresses(spark, listings, store, tmp_path):
+    path = str(tmp_path / "calendar.parquet")
+    pd.DataFrame({"listing_id": np.arange(5_000_000) % 50}).to_parquet(path, row_group_size=100_000)
+    # The flag carries the number of the task that read a row into the extract. One row in ten has a listing.
+    calendar = spark.read.parquet(path).selectExpr("listing_id", "spark_partition_id() AS available")
+    refresh_dashboard_tables(listings, calendar, store)
+    rows_per_task = store.read_table("listing_days").groupBy("available").count().toPandas()["count"] * 10
+    assert rows_per_task.sum() == 5_000_000
+    assert rows_per_task.max() <= 2_000_000
