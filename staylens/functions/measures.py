refresh_market_report: read what all editions share only once

Symptom: Every quarterly edition read the whole stored calendar again, so rows read grew with calendar size times editions.
Evidence: With 2.2 million calendar rows and five editions, each edition scanned the 1,977,560 stored nights twice, 19.5 of 23.6 million rows read, and scanned both update tables again to find their deliveries.
Fix: Find the deliveries once per run, and sum the nights that no update names once; an edition reads those subtotals and applies the stored changes to the remaining nights.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2674 -> 2324 s, shuffle 6.75 -> 7.26 GB, spill 0.00 -> 0.00 GB, read 5.75 -> 3.16 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 738 -> 738 MB; at 6 GB of input CPU 11096 -> 7756 s, shuffle 39.89 -> 43.14 GB, spill 0.00 -> 0.00 GB, read 35.48 -> 20.08 GB, longest task 39 -> 40 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 2572 -> 2244 s, shuffle 6.41 -> 6.89 GB, spill 0.00 -> 0.00 GB, read 6.37 -> 3.31 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 738 -> 738 MB.

@@ -47,15 +47,25 @@ def total(column: str) -> Column:
     return F.coalesce(F.sum(column), F.lit(0))
 
 
-def occupancy(months: Sequence[int] | None = None) -> Column:
+def weighted_count(value: Column, weight: str | None = None) -> Column:
+    """The rows in which ``value`` is not null. A row counts ``weight`` times."""
+    return F.sum(F.nvl2(value, weight, F.lit(0))) if weight else F.count(value)
+
+
+def mean_of_sums(subtotal: Column, weight: str | None = None) -> Column:
+    """The mean of values that were summed beforehand: ``weight`` of them in each row's ``subtotal``."""
+    return F.try_divide(F.sum(subtotal), weighted_count(subtotal, weight)) if weight else F.avg(subtotal)
+
+
+def occupancy(months: Sequence[int] | None = None, weight: str | None = None) -> Column:
     """The share of booked rows among calendar rows with a readable ``available`` flag.
 
-    With ``months``, only rows whose ``date`` falls in them count, all years pooled.
+    With ``months``, only rows whose ``date`` falls in them count, all years pooled. A row counts ``weight`` times.
     """
     booked = (~F.col("available")).cast("int")
     if months is not None:
         booked = F.when(F.month("date").isin(*months), booked)
-    return F.avg(booked)
+    return mean_of_sums(booked * F.col(weight) if weight else booked, weight)
 
 
 def zscore(value: Column, mean: Column, std: Column) -> Column:

@@ -10,21 +10,52 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylens.functions.dates import month_start
-from staylens.functions.measures import SUMMER_MONTHS, WINTER_MONTHS, flush_to_zero, occupancy, positive
-from staylens.operators.columns import in_neighbourhoods
+from staylens.functions.measures import (
+    SUMMER_MONTHS,
+    WINTER_MONTHS,
+    flush_to_zero,
+    mean_of_sums,
+    occupancy,
+    positive,
+    weighted_count,
+)
+from staylens.operators.columns import has_columns, in_neighbourhoods
 from staylens.operators.nights import FLAG_BLOCKS, is_set, night_masks
 
+# The column in which a subtotal of the calendar says how many rows it sums up.
+SUMMED_ROWS = "staylens_summed_rows"
+
 
 def listing_occupancy(
     calendar: DataFrame, summer: Sequence[int] = SUMMER_MONTHS, winter: Sequence[int] = WINTER_MONTHS
 ) -> DataFrame:
-    """Per listing: overall and seasonal occupancy, mean asked price and dated rows. Repeats count."""
+    """Per listing: overall and seasonal occupancy, mean asked price and dated rows. Repeats count.
+
+    The calendar may also be given as its :func:`occupancy_subtotals` for the same seasons.
+    """
+    weight = SUMMED_ROWS if has_columns(calendar, SUMMED_ROWS) else None
     return calendar.groupBy("listing_id").agg(
-        occupancy().alias("occupancy_rate"),
-        F.avg("price").alias("avg_calendar_price"),
-        F.count("date").alias("calendar_days"),
-        occupancy(summer).alias("summer_occupancy"),
-        occupancy(winter).alias("winter_occupancy"),
+        occupancy(weight=weight).alias("occupancy_rate"),
+        mean_of_sums(F.col("price"), weight).alias("avg_calendar_price"),
+        weighted_count(F.col("date"), weight).alias("calendar_days"),
+        occupancy(summer, weight).alias("summer_occupancy"),
+        occupancy(winter, weight).alias("winter_occupancy"),
+    )
+
+
+def occupancy_subtotals(
+    calendar: DataFrame, summer: Sequence[int] = SUMMER_MONTHS, winter: Sequence[int] = WINTER_MONTHS
+) -> DataFrame:
+    """The calendar in a few rows per listing, from which :func:`listing_occupancy` gets the same figures.
+
+    Rows that agree in listing, season, flag and in having a price become one, with the first of their
+    dates, the sum of their prices and their number as ``SUMMED_ROWS``.
+    """
+    month = F.month("date")
+    return (
+        calendar.groupBy("listing_id", "available", month.isin(*summer), month.isin(*winter), F.isnull("price"))
+        .agg(F.min("date").alias("date"), F.sum("price").alias("price"), F.count("*").alias(SUMMED_ROWS))
+        .select("listing_id", "date", "available", "price", SUMMED_ROWS)
     )
 
 

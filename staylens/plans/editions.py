@@ -2,13 +2,16 @@
 
 import datetime
 import logging
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial, reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from staylens.functions.dates import utc_date
+from staylens.operators.occupancy import SUMMED_ROWS, occupancy_subtotals
 from staylens.plans import updates
 from staylens.plans.market_report import NO_LISTINGS, write_report
 from staylens.plans.publishing import side_by_side
@@ -50,12 +53,16 @@ def refresh_market_report(scrapes: Scrapes, storage: TableStore, output: TableSt
         received = {}
     opened = [quarter for quarter in received if output.has_label(EDITIONS_TABLE, f"{quarter}-opened")]
     latest = max([*opened, *editions(output)], default=datetime.date.min)
-    for quarter, count in received.items():
-        if quarter < latest or output.has_label(EDITIONS_TABLE, _name(quarter, count)):
-            continue
+    due = {
+        quarter: count
+        for quarter, count in received.items()
+        if quarter >= latest and not output.has_label(EDITIONS_TABLE, _name(quarter, count))
+    }
+    markets = _markets(list(due), scrapes, storage)
+    for quarter, count in due.items():
         if quarter not in opened:
             output.add_label(EDITIONS_TABLE, f"{quarter}-opened")
-        listings, nights = _market_at_end_of(quarter, scrapes, storage)
+        listings, nights = next(markets)
         write_report(listings, nights, None, _edition(output, quarter, count), top_n)
         entry = small_table(output.spark, [(quarter, count)], _EDITIONS_SCHEMA)
         output.append(EDITIONS_TABLE, entry, _name(quarter, count))
@@ -71,17 +78,61 @@ def editions(output: TableStore) -> dict[datetime.date, TableStore]:
     return {quarter: _edition(output, quarter, count) for quarter, count in sorted(published.collect())}
 
 
-def _market_at_end_of(quarter: datetime.date, scrapes: Scrapes, storage: TableStore) -> tuple[DataFrame, DataFrame]:
-    last_day = (quarter + datetime.timedelta(days=92)).replace(day=1) - datetime.timedelta(days=1)
+def _markets(
+    quarters: Sequence[datetime.date], scrapes: Scrapes, storage: TableStore
+) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The listings and nights at the end of each quarter, whose updates are merged only when it is asked for.
+
+    A night that no update names is the same in every quarter. Where several quarters share such
+    nights, they are summed once, and each quarter reads only their subtotals and the other nights.
+    """
+    periods = {
+        "listings": updates.delivery_periods(scrapes.listing_updates, "quarter"),
+        "nights": updates.delivery_periods(scrapes.calendar_updates, "quarter"),
+    }
+    shared = None
+    for quarter in quarters:
+        listings, nights = _market_at_end_of(quarter, scrapes, periods, storage)
+        if shared is None and quarter != quarters[-1]:
+            shared = _nights_shared_from(quarter, scrapes.calendar_updates, periods["nights"], storage)
+        if shared is not None:
+            changing, subtotals = shared
+            current = updates.stored_calendar(storage).with_changes(changing).withColumn(SUMMED_ROWS, F.lit(1))
+            nights = subtotals.union(current.select(*subtotals.columns))
+        yield listings, nights
+
+
+def _market_at_end_of(
+    quarter: datetime.date, scrapes: Scrapes, periods: Mapping[str, Sequence[Row]], storage: TableStore
+) -> tuple[DataFrame, DataFrame]:
     merges = {
         "listings": partial(updates.upsert_listings, scrapes.listings, scrapes.listing_updates),
         "nights": partial(updates.merge_calendar_updates, scrapes.calendar, scrapes.calendar_updates),
     }
-    steps = {name: partial(merge, storage, "quarter", last_day) for name, merge in merges.items()}
+    last_day = _last_day(quarter)
+    so_far = {name: [one for one in periods[name] if one.start <= quarter] for name in merges}
+    steps = {name: partial(merge, storage, "quarter", last_day, so_far[name]) for name, merge in merges.items()}
     current = side_by_side(storage.spark, steps)
     return stored_copy(current["listings"].drop("last_update_id"))[0], current["nights"]
 
 
+def _nights_shared_from(
+    quarter: datetime.date, calendar_updates: DataFrame, periods: Sequence[Row], storage: TableStore
+) -> tuple[DataFrame, DataFrame] | None:
+    """Copies of the stored nights that updates may replace and of the others' subtotals; None if too many change."""
+    coming = calendar_updates.where(utc_date(F.col("received_at")) > _last_day(quarter))
+    count = sum(one.row_count for one in periods if one.start > quarter)
+    parts = updates.stored_calendar(storage).split_ahead(coming, count)
+    if parts is None:
+        return None
+    changing, settled = parts
+    return stored_copy(changing)[0], stored_copy(occupancy_subtotals(settled))[0]
+
+
+def _last_day(quarter: datetime.date) -> datetime.date:
+    return (quarter + datetime.timedelta(days=92)).replace(day=1) - datetime.timedelta(days=1)
+
+
 def _edition(output: TableStore, quarter: datetime.date, updates_received: int) -> TableStore:
     return TableStore(output.spark, f"{output.root}/edition-{_name(quarter, updates_received)}")
 

@@ -1,14 +1,15 @@
 """Keep the stored listings, calendar and neighbourhood ranking current from later scrapes.
 
-With ``through``, a job uses only the updates received up to that UTC day.
+With ``through``, a job uses only the updates received up to that UTC day. Pass a merge the
+:func:`delivery_periods` of those updates as ``periods`` to spare the scan that finds them.
 """
 
 import datetime
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import reduce
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from staylens.functions.dates import utc_date
@@ -32,6 +33,7 @@ def upsert_listings(
     store: TableStore,
     period: str = "quarter",
     through: datetime.date | None = None,
+    periods: Sequence[Row] | None = None,
 ) -> DataFrame:
     """Merge listing updates into the stored table, one delivery per ``period``, and return it.
 
@@ -40,7 +42,7 @@ def upsert_listings(
     """
     table = KeyedTable(store, LISTINGS_TABLE, ["id"], RECENCY)
     table.start(sightings.first_listing_sightings(listings))
-    for label, delivery in deliveries(_received_through(updates, through), period):
+    for label, delivery in deliveries(_received_through(updates, through), period, periods):
         table.merge(sightings.listing_sightings(delivery), label)
     listed = table.read().where(~F.col("delisted"))
     return listed.select("id", *LISTING_STATE, F.col("update_id").alias("last_update_id"))
@@ -52,18 +54,24 @@ def merge_calendar_updates(
     store: TableStore,
     period: str = "quarter",
     through: datetime.date | None = None,
+    periods: Sequence[Row] | None = None,
 ) -> DataFrame:
     """Merge re-scraped nights into the stored calendar, one delivery per ``period``, and return it.
 
     ``calendar`` is stored on the first run, reduced to one row per listing and date.
     """
-    table = KeyedTable(store, CALENDAR_TABLE, NIGHT, RECENCY)
+    table = stored_calendar(store)
     table.start(sightings.first_night_sightings(calendar))
-    for label, delivery in deliveries(_received_through(updates, through), period):
+    for label, delivery in deliveries(_received_through(updates, through), period, periods):
         table.merge(sightings.night_sightings(delivery), label)
     return table.read().select(*NIGHT, "available", "price", F.col("update_id").alias("last_update_id"))
 
 
+def stored_calendar(store: TableStore) -> KeyedTable:
+    """The table of nights that :func:`merge_calendar_updates` keeps."""
+    return KeyedTable(store, CALENDAR_TABLE, NIGHT, RECENCY)
+
+
 def refresh_neighbourhood_ranking(
     listings: DataFrame, updates: DataFrame, store: TableStore, through: datetime.date | None = None
 ) -> DataFrame:
@@ -96,22 +104,31 @@ def received_so_far(period: str, *tables: DataFrame) -> dict[datetime.date, int]
     return dict(zip(counts, accumulate(counts.values()), strict=True))
 
 
-def deliveries(updates: DataFrame, period: str) -> Iterator[tuple[str, DataFrame]]:
+def deliveries(
+    updates: DataFrame, period: str, periods: Sequence[Row] | None = None
+) -> Iterator[tuple[str, DataFrame]]:
     """The updates of each UTC week, month, quarter or year of ``received_at``, oldest first.
 
     A delivery's label includes a fingerprint of its rows. One that was merged before is therefore
     skipped, and a period that has gained rows since is merged again.
     """
+    periods = delivery_periods(updates, period) if periods is None else periods
+    for start, earliest, latest, fingerprint, _ in periods:
+        if start is None:
+            raise ValueError(f"Cannot split updates by {period!r} of received_at.")
+        received = F.col("received_at").between(F.timestamp_micros(F.lit(earliest)), F.timestamp_micros(F.lit(latest)))
+        yield f"{start}-{fingerprint}", updates.where(received)
+
+
+def delivery_periods(updates: DataFrame, period: str) -> list[Row]:
+    """For each of the :func:`deliveries`: its ``start``, first and last arrival, fingerprint and ``row_count``."""
     periods = updates.groupBy(F.trunc(utc_date(F.col("received_at")), period).alias("start")).agg(
         F.min(F.unix_micros("received_at")).alias("earliest"),
         F.max(F.unix_micros("received_at")).alias("latest"),
         F.hex(F.xxhash64(F.count("*"), F.bit_xor(F.xxhash64("update_id")), F.max("update_id"))).alias("fingerprint"),
+        F.count("*").alias("row_count"),
     )
-    for start, earliest, latest, fingerprint in sorted(periods.collect()):
-        if start is None:
-            raise ValueError(f"Cannot split updates by {period!r} of received_at.")
-        received = F.col("received_at").between(F.timestamp_micros(F.lit(earliest)), F.timestamp_micros(F.lit(latest)))
-        yield f"{start}-{fingerprint}", updates.where(received)
+    return sorted(periods.collect())
 
 
 def _received_through(updates: DataFrame, day: datetime.date | None) -> DataFrame:

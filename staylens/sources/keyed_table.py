@@ -95,6 +95,26 @@ class KeyedTable:
         touched, untouched = split_by_match(full_copy, changes, self._keys, changed_rows)
         return self._applied(touched, changes).union(untouched.select(*changes.columns))
 
+    def split_ahead(self, coming: DataFrame, count: int) -> tuple[DataFrame, DataFrame] | None:
+        """The rows of the full copy that the changes so far or ``count`` ``coming`` ones may replace, and the rest.
+
+        While only those are merged, the current rows are the rest and :meth:`with_changes` of the first
+        part. None if the changes are so many that they may be folded into the full copy on the way.
+        """
+        changed_rows = self._store.row_count(self._changes)
+        if changed_rows + count >= MAX_CHANGED_SHARE * self._store.row_count(self._full_copy):
+            return None
+        keys = coming.select(*self._keys)
+        if changed_rows:
+            keys = keys.union(self._store.read_table(self._changes).select(*self._keys))
+        return split_by_match(self._store.read_table(self._full_copy), keys, self._keys, changed_rows + count)
+
+    def with_changes(self, rows: DataFrame) -> DataFrame:
+        """The first part of :meth:`split_ahead` as it stands now, with the keys that the changes add."""
+        if not self._store.row_count(self._changes):
+            return rows
+        return self._applied(rows, self._store.read_table(self._changes))
+
     def lookup(self, wanted: DataFrame, schema: str = "") -> DataFrame:
         """The current rows that agree with a row of ``wanted``, which holds the first key columns."""
         wanted = lookup_table(wanted.distinct())
