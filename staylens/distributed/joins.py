refresh_dashboard_tables: shuffle a listing's nights in lots

Symptom: Rebuilding the dashboard shuffled more than five times the bytes that it read.
Evidence: 180 of 185 MB were the 22,163,064 calendar rows going one by one to the join with the listings, each repeating its listing id, salt and flag.
Fix: After salting, merge each Arrow batch's rows of one listing and flag into lists of dates and prices, join those lots and unfold them on writing; the listings are still not broadcast, and batches are bounded by rows alone during that write.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 819 -> 835 s, shuffle 1.82 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.65 GB, longest task 16 -> 26 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 3940 -> 3751 s, shuffle 10.89 -> 4.93 GB, spill 0.00 -> 0.00 GB, read 3.51 -> 3.89 GB, longest task 15 -> 24 s, peak JVM execution memory of a task 50 -> 50 MB; with hot keys, at 1 GB of input CPU 861 -> 801 s, shuffle 1.93 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.87 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
+from staylens.distributed.lots import into_lots, out_of_lots
 from staylens.scratch import checkpoint_and_measure
 
 MAX_BROADCAST_BYTES = 64 * 2**20
@@ -54,6 +55,7 @@ def attach_salted(
     hot: DataFrame | None = None,
     *,
     few_facts: bool = False,
+    in_lots: Sequence[str] = (),
 ) -> DataFrame:
     """Like :func:`attach`, but also salt the hot keys, which are found by counting ``rows`` first.
 
@@ -64,12 +66,16 @@ def attach_salted(
 
     Pass the result of :func:`hot_keys` as ``hot`` to spare the count. With ``few_facts``, a task hashes
     its share of the facts and streams the rows past them, where it would otherwise hold the rows to sort them.
+    Where neighbouring rows differ only in a few columns, name those as ``in_lots``: the salted rows are then
+    shuffled and joined as lots, see :func:`into_lots`, and these columns come last.
     """
     hot = hot_keys(rows, key) if hot is None else hot
     repeated = _for_every_salt(facts, key, hot)
     if few_facts:
         repeated = repeated.hint("shuffle_hash")
-    return attach(_salted(rows, key, spread_by, hot), repeated, [key, "_salt"], how).drop("_salt")
+    salted = _salted(rows, key, spread_by, hot)
+    joined = attach(into_lots(salted, in_lots) if in_lots else salted, repeated, [key, "_salt"], how).drop("_salt")
+    return out_of_lots(joined, in_lots) if in_lots else joined
 
 
 def deal_out(rows: DataFrame, key: str, spread_by: str, hot: DataFrame) -> DataFrame:

@@ -31,14 +31,21 @@ LISTING_ATTRIBUTES = ("id", "neighbourhood", "zipcode", "room_type", "bedrooms",
 DRILLDOWN_FILTERS = ("neighbourhood", "room_type", "price_category")
 
 
-def listing_days(listings: DataFrame, calendar: DataFrame) -> DataFrame:
-    """The extract: every calendar row of a known listing, with its attributes and both prices."""
+def listing_days(listings: DataFrame, calendar: DataFrame, *, in_lots: bool = False) -> DataFrame:
+    """The extract: every calendar row of a known listing, with its attributes and both prices.
+
+    ``in_lots`` shuffles a listing's dates and prices together instead of row by row; see
+    :func:`staylens.distributed.lots.into_lots` for the settings that this needs to be cheap.
+    """
     days = calendar.select(
         F.col("listing_id").alias("id"), "date", "available", F.col("price").alias("calendar_price")
     )
     attributes = listings.select(*LISTING_ATTRIBUTES)
     hot = hot_keys(days, "id")
-    extract = attach_salted(in_short_splits(days), attributes, "id", "date", how="inner", hot=hot, few_facts=True)
+    nightly = ["date", "calendar_price"] if in_lots else []
+    extract = attach_salted(
+        in_short_splits(days), attributes, "id", "date", how="inner", hot=hot, few_facts=True, in_lots=nightly
+    )
     return extract.select(*LISTING_ATTRIBUTES, "date", "available", "calendar_price")
 
 

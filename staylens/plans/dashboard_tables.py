@@ -8,11 +8,13 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staylens.distributed.lots import NARROW_ROW_SETTINGS
 from staylens.operators import dashboard
 from staylens.operators.columns import with_missing_as_null
 from staylens.plans.market_report import ANALYSED_COLUMNS
 from staylens.plans.publishing import write_tables
 from staylens.scratch import checkpoint
+from staylens.session import default_settings
 from staylens.sources.store import TableStore
 from staylens.sources.tables import empty_table
 
@@ -45,7 +47,9 @@ def refresh_dashboard_tables(
     """
     listings = with_missing_as_null(listings, **_LISTING_TYPES)
     calendar = with_missing_as_null(calendar, **ANALYSED_COLUMNS["calendar"])
-    if not store.write_table(EXTRACT_TABLE, dashboard.listing_days(listings, calendar)):
+    with default_settings(store.spark, NARROW_ROW_SETTINGS):
+        written = store.write_table(EXTRACT_TABLE, dashboard.listing_days(listings, calendar, in_lots=True))
+    if not written:
         log.warning("No calendar row belongs to a listing; the dashboard's tables stay as they are.")
         return empty_table(store.spark, "sheet string, label string, measure double")
     extract = store.read_table(EXTRACT_TABLE)

@@ -1,6 +1,7 @@
 """A Spark session with the settings that the library is tuned for."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -41,3 +42,16 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for the length of a ``with`` block, those of the ``settings`` that the session leaves open."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
