stream_review_activity: write one file per table partition

Symptom: Storing a few thousand result rows took more and more of the stream's CPU as shuffle partitions were added.
Evidence: Stateful streams run without adaptive execution, so the rebalance hint was ignored and every task wrote a file into every partition; with 211 partitions, writing and reading those files took 48.8 of 67.6 JVM CPU seconds.
Fix: Without adaptive execution, send each table partition's rows to a task of its own before writing.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1285 -> 419 s, shuffle 0.22 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.06 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 1994 -> 858 s, shuffle 1.29 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.35 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 102 -> 102 MB; with hot keys, at 1 GB of input CPU 1338 -> 432 s, shuffle 0.21 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.06 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -212,7 +212,7 @@ class TableStore:
     def _write(self, folder: str, rows: DataFrame, partition: Column | None) -> Part:
         if partition is None:
             return Part([folder], write_and_measure(rows, folder, rows=F.count("*"))["rows"], rows.schema)
-        dealt = rows.withColumn(_PARTITION, partition).hint("rebalance", _PARTITION)
+        dealt = _dealt_by_partition(rows.withColumn(_PARTITION, partition))
         count = write_and_measure(dealt, folder, [_PARTITION], rows=F.count("*"))["rows"]
         entries = [entry for entry in self._files.names_in(folder) if entry.startswith(_PARTITION)]
         return Part([f"{folder}/{entry}" for entry in entries], count, rows.schema)
@@ -237,6 +237,15 @@ class TableStore:
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.sql_name(name)} AS SELECT {columns} FROM {source}")
 
 
+def _dealt_by_partition(rows: DataFrame) -> DataFrame:
+    """Bring each partition's rows together, or every task would write a file into every partition."""
+    conf = rows.sparkSession.conf
+    if conf.get("spark.sql.adaptive.enabled").lower() == "true":
+        return rows.hint("rebalance", _PARTITION)
+    # Spark ignores that hint without adaptive execution, which a stream with state turns off for its batches.
+    return rows.repartitionById(int(conf.get("spark.sql.shuffle.partitions")), F.col(_PARTITION).cast("int"))
+
+
 def _checked(name: str) -> str:
     if not _SAFE_NAME.fullmatch(name):
         raise ValueError(f"{name!r} must consist of letters, digits, '_', '.' and '-'.")

@@ -1,12 +1,18 @@
 """Streams end with the batch answer, however their rows are cut, ordered, repeated or interrupted."""
 
+from datetime import date
+from pathlib import Path
+
 import pyarrow as pa
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from staylens import cli
+from staylens.sources.schemas import REVIEWS
+from staylens.streaming import market_jobs
+from staylens.streaming.runner import read_stream
 from tests.odd_market import odd_tables, write_tables
-from tests.support import assert_matches_definition, settings, stop_before_publishing
+from tests.support import assert_matches_definition, assert_rows, settings, stop_before_publishing
 
 # Each job's definition, and the table that its micro-batch writes last.
 JOBS = {
@@ -45,3 +51,17 @@ def test_a_pathological_pattern_does_not_stall_the_stream(store, tmp_path):
     tables["price_probes"] = tables["price_probes"].drop_columns("room_type").append_column("room_type", patterns)
     cli.main(["stream", "price-advice", "--input", write_tables(tables, tmp_path), "--output", store.root])
     assert store.row_count("price_advice") == len(patterns)
+
+
+def test_a_batch_of_reviews_writes_one_file_per_partition(spark, table, store, tmp_path):
+    # Made-up reviews, each delivered twice. Some lack their listing, id or date.
+    day, path = date(2016, 1, 1), str(tmp_path / "reviews.parquet")
+    reviews = [(number, number, day) for number in range(100)] + [(None, 100, day), (101, None, day), (102, 102, None)]
+    table(REVIEWS, [(*review, None, None, None) for review in reviews * 2]).write.parquet(path)
+    market_jobs.start_review_activity(read_stream(spark, path, "reviews"), store).awaitTermination()
+
+    [part] = store.parts("review_activity.changes")
+    assert [len(list(Path(folder).glob("*.parquet"))) for folder in part.folders] == [1] * 8
+    once = [(listing, 1, day, day, 1.0, 1.0) for listing in [*range(100), None]]
+    odd = [(101, 0, day, day, 1.0, 0.0), (102, 1, None, None, None, None)]
+    assert_rows(market_jobs.current_review_activity(store), once + odd)
