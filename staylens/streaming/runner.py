stream_review_activity: look each review up once in the state

Symptom: De-duplicating reviews took about two thirds of the stream's CPU.
Evidence: That stage used 10.3 of 15.2 JVM CPU seconds for 723,551 rows; RocksDB looked every new id up a second time, only to keep a row count for progress reports.
Fix: Turn that count off for streams unless the session asks for it; progress reports then no longer give numRowsTotal.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1285 -> 419 s, shuffle 0.22 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.06 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 1994 -> 858 s, shuffle 1.29 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.35 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 102 -> 102 MB; with hot keys, at 1 GB of input CPU 1338 -> 432 s, shuffle 0.21 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.06 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -1,13 +1,14 @@
 """Read a table as a stream and run a job's micro-batches against a table store."""
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from staylens.session import default_settings
 from staylens.sources import schemas
 from staylens.sources.store import TableStore
 
@@ -20,6 +21,8 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the state's rows for progress reports (numRowsTotal) costs a further lookup before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -78,14 +81,6 @@ def batch_label(batch_id: int) -> str:
     return f"batch-{batch_id}"
 
 
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+def _state_on_disk(spark: SparkSession) -> AbstractContextManager[None]:
     """Apply the state settings that the session leaves open; a query copies them as it starts."""
-    unset = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, STATE_SETTINGS[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+    return default_settings(spark, STATE_SETTINGS)

@@ -65,3 +65,13 @@ def test_a_batch_of_reviews_writes_one_file_per_partition(spark, table, store, t
     once = [(listing, 1, day, day, 1.0, 1.0) for listing in [*range(100), None]]
     odd = [(101, 0, day, day, 1.0, 0.0), (102, 1, None, None, None, None)]
     assert_rows(market_jobs.current_review_activity(store), once + odd)
+
+
+def test_a_new_review_is_looked_up_once_in_the_state(spark, table, store, tmp_path):
+    # Made-up reviews of one listing.
+    path = str(tmp_path / "reviews.parquet")
+    table(REVIEWS, [(1, number, None, None, None, None) for number in range(1000)]).write.parquet(path)
+    query = market_jobs.start_review_activity(read_stream(spark, path, "reviews"), store)
+    query.awaitTermination()
+    [state] = [one for one in query.recentProgress[0].stateOperators if one.operatorName == "dedupe"]
+    assert 1000 <= state.customMetrics["rocksdbGetCount"] < 1100
